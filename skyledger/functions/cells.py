@@ -22,8 +22,13 @@ def text(cell: Column | str) -> Column:
 def number(cell: Column | str) -> Column:
     """The cell as a double if, white space around it aside, it is a finite decimal number; otherwise null."""
     cell = as_column(cell)
-    value = cell.try_cast("double")
-    return F.when(cell.rlike(rf"\A\s*+{DECIMAL}\s*+\z") & (F.abs(value) < float("inf")), value)
+    # Most cells are empty or have one or two digits. Comparisons settle those in a third of the pattern's time.
+    is_short = (F.octet_length(cell) <= 2) & cell.between("0", "99") & F.substring(cell, -1, 1).between("0", "9")
+    is_decimal = (cell != "") & cell.rlike(rf"\A\s*+{DECIMAL}\s*+\z")
+    value = F.when(is_short, cell.cast("int")).when(is_decimal, cell.try_cast("double"))
+    # An overflow times zero is NaN. Using the value twice also makes Spark generate a method of its own for it,
+    # without which the code for a dozen fields is too long for the JVM to compile.
+    return F.nanvl(value + value * 0, F.lit(None))
 
 
 def flagged_number(cell: Column | str) -> Column:

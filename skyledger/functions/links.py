@@ -62,4 +62,6 @@ def url_file_name(url: Column | str) -> Column:
     The result may hold slashes and dots, so it must never be used as a path.
     """
     name = F.regexp_replace(F.substring_index(url, "/", -1), "%(?![0-9A-Fa-f]{2})", "%25")
+    # Java would replace an encoded surrogate as a whole, where Unicode calls for one replacement per byte.
+    name = F.regexp_replace(name, "(?i)%ED(?=%[AB])", "%FF")
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

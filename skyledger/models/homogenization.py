@@ -10,16 +10,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from skyledger.functions.clock import month_label
 from skyledger.functions.sphere import AXES, chord_of
 from skyledger.operators.nearest import nearest_candidates
 from skyledger.operators.proximity import placed
 from skyledger.operators.quality import possible_temperature
-from skyledger.operators.skew import first_rows
+from skyledger.operators.skew import first_rows, spread
 from skyledger.schema import LOCATION
 from skyledger.workspace import materialize
 
@@ -30,6 +31,8 @@ MIN_T = 4.0
 # The least scatter in °F that monthly differences are taken to have, or near-identical series would break anywhere.
 _NOISE_FLOOR = 0.15
 
+_SHIFT = pa.schema({"station": pa.string(), "month": pa.string(), "shift": pa.float64()})
+
 
 def _best_split(differences: np.ndarray) -> int | None:
     """In a table of months by neighbours, the first row after the clearest shift that two or more, and most, show."""
@@ -56,14 +59,21 @@ def _segment(differences: np.ndarray, offset: int = 0) -> Iterator[int]:
         yield from _segment(differences[split:], offset + split)
 
 
-def _find_shifts(pair_months: pd.DataFrame) -> pd.DataFrame:
-    """One station's shifts, each measured between the two stretches that it separates."""
-    table = pair_months.pivot(index="month", columns="neighbour", values="difference")
-    splits = list(_segment(table.to_numpy()))
-    levels = table.groupby(np.searchsorted(splits, np.arange(len(table)), side="right")).mean()
-    sizes = levels.ffill().diff().where(levels.notna()).median(axis=1).iloc[1:]
-    shifts = pd.DataFrame({"month": table.index[splits], "shift": sizes.to_numpy()})
-    return shifts.assign(station=pair_months["station"].iloc[0]).dropna()
+def _find_shifts(pair_months: pa.Table) -> pa.Table:
+    """One station's shifts, each the median of the steps in its differences from its neighbours."""
+    months, row = np.unique(pair_months["month"].to_numpy(), return_inverse=True)
+    neighbours, column = np.unique(pair_months["neighbour"].to_numpy(), return_inverse=True)
+    differences = np.full((len(months), len(neighbours)), np.nan)
+    differences[row, column] = pair_months["difference"].to_numpy()
+
+    splits = list(_segment(differences))
+    levels = [np.ma.masked_invalid(stretch).mean(axis=0) for stretch in np.split(differences, splits)]
+    shifts, before = [], levels[0]
+    for split, after in zip(splits, levels[1:]):
+        if len(steps := (after - before).compressed()):
+            shifts.append({"station": pair_months["station"][0], "month": months[split], "shift": np.median(steps)})
+            before = after
+    return pa.Table.from_pylist(shifts, _SHIFT)
 
 
 def _neighbours(days: DataFrame, count: int, km: float) -> DataFrame:
@@ -93,15 +103,15 @@ def homogenize_station_series(readings: DataFrame, neighbours: int = 8, km: floa
         .agg(F.count(sound).alias("numbers"), F.sum(sound).alias("total"))
         .where(F.col("numbers") > 0)
     )
-    daily = days.groupBy("station", "day").agg(mean)
+    daily = spread(days, "station").groupBy("station", "day").agg(mean)
     pair_months = materialize(
-        daily.join(_neighbours(days, neighbours, km), "station")
+        daily.join(spread(_neighbours(days, neighbours, km), "station"), "station")
         .join(daily.toDF("neighbour", "day", "theirs"), ["neighbour", "day"])
         .groupBy("station", "neighbour", month_label("day").alias("month"))
         .agg(F.median(F.col("dry") - F.col("theirs")).alias("difference"))
     )
     # A station's group has one row per month and neighbour.
-    shifts = pair_months.groupBy("station").applyInPandas(_find_shifts, "station string, month string, shift double")
+    shifts = spread(pair_months, "station").groupBy("station").applyInArrow(_find_shifts, from_arrow_schema(_SHIFT))
     compared = pair_months.groupBy("station", "month").agg(F.count("*").cast("int").alias("neighbours"))
 
     later = Window.partitionBy("station").orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)

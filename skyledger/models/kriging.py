@@ -19,6 +19,7 @@ from skyledger.functions.cells import number
 from skyledger.functions.sphere import AXES, distance_km, position
 from skyledger.operators.proximity import cell_centre, join_within, map_cells_within, placed, with_clump
 from skyledger.operators.quality import possible_temperature
+from skyledger.operators.skew import spread
 from skyledger.schema import LOCATION
 from skyledger.workspace import materialize
 
@@ -151,6 +152,7 @@ def kriged_surface(readings: DataFrame, km: float = 250.0, degrees: float = 1.0)
     """The estimates of :func:`krige` for every month and map cell (cell_x, cell_y, x, y) within ``km`` of a site."""
     sites = materialize(monthly_sites(readings))
     latitude, longitude = cell_centre(degrees)
-    surroundings = map_cells_within(sites, km, degrees).withColumn("target", position(latitude, longitude))
+    surroundings = map_cells_within(spread(sites, "clump"), km, degrees)
+    surroundings = surroundings.withColumn("target", position(latitude, longitude))
     cells = krige(surroundings, ["month", "cell_x", "cell_y"], learn_model(sites, 2 * km))
     return cells.withColumns({"x": longitude, "y": latitude})

@@ -20,7 +20,9 @@ def merge_location_aliases(readings: DataFrame, km: float = 1.0) -> DataFrame:
     )
     locations = sightings.select(*LOCATION, "clump").distinct()
     members = with_component(locations, "clump", clump_links(sightings, km).unionByName(by_station))
-    sites = members.groupBy("component").agg(F.min(F.struct(*LOCATION)).alias("site"), F.count("*").alias("site_locations"))
+    sites = members.groupBy("component").agg(
+        F.min(F.struct(*LOCATION)).alias("site"), F.count("*").alias("site_locations")
+    )
     return members.join(sites, "component").select(
         *LOCATION, F.col("site.lat").alias("site_lat"), F.col("site.lon").alias("site_lon"), "site_locations"
     )

@@ -75,7 +75,8 @@ def _clip_within_rows(histogram: DataFrame, keys: Sequence[str], sigmas: float)
         return F.aggregate(bins, F.lit(0).cast("bigint"), lambda total, item: total + item["count"])
 
     def mean_of(bins: Column, term=lambda value: value) -> Column:
-        return F.aggregate(bins, F.lit(0.0), lambda total, item: total + term(item["value"]) * item["count"]) / size_of(bins)
+        weighted = F.aggregate(bins, F.lit(0.0), lambda total, item: total + term(item["value"]) * item["count"])
+        return weighted / size_of(bins)
 
     def survivors(bins: Column) -> Column:
         def around(mean: Column) -> Column:

@@ -62,9 +62,8 @@ def listing_changes(pages: DataFrame) -> DataFrame:
         F.col("page_id").alias("previous_page_id"),
         F.col("urls").alias("previous_urls"),
     )
-    changes = F.create_map(
-        F.lit("added"), F.array_except("urls", "previous_urls"), F.lit("removed"), F.array_except("previous_urls", "urls")
-    )
+    added, removed = F.array_except("urls", "previous_urls"), F.array_except("previous_urls", "urls")
+    changes = F.create_map(F.lit("added"), added, F.lit("removed"), removed)
     return (
         fetches.join(earlier, ["page_url", "fetch"])
         .select("page_id", "fetched_at", "previous_page_id", F.explode(changes).alias("change", "changed"))

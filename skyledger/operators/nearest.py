@@ -60,8 +60,8 @@ def _kth_least(distances: np.ndarray, k: int) -> np.ndarray:
 
 
 def _assign(batches: Iterator[pa.RecordBatch], pivots: pa.Table) -> Iterator[pa.RecordBatch]:
-    centres = _vectors(pivots)
     for batch in batches:
+        centres = _vectors(pivots)
         for rows in _slices(batch, len(centres)):
             yield rows.append_column("home", pa.array(_distances(_vectors(rows), centres).argmin(axis=1)))
 
@@ -79,7 +79,8 @@ def _plan_visits(cell: pa.Table, pivots: pa.Table, k: int, slack: float) -> pa.T
         # The border between two cells is (d² to the other pivot - d² to the own) / (2 × their spacing) away.
         beyond = squared * (1 - _ROUNDING) - squared[:, [home]]
         row, visited = np.nonzero(beyond <= 2 * np.maximum(spacing, 1e-300) * bound[:, None])
-        visits.append(rows.take(row).append_column("cell", pa.array(visited)).append_column("bound", pa.array(bound[row])))
+        visitors = rows.append_column("bound", pa.array(bound)).take(row)
+        visits.append(visitors.append_column("cell", pa.array(visited)))
     return pa.concat_tables(visits)
 
 
@@ -130,7 +131,7 @@ def nearest_candidates(points: DataFrame, k: int, slack: float = 0.0, per_cell:
         searched.drop("rank")
         .mapInArrow(lambda batches: _assign(batches, pivots.value), layout)
         .groupBy("home")
-        .applyInArrow(lambda cell: _plan_visits(cell, pivots.value, k, slack), f"{layout}, cell bigint, bound double")
+        .applyInArrow(lambda cell: _plan_visits(cell, pivots.value, k, slack), f"{layout}, bound double, cell bigint")
         .groupBy("cell")
         .applyInArrow(
             lambda visitors: _search(visitors, k, slack),
@@ -138,4 +139,5 @@ def nearest_candidates(points: DataFrame, k: int, slack: float = 0.0, per_cell:
         )
         .distinct()
     )
-    return points.join(matches, "vector").where(F.col("owner") != F.col("near_owner")).select("item", "near", "distance")
+    candidates = points.join(matches, "vector").where(F.col("owner") != F.col("near_owner"))
+    return candidates.select("item", "near", "distance")

@@ -29,7 +29,7 @@ def _there() -> Column:
 
 
 def nearest_locations(readings: DataFrame, count: int = 3) -> DataFrame:
-    """Each location's ``count`` nearest others, however far away, by distance in whole metres and then by their text."""
+    """Each location's ``count`` nearest others, however far away, by distance in whole metres and then by text."""
     points = placed(readings.select(*LOCATION).distinct()).select(
         F.struct(*LOCATION, "position").alias("item"),
         F.concat_ws(",", *LOCATION).alias("owner"),
@@ -59,8 +59,8 @@ def similar_station_months(readings: DataFrame, count: int = 5) -> DataFrame:
         .where(F.forall("vector", lambda mean: mean.isNotNull()))
         .select(F.struct("station", "month").alias("item"), F.col("station").alias("owner"), "vector")
     )
-    return first_rows(nearest_candidates(profiles, count), ["item"], ["distance", "near"], count).select(
-        "item.*", "rank", F.col("near.station").alias("match_station"), F.col("near.month").alias("match_month"), "distance"
+    return first_rows(nearest_candidates(profiles, count), ["item"], ["distance", "near"], count).selectExpr(
+        "item.*", "rank", "near.station AS match_station", "near.month AS match_month", "distance"
     )
 
 

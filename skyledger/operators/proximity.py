@@ -46,14 +46,16 @@ def join_within(
     corners = [(x * _BASE + y) * _BASE + z for x, y, z in itertools.product((0, 1), repeat=3)]
     partner = F.struct(*(column for column in right.columns if column not in on)).alias("near")
     # A ball reaches into at most two cubes along each axis when they are as wide as its diameter.
-    reached = right.select(*on, partner, _cube(2 * reach, reach).alias("first"), F.explode(F.lit(corners)).alias("step"))
+    first = _cube(2 * reach, shift=reach).alias("first")
+    reached = right.select(*on, partner, first, F.explode(F.lit(corners)).alias("step"))
     homes, visitors = split_crowded_keys(
         left.withColumn("cube", _cube(2 * reach)),
         reached.select(*on, "near", (F.col("first") + F.col("step")).alias("cube")),
         [*on, "cube"],
         places_per_shard,
     )
-    return homes.join(visitors, [*on, "cube", "shard"]).where(is_within("position", "near.position", km))
+    # Spark's size estimate overlooks the repeats, so it must not choose to broadcast them.
+    return homes.join(visitors.hint("merge"), [*on, "cube", "shard"]).where(is_within("position", "near.position", km))
 
 
 def with_clump(places: DataFrame, km: float, on: Sequence[str] = ()) -> DataFrame:
@@ -104,7 +106,7 @@ def map_cells_within(points: DataFrame, km: float, degrees: float) -> DataFrame:
     width = F.degrees(F.asin(math.sin(angle) / F.cos(F.radians("y"))))
 
     def indexes(centre: Column, half: Column | float) -> Column:
-        return F.sequence(F.floor((centre - half) / degrees).cast("int"), F.floor((centre + half) / degrees).cast("int"))
+        return F.sequence(*(F.floor(end / degrees).cast("int") for end in (centre - half, centre + half)))
 
     covers_pole = F.abs("y") + height >= 90 - 1e-6
     across = F.when(covers_pole, F.sequence(F.lit(0), F.lit(columns - 1))).otherwise(indexes(F.col("x") + 180, width))

@@ -11,7 +11,7 @@ from skyledger.functions.cells import flagged_number, number, text
 from skyledger.functions.clock import HOUR, from_seconds, hour_bit, month_label, month_start, to_hours, to_seconds
 from skyledger.functions.expressions import evaluated_once
 from skyledger.operators.averages import mean_temperatures, unpivot_fields
-from skyledger.operators.readings import VERSION, newest_per_key
+from skyledger.operators.readings import REPORT_KEY, VERSION, newest_per_key
 from skyledger.operators.timeline import BLOCK_SECONDS, constant_runs, overlapping_blocks
 from skyledger.schema import DEW, DIRECTION, DRY, GUST, HUMIDITY, LOCATION, STATION, WET, WIND, Field
 
@@ -144,7 +144,11 @@ def daily_summary_mismatches(readings: DataFrame, tolerance: float = 2.0) -> Dat
     Needs dry, line_id, received_at, REPORT_TYPE and the raw :data:`REPORTED_HIGH` and :data:`REPORTED_LOW`.
     """
     summaries = readings.where(F.trim("REPORT_TYPE") == DAY_SUMMARY).select(
-        "station", "day", *VERSION, number(REPORTED_HIGH).alias("reported_high"), number(REPORTED_LOW).alias("reported_low")
+        "station",
+        "day",
+        *VERSION,
+        number(REPORTED_HIGH).alias("reported_high"),
+        number(REPORTED_LOW).alias("reported_low"),
     )
     hourly = readings.groupBy("station", "day").agg(F.max("dry").alias("hourly_high"), F.min("dry").alias("hourly_low"))
     too_high = F.col("hourly_high") > F.col("reported_high") + tolerance
@@ -160,7 +164,7 @@ def screened_monthly_averages(readings: DataFrame) -> DataFrame:
     """
     raw = mean_temperatures(readings, *LOCATION, "month").withColumnRenamed("dry", "raw_mean")
     reports = readings.select("station", "ts", text("REPORT_TYPE").alias("report_type"), *VERSION, *LOCATION, "dry")
-    corrected = newest_per_key(reports, ["station", "ts", "report_type"]).withColumn("dry", possible_temperature("dry"))
+    corrected = newest_per_key(reports, REPORT_KEY).withColumn("dry", possible_temperature("dry"))
     screened = (
         mean_temperatures(corrected, *LOCATION, month_label("ts").alias("month"), to_hours("ts").alias("hour"))
         .groupBy(*LOCATION, "month")

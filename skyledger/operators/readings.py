@@ -15,7 +15,9 @@ from skyledger.functions.cells import number, text
 from skyledger.functions.clock import is_observation_time, month_label, observation_time
 from skyledger.schema import Field
 
-# The columns by which a later delivery of a report outranks an earlier one.
+# What identifies a report, and the columns by which a later delivery of it outranks an earlier one. The time comes
+# first because Spark sorts by a prefix of the first key, in which all readings of a busy station would tie.
+REPORT_KEY = ("ts", "station", "report_type")
 VERSION = ("received_at", "line_id")
 
 

@@ -24,7 +24,7 @@ def with_defaults(requests: DataFrame) -> DataFrame:
 
 
 def requested_fields(requests: DataFrame, *keep: str) -> DataFrame:
-    """One row per request and field that its keywords select, in file order. A request without any has a row of nulls."""
+    """One row per request and field that its keywords select, in file order; a row of nulls if they select none."""
     selected = requests.select(
         "request_id", *keep, F.posexplode_outer(selected_columns("req_fields")).alias("position", "column_name")
     )
@@ -76,9 +76,10 @@ def match_archives(requests: DataFrame, landings: DataFrame) -> DataFrame:
     from a summary with a row per day.
     """
     versions = landings.groupBy("path", F.col("landed_at").alias("at")).agg(F.max("archive_id").alias("archive_id"))
+    landing = F.struct("at", "archive_id").alias("landing")
     events = (
         requests.select("request_id", "path", F.col("requested_at").alias("at"))
-        .unionByName(versions.select("path", "at", F.struct("at", "archive_id").alias("landing")), allowMissingColumns=True)
+        .unionByName(versions.select("path", "at", landing), allowMissingColumns=True)
         .withColumn("day", F.col("at").cast("date"))
     )
     path = Window.partitionBy("path")

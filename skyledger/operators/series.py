@@ -85,7 +85,7 @@ def station_history(readings: DataFrame) -> DataFrame:
     described = F.struct(text("NAME").alias("name"), *LOCATION, text("ELEVATION").alias("elevation"))
     points = (
         readings.where(F.col("station") != "")
-        .groupBy("station", to_seconds("ts").alias("second"))
+        .groupBy(to_seconds("ts").alias("second"), "station")
         .agg(F.max_by(described, "line_id").alias("description"))
     )
     versions = numbered(constant_runs(points, STATION, "description"), STATION, ["first"], "version")

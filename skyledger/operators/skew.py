@@ -18,6 +18,7 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: s
 
     ``row_number`` would sort a whole key in one task. Here the table is cut into sorted ranges of even size, whatever
     the keys, and a row's number is its place in its range plus the count of its key's rows in the ranges before.
+    Spark reads ``rows`` twice to choose the ranges, so store them first if they are costly.
     """
     ranges = materialize(
         rows.withColumn("_origin", F.spark_partition_id())
@@ -65,7 +66,11 @@ def split_crowded_keys(
     return dealt.drop("_shards"), repeated.drop("_shards")
 
 
-def use_all_cores(documents: DataFrame) -> DataFrame:
-    """Spread a scan over all cores if it has too few splits, as a compressed table of large documents may."""
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    return documents.repartition(cores) if documents.rdd.getNumPartitions() < cores else documents
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks that the session uses after a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` before a step whose work far exceeds its input, which Spark would give too few tasks."""
+    return rows.repartition(shuffle_tasks(rows), *keys)

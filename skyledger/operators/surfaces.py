@@ -18,14 +18,19 @@ _BAND_DEGREES = 0.5
 _ON_EDGE = 1e-12
 
 
-def interpolated_surface(means: DataFrame, fields: Sequence[Field], km: float = 200.0, degrees: float = 0.5) -> DataFrame:
+def interpolated_surface(
+    means: DataFrame, fields: Sequence[Field], km: float = 200.0, degrees: float = 0.5
+) -> DataFrame:
     """Spread the locations' means over a regular grid, weighting those within ``km`` by inverse squared distance."""
     reached = map_cells_within(on_globe(means), km, degrees)
     weight = 1 / F.greatest(F.col("km") * F.col("km"), F.lit(1.0))
     return (
         field_values(reached, fields, ["cell_x", "cell_y", "km"])
         .groupBy("field", "cell_x", "cell_y")
-        .agg(F.count("*").cast("int").alias("locations"), (F.sum(weight * F.col("value")) / F.sum(weight)).alias("value"))
+        .agg(
+            F.count("*").cast("int").alias("locations"),
+            (F.sum(weight * F.col("value")) / F.sum(weight)).alias("value"),
+        )
     )
 
 

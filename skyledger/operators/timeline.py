@@ -65,8 +65,9 @@ def constant_runs(
     in_block = Window.partitionBy(*keys, "_block").orderBy("second")
     goes_on = (F.lag(value).over(in_block) == current) & (second - F.lag(second).over(in_block) <= max_gap)
     blocked = points.withColumn("_block", F.floor(second / BLOCK_SECONDS))
+    blocked = blocked.withColumn("_closes", F.lead(second).over(in_block).isNull())
     pieces = (
-        _count_breaks(blocked.withColumn("_closes", F.lead(second).over(in_block).isNull()), goes_on, in_block, "_piece")
+        _count_breaks(blocked, goes_on, in_block, "_piece")
         .groupBy(*keys, "_block", "_piece", value)
         .agg(
             F.min(second).alias("first"),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +18,8 @@ from skyledger.workspace import materialize, run_together, scratch_folder, write
 
 def fetch_listings(spark: SparkSession, url: str, years: Sequence[int], fetcher: Fetcher) -> DataFrame:
     """Fetch the index pages of a site's year folders. A page that could not be fetched has null html."""
-    folders = spark.createDataFrame([(f"{url.rstrip('/')}/{year}/", year) for year in set(years)], "url string, year int")
+    wanted = [(f"{url.rstrip('/')}/{year}/", year) for year in set(years)]
+    folders = spark.createDataFrame(wanted, "url string, year int")
     pages = folders.join(fetcher(folders.select("url")), "url").select(
         F.xxhash64("url", F.localtimestamp()).alias("page_id"),
         F.col("url").alias("page_url"),
@@ -39,14 +39,13 @@ def acquire(
     seed: int = 0,
     fetcher: Fetcher | None = None,
 ) -> DataFrame:
-    """Fetch the listing of one site's year, and run :func:`acquire_year_archives` on it.
+    """Fetch the listing of one site's year, and publish a draw of its files as ``<archive_dir>/<year>.zip``.
 
-    Raises ``ValueError`` if the site lists fewer than ``num_files`` files.
+    Raises ``ValueError`` if the site lists fewer than ``num_files`` files. See :func:`acquire_year_archives`.
     """
     fetcher = fetcher or network_fetcher()
-    report_name = f"{year}-{hashlib.sha256(url.encode()).hexdigest()[:12]}"
     pages = fetch_listings(spark, url, [year], fetcher)
-    files = acquire_year_archives(pages, fetcher, archive_dir, year, num_files, seed, report_name)
+    files = acquire_year_archives(pages, fetcher, archive_dir, year, num_files, seed, folder_per_site=False)
     if num_files and files.isEmpty():
         raise ValueError(f"{url} did not answer, or lists fewer than {num_files} files for {year}")
     return files
@@ -59,7 +58,7 @@ def acquire_year_archives(
     year: int = DEFAULT_YEAR,
     num_files: int = DEFAULT_NUM_FILES,
     seed: int = 0,
-    report_name: str | None = None,
+    folder_per_site: bool = True,
 ) -> DataFrame:
     """For every site that lists ``year``, draw ``num_files`` of its files, download those and publish them as a ZIP.
 
@@ -67,24 +66,26 @@ def acquire_year_archives(
     that fail stop nothing else; they are listed under ``<archive_dir>/reports``. Returns one row per drawn file.
     """
     spark, archive_name = pages.sparkSession, f"{year:d}.zip"
-    reports = f"{archive_dir}/reports/{report_name or year}"
-    chosen = draw_from("urls", num_files, seed)
-    current = listings.current_pages(pages).where(F.col("year") == year)
-    runs = materialize(listings.with_listed_urls(current).select("page_url", F.size("urls").alias("listed"), chosen.alias("chosen")))
+    reports = f"{archive_dir}/reports/{year}"
+    current = listings.with_listed_urls(listings.current_pages(pages).where(F.col("year") == year))
+    chosen = draw_from("urls", num_files, seed).alias("chosen")
+    runs = materialize(current.select("page_url", F.size("urls").alias("listed"), chosen))
     has_enough = F.col("listed") >= num_files
+    site_folder = short_digest("page_url") if folder_per_site else F.lit(None)
     # The outer explode leaves a run that draws nothing a row, and so an empty archive.
     drawn = runs.where(has_enough).select(
         "page_url",
-        F.concat_ws("/", short_digest("page_url"), F.lit(archive_name)).alias("archive"),
+        F.concat_ws("/", site_folder, F.lit(archive_name)).alias("archive"),
         F.posexplode_outer("chosen").alias("index", "url"),
     )
     wanted = drawn.where(F.col("url").isNotNull())
 
     store = DownloadStore(spark, scratch_folder(spark, "downloads"))
     store.download(wanted, fetcher)
+    contents = wanted.join(store.bodies(), "url").unionByName(drawn.select("archive"), allowMissingColumns=True)
     members, _, _ = run_together(
         spark,
-        lambda: write_archives(drawn.join(store.bodies(), "url", "left"), archive_dir),
+        lambda: write_archives(contents, archive_dir),
         lambda: write_table(runs.where(~has_enough).select("page_url", "listed"), f"{reports}/too_few_files"),
         lambda: write_table(store.outcomes().where(F.col("outcome") != OK), f"{reports}/failed_downloads"),
     )
@@ -120,7 +121,7 @@ def build_file_manifest(pages: DataFrame, output_dir: str) -> DataFrame:
 def plan_fetch_requests(
     fetch_requests: DataFrame, pages: DataFrame, output_dir: str, seed: int = 0, years: tuple[int, int] = ALLOWED_YEARS
 ) -> DataFrame:
-    """Check requests against the listings, write the files drawn for the valid ones as ``manifest``, and report on all."""
+    """Check requests against the listings, write the valid ones' drawn files as ``manifest``, and report on all."""
     listed = materialize(requests.folder_listings(pages))
     checked = requests.check_fetch_requests(fetch_requests, listed, years)
     manifest = write_table(requests.draw_requested_files(checked, listed, seed), f"{output_dir}/manifest")

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import averages, layers
+from skyledger.operators import averages, layers, pictures
 from skyledger.operators.readings import columns_for, dated_readings, raw_readings
+from skyledger.operators.skew import shuffle_tasks
 from skyledger.schema import DEFAULT_KEYWORDS, LOCATION, Field, select_fields
 from skyledger.sources import archives, result_text, station_csv
+from skyledger.sources.files import export_files
 from skyledger.sources.result_text import AVERAGES_TEXT, READINGS_TEXT
 from skyledger.workspace import materialize, run_together, write_table
 
@@ -30,6 +33,13 @@ def read_result_text(spark: SparkSession, output_dir: str, name: str, fields: Se
     return result_text.check_lines(result_text.read_lines(spark, output_dir, name), len(fields), escapes=True)
 
 
+def write_pictures(points: DataFrame, fields: Sequence[Field], lands: DataFrame | None, output_dir: str) -> DataFrame:
+    """Draw each field's heatmap points over the outlines of ``lands``, write the files to ``plots`` and return them."""
+    drawn = materialize(pictures.draw_heatmaps(points, fields, lands))
+    export_files(drawn.selectExpr("file_name AS name", "svg AS content"), f"{output_dir}/plots")
+    return drawn
+
+
 def analyze_archives(
     spark: SparkSession, archive_path: str, output_dir: str, req_fields: str = DEFAULT_KEYWORDS, strict: bool = False
 ) -> DataFrame:
@@ -46,7 +56,8 @@ def analyze_archives(
     """
     fields = select_fields(req_fields)
     members = archives.unpack_files(archives.find_archives(spark, archive_path))
-    lines = materialize(station_csv.parse_files(archives.station_texts(members, "archive", "member"), columns_for(fields)))
+    files = archives.station_texts(members, "archive", "member")
+    lines = materialize(station_csv.parse_files(files, columns_for(fields)))
     rows = station_csv.sound_rows(lines)
     monthly = materialize(averages.monthly_averages(dated_readings(rows, fields, strict=strict), fields))
     points = layers.with_layer_names(layers.heatmap_of_months(monthly, fields))
@@ -65,7 +76,7 @@ def export_location_readings(
     """Write the raw readings in a folder of station files as ``result.txt``, and return the lines as written."""
     fields = select_fields(req_fields)
     rows = station_csv.sound_rows(station_csv.read_station_folder(spark, csv_dir, columns_for(fields)))
-    _write_readings_text(rows, fields, output_dir)
+    _write_readings_text(materialize(rows.drop("file")), fields, output_dir)
     return read_result_text(spark, output_dir, READINGS_TEXT, fields).select(
         *LOCATION, F.size(result_text.vector_texts()).cast("bigint").alias("readings"), "line"
     )
@@ -80,10 +91,20 @@ def export_monthly_series(
     """
     fields = select_fields(req_fields)
     rows = station_csv.sound_rows(station_csv.read_station_folder(spark, csv_dir, columns_for(fields)))
-    write_averages_text(averages.monthly_averages(dated_readings(rows, fields, strict=strict), fields), fields, output_dir)
+    monthly = averages.monthly_averages(dated_readings(rows, fields, strict=strict), fields)
+    write_averages_text(monthly, fields, output_dir)
     return result_text.read_vectors(read_result_text(spark, output_dir, AVERAGES_TEXT, fields), fields, *LOCATION)
 
 
+def collect_saved_averages(spark: SparkSession, run_dirs: Sequence[str]) -> DataFrame:
+    """The averages shards in some runs' folders as saved lines, with each folder's place in the list as its run_id."""
+    runs = (
+        result_text.read_lines(spark, folder, AVERAGES_TEXT).withColumn("run_id", F.lit(run_id).cast("bigint"))
+        for run_id, folder in enumerate(run_dirs, 1)
+    )
+    return materialize(functools.reduce(DataFrame.union, runs).withColumn("saved_id", F.monotonically_increasing_id()))
+
+
 def read_saved_text(saved: DataFrame, output_dir: str, req_fields: str = DEFAULT_KEYWORDS) -> DataFrame:
     """The vectors of saved lines (saved_id, file_name, line) as typed rows. Invalid lines go to ``quarantine``."""
     fields = select_fields(req_fields)
@@ -102,14 +123,14 @@ def map_saved_averages(saved: DataFrame, output_dir: str, req_fields: str = DEFA
     checked = result_text.check_lines(saved.where(F.col("file_name").startswith(AVERAGES_TEXT)), len(fields))
     keys = ["run_id", "saved_id", *LOCATION]
     means = result_text.read_vectors(checked, fields, *keys).groupBy(*keys).agg(*averages.field_means(fields))
-    points = layers.with_layer_names(layers.heatmap_points(averages.field_values(means, fields, keys), ["run_id"]))
-    points, _ = run_together(
+    means, _ = run_together(
         spark,
-        lambda: materialize(points),
+        lambda: materialize(means),
         lambda: write_table(result_text.invalid_lines(checked), f"{output_dir}/quarantine"),
     )
+    points = layers.with_layer_names(layers.heatmap_points(averages.field_values(means, fields, keys), ["run_id"]))
     # Ranges give a small run one file per layer and still share a large run out among the tasks.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    writer = points.repartitionByRange(tasks, "run_id", "layer", "saved_id").write.option("partitionOverwriteMode", "static")
+    ranges = points.repartitionByRange(shuffle_tasks(points), "run_id", "layer", "saved_id")
+    writer = ranges.write.option("partitionOverwriteMode", "static")
     writer.parquet(f"{output_dir}/layers", "overwrite", ["run_id", "layer"])
     return points.select("run_id", "saved_id", "field", "title", "x", "y", "value", "intensity")

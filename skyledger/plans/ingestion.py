@@ -17,6 +17,7 @@ from skyledger.sources.station_csv import LINE_FAULTS
 from skyledger.workspace import materialize, run_together, write_table
 
 INVALID_DATE = "invalid_date"
+STORE_COLUMNS = columns_for(HOURLY_FIELDS, "ELEVATION", "NAME", "REPORT_TYPE")
 
 
 def _has_invalid_date() -> Column:
@@ -94,14 +95,14 @@ def account_for_archives(spark: SparkSession, archive_path: str) -> DataFrame:
     )
 
 
-def load_observation_store(files: DataFrame, store_dir: str) -> DataFrame:
-    """Convert station files (url, text) into the typed table ``readings``, divided by year, and return that table.
+def load_observation_store(lines: DataFrame, store_dir: str) -> DataFrame:
+    """Convert station files into the typed table ``readings``, divided by year, and return that table.
 
-    It has the columns of dated readings, so the operators work on it directly. Rejected files, bad lines and readings
-    with an invalid DATE go to ``quarantine``. Loading again replaces both.
+    ``lines`` are the files' parsed lines, with their ``url`` and the :data:`STORE_COLUMNS`. The table has the columns
+    of dated readings, so the operators work on it directly. Rejected files, bad lines and readings with an invalid DATE
+    go to ``quarantine``. Loading again replaces both.
     """
-    columns = columns_for(HOURLY_FIELDS, "ELEVATION", "NAME", "REPORT_TYPE")
-    lines = materialize(station_csv.parse_files(files, columns))
+    lines = materialize(lines)
     described = [
         "url",
         text("NAME").alias("name"),
@@ -109,11 +110,10 @@ def load_observation_store(files: DataFrame, store_dir: str) -> DataFrame:
         text("REPORT_TYPE").alias("report_type"),
     ]
     readings = dated_readings(station_csv.sound_rows(lines), HOURLY_FIELDS, described).withColumn("year", F.year("day"))
-    flagged = lines.withColumns(
-        {"fault": F.when(_has_invalid_date(), INVALID_DATE).otherwise(F.col("fault")), "line": F.coalesce("line", "DATE")}
-    )
+    fault = F.when(_has_invalid_date(), INVALID_DATE).otherwise(F.col("fault"))
+    flagged = lines.withColumns({"fault": fault, "line": F.coalesce("line", "DATE")})
     return run_together(
-        files.sparkSession,
+        lines.sparkSession,
         lambda: write_table(readings, f"{store_dir}/readings", "year"),
         lambda: write_table(station_csv.faults(flagged, "url", "line_number"), f"{store_dir}/quarantine"),
     )[0]

@@ -26,12 +26,15 @@ def order_totals_report(documents: DataFrame, output_dir: str) -> DataFrame:
         )
         .distinct()
     )
-    report = totals.select("doc_id", "orders", "total", report_line(F.col("total")).alias("message"))
+    message = report_line(F.col("total")).alias("message")
+    report = totals.select("doc_id", "orders", "total", message)
     grand_total = totals.agg(F.count("total").alias("documents"), F.coalesce(F.sum("total"), F.lit(0.0)).alias("total"))
+    lines = report.where(F.col("total").isNotNull()).select("message")
+    rejected = totals.where(F.col("total").isNull()).select("doc_id", "payload")
     run_together(
         documents.sparkSession,
-        lambda: report.where(F.col("total").isNotNull()).select("message").write.mode("overwrite").text(f"{output_dir}/report"),
-        lambda: write_table(totals.where(F.col("total").isNull()).select("doc_id", "payload"), f"{output_dir}/quarantine"),
-        lambda: write_table(grand_total.withColumn("message", report_line(F.col("total"))), f"{output_dir}/grand_total"),
+        lambda: lines.write.mode("overwrite").text(f"{output_dir}/report"),
+        lambda: write_table(rejected, f"{output_dir}/quarantine"),
+        lambda: write_table(grand_total.select("*", message), f"{output_dir}/grand_total"),
     )
     return report

@@ -56,7 +56,7 @@ def serve_analysis_requests(run_requests: DataFrame, landed: DataFrame, output_d
 def route_runs_by_day(run_requests: DataFrame, days: DataFrame, output_dir: str) -> DataFrame:
     """Give each run its day's activity, route and message, and return them all.
 
-    The table ``runs`` gets one folder per branch: weekday, weekend, and set_aside for runs without a time or a known day.
+    The table ``runs`` has a folder per branch: weekday, weekend, and set_aside for runs without a time or a known day.
     """
     timed = routing.with_day_type(run_requests.select("request_id", "requested_at"), "requested_at")
     routed = routing.with_day_labels(routing.lookup_day_activity(timed, days, "requested_at"))

@@ -34,7 +34,8 @@ def listing_to_heatmap(
     if refetch or not exists(spark, f"{folder}/_PUBLISHED"):
         publish_year_archives(pages, fetcher, DownloadStore(spark, f"{output_dir}/downloads"), folder)
         write_marker(spark, f"{folder}/_PUBLISHED")
-    return write_table(layers.with_layer_names(map_year_archives(spark, folder, fields)), f"{output_dir}/layers", "year")
+    points = layers.with_layer_names(map_year_archives(spark, folder, fields))
+    return write_table(points, f"{output_dir}/layers", "year")
 
 
 def publish_year_archives(

@@ -9,20 +9,21 @@ from skyledger.operators.averages import monthly_averages_by_source
 from skyledger.operators.members import duplicate_members
 from skyledger.operators.readings import columns_for, dated_readings
 from skyledger.plans import analysis, ingestion
-from skyledger.queries.inputs import archive_folder, archive_id_of, load_documents
+from skyledger.queries.inputs import archive_folder, archive_id_of
 from skyledger.schema import DEFAULT_FIELDS
 from skyledger.sources import archives, station_csv
 from skyledger.sources.downloads import served_texts
+from skyledger.sources.tables import load_table
 from skyledger.workspace import scratch_folder
 
 
 def _current_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    return archives.current_archives(load_documents(spark, data_dir, "year_archives"))
+    return archives.current_archives(load_table(spark, data_dir, "year_archives"))
 
 
 def read_zip_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack a folder of all the archives, and account for every member and line in them."""
-    landed = load_documents(spark, data_dir, "year_archives")
+    landed = load_table(spark, data_dir, "year_archives")
     accounts = ingestion.account_for_archives(spark, archive_folder(landed))
     # A scan does not see files of no bytes.
     blank = landed.where(F.coalesce(F.octet_length("content"), F.lit(0)) == 0).select(
@@ -32,8 +33,9 @@ def read_zip_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analyze_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole analysis on a folder of every path's current archive, and return the points of its map layers."""
-    folder = archive_folder(_current_archives(spark, data_dir))
+    """Run the whole analysis on a folder of the archives that nothing has replaced, and return its map points."""
+    landed = load_table(spark, data_dir, "year_archives")
+    folder = archive_folder(archives.current_archives(landed, keep_unreadable=True))
     return analysis.analyze_archives(spark, folder, scratch_folder(spark, "analysis")).drop("title", "layer")
 
 
@@ -45,7 +47,7 @@ def union_station_files(spark: SparkSession, data_dir: str) -> DataFrame:
         return dated_readings(station_csv.sound_rows(lines), DEFAULT_FIELDS)
 
     sources = {
-        "from_files": readings_in(served_texts(load_documents(spark, data_dir, "station_files"))),
+        "from_files": readings_in(served_texts(load_table(spark, data_dir, "station_files"))),
         "from_archives": readings_in(archives.station_texts(archives.unpack(_current_archives(spark, data_dir)))),
     }
     return monthly_averages_by_source(sources, DEFAULT_FIELDS)

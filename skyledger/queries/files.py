@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.cells import text
 from skyledger.plans import analysis, ingestion
-from skyledger.queries.inputs import load_documents, station_file_folder
+from skyledger.queries.inputs import station_file_folder
 from skyledger.queries.terms import FILE_LINES, FILE_READINGS, READINGS, time_of
 from skyledger.schema import DEFAULT_FIELDS, FILE_COLUMNS
 from skyledger.sources import station_csv
@@ -29,7 +29,7 @@ WITH {FILE_LINES} SELECT nullif(COLUMNS(* EXCLUDE (url)), '') FROM file_rows WHE
 
 def validate_station_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every downloaded station file against the layout, count what is wrong in it, and write its bad lines."""
-    responses = load_documents(spark, data_dir, "station_files")
+    responses = load_table(spark, data_dir, "station_files")
     return ingestion.validate_station_files(responses, scratch_folder(spark, "validation"))
 
 
@@ -54,8 +54,9 @@ FROM station_files LEFT JOIN counts USING (url)
 
 def load_observation_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the served station files into a typed table divided by year, and summarise it by year and station."""
-    files = served_texts(load_documents(spark, data_dir, "station_files"))
-    store = ingestion.load_observation_store(files, scratch_folder(spark, "store"))
+    files = served_texts(load_table(spark, data_dir, "station_files"))
+    lines = station_csv.parse_files(files, ingestion.STORE_COLUMNS)
+    store = ingestion.load_observation_store(lines, scratch_folder(spark, "store"))
     return store.groupBy("year", "station").agg(
         F.count_distinct("url").alias("files"),
         F.count("*").alias("readings"),

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.averages import location_means, monthly_averages
 from skyledger.operators.readings import columns_for, dated_readings, raw_readings
-from skyledger.operators.skew import use_all_cores
 from skyledger.schema import DEFAULT_FIELDS, Field
 from skyledger.sources.downloads import served_texts
 from skyledger.sources.files import export_files
@@ -44,15 +43,10 @@ def load_means(spark: SparkSession, data_dir: str, fields: Sequence[Field] = DEF
     return location_means(load_monthly(spark, data_dir, fields), fields)
 
 
-def load_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table whose rows are whole files, spread over all cores."""
-    return use_all_cores(load_table(spark, data_dir, name))
-
-
 def station_file_folder(spark: SparkSession, data_dir: str) -> str:
     """Copy the served station files, unchanged, out of their table into a scratch folder, and return that."""
     folder = scratch_folder(spark, "station-files")
-    files = served_texts(load_documents(spark, data_dir, "station_files"))
+    files = served_texts(load_table(spark, data_dir, "station_files"))
     export_files(files.selectExpr("sha2(url, 256) || '.csv' AS name", "text AS content"), folder)
     return folder
 

@@ -46,7 +46,7 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _mirror(spark: SparkSession, data_dir: str) -> Fetcher:
-    return table_fetcher(load_table(spark, data_dir, "station_files"))
+    return table_fetcher(load_table(spark, data_dir, "station_files", ["url", "http_status", "content"]))
 
 
 def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ FILTER_DATA_LINKS_SQL = f"WITH {LINKS} SELECT page_id, url FROM data_links"
 
 def url_file_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decoded file name of every URL that the sites answer."""
-    return load_table(spark, data_dir, "station_files").select("url", links.url_file_name("url").alias("file_name"))
+    return load_table(spark, data_dir, "station_files", ["url"]).withColumn("file_name", links.url_file_name("url"))
 
 
 URL_FILE_NAME_SQL = "SELECT url, url_decode(split_part(url, '/', -1)) AS file_name FROM station_files"

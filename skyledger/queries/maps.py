@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import averages, layers, surfaces, thinning
+from skyledger.plans.analysis import write_pictures
 from skyledger.queries.inputs import load_means, load_monthly, load_readings
 from skyledger.queries.terms import MEANS, READINGS, distance_of, intensity_per, long_form
 from skyledger.schema import DEFAULT_FIELDS, HOURLY_FIELDS, LOCATION, select_fields
@@ -27,6 +28,12 @@ SELECT field, lat, lon, x, y, value, {intensity_per("field")} FROM means WHERE v
 """
 
 
+def heatmap_pictures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw each default field's heatmap over the base map, with a title and a legend, and write it as an SVG file."""
+    points, lands = heatmap_points(spark, data_dir), load_table(spark, data_dir, "land_outlines")
+    return write_pictures(points, DEFAULT_FIELDS, lands, scratch_folder(spark, "pictures"))
+
+
 def field_layers(spark: SparkSession, data_dir: str, req_fields: str = "hourly") -> DataFrame:
     """The numbered points of a layer for each of the 16 hourly fields. Also writes each layer as a nested record."""
     fields = select_fields(req_fields)

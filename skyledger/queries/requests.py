@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import requests, routing
 from skyledger.plans import acquisition, serving
-from skyledger.queries.inputs import load_documents
 from skyledger.queries.listings import LINKS
 from skyledger.schema import DEFAULT_KEYWORDS, HOURLY_FIELDS
 from skyledger.sources.tables import load_table
@@ -71,7 +70,7 @@ SELECT *, if(status = 'ok', num_files, 0)::BIGINT AS drawn FROM checked
 
 def serve_analysis_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every analysis request from the current archive at its path, and report those that can't be answered."""
-    landed = load_documents(spark, data_dir, "year_archives")
+    landed = load_table(spark, data_dir, "year_archives")
     return serving.serve_analysis_requests(_requests(spark, data_dir), landed, scratch_folder(spark, "answers"))
 
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.cells import nan_to_null
 from skyledger.plans import analysis
-from skyledger.queries.inputs import load_documents
 from skyledger.queries.terms import DECIMAL_PATTERN, intensity_per, long_form, number_of
 from skyledger.schema import DEFAULT_FIELDS
 from skyledger.sources import result_text
+from skyledger.sources.tables import load_table
 from skyledger.workspace import scratch_folder
 
 _TEXT = r"''[^''\\]*''"
@@ -38,7 +38,7 @@ vectors AS (
 
 def read_location_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved readings and averages text as typed rows, one per vector. Invalid lines are quarantined."""
-    return analysis.read_saved_text(load_documents(spark, data_dir, "saved_lines"), scratch_folder(spark, "saved-text"))
+    return analysis.read_saved_text(load_table(spark, data_dir, "saved_lines"), scratch_folder(spark, "saved-text"))
 
 
 READ_LOCATION_TEXT_SQL = f"WITH {_VECTORS} SELECT * EXCLUDE (run_id) FROM vectors"
@@ -46,7 +46,7 @@ READ_LOCATION_TEXT_SQL = f"WITH {_VECTORS} SELECT * EXCLUDE (run_id) FROM vector
 
 def normalize_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item of the saved monthly vectors by field, with null in place of NaN so that aggregates skip it."""
-    lines = result_text.check_lines(load_documents(spark, data_dir, "saved_lines")).where(F.col("kind") == "averages")
+    lines = result_text.check_lines(load_table(spark, data_dir, "saved_lines")).where(F.col("kind") == "averages")
     vectors = lines.select("saved_id", F.posexplode(result_text.vector_texts()).alias("index", "vector"))
     items = nan_to_null(F.split("vector", ",").cast("array<double>"))
     by_field = F.explode(F.map_from_arrays(F.lit([field.label for field in DEFAULT_FIELDS]), items))
@@ -60,7 +60,7 @@ WITH {_VECTORS} SELECT saved_id, position, field, value FROM {long_form("vectors
 
 def map_saved_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write titled heatmap layers for every run from its saved averages text, and return their points."""
-    saved = load_documents(spark, data_dir, "saved_lines")
+    saved = load_table(spark, data_dir, "saved_lines")
     return analysis.map_saved_averages(saved, scratch_folder(spark, "saved-maps"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 from typing import NamedTuple
 
 # The 125 column names of a Local Climatological Data station file, in file order.
@@ -48,6 +49,11 @@ LOCATION = ("lat", "lon")
 STATION = ("station",)
 
 
+def cell_schema(columns: Sequence[str] = FILE_COLUMNS) -> str:
+    """The schema of raw cells: a nullable string for each column."""
+    return ", ".join(f"`{name}` string" for name in columns)
+
+
 class Field(NamedTuple):
     """An hourly measurement. ``label`` names it on maps and in long tables, ``name`` is its typed column."""
 
@@ -113,4 +119,9 @@ def select_fields(keywords: str = DEFAULT_KEYWORDS) -> tuple[Field, ...]:
     return fields
 
 
+def value_schema(fields: Sequence[Field]) -> str:
+    """The schema of typed measurements: a nullable double for each field."""
+    return ", ".join(f"{field.name} double" for field in fields)
+
+
 DEFAULT_FIELDS = select_fields(DEFAULT_KEYWORDS)

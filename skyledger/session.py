@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Station files have 125 columns, and by default Spark generates no code for rows wider than 100.
     "spark.sql.codegen.maxFields": "200",
+    # A file stream would otherwise start one task per new file just to look up its size.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Recording the Python call site of every Column takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

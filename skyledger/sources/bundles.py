@@ -12,14 +12,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.schema import FILE_COLUMNS
+from skyledger.schema import FILE_COLUMNS, cell_schema
 from skyledger.sources.archive_writer import new_archive
 from skyledger.sources.files import qualified
 
 ROWS_PER_FILE = 500_000
 
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
-_SCHEMA = ", ".join([*(f"`{name}` string" for name in FILE_COLUMNS), "year int"])
+# Unless it is given another character for the purpose, the parser takes NUL for an escape and drops it.
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": "\ufffe", "lineSep": "\n"}
+_SCHEMA = f"{cell_schema()}, year int"
 
 
 def write_bundles(rows: DataFrame, folder: str) -> None:

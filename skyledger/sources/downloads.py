@@ -128,7 +128,8 @@ class DownloadStore:
 
     def outcomes(self) -> DataFrame:
         """One row per URL: its final outcome, http_status, size_bytes and sha256, and the number of attempts."""
-        final = F.max_by(F.struct("outcome", "http_status", "size_bytes", "sha256"), F.struct(F.col("outcome") == OK, "at"))
+        precedence = F.struct(F.col("outcome") == OK, "at")
+        final = F.max_by(F.struct("outcome", "http_status", "size_bytes", "sha256"), precedence)
         urls = self.attempts().groupBy("url").agg(final.alias("final"), F.count("*").alias("attempts"))
         return urls.select("url", "final.*", "attempts")
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -34,6 +34,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    system, location = _hadoop(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def existing(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:
+    """The paths of those of the ``names`` that are in ``folder``."""
+    system, location = _hadoop(spark, folder)
+    return [f"{folder}/{name}" for name in names if system.exists(location.suffix(f"/{name}"))]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, location = _hadoop(spark, path)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.expressions import evaluated_once
 from skyledger.operators.readings import drop_header_rows
-from skyledger.schema import FILE_COLUMNS
+from skyledger.schema import FILE_COLUMNS, cell_schema
 from skyledger.workspace import materialize
 
 STATION_SUFFIX = ".csv"
@@ -31,7 +31,11 @@ LINE_FAULTS = (UNCLOSED_QUOTE, WRONG_CELL_COUNT)
 # A larger file is read in splits, by many tasks.
 WHOLE_FILE_BYTES = 32 * 2**20
 
-_BYTE_ORDER_MARK = "﻿"
+# Left to itself, from_csv drops NUL as an escape and ends the record at the non-character U+FFFF.
+_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": "\n"}
+_END_OF_RECORD = "\uffff"
+
+_BYTE_ORDER_MARK = "\ufeff"
 _CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!"))[^,]*+'
 # Most cells are empty, and trying that first halves the time that a line takes.
 _CELL_AND_COMMA = rf'(?:"",|{_CELL},)'
@@ -65,14 +69,16 @@ def _split_files(files: DataFrame) -> DataFrame:
 
 def _parse_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     keys = [column for column in lines.columns if column not in ("fault", "line")]
-    leading = FILE_COLUMNS[: max(map(FILE_COLUMNS.index, columns)) + 1]
+    # With two cells or more, the captured text of a sound line is never empty.
+    leading = FILE_COLUMNS[: max(1, *map(FILE_COLUMNS.index, columns)) + 1]
     line, fault, sound = F.col("line"), F.col("fault"), F.col("sound")
+    captured = F.regexp_extract(line, _line_pattern(len(leading)), 1)
     checked = (
         lines.where(fault.isNotNull() | ~line.isin("", "\r"))
         .withColumn("line", F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line))
-        .select("*", evaluated_once(sound=F.when(fault.isNull(), F.regexp_extract(line, _line_pattern(len(leading)), 1))))
+        .select("*", evaluated_once(sound=F.when(fault.isNull(), captured)))
     )
-    cells = F.from_csv(sound, ", ".join(f"`{name}` string" for name in leading), {"escape": '"'})
+    cells = F.from_csv(F.replace(sound, F.lit(_END_OF_RECORD), F.lit("\ufffd")), cell_schema(leading), _DIALECT)
     reason = F.when(line.rlike(rf"\A{_CELL_AND_COMMA}*+{_CELL}\z"), WRONG_CELL_COUNT).otherwise(UNCLOSED_QUOTE)
     parsed = checked.select(
         *keys,

@@ -1,6 +1,6 @@
 """Parquet tables that numbered batches change exactly once, even if a batch is interrupted or comes again.
 
-Both kinds are ordinary partitioned Parquet folders that any reader can open. Each takes one writer at a time.
+All are ordinary partitioned Parquet folders that any reader can open. Each takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.sources.files import exists, make_folder, read_marker, write_marker
+from skyledger.sources.files import existing, exists, make_folder, read_marker, write_marker
 from skyledger.workspace import cached
 
 Partitions = Sequence[int | str]
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def hash_bucket(keys: Sequence[str], buckets: int) -> Column:
@@ -23,7 +24,9 @@ def hash_bucket(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*keys), buckets).cast("int").alias("bucket")
 
 
-class _Table:
+class PartitionedTable:
+    """A table with a declared schema, divided by one column whose values are numbers or plain labels."""
+
     def __init__(self, spark: SparkSession, path: str, schema: str, partition: str):
         self.spark = spark
         self.path = path
@@ -36,46 +39,48 @@ class _Table:
         reader = self.spark.read.schema(self.schema)
         if partitions is None:
             return reader.parquet(self.path)
-        folders = [folder for folder in map(self._folder, partitions) if exists(self.spark, folder)]
+        folders = existing(self.spark, self.path, [f"{self.partition}={value}" for value in partitions])
         return reader.option("basePath", self.path).parquet(*folders)
 
-    def _folder(self, partition: int | str) -> str:
-        return f"{self.path}/{self.partition}={partition}"
+    def overwrite(self, partitions: Partitions, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of ``partitions``. If this is interrupted, it must be done again."""
+        before = set(self.read(partitions).inputFiles())
+        self._write(rows.to(self.schema), self.partition)
+        # Spark replaces only the partitions that it has rows for. One whose files are still there is to be empty.
+        left_over = before and before.intersection(self.read(partitions).inputFiles())
+        for folder in {file.split("/")[-2] for file in left_over}:
+            self.read([]).drop(self.partition).write.parquet(f"{self.path}/{folder}", "overwrite")
 
     def _partitions_of(self, rows: DataFrame) -> Partitions:
         """Partitions are years, months or a fixed number of buckets, so the list is short."""
-        return [row[0] for row in rows.select(self.partition).distinct().collect()]
+        return rows.agg(F.collect_set(self.partition)).first()[0]
 
-    def _overwrite(self, rows: DataFrame, *partition_by: str) -> None:
+    def _write(self, rows: DataFrame, *partition_by: str) -> None:
         rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", list(partition_by))
 
 
-class MergedTable(_Table):
+class MergedTable(PartitionedTable):
     """A table in which each batch rewrites only the partitions that it touches.
 
     Replacing a partition is not atomic, so the new rows are first written to a journal beside the table. A batch that
     was stopped before its journal was complete has changed nothing, and one stopped later is finished from the journal.
     """
 
-    def merge(self, batch_id: int, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> Partitions:
+    def merge(self, batch_id: int, changes: DataFrame, combine: Combine) -> Partitions:
         """Replace the partitions that ``changes`` has rows for by ``combine(their rows, changes)``, and list them."""
-        if (touched := self._applied(batch_id)) is not None:
-            return touched
         with cached(changes):
             touched = self._partitions_of(changes)
             self.replace(batch_id, touched, lambda stored: combine(stored, changes))
         return touched
 
     def replace(self, batch_id: int, partitions: Partitions, rebuild: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace ``partitions`` by ``rebuild(their rows)``, which may leave some of them empty."""
-        if self._applied(batch_id) is not None:
-            return
-        if partitions:
+        """Replace ``partitions`` by ``rebuild(their rows)``, unless this batch has been applied before."""
+        self._publish_journal()
+        if partitions and not exists(self.spark, self._receipt(batch_id)):
             rows = rebuild(self.read(partitions)).to(self.schema)
             rows.hint("rebalance", self.partition).write.parquet(self._journal, "overwrite")
             write_marker(self.spark, f"{self._journal}/_batch", json.dumps([batch_id, partitions]))
-            self._publish(partitions)
-        write_marker(self.spark, self._receipt(batch_id), json.dumps(partitions))
+            self._publish_journal()
 
     @property
     def _journal(self) -> str:
@@ -84,23 +89,15 @@ class MergedTable(_Table):
     def _receipt(self, batch_id: int) -> str:
         return f"{self.path}.log/applied/{batch_id}"
 
-    def _applied(self, batch_id: int) -> Partitions | None:
-        """Finish any interrupted batch. Then give the partitions that this batch touched, or None if it is new."""
-        if journalled := read_marker(self.spark, f"{self._journal}/_batch"):
-            last_id, partitions = json.loads(journalled)
-            if not read_marker(self.spark, self._receipt(last_id)):
-                self._publish(partitions)
-                write_marker(self.spark, self._receipt(last_id), json.dumps(partitions))
-        return json.loads(read_marker(self.spark, self._receipt(batch_id)) or "null")
-
-    def _publish(self, partitions: Partitions) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(self._journal)
-        self._overwrite(rows, self.partition)
-        for emptied in set(partitions).difference(self._partitions_of(rows)):
-            rows.drop(self.partition).limit(0).write.parquet(self._folder(emptied), "overwrite")
+    def _publish_journal(self) -> None:
+        if complete := read_marker(self.spark, f"{self._journal}/_batch"):
+            batch_id, partitions = json.loads(complete)
+            if not exists(self.spark, self._receipt(batch_id)):
+                self.overwrite(partitions, self.spark.read.schema(self.schema).parquet(self._journal))
+                write_marker(self.spark, self._receipt(batch_id))
 
 
-class AppendedTable(_Table):
+class AppendedTable(PartitionedTable):
     """A table that only grows. Every batch has folders of its own, so a second attempt replaces the first."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition: str = "batch"):
@@ -108,7 +105,7 @@ class AppendedTable(_Table):
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Add the rows of a batch."""
-        self._overwrite(rows.withColumn("batch", F.lit(batch_id)), *dict.fromkeys([self.partition, "batch"]))
+        self._write(rows.withColumn("batch", F.lit(batch_id)), *dict.fromkeys([self.partition, "batch"]))
 
     def append_new(self, batch_id: int, rows: DataFrame, key: str) -> DataFrame:
         """Add one row for each ``key`` that no other batch has added, and return these rows.

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.schema import FILE_COLUMNS
+from skyledger.sources.files import file_size
 
 TABLES = {
     "observations": {"line_id": "bigint", "received_at": "timestamp_ntz", **dict.fromkeys(FILE_COLUMNS, "string")},
@@ -35,6 +36,11 @@ TABLES = {
     "land_outlines": {"land_id": "bigint", "land_name": "string", "ring": "array<struct<lon: double, lat: double>>"},
 }
 
+# Tables whose rows are whole documents. These compress twentyfold and are costly to parse, so a task is worth starting
+# for far fewer stored bytes than Spark assumes.
+DOCUMENT_TABLES = ("station_files", "listing_pages", "year_archives", "saved_lines", "order_documents")
+_DOCUMENT_BYTES_PER_TASK = 2**17
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in ``data_dir``."""
@@ -48,5 +54,14 @@ def table_schema(name: str, columns: Sequence[str] | None = None) -> str:
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read a table with its declared schema, which spares Spark the job that infers one."""
-    return spark.read.schema(table_schema(name, columns)).parquet(table_path(data_dir, name))
+    """Read a table with its declared schema.
+
+    A table of documents that is read whole, but has too few splits to keep the cores busy, is spread over more tasks.
+    """
+    path = table_path(data_dir, name)
+    table = spark.read.schema(table_schema(name, columns)).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if name not in DOCUMENT_TABLES or columns or len(table.inputFiles()) >= cores:
+        return table
+    tasks = min(cores, file_size(spark, path) // _DOCUMENT_BYTES_PER_TASK)
+    return table.repartition(tasks, table.columns[0]) if tasks > 1 and tasks > table.rdd.getNumPartitions() else table

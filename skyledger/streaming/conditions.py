@@ -67,7 +67,8 @@ class WindAlerts(IncrementalJob):
     ):
         super().__init__(spark, folder)
         self.min_speed, self.length, self.slide, self.max_delay = min_speed, length, slide, max_delay
-        schema = "station string, window_start timestamp_ntz, numbers bigint, mean_wind double, peak_wind double, year int"
+        figures = "numbers bigint, mean_wind double, peak_wind double"
+        schema = f"station string, window_start timestamp_ntz, {figures}, year int"
         self.alerts = MergedTable(spark, f"{folder}/alerts", schema, "year")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:

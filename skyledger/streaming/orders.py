@@ -15,7 +15,8 @@ class DailyOrderTotals(IncrementalJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.documents = AppendedTable(spark, f"{folder}/documents", "doc_id bigint, day date, total double, year int", "year")
+        documents = "doc_id bigint, day date, total double, year int"
+        self.documents = AppendedTable(spark, f"{folder}/documents", documents, "year")
         daily = "day date, documents bigint, invalid bigint, total double, year int"
         self.daily = MergedTable(spark, f"{folder}/daily", daily, "year")
 
@@ -45,7 +46,7 @@ class DailyOrderTotals(IncrementalJob):
 
 
 class OrderAmounts(IncrementalJob):
-    """Keeps the latest amount of each order in ``orders``. The table ``documents`` makes a redelivered one count once."""
+    """Keeps each order's latest amount in ``orders``. The table ``documents`` makes a redelivered one count once."""
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, folder)
@@ -67,10 +68,11 @@ class OrderAmounts(IncrementalJob):
 
     @staticmethod
     def _keep_latest(stored: DataFrame, new: DataFrame) -> DataFrame:
+        latest = F.max(F.struct("issued_at", "doc_id", "amount"))
         return (
             stored.unionByName(new)
             .groupBy("order_id", "bucket")
-            .agg(F.max(F.struct("issued_at", "doc_id", "amount")).alias("latest"), F.sum("documents").alias("documents"))
+            .agg(latest.alias("latest"), F.sum("documents").alias("documents"))
             .select("order_id", "bucket", "latest.*", "documents")
         )
 

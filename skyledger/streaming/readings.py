@@ -8,14 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.cells import text
-from skyledger.operators.readings import VERSION, dated_readings, newest_per_key
-from skyledger.schema import DEFAULT_FIELDS, FILE_COLUMNS, Field
+from skyledger.operators.readings import REPORT_KEY, VERSION, dated_readings, newest_per_key
+from skyledger.schema import DEFAULT_FIELDS, FILE_COLUMNS, Field, cell_schema, value_schema
 from skyledger.sources.stores import AppendedTable, MergedTable
-from skyledger.streaming.averages import value_columns
 from skyledger.streaming.job import IncrementalJob
 
-REPORT_KEY = ("station", "ts", "report_type")
-
 
 class CorrectedReadings(IncrementalJob):
     """Keeps only the newest version of each report in ``readings``, rewriting just the months that a batch touches."""
@@ -24,7 +21,8 @@ class CorrectedReadings(IncrementalJob):
         super().__init__(spark, folder)
         self.fields = fields
         report = "station string, ts timestamp_ntz, report_type string, line_id bigint, received_at timestamp_ntz"
-        self.readings = MergedTable(spark, f"{folder}/readings", f"{report}, {value_columns(fields)}, month string", "month")
+        schema = f"{report}, {value_schema(fields)}, month string"
+        self.readings = MergedTable(spark, f"{folder}/readings", schema, "month")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         readings = dated_readings(arrivals, self.fields, keep=[text("REPORT_TYPE").alias("report_type"), *VERSION])
@@ -46,8 +44,7 @@ class DistinctReadings(IncrementalJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        cells = ", ".join(f"`{name}`: string" for name in FILE_COLUMNS)
-        schema = f"digest binary, cells struct<{cells}>, month string"
+        schema = f"digest binary, cells struct<{cell_schema()}>, month string"
         self.readings = AppendedTable(spark, f"{folder}/readings", schema, "month")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:

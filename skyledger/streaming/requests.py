@@ -45,7 +45,8 @@ class WaitingRequests(IncrementalJob):
 
     def _match(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         asked = ["request_id", "path", "requested_at"]
-        waiting = stored.select(asked).unionByName(batch.where(F.col("request_id").isNotNull()).select(asked)).distinct()
+        new = batch.where(F.col("request_id").isNotNull())
+        waiting = stored.select(asked).unionByName(new.select(asked)).distinct()
         landings = self.landings.read().join(batch.select("bucket").distinct(), "bucket", "left_semi")
         return match_archives(waiting, landings).select("*", hash_bucket(["path"], self.buckets))
 
@@ -54,7 +55,7 @@ class WaitingRequests(IncrementalJob):
 
 
 class NewFiles(IncrementalJob):
-    """Follows a stream of listing pages. Each data URL enters ``queue`` once, and ``sightings`` tells when it was seen."""
+    """Follows a stream of listing pages. Each data URL enters ``queue`` once; ``sightings`` tells when it was seen."""
 
     output_mode = "update"
 

@@ -22,7 +22,7 @@ DUCKDB_TYPES = {
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view for every table in the folder."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 2})
     for name in TABLES:
         if os.path.exists(path := table_path(data_dir, name)):
             connection.sql(f"CREATE VIEW {name} AS FROM '{path}'")
@@ -45,14 +45,19 @@ def _same(actual, expected) -> bool:
     return actual == expected
 
 
-def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
-    """The frame holds exactly the expected rows, in any order and with doubles equal to nine digits."""
-    actual, expected = sorted(rows_of(frame), key=_order), sorted(map(tuple, expected), key=_order)
+def assert_same(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
+    """Both hold the same rows, in any order and with doubles equal to nine digits."""
+    actual, expected = sorted(map(tuple, actual), key=_order), sorted(map(tuple, expected), key=_order)
     for got, wanted in zip(actual, expected):
         assert got == wanted or (len(got) == len(wanted) and all(map(_same, got, wanted))), f"{got} is not {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
+    """The frame holds exactly the expected rows."""
+    assert_same(rows_of(frame), expected)
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     """The frame has the columns, types and rows that the statement gives on the folder's tables."""
     with connect(data_dir) as connection:
