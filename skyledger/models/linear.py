@@ -51,5 +51,5 @@ def fit_probability(examples: DataFrame, features: Sequence[str], label: Column,
         share = data.agg(F.avg("label")).first()[0]
         if share in (None, 0, 1):
             return F.lit(float(share or 0))
-        model = LogisticRegression(regParam=ridge).fit(data)
+        model = LogisticRegression(regParam=ridge, tol=1e-4).fit(data)
         return 1 / (1 + F.exp(-_expression(model.intercept, model.coefficients, features)))

@@ -76,7 +76,7 @@ def dated_readings(
         *_identity(),
         date.try_cast("timestamp_ntz").alias("ts"),
         date.try_cast("date").alias("day"),
-        F.substring(date, 1, 7).alias("month"),
+        F.substring(text(date), 1, 7).alias("month"),
         *_measurements(fields),
     )
 

@@ -17,17 +17,16 @@ from skyledger.workspace import materialize, run_together, scratch_folder, write
 
 
 def fetch_listings(spark: SparkSession, url: str, years: Sequence[int], fetcher: Fetcher) -> DataFrame:
-    """Fetch the index pages of a site's year folders. A page that could not be fetched has null html."""
+    """The index pages of a site's year folders, fetched when they are read. One that fails has null html."""
     wanted = [(f"{url.rstrip('/')}/{year}/", year) for year in set(years)]
     folders = spark.createDataFrame(wanted, "url string, year int")
-    pages = folders.join(fetcher(folders.select("url")), "url").select(
+    return folders.join(fetcher(folders.select("url")), "url").select(
         F.xxhash64("url", F.localtimestamp()).alias("page_id"),
         F.col("url").alias("page_url"),
         "year",
         F.localtimestamp().alias("fetched_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("html"),
     )
-    return materialize(pages)
 
 
 def acquire(

@@ -13,7 +13,7 @@ from skyledger.schema import DEFAULT_KEYWORDS, LOCATION, Field, select_fields
 from skyledger.sources import archives, station_csv
 from skyledger.sources.archive_writer import write_archives
 from skyledger.sources.downloads import DownloadStore, Fetcher
-from skyledger.sources.files import exists, write_marker
+from skyledger.sources.files import read_marker, write_marker
 from skyledger.workspace import materialize, run_together, write_table
 
 # A year is published in shards of about this much unpacked text.
@@ -30,29 +30,30 @@ def listing_to_heatmap(
     is not stored yet.
     """
     spark, fields = pages.sparkSession, select_fields(req_fields)
-    folder = f"{output_dir}/archives"
-    if refetch or not exists(spark, f"{folder}/_PUBLISHED"):
-        publish_year_archives(pages, fetcher, DownloadStore(spark, f"{output_dir}/downloads"), folder)
-        write_marker(spark, f"{folder}/_PUBLISHED")
-    points = layers.with_layer_names(map_year_archives(spark, folder, fields))
+    state = f"{output_dir}/archives/_STATE"
+    if refetch or read_marker(spark, state) != "published":
+        write_marker(spark, state, "publishing")
+        publish_year_archives(pages, fetcher, output_dir)
+        write_marker(spark, state, "published")
+    points = layers.with_layer_names(map_year_archives(spark, f"{output_dir}/archives", fields))
     return write_table(points, f"{output_dir}/layers", "year")
 
 
-def publish_year_archives(
-    pages: DataFrame, fetcher: Fetcher, store: DownloadStore, folder: str, shard_bytes: int = SHARD_BYTES
-) -> None:
-    """Download what the current pages list, and publish it as ``<folder>/year=<year>/part-<n>.zip``."""
+def publish_year_archives(pages: DataFrame, fetcher: Fetcher, output_dir: str, shard_bytes: int = SHARD_BYTES) -> None:
+    """Download what the current pages list, and publish it as ``archives/year=<year>/part-<n>.zip``."""
+    spark, folder = pages.sparkSession, f"{output_dir}/archives"
     listed = materialize(listings.listed_files(listings.current_pages(pages)).select("year", "url").distinct())
+    store = DownloadStore(spark, f"{output_dir}/downloads")
     store.download(listed, fetcher)
+
     stored = listed.join(store.bodies().select("url", "size_bytes"), "url")
     years = stored.groupBy("year").agg((F.floor(F.sum("size_bytes") / shard_bytes) + 1).alias("shards"))
-    archive = F.format_string("year=%d/part-%05d.zip", "year", F.pmod(F.xxhash64("url"), "shards"))
-    # The table of contents takes the place of the whole folder, so no shard of an earlier publication is left in it.
+    archive = F.format_string("year=%d/part-%05d.zip", "year", F.pmod(F.xxhash64("url"), "shards")).alias("archive")
     contents, _ = run_together(
-        pages.sparkSession,
-        lambda: write_table(stored.join(years, "year").select("year", "url", archive.alias("archive")), folder, "year"),
-        store.write_ledger,
+        spark, lambda: materialize(stored.join(years, "year").select("year", "url", archive)), store.write_ledger
     )
+    # A year's table of contents takes the place of its folder, so no shard of an earlier publication is left there.
+    contents.write.option("partitionOverwriteMode", "dynamic").parquet(folder, "overwrite", "year")
     write_archives(contents.join(store.bodies(), "url"), folder)
 
 

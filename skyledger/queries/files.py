@@ -12,7 +12,7 @@ from skyledger.queries.terms import FILE_LINES, FILE_READINGS, READINGS, time_of
 from skyledger.schema import DEFAULT_FIELDS, FILE_COLUMNS
 from skyledger.sources import station_csv
 from skyledger.sources.downloads import served_texts
-from skyledger.sources.tables import load_table
+from skyledger.sources.tables import load_table, use_idle_cores
 from skyledger.workspace import scratch_folder
 
 
@@ -111,12 +111,12 @@ FROM dated GROUP BY lat, lon, month
 
 def write_year_bundles(spark: SparkSession, data_dir: str, zip_shards: bool = False) -> DataFrame:
     """Publish the observations as CSV bundles by year, and count the rows, cells and characters that read back."""
-    rows = load_table(spark, data_dir, "observations")
+    rows = use_idle_cores(load_table(spark, data_dir, "observations"))
     published = ingestion.write_year_bundles(rows, scratch_folder(spark, "bundles"), zip_shards)
-    cells = F.expr("array({})".format(", ".join(f"`{name}`" for name in FILE_COLUMNS)))
+    cells = F.expr("array({})".format(", ".join(f"coalesce(`{name}`, '')" for name in FILE_COLUMNS)))
     return published.groupBy("year", text("STATION").alias("station")).agg(
         F.count("*").alias("readings"),
-        F.sum(F.size(F.array_compact(cells))).alias("filled_cells"),
+        F.sum(F.size(F.array_remove(cells, ""))).alias("filled_cells"),
         F.sum(F.length(F.array_join(cells, ""))).alias("characters"),
     )
 

@@ -14,7 +14,7 @@ from skyledger.plans import acquisition, yearly_maps
 from skyledger.schema import LOCATION
 from skyledger.sources.bundles import filter_years
 from skyledger.sources.downloads import Fetcher, table_fetcher
-from skyledger.sources.tables import load_table
+from skyledger.sources.tables import load_table, scan_table
 from skyledger.workspace import materialize, scratch_folder
 
 _VALUE = r"""(?:"[^"]*"|''[^'']*''|[^\s>]*)"""
@@ -46,7 +46,7 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _mirror(spark: SparkSession, data_dir: str) -> Fetcher:
-    return table_fetcher(load_table(spark, data_dir, "station_files", ["url", "http_status", "content"]))
+    return table_fetcher(scan_table(spark, data_dir, "station_files"))
 
 
 def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs the following aggregate another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Station files have 125 columns, and by default Spark generates no code for rows wider than 100.
-    "spark.sql.codegen.maxFields": "200",
+    # Streaming state is kept for readings that come months late, and may outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A file stream would otherwise start one task per new file just to look up its size.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Recording the Python call site of every Column takes longer than building it.

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from skyledger.sources.files import make_folder
+from skyledger.sources.stores import hash_bucket
 from skyledger.workspace import materialize, write_table
 
 Fetcher = Callable[[DataFrame], DataFrame]
@@ -114,7 +115,7 @@ class DownloadStore:
             pending = materialize(pending.join(self.bodies(), "url", "left_anti"))
             waves = math.ceil(pending.count() / per_wave)
             for wave in range(waves):
-                self._record(fetcher(pending.where(F.pmod(F.xxhash64("url"), waves) == wave)))
+                self._record(fetcher(pending.where(hash_bucket(["url"], waves) == wave)))
 
     def _record(self, answers: DataFrame) -> None:
         described = answers.withColumns(

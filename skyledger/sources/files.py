@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import posixpath
 import re
+import urllib.parse
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -34,10 +35,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files below a folder."""
-    system, location = _hadoop(spark, path)
-    return system.getContentSummary(location).getLength()
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file, given its percent-encoded URI."""
+    system, location = _hadoop(spark, urllib.parse.unquote(uri))
+    return system.getFileStatus(location).getLen()
 
 
 def existing(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:

@@ -121,7 +121,7 @@ def read_station_folder(
     """The lines of all ``*.csv`` files in a folder or glob, each identified by its ``file``."""
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter=f"*{STATION_SUFFIX}")
     is_small = F.col("length") <= whole_file_bytes
-    lines = _split_files(files.where(is_small).selectExpr("path AS file", "CAST(content AS string) AS text"))
+    lines = _split_files(files.where(is_small).selectExpr("_metadata.file_path AS file", "string(content) AS text"))
     if not files.where(~is_small).isEmpty():
         lines = lines.unionByName(_split_large_files(spark, folder, whole_file_bytes), allowMissingColumns=True)
     return _parse_lines(lines, columns)

@@ -36,10 +36,10 @@ TABLES = {
     "land_outlines": {"land_id": "bigint", "land_name": "string", "ring": "array<struct<lon: double, lat: double>>"},
 }
 
-# Tables whose rows are whole documents. These compress twentyfold and are costly to parse, so a task is worth starting
+# The columns that hold whole documents. They compress twentyfold and are costly to parse, so a task is worth starting
 # for far fewer stored bytes than Spark assumes.
-DOCUMENT_TABLES = ("station_files", "listing_pages", "year_archives", "saved_lines", "order_documents")
-_DOCUMENT_BYTES_PER_TASK = 2**17
+DOCUMENT_COLUMNS = frozenset({"content", "html", "line", "payload"})
+_COSTLY_BYTES_PER_TASK = 2**17
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -53,15 +53,29 @@ def table_schema(name: str, columns: Sequence[str] | None = None) -> str:
     return ", ".join(f"`{column}` {types[column]}" for column in columns or types)
 
 
+def scan_table(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Read a table, or some of its columns, with its declared schema."""
+    return spark.read.schema(table_schema(name, columns)).parquet(table_path(data_dir, name))
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read a table with its declared schema.
-
-    A table of documents that is read whole, but has too few splits to keep the cores busy, is spread over more tasks.
-    """
-    path = table_path(data_dir, name)
-    table = spark.read.schema(table_schema(name, columns)).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if name not in DOCUMENT_TABLES or columns or len(table.inputFiles()) >= cores:
-        return table
-    tasks = min(cores, file_size(spark, path) // _DOCUMENT_BYTES_PER_TASK)
-    return table.repartition(tasks, table.columns[0]) if tasks > 1 and tasks > table.rdd.getNumPartitions() else table
+    """Like :func:`scan_table`, with any documents spread over enough tasks to be parsed."""
+    table = scan_table(spark, data_dir, name, columns)
+    return use_idle_cores(table) if DOCUMENT_COLUMNS.intersection(table.columns) else table
+
+
+def worthwhile_tasks(table: DataFrame) -> int:
+    """How many of the cluster's cores a stored table can keep busy if its rows are costly to process."""
+    spark = table.sparkSession
+    cores, files = spark.sparkContext.defaultParallelism, table.inputFiles()
+    if len(files) >= cores:
+        return cores
+    return max(1, min(cores, sum(file_size(spark, file) for file in files) // _COSTLY_BYTES_PER_TASK))
+
+
+def use_idle_cores(scan: DataFrame) -> DataFrame:
+    """Spread costly rows by their first column if their scan has too few splits. A large scan is left as it is."""
+    tasks = worthwhile_tasks(scan)
+    if tasks > 1 and tasks >= 2 * scan.rdd.getNumPartitions():
+        return scan.repartition(tasks, scan.columns[0])
+    return scan

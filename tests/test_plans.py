@@ -87,7 +87,7 @@ def test_yearly_maps_go_on_from_the_archives_without_fetching(spark, tmp_path):
     bodies = {f"s/{n}.csv": csv_text([row(dry=n, wind=2 * n)]) for n in range(6)}
     pages = table(spark, "listing_pages", [(1, "s", 2002, at(), listing(*(f"{n}.csv" for n in range(7))))])
     site, folder = Site(spark, bodies), str(tmp_path / "archives")
-    yearly_maps.publish_year_archives(pages, site, DownloadStore(spark, str(tmp_path / "downloads")), folder, 5000)
+    yearly_maps.publish_year_archives(pages, site, str(tmp_path), shard_bytes=5000)
     assert len(list(tmp_path.glob("archives/year=2002/*.zip"))) > 1
     assert_rows(yearly_maps.map_year_archives(spark, folder, [DRY]).select("year", "value"), [(2002, 2.5)])
 
