@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.averages import field_values, unpivot_fields
 from skyledger.operators.layers import on_globe
 from skyledger.operators.proximity import map_cells_within
+from skyledger.operators.skew import spread
 from skyledger.schema import LOCATION, Field
 
 _BAND_DEGREES = 0.5
@@ -22,7 +23,7 @@ def interpolated_surface(
     means: DataFrame, fields: Sequence[Field], km: float = 200.0, degrees: float = 0.5
 ) -> DataFrame:
     """Spread the locations' means over a regular grid, weighting those within ``km`` by inverse squared distance."""
-    reached = map_cells_within(on_globe(means), km, degrees)
+    reached = map_cells_within(spread(on_globe(means), "x", "y"), km, degrees)
     weight = 1 / F.greatest(F.col("km") * F.col("km"), F.lit(1.0))
     return (
         field_values(reached, fields, ["cell_x", "cell_y", "km"])

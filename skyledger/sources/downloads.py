@@ -115,7 +115,7 @@ class DownloadStore:
             pending = materialize(pending.join(self.bodies(), "url", "left_anti"))
             waves = math.ceil(pending.count() / per_wave)
             for wave in range(waves):
-                self._record(fetcher(pending.where(hash_bucket(["url"], waves) == wave)))
+                self._record(fetcher(pending.where(hash_bucket("url", waves) == wave)))
 
     def _record(self, answers: DataFrame) -> None:
         described = answers.withColumns(

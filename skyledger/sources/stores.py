@@ -19,9 +19,9 @@ Partitions = Sequence[int | str]
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def hash_bucket(keys: Sequence[str], buckets: int) -> Column:
-    """A partition column for a table that has no natural one. The number of buckets is fixed for the table's life."""
-    return F.pmod(F.xxhash64(*keys), buckets).cast("int").alias("bucket")
+def hash_bucket(key: Column | str, buckets: int) -> Column:
+    """Which of so many buckets of about equal size a key falls into."""
+    return F.pmod(F.xxhash64(key), buckets).cast("int").alias("bucket")
 
 
 class PartitionedTable:

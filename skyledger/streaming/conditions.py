@@ -13,8 +13,8 @@ from skyledger.operators.averages import unpivot_fields
 from skyledger.operators.readings import VERSION, dated_readings
 from skyledger.operators.timeline import merge_spans
 from skyledger.schema import DEFAULT_FIELDS, DRY, LOCATION, STATION, WIND, Field
-from skyledger.sources.stores import MergedTable, hash_bucket
-from skyledger.streaming.job import DEFAULT_BUCKETS, IncrementalJob, replace_by_key
+from skyledger.sources.stores import MergedTable
+from skyledger.streaming.job import IncrementalJob, replace_by_key
 
 FREEZING_POINT = 32.0
 
@@ -95,41 +95,37 @@ class WindAlerts(IncrementalJob):
 
 
 class FrostSpells(IncrementalJob):
-    """Keeps each station's spells of frosty readings, none more than ``max_pause_hours`` apart, in ``spells``.
+    """Tracks each station's spells of frosty readings, none more than ``max_pause_hours`` apart.
 
-    Spark's session windows cannot retract a session that a late reading has joined to another. The stored spells are
-    the state instead: each batch's readings are merged with them as spans.
+    Spark's session windows cannot retract a session that a late reading has joined to another, so the table ``spans``
+    is the state instead. Its spells are cut at the turn of the year, which lets a batch leave all other years alone.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_pause_hours: int = 12, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str, max_pause_hours: int = 12):
         super().__init__(spark, folder)
-        self.max_pause, self.buckets = max_pause_hours * HOUR, buckets
-        schema = "station string, first bigint, last bigint, readings bigint, low double, bucket int"
-        self.spells = MergedTable(spark, f"{folder}/spells", schema, "bucket")
+        self.max_pause = max_pause_hours * HOUR
+        schema = "station string, first bigint, last bigint, readings bigint, low double, year int"
+        self.spans = MergedTable(spark, f"{folder}/spans", schema, "year")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         frosty = dated_readings(arrivals, [DRY]).where(F.col("dry") <= FREEZING_POINT)
-        return frosty.select("station", to_seconds("ts").alias("second"), "dry")
+        return frosty.select("station", F.year("day").alias("year"), to_seconds("ts").alias("second"), "dry")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # All readings in a slot as long as the longest pause belong to one spell.
-        spans = (
-            batch.groupBy("station", F.floor(F.col("second") / self.max_pause))
-            .agg(
-                F.min("second").alias("first"),
-                F.max("second").alias("last"),
-                F.count("*").alias("readings"),
-                F.min("dry").alias("low"),
-            )
-            .select("station", "first", "last", "readings", "low", hash_bucket(STATION, self.buckets))
+        slots = batch.groupBy("station", "year", F.floor(F.col("second") / self.max_pause).alias("slot")).agg(
+            F.min("second").alias("first"),
+            F.max("second").alias("last"),
+            F.count("*").alias("readings"),
+            F.min("dry").alias("low"),
         )
-        self.spells.merge(batch_id, spans, self._join_up)
+        self.spans.merge(batch_id, slots.drop("slot"), lambda stored, new: self._join(stored.unionByName(new), "year"))
 
-    def _join_up(self, stored: DataFrame, spans: DataFrame) -> DataFrame:
+    def _join(self, spans: DataFrame, *within: str) -> DataFrame:
         totals = F.sum("readings").alias("readings"), F.min("low").alias("low")
-        return merge_spans(stored.unionByName(spans), ["bucket", "station"], self.max_pause, *totals)
+        return merge_spans(spans, ["station", *within], self.max_pause, *totals)
 
     def result(self) -> DataFrame:
-        return self.spells.read().select(
+        return self._join(self.spans.read()).select(
             "station", from_seconds("first").alias("first_ts"), from_seconds("last").alias("last_ts"), "readings", "low"
         )

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.amounts import parse_amounts, total_amount
-from skyledger.sources.stores import AppendedTable, MergedTable, hash_bucket
-from skyledger.streaming.job import DEFAULT_BUCKETS, IncrementalJob
+from skyledger.sources.stores import AppendedTable, MergedTable
+from skyledger.streaming.job import BucketedJob, IncrementalJob
 
 
 class DailyOrderTotals(IncrementalJob):
@@ -45,12 +45,11 @@ class DailyOrderTotals(IncrementalJob):
         return self.daily.read().drop("year")
 
 
-class OrderAmounts(IncrementalJob):
+class OrderAmounts(BucketedJob):
     """Keeps each order's latest amount in ``orders``. The table ``documents`` makes a redelivered one count once."""
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
-        super().__init__(spark, folder)
-        self.buckets = buckets
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
+        super().__init__(spark, folder, buckets)
         source = "doc_id bigint, issued_at timestamp_ntz"
         documents = f"{source}, amounts array<struct<order_id: string, amount: double>>, year int"
         self.documents = AppendedTable(spark, f"{folder}/documents", documents, "year")
@@ -64,7 +63,7 @@ class OrderAmounts(IncrementalJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         fresh = self.documents.append_new(batch_id, batch.where(F.col("amounts").isNotNull()), "doc_id")
         orders = fresh.select("doc_id", "issued_at", F.lit(1).alias("documents"), F.inline("amounts"))
-        self.orders.merge(batch_id, orders.select("*", hash_bucket(["order_id"], self.buckets)), self._keep_latest)
+        self.orders.merge(batch_id, self.with_bucket(orders, "order_id"), self._keep_latest)
 
     @staticmethod
     def _keep_latest(stored: DataFrame, new: DataFrame) -> DataFrame:

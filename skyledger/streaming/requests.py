@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.listings import listed_files
 from skyledger.operators.requests import match_archives, with_defaults
-from skyledger.sources.stores import AppendedTable, MergedTable, hash_bucket
-from skyledger.streaming.job import DEFAULT_BUCKETS, IncrementalJob, replace_by_key
+from skyledger.sources.stores import AppendedTable, MergedTable
+from skyledger.streaming.job import BucketedJob, IncrementalJob, replace_by_key
 from skyledger.workspace import cached
 
 
@@ -23,45 +23,43 @@ def requests_and_landings(run_requests: DataFrame, landed: DataFrame) -> DataFra
 class WaitingRequests(IncrementalJob):
     """Keeps every request in ``requests`` with the archive that it gets, or as pending while there is none.
 
-    A stream-to-stream join could neither pick one archive nor take it back when a better one is reported late, so the
-    requests at the paths that a batch touches are matched anew against the stored ``landings``.
+    A stream-to-stream join could neither pick one archive nor take it back when a better one is reported late. So each
+    batch matches its own requests, and the stored ones that its archives could concern, against all ``landings``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.buckets = buckets
-        landing = "archive_id bigint, path string, landed_at timestamp_ntz, bucket int"
+        landing = "archive_id bigint, path string, landed_at timestamp_ntz"
         request = "request_id bigint, path string, requested_at timestamp_ntz"
-        outcome = "status string, archive_id bigint, waited_seconds bigint, bucket int"
-        self.landings = AppendedTable(spark, f"{folder}/landings", landing, "bucket")
-        self.requests = MergedTable(spark, f"{folder}/requests", f"{request}, {outcome}", "bucket")
-
-    def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.select("*", hash_bucket(["path"], self.buckets))
+        outcome = "status string, archive_id bigint, waited_seconds bigint"
+        self.landings = AppendedTable(spark, f"{folder}/landings", landing)
+        self.requests = MergedTable(spark, f"{folder}/requests", f"{request}, {outcome}, year int", "year")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.landings.append(batch_id, batch.where(F.col("request_id").isNull()).drop("request_id", "requested_at"))
-        self.requests.merge(batch_id, batch, self._match)
+        landed = batch.where(F.col("request_id").isNull()).select("archive_id", "path", "landed_at")
+        self.landings.append(batch_id, landed)
 
-    def _match(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         asked = ["request_id", "path", "requested_at"]
-        new = batch.where(F.col("request_id").isNotNull())
-        waiting = stored.select(asked).unionByName(new.select(asked)).distinct()
-        landings = self.landings.read().join(batch.select("bucket").distinct(), "bucket", "left_semi")
-        return match_archives(waiting, landings).select("*", hash_bucket(["path"], self.buckets))
+        concerned = (
+            self.requests.read()
+            .join(landed.groupBy("path").agg(F.min("landed_at").alias("since")), "path")
+            .where((F.col("status") != "ready") | (F.col("requested_at") >= F.col("since")))
+        )
+        unsettled = concerned.select(asked).union(batch.where(F.col("request_id").isNotNull()).select(asked))
+        matched = match_archives(unsettled, self.landings.read()).withColumn("year", F.year("requested_at"))
+        self.requests.merge(batch_id, matched, replace_by_key(["request_id"]))
 
     def result(self) -> DataFrame:
-        return self.requests.read().drop("bucket")
+        return self.requests.read().drop("year")
 
 
-class NewFiles(IncrementalJob):
+class NewFiles(BucketedJob):
     """Follows a stream of listing pages. Each data URL enters ``queue`` once; ``sightings`` tells when it was seen."""
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
-        super().__init__(spark, folder)
-        self.buckets = buckets
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
+        super().__init__(spark, folder, buckets)
         schema = "url string, first_seen timestamp_ntz, last_seen timestamp_ntz, pages bigint, bucket int"
         self.sightings = MergedTable(spark, f"{folder}/sightings", schema, "bucket")
         self.queue = AppendedTable(spark, f"{folder}/queue", "url string")
@@ -69,7 +67,8 @@ class NewFiles(IncrementalJob):
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         seen = F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen")
         urls = listed_files(arrivals).groupBy("url").agg(*seen, F.count("*").alias("pages"))
-        return urls.select("*", hash_bucket(["url"], self.buckets))
+        # The files of one folder share a bucket, so a page touches one bucket instead of all.
+        return self.with_bucket(urls, F.regexp_extract("url", "(?s).*/", 0))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

@@ -113,9 +113,17 @@ def test_a_limit_on_delay_closes_old_windows(feed):
 
 
 def test_a_late_reading_joins_two_frost_spells(feed):
-    first = [row(at(), dry=30), row(at(hours=24), dry=20)]
+    first = [row(at(hours=-1), dry=31), row(at(), dry=30), row(at(hours=24), dry=20)]
     second = [row(at(hours=12), dry=32), row(at(hours=30), dry=33)]
-    assert_rows(feed.both(FrostSpells, "observations", first, second).result(), [("A", at(), at(hours=24), 3, 20.0)])
+    spells = feed.both(FrostSpells, "observations", first, second).result()
+    assert_rows(spells, [("A", at(hours=-1), at(hours=24), 4, 20.0)])
+
+
+def test_the_first_run_fixes_the_number_of_buckets(spark, tmp_path):
+    NewFiles(spark, str(tmp_path), buckets=3)
+    assert NewFiles(spark, str(tmp_path)).buckets == 3
+    with pytest.raises(ValueError, match="3 buckets, not 4"):
+        NewFiles(spark, str(tmp_path), buckets=4)
 
 
 def test_each_url_is_queued_once(feed):
