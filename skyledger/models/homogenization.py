@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -24,9 +24,11 @@ from skyledger.operators.skew import first_rows, spread
 from skyledger.schema import LOCATION
 from skyledger.workspace import materialize
 
-# A pair of stations shows a shift if it has this many months on each side, and this large a t statistic.
+# A pair of stations shows a shift if it has this many months on each side and a large enough t statistic. The month of
+# a known move needs less evidence than one that was found by trying them all.
 MIN_MONTHS = 3
 MIN_T = 4.0
+MIN_T_AT_MOVE = 2.0
 
 # The least scatter in °F that monthly differences are taken to have, or near-identical series would break anywhere.
 _NOISE_FLOOR = 0.15
@@ -34,39 +36,40 @@ _NOISE_FLOOR = 0.15
 _SHIFT = pa.schema({"station": pa.string(), "month": pa.string(), "shift": pa.float64()})
 
 
-def _best_split(differences: np.ndarray) -> int | None:
-    """In a table of months by neighbours, the first row after the clearest shift that two or more, and most, show."""
-    seen = ~np.isnan(differences)
-    values = np.where(seen, differences, 0.0)
+def _step_statistics(differences: np.ndarray) -> np.ndarray:
+    """In a table of months by neighbours, the t statistic of a step after each month; NaN where it can't be tested."""
+    seen, values = ~np.isnan(differences), np.nan_to_num(differences)
     count, total = seen.sum(axis=0), values.sum(axis=0)
     before, sum_before = seen.cumsum(axis=0), values.cumsum(axis=0)
     after = count - before
-    testable = (before >= MIN_MONTHS) & (after >= MIN_MONTHS)
     with np.errstate(divide="ignore", invalid="ignore"):
-        step = (total - sum_before) / after - sum_before / before
-        explained = step**2 * before * after / count
-        scatter = np.sqrt(np.maximum(((values**2).sum(axis=0) - total**2 / count - explained) / (count - 2), 0))
-        t = np.where(testable, np.sign(step) * np.sqrt(explained) / np.maximum(scatter, _NOISE_FLOOR), 0.0)
-    agreeing = np.maximum((t >= MIN_T).sum(axis=1), (t <= -MIN_T).sum(axis=1))
-    confirmed = (agreeing >= 2) & (2 * agreeing > testable.sum(axis=1))
-    return int(np.argmax(np.where(confirmed, np.abs(t.sum(axis=1)), -1))) + 1 if confirmed.any() else None
+        step = ((total - sum_before) / after - sum_before / before) * np.sqrt(before * after / count)
+        variance = ((values**2).sum(axis=0) - total**2 / count - step**2) / (count - 2)
+        t = step / np.sqrt(np.maximum(variance, _NOISE_FLOOR**2))
+    return np.where((before >= MIN_MONTHS) & (after >= MIN_MONTHS), t, np.nan)
 
 
-def _segment(differences: np.ndarray, offset: int = 0) -> Iterator[int]:
-    if split := _best_split(differences):
-        yield from _segment(differences[:split], offset)
-        yield offset + split
-        yield from _segment(differences[split:], offset + split)
+def _splits(differences: np.ndarray, places: np.ndarray) -> Iterator[int]:
+    """The rows, in order, that begin with a shift that at least two and most of the testable neighbours show."""
+    moves_next = np.append(places[1:] != places[:-1], False)
+    evidence = _step_statistics(differences) / np.where(moves_next, MIN_T_AT_MOVE, MIN_T)[:, None]
+    agreeing = np.maximum((evidence >= 1).sum(axis=1), (evidence <= -1).sum(axis=1))
+    confirmed = (agreeing >= 2) & (2 * agreeing > np.isfinite(evidence).sum(axis=1))
+    if confirmed.any():
+        clearest = int(np.argmax(np.where(confirmed, np.abs(np.nansum(evidence, axis=1)), -1))) + 1
+        yield from _splits(differences[:clearest], places[:clearest])
+        yield clearest
+        yield from (clearest + split for split in _splits(differences[clearest:], places[clearest:]))
 
 
 def _find_shifts(pair_months: pa.Table) -> pa.Table:
     """One station's shifts, each the median of the steps in its differences from its neighbours."""
-    months, row = np.unique(pair_months["month"].to_numpy(), return_inverse=True)
+    months, first, row = np.unique(pair_months["month"].to_numpy(), return_index=True, return_inverse=True)
     neighbours, column = np.unique(pair_months["neighbour"].to_numpy(), return_inverse=True)
     differences = np.full((len(months), len(neighbours)), np.nan)
     differences[row, column] = pair_months["difference"].to_numpy()
 
-    splits = list(_segment(differences))
+    splits = list(_splits(differences, pair_months["place"].to_numpy()[first]))
     levels = [np.ma.masked_invalid(stretch).mean(axis=0) for stretch in np.split(differences, splits)]
     shifts, before = [], levels[0]
     for split, after in zip(splits, levels[1:]):
@@ -88,6 +91,20 @@ def _neighbours(days: DataFrame, count: int, km: float) -> DataFrame:
     return nearest.where(F.col("distance") <= chord_of(km)).selectExpr("item AS station", "near AS neighbour")
 
 
+def _mean() -> Column:
+    return (F.sum("total") / F.sum("numbers")).alias("dry")
+
+
+def _months(days: DataFrame) -> DataFrame:
+    """Each station-month's mean temperature, and the place where most of it was measured."""
+    return (
+        days.groupBy("station", month_label("day").alias("month"), F.concat_ws(",", *LOCATION).alias("place"))
+        .agg(F.sum("total").alias("total"), F.sum("numbers").alias("numbers"))
+        .groupBy("station", "month")
+        .agg(_mean(), F.max(F.struct("numbers", "place"))["place"].alias("place"))
+    )
+
+
 def homogenize_station_series(readings: DataFrame, neighbours: int = 8, km: float = 500.0) -> DataFrame:
     """Each named station's monthly temperatures, as measured and as its present set-up would have measured them.
 
@@ -95,7 +112,6 @@ def homogenize_station_series(readings: DataFrame, neighbours: int = 8, km: floa
     most months), the ``adjustment`` that undoes all later shifts, and ``adjusted``. Stations are compared on the days
     that both observed, with their nearest ``neighbours`` within ``km``; one that has too few is left as it is.
     """
-    mean = (F.sum("total") / F.sum("numbers")).alias("dry")
     sound = possible_temperature("dry")
     days = materialize(
         readings.where(F.col("station") != "")
@@ -103,23 +119,24 @@ def homogenize_station_series(readings: DataFrame, neighbours: int = 8, km: floa
         .agg(F.count(sound).alias("numbers"), F.sum(sound).alias("total"))
         .where(F.col("numbers") > 0)
     )
-    daily = spread(days, "station").groupBy("station", "day").agg(mean)
+    daily = spread(days, "station", "day").groupBy("station", "day").agg(_mean())
     pair_months = materialize(
         daily.join(spread(_neighbours(days, neighbours, km), "station"), "station")
         .join(daily.toDF("neighbour", "day", "theirs"), ["neighbour", "day"])
         .groupBy("station", "neighbour", month_label("day").alias("month"))
         .agg(F.median(F.col("dry") - F.col("theirs")).alias("difference"))
     )
+    key, months = ["station", "month"], _months(days)
     # A station's group has one row per month and neighbour.
-    shifts = spread(pair_months, "station").groupBy("station").applyInArrow(_find_shifts, from_arrow_schema(_SHIFT))
-    compared = pair_months.groupBy("station", "month").agg(F.count("*").cast("int").alias("neighbours"))
+    by_station = spread(pair_months.join(months, key), "station").groupBy("station")
+    shifts = by_station.applyInArrow(_find_shifts, from_arrow_schema(_SHIFT))
+    compared = pair_months.groupBy(key).agg(F.count("*").cast("int").alias("neighbours"))
 
     later = Window.partitionBy("station").orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        days.groupBy("station", month_label("day").alias("month"))
-        .agg(mean)
-        .join(compared, ["station", "month"], "left")
-        .join(shifts, ["station", "month"], "left")
+        months.drop("place")
+        .join(compared, key, "left")
+        .join(shifts, key, "left")
         .withColumn("adjustment", F.sum("shift").over(later))
         .fillna({"neighbours": 0, "adjustment": 0.0})
         .withColumn("adjusted", F.col("dry") + F.col("adjustment"))
