@@ -16,11 +16,17 @@ from skyledger.operators.averages import field_means, field_values, mean_tempera
 from skyledger.operators.layers import on_globe
 from skyledger.operators.routing import lookup_day_activity
 from skyledger.operators.timeline import merge_spans
-from skyledger.schema import LOCATION, STATION, WEATHER, Field
+from skyledger.schema import LOCATION, SKY, STATION, WEATHER, Field
 
 # A weather report such as -RA:02: an optional intensity, a two-letter code and a number, set off by spaces.
 _WEATHER_TOKEN = r"(?<![^ ])([+-]?[A-Z]{2}):[0-9]++(?![^ ])"
 
+# A layer of the sky such as BKN:07 50: its cover, a code, and its base in hundreds of feet unless the sky is clear.
+# The covers are in order of how much of the sky they hide; from BKN on they make a ceiling.
+SKY_COVERS = ("CLR", "FEW", "SCT", "BKN", "OVC", "VV")
+_SKY_COVER = rf"(?<![^ ])({'|'.join(SKY_COVERS)}):[0-9]++(?![^ ])"
+_CEILING = r"(?<![^ ])(?:BKN|OVC|VV):[0-9]++ ([0-9]{1,3})(?![^ ])"
+
 
 def _year() -> Column:
     return F.substring("month", 1, 4).cast("int")
@@ -179,3 +185,24 @@ def weather_type_hours(readings: DataFrame) -> DataFrame:
         F.count("*").cast("int").alias("days"),
         F.sum(F.bit_count("heavy_hours")).cast("int").alias("heavy_hours"),
     )
+
+
+def sky_cover_hours(readings: DataFrame, low_ceiling_feet: int = 1000) -> DataFrame:
+    """Each station's hours per month under each cover, taking an hour's cloudiest report. Needs the raw sky cell.
+
+    Also counts the hours among them with a ceiling below ``low_ceiling_feet``, and gives the lowest ceiling in feet.
+    """
+    covers = F.regexp_extract_all(SKY.column, F.lit(_SKY_COVER), 1)
+    ceiling = F.array_min(F.regexp_extract_all(SKY.column, F.lit(_CEILING), 1).cast("array<int>")) * 100
+    ranking = F.lit(list(SKY_COVERS))
+    hourly = (
+        readings.withColumn("ceiling", ceiling)
+        .withColumn("cover", F.explode(covers))
+        .groupBy("station", "month", to_hours("ts"))
+        .agg(F.max(F.array_position(ranking, F.col("cover"))).alias("rank"), F.min("ceiling").alias("ceiling"))
+    )
+    return hourly.groupBy("station", "month", ranking[F.col("rank") - 1].alias("cover")).agg(
+        F.count("*").cast("int").alias("hours"),
+        F.count_if(F.col("ceiling") < low_ceiling_feet).cast("int").alias("low_ceiling_hours"),
+        F.min("ceiling").alias("lowest_ceiling"),
+    )

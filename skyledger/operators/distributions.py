@@ -1,44 +1,58 @@
 """Exact order statistics and robust means of grouped values.
 
-*Values* have the grouping ``keys`` and a ``value`` that is not null. Instruments have a coarse resolution, so both
-operators first count equal values, which shrinks even the largest group to a few hundred rows before the shuffle.
+*Values* have the grouping ``keys`` and a ``value`` that is not null. Both operators first count equal values, which
+usually shrinks even the largest group to a few hundred bins that one task can take. A group that has more than
+``max_bins`` distinct values gets the same result by a slower way that shares it out among many tasks.
 """
 
 from __future__ import annotations
 
 import functools
 import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.expressions import bind
+from skyledger.operators.skew import numbered
 from skyledger.workspace import materialize
 
-# The most distinct values of one group that are gathered into a single row.
-MAX_BINS = 50_000
+# The most distinct values of one group that are sorted in one window, and that are gathered into one row.
+MAX_BINS_IN_WINDOW = 1_000_000
+MAX_BINS_IN_ROW = 100_000
 
 # Keeps rounding from clipping the members of a group whose values are all equal.
 _CLIP_MARGIN = 1e-6
 
 
-def _histogram(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return values.groupBy(*keys, "value").agg(F.count("*").alias("count"))
+def _by_variety(values: DataFrame, keys: Sequence[str], max_bins: int) -> tuple[DataFrame, DataFrame | None]:
+    """The histogram of the groups with few distinct values, and the values of the others if there are any."""
+    histogram = materialize(values.groupBy(*keys, "value").count())
+    varied = histogram.groupBy(*keys).count().where(F.col("count") > max_bins).select(*keys)
+    if histogram.count() <= max_bins or varied.isEmpty():
+        return histogram, None
+    return histogram.join(varied, list(keys), "left_anti"), values.join(varied, list(keys), "left_semi")
 
 
-def spread_statistics(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+def spread_statistics(values: DataFrame, keys: Sequence[str], max_bins: int = MAX_BINS_IN_WINDOW) -> DataFrame:
     """Each group's count, mean, sample standard deviation, least value, exact median and greatest value."""
     value, count, numbers = F.col("value"), F.col("count"), F.col("numbers")
+    histogram, varied = _by_variety(values, keys, max_bins)
     ascending = Window.partitionBy(*keys).orderBy("value")
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bins = _histogram(values, keys).withColumns(
+    bins = histogram.withColumns(
         {
             "numbers": F.sum(count).over(whole),
             "total": F.sum(value * count).over(whole),
             "so_far": F.sum(count).over(ascending.rowsBetween(Window.unboundedPreceding, 0)),
         }
     )
+    if varied is not None:
+        ranked = numbered(varied.select(*keys, "value", F.lit(1).alias("count")), keys, ["value"], "so_far")
+        totals = ranked.groupBy(*keys).agg(F.count("*").alias("numbers"), F.sum(value).alias("total"))
+        bins = bins.unionByName(ranked.join(totals, list(keys)))
+
     deviation = value - F.col("total") / numbers
     lower_middle = F.min(F.when(F.col("so_far") * 2 >= numbers, value))
     upper_middle = F.min(F.when(F.col("so_far") * 2 > numbers, value))
@@ -51,61 +65,73 @@ def spread_statistics(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def clipped_means(values: DataFrame, keys: Sequence[str], sigmas: float = 3.0, max_bins: int = MAX_BINS) -> DataFrame:
+def clipped_means(
+    values: DataFrame, keys: Sequence[str], sigmas: float = 3.0, max_bins: int = MAX_BINS_IN_ROW
+) -> DataFrame:
     """Each group's mean after repeatedly removing what lies more than ``sigmas`` standard deviations from it.
 
-    Gives keys, numbers, kept, clipped_mean, and the count of passes that removed something. A group is clipped within
-    one row, unless it has more than ``max_bins`` distinct values; such groups take a distributed pass per step.
+    Gives keys, numbers, kept, clipped_mean, and the count of passes that removed something.
     """
-    histogram = materialize(_histogram(values, keys))
-    varied = histogram.groupBy(*keys).count().where(F.col("count") > max_bins).select(*keys)
-    if varied.isEmpty():
-        return _clip_within_rows(histogram, keys, sigmas)
-    ordinary = _clip_within_rows(histogram.join(varied, list(keys), "left_anti"), keys, sigmas)
-    return ordinary.unionByName(_clip_by_passes(values.join(varied, list(keys), "left_semi"), keys, sigmas))
+    histogram, varied = _by_variety(values, keys, max_bins)
+    clipped = _clip_within_rows(histogram, keys, sigmas)
+    return clipped if varied is None else clipped.unionByName(_clip_by_passes(varied, keys, sigmas))
 
 
 def _is_kept(value: Column, mean: Column, deviation: Column, sigmas: float) -> Column:
-    distance = F.abs(value - mean)
-    return distance <= deviation * sigmas + _CLIP_MARGIN
+    return F.abs(value - mean) <= deviation * sigmas + _CLIP_MARGIN
 
 
-def _clip_within_rows(histogram: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
-    def size_of(bins: Column) -> Column:
-        return F.aggregate(bins, F.lit(0).cast("bigint"), lambda total, item: total + item["count"])
+def _size(bins: Column) -> Column:
+    return F.aggregate(bins, F.lit(0).cast("bigint"), lambda total, item: total + item["count"])
 
-    def mean_of(bins: Column, term=lambda value: value) -> Column:
-        weighted = F.aggregate(bins, F.lit(0.0), lambda total, item: total + term(item["value"]) * item["count"])
-        return weighted / size_of(bins)
 
-    def survivors(bins: Column) -> Column:
-        def around(mean: Column) -> Column:
-            return bind(
-                F.sqrt(mean_of(bins, lambda value: (value - mean) * (value - mean))),
-                lambda deviation: F.filter(bins, lambda item: _is_kept(item["value"], mean, deviation, sigmas)),
-            )
+def _mean(bins: Column, term: Callable[[Column], Column] = lambda value: value) -> Column:
+    return F.aggregate(bins, F.lit(0.0), lambda total, item: total + term(item["value"]) * item["count"]) / _size(bins)
 
-        return bind(mean_of(bins), around)
 
-    def progress(bins: Column, passes: Column, settled: Column) -> Column:
-        return F.struct(bins.alias("bins"), passes.alias("passes"), settled.alias("settled"))
+def _survivors(bins: Column, sigmas: float) -> Column:
+    """The values of the bins that one pass keeps."""
 
-    def step(state: Column, _: Column) -> Column:
-        clipped = bind(
-            survivors(state["bins"]),
-            lambda kept: progress(kept, state["passes"] + 1, F.size(kept) == F.size(state["bins"])),
+    def around(mean: Column) -> Column:
+        return bind(
+            F.sqrt(_mean(bins, lambda value: (value - mean) * (value - mean))),
+            lambda deviation: F.filter(bins["value"], lambda value: _is_kept(value, mean, deviation, sigmas)),
         )
+
+    return bind(_mean(bins), around)
+
+
+def _clip_within_rows(histogram: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
+    """Clipping takes only from the ends, so the state between passes is just the range of the values still kept."""
+
+    def state_of(values: Column, passes: Column, settled: Column) -> Column:
+        low, high = F.array_min(values).alias("low"), F.array_max(values).alias("high")
+        return F.struct(low, high, passes.alias("passes"), settled.alias("settled"))
+
+    def bins_in(state: Column) -> Column:
+        return F.filter("bins", lambda item: item["value"].between(state["low"], state["high"]))
+
+    def clip_once(bins: Column, passes: Column) -> Column:
+        return bind(_survivors(bins, sigmas), lambda kept: state_of(kept, passes + 1, F.size(kept) == F.size(bins)))
+
+    def step(state: Column, _: Column) -> Column:
+        clipped = bind(bins_in(state), lambda bins: clip_once(bins, state["passes"]))
         return F.when(state["settled"], state).otherwise(clipped)
 
     # Every pass but the last removes a bin and one bin always stays, so a step per bin is enough.
-    final = F.aggregate("bins", progress(F.col("bins"), F.lit(0), F.lit(False)), step)
-    groups = histogram.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("value", "count"))).alias("bins"))
-    return groups.withColumn("final", final).select(
-        *keys,
-        size_of(F.col("bins")).alias("numbers"),
-        size_of(F.col("final.bins")).alias("kept"),
-        mean_of(F.col("final.bins")).alias("clipped_mean"),
-        (F.col("final.passes") - 1).alias("rounds"),
+    final = F.aggregate("bins", state_of(F.col("bins.value"), F.lit(0), F.lit(False)), step)
+    return (
+        histogram.groupBy(*keys)
+        .agg(F.collect_list(F.struct("value", "count")).alias("bins"))
+        .withColumn("final", final)
+        .withColumn("kept", bins_in(F.col("final")))
+        .select(
+            *keys,
+            _size(F.col("bins")).alias("numbers"),
+            _size(F.col("kept")).alias("kept"),
+            _mean(F.col("kept")).alias("clipped_mean"),
+            (F.col("final.passes") - 1).alias("rounds"),
+        )
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.cells import flagged_number, number, text
-from skyledger.functions.clock import HOUR, from_seconds, hour_bit, month_label, month_start, to_hours, to_seconds
+from skyledger.functions.clock import DAY, HOUR, from_seconds, hour_bit, month_label, month_start, to_hours, to_seconds
 from skyledger.functions.expressions import evaluated_once
 from skyledger.operators.averages import mean_temperatures, unpivot_fields
 from skyledger.operators.readings import REPORT_KEY, VERSION, newest_per_key
@@ -25,6 +25,10 @@ DAY_SUMMARY = "SOD"
 REPORTED_HIGH = "DailyMaximumDryBulbTemperature"
 REPORTED_LOW = "DailyMinimumDryBulbTemperature"
 
+# The report type of a station's own summary of a month, and the column in which it states the month's mean.
+MONTH_SUMMARY = "SOM"
+REPORTED_MEAN = "MonthlyMeanTemperature"
+
 
 def possible_temperature(value: str) -> Column:
     """The temperature in that column, or null if it is impossible, as markers such as 999 and -9999 are."""
@@ -157,6 +161,41 @@ def daily_summary_mismatches(readings: DataFrame, tolerance: float = 2.0) -> Dat
     return latest.join(hourly, ["station", "day"]).where(too_high | too_low)
 
 
+def monthly_summary_check(readings: DataFrame) -> DataFrame:
+    """Each station's own latest statement of a month's mean temperature, beside the average of its hourly readings.
+
+    A large ``difference`` at a ``coverage`` near 1, the share of the month's days with a temperature, points to a
+    faulty summary; at a low one, to an average that should not be trusted. Needs dry, line_id, received_at, REPORT_TYPE
+    and the raw :data:`REPORTED_MEAN`.
+    """
+    key = ["station", "month"]
+    summaries = readings.where(F.trim("REPORT_TYPE") == MONTH_SUMMARY)
+    stated = newest_per_key(summaries.select(*key, *VERSION, number(REPORTED_MEAN).alias("reported_mean")), key)
+    day_bit = F.when(F.col("dry").isNotNull(), F.call_function("shiftleft", F.lit(1), F.dayofmonth("day") - 1))
+    hourly = readings.groupBy(key).agg(
+        F.avg("dry").alias("hourly_mean"),
+        (F.bit_count(F.bit_or(day_bit)) / F.dayofmonth(F.last_day(month_start("month")))).alias("coverage"),
+    )
+    both = stated.drop(*VERSION).join(hourly, key)
+    return both.withColumn("difference", F.col("hourly_mean") - F.col("reported_mean")).dropna()
+
+
+def arrival_delays(readings: DataFrame, limits_in_days: Sequence[int] = (1, 2, 7, 30, 90, 365)) -> DataFrame:
+    """For each month and limit, how many readings came later than that: what a watermark of that length would lose.
+
+    Needs received_at.
+    """
+    delay = to_seconds("received_at") - to_seconds("ts")
+    late = [F.count_if(F.col("delay") > days * DAY) for days in limits_in_days]
+    return (
+        readings.withColumn("delay", delay)
+        .groupBy("month")
+        .agg(F.count("*").alias("readings"), F.map_from_arrays(F.lit(list(limits_in_days)), F.array(*late)).alias("by"))
+        .select("month", F.explode("by").alias("limit_days", "late"), "readings")
+        .withColumn("late_share", F.col("late") / F.col("readings"))
+    )
+
+
 def screened_monthly_averages(readings: DataFrame) -> DataFrame:
     """Monthly temperatures before and after applying corrections, the range check and equal weight per hour.
 

@@ -31,7 +31,7 @@ def sample_files(files: DataFrame, size: int | Fraction, seed: int, per: Sequenc
         wanted = F.expr(f"(candidates * {size.numerator} + {size.denominator - 1}) div {size.denominator}")
     else:
         wanted = F.lit(size)
-    groups = candidates.groupBy(*per).agg(F.count("*").alias("candidates"))
+    groups = materialize(candidates.groupBy(*per).agg(F.count("*").alias("candidates")))
     if short := groups.where(F.col("candidates") < wanted).first():
         raise ValueError(f"too few candidates to draw {size}: {short.asDict()}")
 

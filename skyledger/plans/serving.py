@@ -30,6 +30,7 @@ def serve_analysis_requests(run_requests: DataFrame, landed: DataFrame, output_d
     """
     wanted = requests.requested_fields(requests.with_defaults(run_requests), "archive_path")
     wanted = materialize(wanted.select("request_id", F.col("archive_path").alias("path"), "field"))
+    # Only those of the 16 fields that some request wants are parsed.
     labels = {row.field for row in wanted.select("field").distinct().collect()}
     fields = [field for field in HOURLY_FIELDS if field.label in labels] or DEFAULT_FIELDS
 

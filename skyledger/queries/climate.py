@@ -8,7 +8,7 @@ from skyledger.operators import climate, wind
 from skyledger.operators.averages import monthly_values
 from skyledger.queries.inputs import load_readings
 from skyledger.queries.terms import MEANS, READINGS, long_form
-from skyledger.schema import DEFAULT_FIELDS, DIRECTION, DRY, GUST, PRECIPITATION, WEATHER, WIND
+from skyledger.schema import DEFAULT_FIELDS, DIRECTION, DRY, GUST, PRECIPITATION, SKY, WEATHER, WIND
 from skyledger.sources.tables import load_table
 
 
@@ -161,6 +161,27 @@ FROM tokens WHERE regexp_full_match(token, '[+-]?[A-Z][A-Z]:[0-9]+') GROUP BY AL
 """
 
 
+def sky_cover_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours of each cloud cover, and of low ceilings, per station and month."""
+    return climate.sky_cover_hours(load_readings(spark, data_dir, keep=[SKY.column]))
+
+
+SKY_COVER_HOURS_SQL = f"""
+WITH {READINGS},
+reports AS (SELECT station, month, hour, string_split(HourlySkyConditions, ' ') AS words FROM dated),
+layers AS (
+    SELECT *, list_position({list(climate.SKY_COVERS)}, regexp_extract(word, '^([A-Z]+):[0-9]+$', 1)) AS rank
+    FROM (SELECT *, unnest(words) AS word, unnest(words[2:]) AS base FROM reports)),
+hourly AS (
+    SELECT station, month, hour, arg_max(split_part(word, ':', 1), rank) AS cover,
+           min(TRY_CAST(base AS SMALLINT)::INT * 100) FILTER (rank >= 4 AND base SIMILAR TO '[0-9]{{1,3}}') AS ceiling
+    FROM layers WHERE rank IS NOT NULL GROUP BY ALL)
+SELECT station, month, cover, count(*)::INT AS hours, (count(*) FILTER (ceiling < 1000))::INT AS low_ceiling_hours,
+       min(ceiling) AS lowest_ceiling
+FROM hourly GROUP BY ALL
+"""
+
+
 def monthly_vector_wind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's prevailing wind per month, as a vector mean."""
     return wind.monthly_vector_wind(load_readings(spark, data_dir, [DIRECTION, WIND]))

@@ -126,6 +126,39 @@ WHERE hourly_high > reported_high + 2 OR hourly_low < reported_low - 2
 """
 
 
+def monthly_summary_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean temperature that each station states for a month, beside the average of its hourly readings."""
+    keep = [*VERSION, "REPORT_TYPE", quality.REPORTED_MEAN]
+    return quality.monthly_summary_check(load_readings(spark, data_dir, [DRY], keep))
+
+
+MONTHLY_SUMMARY_CHECK_SQL = f"""
+WITH {READINGS},
+summaries AS (
+    SELECT station, month, {number_of(quality.REPORTED_MEAN)} AS reported_mean
+    FROM dated WHERE trim(REPORT_TYPE, ' ') = 'SOM'
+    QUALIFY row_number() OVER (PARTITION BY station, month ORDER BY received_at DESC, line_id DESC) = 1),
+hourly AS (
+    SELECT station, month, avg(dry) AS hourly_mean, count(DISTINCT day) / day(last_day(min(day))) AS coverage
+    FROM dated WHERE dry IS NOT NULL GROUP BY ALL)
+SELECT *, hourly_mean - reported_mean AS difference
+FROM summaries JOIN hourly USING (station, month) WHERE reported_mean IS NOT NULL
+"""
+
+
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each month's readings that arrived more than a day, a week and so on after they were taken."""
+    return quality.arrival_delays(load_readings(spark, data_dir, keep=["received_at"]))
+
+
+ARRIVAL_DELAYS_SQL = f"""
+WITH {READINGS}
+SELECT month, limit_days, count(*) FILTER (date_diff('second', ts, received_at) > limit_days * 86400) AS late,
+       count(*) AS readings, late / count(*) AS late_share
+FROM (SELECT *, unnest([1, 2, 7, 30, 90, 365]) AS limit_days FROM dated) GROUP BY month, limit_days
+"""
+
+
 def screened_monthly_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly temperatures after corrections, a range check and equal weight per hour, beside the raw ones."""
     return quality.screened_monthly_averages(load_readings(spark, data_dir, [DRY], [*VERSION, "REPORT_TYPE"]))

@@ -37,9 +37,10 @@ TABLES = {
 }
 
 # The columns that hold whole documents. They compress twentyfold and are costly to parse, so a task is worth starting
-# for far fewer stored bytes than Spark assumes.
+# for far fewer stored bytes than Spark's smallest split.
 DOCUMENT_COLUMNS = frozenset({"content", "html", "line", "payload"})
 _COSTLY_BYTES_PER_TASK = 2**17
+_SMALLEST_SPLIT_BYTES = 2**22
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -64,18 +65,20 @@ def load_table(spark: SparkSession, data_dir: str, name: str, columns: Sequence[
     return use_idle_cores(table) if DOCUMENT_COLUMNS.intersection(table.columns) else table
 
 
-def worthwhile_tasks(table: DataFrame) -> int:
-    """How many of the cluster's cores a stored table can keep busy if its rows are costly to process."""
+def _tasks_for(table: DataFrame, bytes_per_task: int) -> int:
     spark = table.sparkSession
     cores, files = spark.sparkContext.defaultParallelism, table.inputFiles()
     if len(files) >= cores:
         return cores
-    return max(1, min(cores, sum(file_size(spark, file) for file in files) // _COSTLY_BYTES_PER_TASK))
+    return max(1, min(cores, sum(max(1, file_size(spark, file) // bytes_per_task) for file in files)))
+
+
+def worthwhile_tasks(table: DataFrame) -> int:
+    """How many of the cluster's cores a stored table can keep busy if its rows are costly to process."""
+    return _tasks_for(table, _COSTLY_BYTES_PER_TASK)
 
 
 def use_idle_cores(scan: DataFrame) -> DataFrame:
     """Spread costly rows by their first column if their scan has too few splits. A large scan is left as it is."""
     tasks = worthwhile_tasks(scan)
-    if tasks > 1 and tasks >= 2 * scan.rdd.getNumPartitions():
-        return scan.repartition(tasks, scan.columns[0])
-    return scan
+    return scan.repartition(tasks, scan.columns[0]) if tasks >= 2 * _tasks_for(scan, _SMALLEST_SPLIT_BYTES) else scan

@@ -20,6 +20,7 @@ ODD_PLACES += [("0", "180"), ("0", "-180"), ("0.2", "179.8"), ("-0.1", "-179.7")
 ODD_PLACES += [("10.5", "20.5"), ("10.50", "20.5"), (" 10.5", "+20.5"), ("0", "0")]
 ODD_PLACES += [("91", "0"), ("10", "181"), (None, ""), ("", "5"), ("N'1\\", "e"), ("\U0001f600", "1"), ("１", "1")]
 WEATHER = ["-RA:02 BR:1 |SN:03 |RA", "+RA:02 RA:1", "+SN:3  FG:2", "ra:1 RAX:1 RA: -+RA:1", "|RA:1", "TS:7\n", None]
+SKIES = ["CLR:00", "FEW:02 5 BKN:07 50", "OVC:08 9 BKN:07 10", "VV:09 1s", "SCT:04s 3", "OVC:08", "XBKN:07 1", None]
 SITE = "https://stations.example/data"
 
 
@@ -40,11 +41,13 @@ def _observations(draw: random.Random) -> list[dict]:
             "direction": cell(draw.choice([0, 22.5, 90, 180, 337.5, 350, 360, "VRB"])),
             "precipitation": cell(draw.choice(["0.00", "T", "0.02", "0.3"])),
             "weather": draw.choice(WEATHER),
-            "REPORT_TYPE": draw.choice(["FM-15", "FM-15", "FM-15 ", None, "", " SOD ", "sod"]),
+            "sky": draw.choice(SKIES),
+            "REPORT_TYPE": draw.choice(["FM-15", "FM-15", "FM-15 ", None, "", " SOD ", "sod", "SOM  "]),
             "NAME": draw.choice(['NORTH, "OLD" FIELD'] * 30 + [None, "", "north"]),
             "ELEVATION": "12.5",
             "DailyMaximumDryBulbTemperature": cell(dry + draw.randint(-3, 9)),
             "DailyMinimumDryBulbTemperature": cell(dry - draw.randint(-3, 9)),
+            "MonthlyMeanTemperature": cell(dry),
             "REM": draw.choice([None] * 9 + [' a,"b"\\', "two\r\nlines\n", "é\U0001f600\0"]),
         }
         return row(time, station, lat, lon, **usual | cells)

@@ -127,11 +127,18 @@ def test_thinning_takes_more_sweeps_when_tiles_are_full(spark):
     assert_rows(thinned, thin(Counter(sightings)))
 
 
-def test_groups_with_many_distinct_values_are_clipped_alike(spark):
+@pytest.mark.parametrize(
+    ("summarise", "narrow"),
+    [
+        (distributions.clipped_means, ("narrow", 25, 24, 1.0, 1)),
+        (distributions.spread_statistics, ("narrow", 25, 3.0, 10.0, 1.0, 1.0, 51.0)),
+    ],
+)
+def test_groups_with_many_distinct_values_get_the_same_result(spark, summarise, narrow):
     draw = random.Random(9)
-    values = [(group, draw.gauss(0, 1)) for group in ("wide", "wider") for _ in range(200)] + [("narrow", 1.0)] * 30
-    values += [("wide", 1e3), ("wide", 1e5), ("wider", 1e2), ("narrow", 50.0)]
+    values = [(group, draw.gauss(0, 1)) for group in ("wide", "wider") for _ in range(200)] + [("narrow", 1.0)] * 24
+    values += [("wide", 1e3), ("wide", 1e5), ("wider", 1e2), ("narrow", 51.0)]
     frame = spark.createDataFrame(values, "name string, value double")
-    in_rows = distributions.clipped_means(frame, ["name"])
-    assert ("narrow", 31, 30, 1.0, 1) in rows_of(in_rows)
-    assert_rows(distributions.clipped_means(frame, ["name"], max_bins=10), rows_of(in_rows))
+    from_histograms = rows_of(summarise(frame, ["name"]))
+    assert narrow in from_histograms
+    assert_rows(summarise(frame, ["name"], max_bins=10), from_histograms)
