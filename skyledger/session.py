@@ -19,7 +19,11 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A file stream would otherwise start one task per new file just to look up its size.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
-    # Recording the Python call site of every Column takes longer than building it.
+    # Every batch of a stream runs the same plans, and can reuse the code and the Python workers of the one before.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Describing every revision of a plan in full, and recording the call site of every Column, slow small jobs down.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -42,11 +42,20 @@ _CELL_AND_COMMA = rf'(?:"",|{_CELL},)'
 _HEADER = r"\A" + ",".join(f'(?:"{name}"|{name})' for name in FILE_COLUMNS) + r"\r?\z"
 
 
+def _cells_pattern(start: int, stop: int) -> str:
+    """Matches the cells from ``start`` up to ``stop``, taking the summary columns in one step if all are empty."""
+    first, end = FILE_COLUMNS.index("Sunrise"), FILE_COLUMNS.index("REM")
+    if start <= first and end < stop:
+        all_empty = '"",' * (end - first)
+        summaries = f"(?>{all_empty}|{_CELL_AND_COMMA}{{{end - first}}}+)"
+        return f"{_CELL_AND_COMMA}{{{first - start}}}+{summaries}{_cells_pattern(end, stop)}"
+    return f"{_CELL_AND_COMMA}{{{stop - start - 1}}}+{_CELL}"
+
+
 def _line_pattern(captured: int) -> str:
     """Matches a line with the right number of cells, and captures the first ``captured`` of them."""
-    rest = len(FILE_COLUMNS) - captured
-    tail = f",{_CELL_AND_COMMA}{{{rest - 1}}}+{_CELL}" if rest else ""
-    return rf"\A({_CELL_AND_COMMA}{{{captured - 1}}}+{_CELL}){tail}\z"
+    rest = f",{_cells_pattern(captured, len(FILE_COLUMNS))}" if captured < len(FILE_COLUMNS) else ""
+    return rf"\A({_cells_pattern(0, captured)}){rest}\z"
 
 
 def _header_fault(first_line: Column) -> Column:

@@ -1,8 +1,13 @@
-"""Tables of single readings, kept free of repeats and superseded versions. Both jobs take a stream of raw rows."""
+"""Tables of single readings, kept free of repeats and superseded versions. Both jobs take a stream of raw rows.
+
+A batch works only on the periods that its readings are dated in. The period is fixed for a table's life; choose "day"
+where a month of readings is too much to go through in one batch.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,44 +18,49 @@ from skyledger.schema import DEFAULT_FIELDS, FILE_COLUMNS, Field, cell_schema, v
 from skyledger.sources.stores import AppendedTable, MergedTable
 from skyledger.streaming.job import IncrementalJob
 
+Period = Literal["month", "day"]
+
 
 class CorrectedReadings(IncrementalJob):
-    """Keeps only the newest version of each report in ``readings``, rewriting just the months that a batch touches."""
+    """Keeps only the newest version of each report in ``readings``, whatever the order in which versions arrive."""
 
-    def __init__(self, spark: SparkSession, folder: str, fields: Sequence[Field] = DEFAULT_FIELDS):
+    def __init__(
+        self, spark: SparkSession, folder: str, fields: Sequence[Field] = DEFAULT_FIELDS, period: Period = "month"
+    ):
         super().__init__(spark, folder)
         self.fields = fields
         report = "station string, ts timestamp_ntz, report_type string, line_id bigint, received_at timestamp_ntz"
-        schema = f"{report}, {value_schema(fields)}, month string"
-        self.readings = MergedTable(spark, f"{folder}/readings", schema, "month")
+        schema = f"{report}, {value_schema(fields)}, {period} string"
+        self.readings = MergedTable(spark, f"{folder}/readings", schema, period)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         readings = dated_readings(arrivals, self.fields, keep=[text("REPORT_TYPE").alias("report_type"), *VERSION])
-        return readings.select(self.readings.schema.names)
+        return readings.to(self.readings.schema)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.readings.merge(batch_id, batch, lambda stored, new: newest_per_key(stored.unionByName(new), REPORT_KEY))
 
     def result(self) -> DataFrame:
-        return self.readings.read().drop("month")
+        return self.readings.read().drop(self.readings.partition)
 
 
 class DistinctReadings(IncrementalJob):
     """Appends each distinct reading to ``readings`` once, with all its cells.
 
-    A repeat has the DATE of its original, so it is looked up among the stored digests of that month. Unlike the state
+    A repeat has the DATE of its original, so it is looked up among the stored digests of that period. Unlike the state
     of a streaming ``dropDuplicates``, that lookup does not grow with the whole history.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, period: Period = "month"):
         super().__init__(spark, folder)
-        schema = f"digest binary, cells struct<{cell_schema()}>, month string"
-        self.readings = AppendedTable(spark, f"{folder}/readings", schema, "month")
+        schema = f"digest binary, cells struct<{cell_schema()}>, {period} string"
+        self.readings = AppendedTable(spark, f"{folder}/readings", schema, period)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         cells = F.expr("struct({})".format(", ".join(f"coalesce(`{name}`, '') AS `{name}`" for name in FILE_COLUMNS)))
+        digest = F.expr("unhex(sha2(to_json(array(cells.*)), 256))")
         readings = dated_readings(arrivals, keep=[cells.alias("cells")])
-        return readings.selectExpr("unhex(sha2(to_json(array(cells.*)), 256)) AS digest", "cells", "month")
+        return readings.select(digest.alias("digest"), "cells", F.col(self.readings.partition).cast("string"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.readings.append_new(batch_id, batch, "digest")

@@ -88,6 +88,15 @@ def test_an_older_version_never_replaces_a_newer_one(feed):
     assert_rows(job.result().select("ts", "dry"), [(at(), 1.0), (at(days=40), None)])
 
 
+@pytest.mark.parametrize("kind", [CorrectedReadings, DistinctReadings])
+def test_a_table_divided_by_day_leaves_the_other_days_alone(feed, kind):
+    job = feed.run(kind, feed.deliver("observations", [row(at()), row(at(days=1))]), period="day")
+    untouched = job.readings.read(["2004-01-01"]).inputFiles()
+    job = feed.run(kind, feed.deliver("observations", [row(at(days=1)), row(at(hours=30))]), period="day")
+    assert job.result().count() == 3
+    assert untouched and job.readings.read(["2004-01-01"]).inputFiles() == untouched
+
+
 def test_repeats_are_recognised_after_a_restart(feed):
     job = feed.both(DistinctReadings, "observations", [row(dry=1)], [row(dry=1, REM=""), row(dry="1 "), row(dew=1)])
     assert_rows(job.result().select("HourlyDryBulbTemperature"), [("1",), ("1 ",), ("",)])
