@@ -119,10 +119,10 @@ def homogenize_station_series(readings: DataFrame, neighbours: int = 8, km: floa
         .agg(F.count(sound).alias("numbers"), F.sum(sound).alias("total"))
         .where(F.col("numbers") > 0)
     )
-    daily = spread(days, "station", "day").groupBy("station", "day").agg(_mean())
+    daily = days.groupBy("station", "day").agg(_mean())
     pair_months = materialize(
-        daily.join(spread(_neighbours(days, neighbours, km), "station"), "station")
-        .join(daily.toDF("neighbour", "day", "theirs"), ["neighbour", "day"])
+        daily.join(materialize(_neighbours(days, neighbours, km)), "station")
+        .join(daily.toDF("neighbour", "day", "theirs").hint("merge"), ["neighbour", "day"])
         .groupBy("station", "neighbour", month_label("day").alias("month"))
         .agg(F.median(F.col("dry") - F.col("theirs")).alias("difference"))
     )

@@ -1,8 +1,7 @@
-"""Exact order statistics and robust means of grouped values.
+"""Exact order statistics and robust means.
 
-*Values* have the grouping ``keys`` and a ``value`` that is not null. Both operators first count equal values, which
-usually shrinks even the largest group to a few hundred bins that one task can take. A group that has more than
-``max_bins`` distinct values gets the same result by a slower way that shares it out among many tasks.
+Both need all distinct values of a group together. A group too large for one task to hold them gets the same result by
+a slower way that shares it out among many.
 """
 
 from __future__ import annotations
@@ -15,66 +14,85 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.expressions import bind
+from skyledger.operators.averages import field_values, unpivot_fields
 from skyledger.operators.skew import numbered
+from skyledger.schema import Field
 from skyledger.workspace import materialize
 
-# The most distinct values of one group that are sorted in one window, and that are gathered into one row.
-MAX_BINS_IN_WINDOW = 1_000_000
-MAX_BINS_IN_ROW = 100_000
+# The most readings of one group that one task summarises, and the most distinct values that are gathered into one row.
+MAX_READINGS = 1_000_000
+MAX_BINS = 100_000
 
 # Keeps rounding from clipping the members of a group whose values are all equal.
 _CLIP_MARGIN = 1e-6
 
 
-def _by_variety(values: DataFrame, keys: Sequence[str], max_bins: int) -> tuple[DataFrame, DataFrame | None]:
-    """The histogram of the groups with few distinct values, and the values of the others if there are any."""
-    histogram = materialize(values.groupBy(*keys, "value").count())
-    varied = histogram.groupBy(*keys).count().where(F.col("count") > max_bins).select(*keys)
-    if histogram.count() <= max_bins or varied.isEmpty():
-        return histogram, None
-    return histogram.join(varied, list(keys), "left_anti"), values.join(varied, list(keys), "left_semi")
+def _groups_above(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    return materialize(rows.groupBy(*keys).count().where(F.col("count") > size).select(*keys))
 
 
-def spread_statistics(values: DataFrame, keys: Sequence[str], max_bins: int = MAX_BINS_IN_WINDOW) -> DataFrame:
-    """Each group's count, mean, sample standard deviation, least value, exact median and greatest value."""
-    value, count, numbers = F.col("value"), F.col("count"), F.col("numbers")
-    histogram, varied = _by_variety(values, keys, max_bins)
-    ascending = Window.partitionBy(*keys).orderBy("value")
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bins = histogram.withColumns(
-        {
-            "numbers": F.sum(count).over(whole),
-            "total": F.sum(value * count).over(whole),
-            "so_far": F.sum(count).over(ascending.rowsBetween(Window.unboundedPreceding, 0)),
-        }
+def spread_statistics(
+    readings: DataFrame, fields: Sequence[Field], keys: Sequence[str], max_readings: int = MAX_READINGS
+) -> DataFrame:
+    """Per group and field: the count, mean, sample standard deviation, least, exact median and greatest number."""
+    large = _groups_above(readings, keys, max_readings)
+    if large.isEmpty():
+        return _spread_directly(readings, fields, keys)
+    ordinary = _spread_directly(readings.join(large, list(keys), "left_anti"), fields, keys)
+    values = field_values(readings.join(large, list(keys), "left_semi"), fields, keys)
+    return ordinary.unionByName(_spread_in_blocks(values, [*keys, "field"], max_readings))
+
+
+def _spread_directly(readings: DataFrame, fields: Sequence[Field], keys: Sequence[str]) -> DataFrame:
+    figures = {"numbers": F.count, "mean": F.avg, "stddev": F.stddev, "low": F.min, "median": F.median, "high": F.max}
+    summaries = (
+        F.struct(*(figure(field.name).alias(name) for name, figure in figures.items())).alias(field.name)
+        for field in fields
     )
-    if varied is not None:
-        ranked = numbered(varied.select(*keys, "value", F.lit(1).alias("count")), keys, ["value"], "so_far")
-        totals = ranked.groupBy(*keys).agg(F.count("*").alias("numbers"), F.sum(value).alias("total"))
-        bins = bins.unionByName(ranked.join(totals, list(keys)))
+    by_field = unpivot_fields(readings.groupBy(*keys).agg(*summaries), fields, keys)
+    return by_field.select(*keys, "field", "value.*").where(F.col("numbers") > 0)
 
+
+def _spread_in_blocks(values: DataFrame, keys: Sequence[str], block_size: int) -> DataFrame:
+    """Count equal values, and add up those counts in ascending order, one block of distinct values at a time."""
+    value, count, numbers = F.col("value"), F.col("count"), F.col("numbers")
+    bins = numbered(materialize(values.groupBy(*keys, "value").count()), keys, ["value"])
+    bins = bins.withColumn("block", F.floor(F.col("position") / block_size))
+    group = Window.partitionBy(*keys)
+    blocks = bins.groupBy(*keys, "block").agg(
+        (F.sum(F.sum(count)).over(group.orderBy("block")) - F.sum(count)).alias("before"),
+        F.sum(F.sum(count)).over(group).alias("numbers"),
+        F.sum(F.sum(value * count)).over(group).alias("total"),
+    )
+    so_far = F.col("before") + F.sum(count).over(Window.partitionBy(*keys, "block").orderBy("value"))
     deviation = value - F.col("total") / numbers
     lower_middle = F.min(F.when(F.col("so_far") * 2 >= numbers, value))
     upper_middle = F.min(F.when(F.col("so_far") * 2 > numbers, value))
-    return bins.groupBy(*keys, "numbers").agg(
-        (F.first("total") / numbers).alias("mean"),
-        F.sqrt(F.try_divide(F.sum(deviation * deviation * count), numbers - 1)).alias("stddev"),
-        F.min(value).alias("low"),
-        ((lower_middle + upper_middle) / 2).alias("median"),
-        F.max(value).alias("high"),
+    return (
+        bins.join(blocks, [*keys, "block"])
+        .withColumn("so_far", so_far)
+        .groupBy(*keys, "numbers")
+        .agg(
+            (F.first("total") / numbers).alias("mean"),
+            F.sqrt(F.try_divide(F.sum(deviation * deviation * count), numbers - 1)).alias("stddev"),
+            F.min(value).alias("low"),
+            ((lower_middle + upper_middle) / 2).alias("median"),
+            F.max(value).alias("high"),
+        )
     )
 
 
-def clipped_means(
-    values: DataFrame, keys: Sequence[str], sigmas: float = 3.0, max_bins: int = MAX_BINS_IN_ROW
-) -> DataFrame:
-    """Each group's mean after repeatedly removing what lies more than ``sigmas`` standard deviations from it.
+def clipped_means(values: DataFrame, keys: Sequence[str], sigmas: float = 3.0, max_bins: int = MAX_BINS) -> DataFrame:
+    """Each group's mean ``value`` after repeatedly removing what lies more than ``sigmas`` standard deviations from it.
 
-    Gives keys, numbers, kept, clipped_mean, and the count of passes that removed something.
+    Gives keys, numbers, kept, clipped_mean, and the count of passes that removed something. No value may be null.
     """
-    histogram, varied = _by_variety(values, keys, max_bins)
-    clipped = _clip_within_rows(histogram, keys, sigmas)
-    return clipped if varied is None else clipped.unionByName(_clip_by_passes(varied, keys, sigmas))
+    histogram = materialize(values.groupBy(*keys, "value").count())
+    varied = _groups_above(histogram, keys, max_bins)
+    if varied.isEmpty():
+        return _clip_within_rows(histogram, keys, sigmas)
+    ordinary = _clip_within_rows(histogram.join(varied, list(keys), "left_anti"), keys, sigmas)
+    return ordinary.unionByName(_clip_by_passes(values.join(varied, list(keys), "left_semi"), keys, sigmas))
 
 
 def _is_kept(value: Column, mean: Column, deviation: Column, sigmas: float) -> Column:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import functools
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -42,7 +40,10 @@ def _surely_shown(tile: pa.Table, chord: float) -> pa.Table:
 
 
 def _sweep(undecided: DataFrame, km: float, capacity: int) -> DataFrame:
-    """Some of the locations to show, always including the best undecided one."""
+    """Some of the locations to show, always including the best undecided one.
+
+    A location goes to every tile whose margin it lies in, and is ``enclosed`` by those that also get all its rivals.
+    """
     tiles, enclosed = undecided, F.lit(True)
     for axis in AXES:
         offset = F.col("position")[axis] / km
@@ -54,8 +55,8 @@ def _sweep(undecided: DataFrame, km: float, capacity: int) -> DataFrame:
         enclosed &= F.col(f"tile_{axis}").between(*inner)
     keys = [f"tile_{axis}" for axis in AXES]
     best = first_rows(tiles.withColumn("enclosed", enclosed), keys, [F.desc("readings"), *LOCATION], capacity)
-    decide = functools.partial(_surely_shown, chord=chord_of(km))
-    return best.groupBy(*keys).applyInArrow(lambda tile: decide(tile), best.schema).select(undecided.columns).distinct()
+    shown = best.groupBy(*keys).applyInArrow(lambda tile: _surely_shown(tile, chord_of(km)), best.schema)
+    return shown.select(undecided.columns).distinct()
 
 
 def thin_map_points(readings: DataFrame, km: float = 50.0, capacity: int = TILE_CAPACITY) -> DataFrame:

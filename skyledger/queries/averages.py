@@ -78,9 +78,8 @@ UNPIVOT_FIELDS_SQL = f"WITH {MEANS} SELECT lat, lon, field, value FROM means"
 
 def monthly_field_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count, mean, standard deviation, extremes and median of every hourly field per location and month."""
-    keys = [*LOCATION, "month"]
-    values = averages.field_values(load_readings(spark, data_dir, HOURLY_FIELDS), HOURLY_FIELDS, keys)
-    return distributions.spread_statistics(values, [*keys, "field"])
+    readings = load_readings(spark, data_dir, HOURLY_FIELDS)
+    return distributions.spread_statistics(readings, HOURLY_FIELDS, [*LOCATION, "month"])
 
 
 MONTHLY_FIELD_STATISTICS_SQL = f"""

@@ -13,6 +13,7 @@ from skyledger.operators.components import with_component
 from skyledger.operators.nearest import nearest_candidates
 from skyledger.operators.proximity import clump_links, join_within, placed, with_clump
 from skyledger.operators.thinning import thin_map_points
+from skyledger.schema import DRY
 from tests.brute_force import grouped, kilometres, thin
 from tests.comparing import assert_rows, rows_of
 
@@ -127,18 +128,23 @@ def test_thinning_takes_more_sweeps_when_tiles_are_full(spark):
     assert_rows(thinned, thin(Counter(sightings)))
 
 
-@pytest.mark.parametrize(
-    ("summarise", "narrow"),
-    [
-        (distributions.clipped_means, ("narrow", 25, 24, 1.0, 1)),
-        (distributions.spread_statistics, ("narrow", 25, 3.0, 10.0, 1.0, 1.0, 51.0)),
-    ],
-)
-def test_groups_with_many_distinct_values_get_the_same_result(spark, summarise, narrow):
+@pytest.fixture
+def temperatures(spark):
     draw = random.Random(9)
-    values = [(group, draw.gauss(0, 1)) for group in ("wide", "wider") for _ in range(200)] + [("narrow", 1.0)] * 24
-    values += [("wide", 1e3), ("wide", 1e5), ("wider", 1e2), ("narrow", 51.0)]
-    frame = spark.createDataFrame(values, "name string, value double")
-    from_histograms = rows_of(summarise(frame, ["name"]))
-    assert narrow in from_histograms
-    assert_rows(summarise(frame, ["name"], max_bins=10), from_histograms)
+    values = [(name, round(draw.gauss(0, 1), 1)) for name in ("wide", "wider") for _ in range(200)]
+    values += [("wide", 1e3), ("wide", 1e5), ("wider", 1e2), ("narrow", 51.0)] + [("narrow", 1.0)] * 24
+    return spark.createDataFrame(values, "name string, dry double")
+
+
+def test_large_groups_get_the_same_statistics(temperatures):
+    direct = rows_of(distributions.spread_statistics(temperatures, [DRY], ["name"]))
+    assert ("narrow", DRY.label, 25, pytest.approx(3), pytest.approx(10), 1.0, 1.0, 51.0) in direct
+    assert_rows(distributions.spread_statistics(temperatures, [DRY], ["name"], max_readings=25), direct)
+    assert_rows(distributions.spread_statistics(temperatures, [DRY], ["name"], max_readings=3), direct)
+
+
+def test_groups_with_many_distinct_values_are_clipped_alike(temperatures):
+    values = temperatures.withColumnRenamed("dry", "value")
+    within_rows = rows_of(distributions.clipped_means(values, ["name"]))
+    assert ("narrow", 25, 24, 1.0, 1) in within_rows
+    assert_rows(distributions.clipped_means(values, ["name"], max_bins=10), within_rows)
