@@ -42,6 +42,8 @@ def test_from_a_site_to_pictures(spark, run, read, tmp_path, monkeypatch):
     run("yearly-maps --url site --years 2003 2004 --req-fields DryBulb --output-dir @/years")
     for folder in ("run", "again", "years"):
         assert_rows(read(f"{folder}/layers").select("value"), [(15.0,)])
+    run("backfill --url site --years 2004 --output-dir @/mirror")
+    assert_rows(read("mirror/ledger").select("url", "outcome"), [("site/2004/a.csv", "ok")])
 
 
 def test_commands_on_station_files(run, read, tmp_path):

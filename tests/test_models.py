@@ -96,6 +96,17 @@ def test_shifts_are_found_at_the_right_station_and_undone(spark):
     assert all(abs(adjusted["2", month] - adjusted["1", month] + 1) < 1.3 for _, month in adjusted)
 
 
+def test_a_small_shift_is_believed_only_where_the_station_moved(spark):
+    rows = []
+    for month in range(36):
+        date, later = f"{2002 + month // 12}-{month % 12 + 1:02}-01T12:00:00", month >= 18
+        shifted = 50 + (-1) ** month + later
+        rows += [row(date, "moved", 40.01 if later else 40, dry=shifted), row(date, "stayed", -40, dry=shifted)]
+        rows += [row(date, f"steady {lat}", lat, dry=50) for lat in (40.2, 40.4, 40.6, -40.2, -40.4, -40.6)]
+    series = homogenization.homogenize_station_series(readings(spark, rows, [DRY]))
+    assert_rows(series.select("station", "month", "shift").dropna(), [("moved", "2003-07", 1.0)])
+
+
 def held_out_errors(sites):
     """Learn from three quarters of the sites, and give the model and its (error, std_error) at each of the others."""
     held = F.pmod(F.xxhash64("clump"), 4) == 0

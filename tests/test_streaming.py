@@ -27,7 +27,8 @@ class Feed:
 
     def deliver(self, name, rows):
         (self.folder / name).mkdir(exist_ok=True)
-        pq.write_table(arrow_table(name, rows), self.folder / name / f"{uuid.uuid4()}.parquet")
+        pq.write_table(arrow_table(name, rows), self.folder / "unfinished")
+        (self.folder / "unfinished").rename(self.folder / name / f"{uuid.uuid4()}.parquet")
         return self.spark.readStream.schema(table_schema(name)).parquet(str(self.folder / name))
 
     def run(self, kind, arrivals, **options):
@@ -65,6 +66,18 @@ def test_a_replay_delivers_every_row_once_in_several_batches(spark, sample_dir,
     assert len(sizes) == 3 and sum(sizes) == spark.read.parquet(f"{sample_dir}/run_requests.parquet").count()
 
 
+def test_a_started_job_keeps_taking_deliveries(spark, feed, tmp_path):
+    job = CorrectedReadings(spark, str(tmp_path / "job"))
+    running = job.start(feed.deliver("observations", [row(at())]), interval="1 second")
+    try:
+        running.processAllAvailable()
+        feed.deliver("observations", [row(at(hours=1))])
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_rows(job.result().select("ts"), [(at(),), (at(hours=1),)])
+
+
 def test_a_late_reading_revises_its_month_and_the_map(feed):
     first, second = [row(at(), dry=10), row(at(days=400), dry=45)], [row(at(days=9), dry=20)]
     job = feed.both(LiveAverages, "observations", first, second)
