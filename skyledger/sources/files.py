@@ -61,6 +61,17 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return system.makeQualified(location).toString()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder with a new name inside ``parent``. That folder, and no other, goes when the block ends."""
+    system, location = _hadoop(spark, f"{parent}/work-{uuid.uuid4().hex}")
+    system.mkdirs(location)
+    try:
+        yield system.makeQualified(location).toString()
+    finally:
+        system.delete(location, True)
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small text file."""
     system, location = _hadoop(spark, path)

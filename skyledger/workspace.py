@@ -4,18 +4,26 @@ from __future__ import annotations
 
 import functools
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.sources.files import make_temporary_folder
+from skyledger.sources.files import make_temporary_folder, temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
+_cleanup_users: Counter[SparkSession] = Counter()
+_cleanup_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,10 +32,9 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 @functools.cache
@@ -36,8 +43,39 @@ def _own_folder(spark: SparkSession, parent: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder. What is written there lasts until the application ends."""
-    return f"{_own_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder.
+
+    What is written there lasts until the enclosing :func:`temporary_tables` block ends, or else the application.
+    """
+    return f"{_block_folder.get() or _own_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that a block makes as soon as it ends, so that long jobs don't pile them up."""
+    with temporary_folder(spark, _own_folder(spark, shared_folder(spark))) as folder:
+        outer = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(outer)
+
+
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of the block's queries as each ends, unless the session says otherwise."""
+    with _cleanup_lock:
+        ours = _cleanup_users[spark] > 0 or spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is None
+        if ours:
+            _cleanup_users[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            _cleanup_users[spark] -= ours
+            if ours and not _cleanup_users[spark]:
+                spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
@@ -46,15 +84,26 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    with _shuffles_released(rows.sparkSession):
+        rows.write.option("parquet.compression.codec.zstd.level", 1).parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table.
 
-    This cuts the lineage, and it gives the optimizer a measured size, so the result is broadcast only if it is small.
+    This cuts the lineage and frees the shuffle files behind it. It also gives the optimizer a measured size, so the
+    result is broadcast only if it is small.
     """
-    spark = rows.sparkSession
+    return _store(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``steps`` returns, and remove the scratch tables that it made on the way."""
     path = scratch_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with temporary_tables(spark):
+        return _store(steps(), path)
 
 
 @contextmanager
@@ -70,5 +119,5 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps as concurrent Spark jobs, so that one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
