@@ -72,6 +72,20 @@ def annotate(rows: DataFrame, function: Callable[[pa.RecordBatch], Mapping[str,
     return annotated.toDF(*rows.drop(*added.names).columns, *added.names)
 
 
+def text_hash() -> Column:
+    """The column ``text_hash``. With ``doc_id``, it tells apart different texts that were given the same id."""
+    return F.xxhash64("text").alias("text_hash")
+
+
+def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """Add the other columns of ``findings`` (doc_id, text_hash, ...), in place of any of the same names."""
+    added = findings.drop("doc_id", "text_hash").columns
+    same_id = F.col("docs.doc_id").eqNullSafe(F.col("findings.doc_id"))
+    same_text = F.xxhash64("docs.text") == F.col("findings.text_hash")
+    joined = docs.drop(*added).alias("docs").join(findings.alias("findings"), same_id & same_text, how)
+    return joined.select("docs.*", *(f"findings.{name}" for name in added))
+
+
 class _ByValue:
     def __init__(self, value: Any):
         self.pickled = cloudpickle.dumps(value)
