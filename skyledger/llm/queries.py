@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.corpus import id_fold, read_documents, read_table
 from skyledger.llm.decontamination import find_contamination
+from skyledger.llm.jaccard import jaccard_components
 from skyledger.llm.languages import fit_languages, identify_languages
+from skyledger.llm.lines import drop_similar_lines
 from skyledger.llm.packing import pack_sequences, sequence_pieces
+from skyledger.llm.repeats import remove_repeats
 from skyledger.llm.tokens import TokenEncoder
 from skyledger.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from skyledger.llm.training_order import Layout, write_training_order
@@ -52,6 +55,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every 50-word window that a document with a smaller id also has, and give a digest of the words left."""
+    single_spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
+    cleaned = remove_repeats(read_documents(spark, data_dir), window=50)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's main language with a model of two thirds of them, and say which were held out."""
     docs = read_documents(spark, data_dir, "lang")
@@ -74,6 +84,18 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the first of each group of equal or similar lines, and give each document's text without the others."""
+    return drop_similar_lines(read_documents(spark, data_dir)).select(
+        "doc_id", "text", "n_lines", F.size("dropped_lines").alias("n_dropped")
+    )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by a Jaccard similarity of at least 0.85 between their four-word shingles."""
+    return jaccard_components(read_documents(spark, data_dir), shingle_words=4, threshold=0.85)
+
+
 def training_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents, write the sequences to shards in shuffled order, and read every slot back."""
     layout = Layout(SEQUENCE_TOKENS, id_bytes=2)
