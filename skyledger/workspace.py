@@ -6,14 +6,13 @@ import functools
 import tempfile
 import threading
 import uuid
-from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.sources.files import make_temporary_folder, temporary_folder
@@ -22,7 +21,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
-_cleanup_users: Counter[SparkSession] = Counter()
+_cleanup_users: list[SparkSession] = []
 _cleanup_lock = threading.Lock()
 
 
@@ -65,17 +64,18 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
 def _shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of the block's queries as each ends, unless the session says otherwise."""
     with _cleanup_lock:
-        ours = _cleanup_users[spark] > 0 or spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is None
+        ours = spark in _cleanup_users or spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is None
         if ours:
-            _cleanup_users[spark] += 1
+            _cleanup_users.append(spark)
             spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
         with _cleanup_lock:
-            _cleanup_users[spark] -= ours
-            if ours and not _cleanup_users[spark]:
-                spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+            if ours:
+                _cleanup_users.remove(spark)
+                if spark not in _cleanup_users:
+                    spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
@@ -107,9 +107,9 @@ def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) ->
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while a block uses them more than once. They are recomputed if an executor is lost."""
-    rows.persist()
+    rows.persist(level)
     try:
         yield rows
     finally:
