@@ -216,11 +216,15 @@ def _held_out_segments(batches: Batches, lexicons: Sequence[Lexicon]) -> Iterato
 
 
 def _fit_extremes(clean: DataFrame, significance: float) -> ExtremeValues:
-    """Fit K and λ to the segments of clean texts. Ten segments' worth of prior say λ = 1, as for exact log-odds."""
+    """Fit an exponential tail to how far the segments of clean texts exceed the least of them.
+
+    Ten segments' worth of prior say that λ = 1, as it is for exact log-odds.
+    """
     total_score = F.aggregate("passages.log_odds", F.lit(0.0), lambda total, score: total + score)
-    sums = clean.agg(F.sum("n_words"), F.sum(F.size("passages")), F.sum(total_score)).first()
-    words, segments, score = (value or 0 for value in sums)
-    return ExtremeValues((segments + 1) / (words + 1), (segments + 10) / (score + 10), significance)
+    sums = F.sum("n_words"), F.sum(F.size("passages")), F.sum(total_score), F.min(F.array_min("passages.log_odds"))
+    words, segments, score, least = (value or 0 for value in clean.agg(*sums).first())
+    decay = (segments + 10) / (score - segments * least + 10)
+    return ExtremeValues((segments + 1) / (words + 1) * math.exp(decay * least), decay, significance)
 
 
 def _fit_logistic(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
