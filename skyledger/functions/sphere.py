@@ -36,17 +36,18 @@ def chord_of(km: float) -> float:
     return 2 * EARTH_RADIUS_KM * math.sin(min(km / EARTH_RADIUS_KM, math.pi) / 2) + _ROUNDING_KM
 
 
-def _squared_chord(a: Column | str, b: Column | str) -> Column:
+def squared_chord(a: Column | str, b: Column | str) -> Column:
+    """The square of the straight-line distance between two positions."""
     x, y, z = (as_column(a)[axis] - as_column(b)[axis] for axis in AXES)
     return x * x + y * y + z * z
 
 
 def is_within(a: Column | str, b: Column | str, km: float) -> Column:
     """Whether two positions are at most ``km`` apart along the surface. Needs no trigonometry per pair."""
-    return _squared_chord(a, b) <= chord_of(km) ** 2
+    return squared_chord(a, b) <= chord_of(km) ** 2
 
 
 def distance_km(a: Column | str, b: Column | str) -> Column:
     """The great-circle distance between two positions."""
-    half_chord = F.sqrt(_squared_chord(a, b)) / (2 * EARTH_RADIUS_KM)
+    half_chord = F.sqrt(squared_chord(a, b)) / (2 * EARTH_RADIUS_KM)
     return F.asin(F.least(half_chord, F.lit(1.0))) * (2 * EARTH_RADIUS_KM)

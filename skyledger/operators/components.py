@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.workspace import materialize
+from skyledger.workspace import materialize, materialize_outcome
 
 # With Arrow's default batch size, a task holds a million edges at a time.
 _BATCHES_AT_ONCE = 100
@@ -45,13 +45,7 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return renamed.withColumn(column, F.coalesce("leader", column)).select(rows.columns)
 
 
-def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
-    """Add ``component``, a label shared by exactly the rows whose ``node`` the ``edges`` (a, b) connect.
-
-    Nodes are strings. At each level every task joins up the edges that it holds, each node follows the best leader
-    proposed for it, and the edges between different leaders form the next, smaller graph. Leaders are chosen by lot, so
-    the expected number of levels is logarithmic even for a long chain (Bögeholz, Brand and Todor, ICDE 2020).
-    """
+def _contract(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     labelled = rows.withColumn("component", F.col(node))
     for level in itertools.count():
         edges = materialize(edges.select("a", "b").where(F.col("a") != F.col("b")).distinct())
@@ -63,3 +57,13 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
         leaders = materialize(proposals.groupBy("node").agg(F.min_by("leader", "lot").alias("leader")))
         labelled = _relabel(labelled, "component", leaders)
         edges = _relabel(_relabel(edges, "a", leaders), "b", leaders)
+
+
+def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+    """Add ``component``, a label shared by exactly the rows whose ``node`` the ``edges`` (a, b) connect.
+
+    Nodes are strings. At each level every task joins up the edges that it holds, each node follows the best leader
+    proposed for it, and the edges between different leaders form the next, smaller graph. Leaders are chosen by lot, so
+    the expected number of levels is logarithmic even for a long chain (Bögeholz, Brand and Todor, ICDE 2020).
+    """
+    return materialize_outcome(rows.sparkSession, lambda: _contract(rows, node, edges))

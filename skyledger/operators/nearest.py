@@ -1,8 +1,8 @@
-"""Exact nearest neighbours of vectors in a few dimensions.
+"""Approximate nearest neighbours of vectors, by an inverted file with several probes.
 
-Random pivots divide space into Voronoi cells of similar population, however the vectors are clustered. A vector finds
-an upper bound on its answer inside its own cell, and then visits only the cells whose border lies within that bound
-(Lu, Shen, Chen and Ooi, VLDB 2012).
+Random pivots divide space into cells of similar population, however the vectors are clustered. A vector lives in the
+cell of its nearest pivot and visits a fixed number of the next nearest, so the copies of it that are shuffled do not
+grow with the data. It finds those pivots by way of a second level, the hubs, without measuring them all.
 """
 
 from __future__ import annotations
@@ -19,12 +19,12 @@ from skyledger.operators.skew import first_rows
 from skyledger.workspace import materialize
 
 VECTORS_PER_CELL = 256
+PROBES = 12
 
-# Bounds the pivots, which are collected and broadcast.
-MAX_PIVOTS = 65_536
+# Bounds the pivots, which are collected and broadcast. Beyond it the cells grow instead.
+MAX_PIVOTS = 2**18
 
 _DISTANCES_AT_ONCE = 1_000_000
-_ROUNDING = 1e-9
 
 
 def _vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -33,10 +33,6 @@ def _vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.clip(np.nan_to_num(flat), -1e150, 1e150).reshape(rows.num_rows, -1)
 
 
-def _owners(rows: pa.Table) -> np.ndarray:
-    return rows["owner_hash"].to_numpy()
-
-
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     squares = np.zeros((len(a), len(b)))
     for axis in range(a.shape[1]):
@@ -44,97 +40,85 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(squares)
 
 
-def _slices(rows: pa.Table | pa.RecordBatch, partners: int) -> Iterator[pa.Table | pa.RecordBatch]:
-    step = max(1, _DISTANCES_AT_ONCE // partners)
-    return (rows.slice(start, step) for start in range(0, rows.num_rows, step))
-
-
-def _distances_to_others(rows: pa.Table, vectors: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    return np.where(_owners(rows)[:, None] == owners, np.inf, _distances(_vectors(rows), vectors))
-
-
-def _kth_least(distances: np.ndarray, k: int) -> np.ndarray:
-    if distances.shape[1] < k:
-        return np.full(len(distances), np.inf)
-    return np.partition(distances, k - 1, axis=1)[:, k - 1]
-
-
-def _assign(batches: Iterator[pa.RecordBatch], pivots: pa.Table) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        centres = _vectors(pivots)
-        for rows in _slices(batch, len(centres)):
-            yield rows.append_column("home", pa.array(_distances(_vectors(rows), centres).argmin(axis=1)))
-
-
-def _plan_visits(cell: pa.Table, pivots: pa.Table, k: int, slack: float) -> pa.Table:
-    """Repeat each vector of a cell for every cell that may hold one of its k nearest, its own included."""
-    home, centres = cell["home"][0].as_py(), _vectors(pivots)
-    known, owners = _vectors(cell), _owners(cell)
-    spacing = _distances(centres[[home]], centres)[0]
-    known, owners = np.vstack([known, centres[spacing > 0]]), np.concatenate([owners, _owners(pivots)[spacing > 0]])
-    visits = []
-    for rows in _slices(cell, len(known)):
-        bound = (_kth_least(_distances_to_others(rows, known, owners), k) + slack) * (1 + _ROUNDING)
-        squared = np.square(_distances(_vectors(rows), centres))
-        # The border between two cells is (d² to the other pivot - d² to the own) / (2 × their spacing) away.
-        beyond = squared * (1 - _ROUNDING) - squared[:, [home]]
-        row, visited = np.nonzero(beyond <= 2 * np.maximum(spacing, 1e-300) * bound[:, None])
-        visitors = rows.append_column("bound", pa.array(bound)).take(row)
-        visits.append(visitors.append_column("cell", pa.array(visited)))
-    return pa.concat_tables(visits)
-
-
-def _search(visitors: pa.Table, k: int, slack: float) -> pa.Table:
-    """Match the visitors of a cell with their k nearest among the vectors that are at home in it."""
-    residents = visitors.filter(visitors["home"].to_numpy() == visitors["cell"].to_numpy())
-    vectors, owners = _vectors(residents), _owners(residents)
-    found = []
-    for rows in _slices(visitors, len(vectors)):
-        distances = _distances_to_others(rows, vectors, owners)
-        bound = np.minimum(_kth_least(distances, k) + slack, rows["bound"].to_numpy())
-        row, match = np.nonzero((distances <= bound[:, None]) & np.isfinite(distances))
-        matches = residents.take(match)
-        found.append(
-            pa.table(
-                {
-                    "vector": rows["vector"].take(row),
-                    "near": matches["item"],
-                    "near_owner": matches["owner"],
-                    "distance": distances[row, match],
-                }
-            )
-        )
+def _least(distances: np.ndarray, count: int) -> np.ndarray:
+    """The columns of each row's ``count`` least distances, with the very least first."""
+    count = min(count, distances.shape[1])
+    return np.argpartition(distances, (0, count - 1), axis=1)[:, :count]
+
+
+def _slices(rows: np.ndarray, partners: int) -> list[np.ndarray]:
+    return np.array_split(rows, min(len(rows), 1 + len(rows) * partners // _DISTANCES_AT_ONCE))
+
+
+def _surroundings(pivots: np.ndarray, probes: int) -> np.ndarray:
+    """The first √n pivots are the hubs. For each, the pivots among which the vectors near it look for their cells."""
+    hubs = math.isqrt(len(pivots))
+    return np.vstack([_least(_distances(pivots[[hub]], pivots), 2 * probes * hubs) for hub in range(hubs)]).astype("i4")
+
+
+def _visits(
+    batch: pa.RecordBatch, pivots: np.ndarray, surroundings: np.ndarray, probes: int
+) -> Iterator[pa.RecordBatch]:
+    vectors, hubs = _vectors(batch), pivots[: len(surroundings)]
+    nearest_hub = _distances(vectors, hubs).argmin(axis=1)
+    cells = np.empty((len(vectors), min(probes, len(pivots))), np.int32)
+    for hub in np.unique(nearest_hub):
+        near = surroundings[hub]
+        for rows in _slices(np.flatnonzero(nearest_hub == hub), len(near)):
+            cells[rows] = near[_least(_distances(vectors[rows], pivots[near]), probes)]
+    for probe, cell in enumerate(cells.T):
+        yield batch.append_column("cell", pa.array(cell)).append_column("at_home", pa.repeat(probe == 0, len(cell)))
+
+
+def _search(visitors: pa.Table, reserve: pa.Table, k: int) -> pa.Table:
+    """Match the visitors of a cell with their k nearest of other owners among its residents and the reserve."""
+    at_home = visitors.filter(visitors["at_home"]).select(reserve.column_names)
+    residents = pa.concat_tables([at_home, reserve.cast(at_home.schema)])
+    residents = residents.take(np.unique(residents["item_hash"], return_index=True)[1])
+    known, known_owners = _vectors(residents), residents["owner_hash"].to_numpy()
+    vectors, owners, found = _vectors(visitors), visitors["owner_hash"].to_numpy(), []
+    for rows in _slices(np.arange(len(vectors)), len(known)):
+        distances = np.where(owners[rows, None] == known_owners, np.inf, _distances(vectors[rows], known))
+        matches = _least(distances, k)
+        row, rank = np.nonzero(np.isfinite(np.take_along_axis(distances, matches, axis=1)))
+        match = matches[row, rank]
+        columns = {"near": residents["item"].take(match), "near_owner": residents["owner"].take(match)}
+        vector = visitors["vector"].take(rows[row])
+        found.append(pa.table({"vector": vector, **columns, "distance": distances[row, match]}))
     return pa.concat_tables(found)
 
 
-def nearest_candidates(points: DataFrame, k: int, slack: float = 0.0, per_cell: int = VECTORS_PER_CELL) -> DataFrame:
-    """A few candidates for each point, sure to include its ``k`` nearest points of other owners.
+def nearest_candidates(points: DataFrame, k: int, per_cell: int = VECTORS_PER_CELL, probes: int = PROBES) -> DataFrame:
+    """For each point, ``k`` or more candidates of other owners, or all there are, that likely are its nearest.
 
     ``points`` has a unique ``item``, an ``owner`` and a ``vector`` of doubles. The result has item, near (the
-    candidate's item) and their Euclidean distance. Everything within ``slack`` beyond the k-th distance is included, so
-    the caller can rank by a coarser distance and break ties by ``near``.
+    candidate's item) and their Euclidean distance.
     """
     points = materialize(points.select("item", "owner", "vector"))
     # However many points coincide, the first k of other owners are always among these few.
     per_owner = first_rows(points, ["vector", "owner"], ["item"], k).drop("rank")
-    searched = first_rows(per_owner, ["vector"], ["item"], 2 * k).withColumn("owner_hash", F.xxhash64("owner"))
-    searched = materialize(searched)
-
-    total = searched.count()
-    cells = min(math.ceil(total / per_cell), math.ceil(4 * math.sqrt(total)), MAX_PIVOTS)
-    sample = searched.where(F.col("rank") == 1).orderBy(F.xxhash64("vector"), "item").limit(cells)
-    pivots = points.sparkSession.sparkContext.broadcast(sample.select("vector", "owner_hash").toArrow())
+    hashes = {f"{name}_hash": F.xxhash64(name) for name in ("item", "owner")}
+    ranked = materialize(first_rows(per_owner, ["vector"], ["item"], 2 * k).withColumns(hashes))
+    searched, total = ranked.drop("rank"), ranked.count()
+    if not total:
+        return points.selectExpr("item", "item AS near", "double(0) AS distance")
+
+    drawn = ranked.where(F.col("rank") == 1).orderBy(F.xxhash64("vector"), "item")
+    pivots = _vectors(drawn.limit(min(math.ceil(total / per_cell), MAX_PIVOTS)).select("vector").toArrow())
+    levels = points.sparkSession.sparkContext.broadcast((pivots, _surroundings(pivots, probes)))
+    # These are in every cell, for a point whose cells hold too few of other owners.
+    reserve = first_rows(searched, ["owner"], ["item"], k).drop("rank").orderBy("item").limit(2 * k).toArrow()
 
     types = dict(points.dtypes)
-    layout = f"item {types['item']}, owner {types['owner']}, vector array<double>, owner_hash bigint, home bigint"
+    layout = f"item {types['item']}, owner {types['owner']}, vector array<double>, item_hash bigint, owner_hash bigint"
     matches = (
-        searched.drop("rank")
-        .mapInArrow(lambda batches: _assign(batches, pivots.value), layout)
-        .groupBy("home")
-        .applyInArrow(lambda cell: _plan_visits(cell, pivots.value, k, slack), f"{layout}, bound double, cell bigint")
+        searched.mapInArrow(
+            lambda batches: (visit for batch in batches for visit in _visits(batch, *levels.value, probes)),
+            f"{layout}, cell int, at_home boolean",
+        )
         .groupBy("cell")
         .applyInArrow(
-            lambda visitors: _search(visitors, k, slack),
+            lambda visitors: _search(visitors, reserve, k),
             f"vector array<double>, near {types['item']}, near_owner {types['owner']}, distance double",
         )
         .distinct()

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.sphere import AXES, distance_km
+from skyledger.functions.expressions import bind
+from skyledger.functions.sphere import distance_km
 from skyledger.operators.averages import mean_temperatures
 from skyledger.operators.nearest import nearest_candidates
-from skyledger.operators.proximity import join_within, placed
+from skyledger.operators.proximity import join_nearest, join_within, placed
 from skyledger.operators.skew import first_rows
 from skyledger.schema import LOCATION
 from skyledger.workspace import materialize
@@ -30,17 +31,12 @@ def _there() -> Column:
 
 def nearest_locations(readings: DataFrame, count: int = 3) -> DataFrame:
     """Each location's ``count`` nearest others, however far away, by distance in whole metres and then by text."""
-    points = placed(readings.select(*LOCATION).distinct()).select(
-        F.struct(*LOCATION, "position").alias("item"),
-        F.concat_ws(",", *LOCATION).alias("owner"),
-        F.array(*(F.col("position")[axis] for axis in AXES)).alias("vector"),
-    )
-    candidates = nearest_candidates(points, count, _TIE_KM).select(
-        "item.lat",
-        "item.lon",
+    met = join_nearest(placed(readings.select(*LOCATION).distinct()), count, _TIE_KM)
+    candidates = met.where(_here() != _there()).select(
+        *LOCATION,
         F.col("near.lat").alias("near_lat"),
         F.col("near.lon").alias("near_lon"),
-        F.round(distance_km("item.position", "near.position") * 1000).cast("bigint").alias("distance_m"),
+        F.round(distance_km("position", "near.position") * 1000).cast("bigint").alias("distance_m"),
     )
     ranked = first_rows(candidates, LOCATION, ["distance_m", "near_lat", "near_lon"], count)
     return ranked.select(*LOCATION, "rank", "near_lat", "near_lon", "distance_m")
@@ -49,7 +45,8 @@ def nearest_locations(readings: DataFrame, count: int = 3) -> DataFrame:
 def similar_station_months(readings: DataFrame, count: int = 5) -> DataFrame:
     """For each station-month, the ``count`` months at other stations with the closest daily cycle.
 
-    The cycle is the mean temperature and wind speed in each quarter of the day. Months that lack one are left out.
+    The cycle is the mean temperature and wind speed in each quarter of the day. Months that lack one are left out. The
+    search is approximate: a month is compared with the few thousand that lie around it.
     """
     means = [F.avg(F.when(F.col("quarter") == part, F.col(name))) for name in ("dry", "wind") for part in range(4)]
     profiles = (
@@ -64,40 +61,59 @@ def similar_station_months(readings: DataFrame, count: int = 5) -> DataFrame:
     )
 
 
-def _same_day_neighbours(readings: DataFrame, km: float) -> DataFrame:
-    daily = materialize(placed(mean_temperatures(readings, *LOCATION, "day")))
-    return join_within(daily, daily, km, on=["day"])
+def _location_years(readings: DataFrame) -> DataFrame:
+    """Each ``place``'s daily mean temperatures as one array ``means`` per year, with null for a day without one."""
+
+    def with_gaps(days: Column) -> Column:
+        def after_gap(day: Column, index: Column) -> Column:
+            gap = day["number"] - F.coalesce(F.get(days, index - 1)["number"], F.lit(0)) - 1
+            return F.array_append(F.array_repeat(F.lit(None).cast("double"), gap), day["dry"])
+
+        return F.flatten(F.transform(days, after_gap))
+
+    days = F.sort_array(F.collect_list(F.struct(F.dayofyear("day").alias("number"), "dry")))
+    years = mean_temperatures(readings, *LOCATION, "day").groupBy(*LOCATION, F.year("day").alias("year"))
+    return years.agg(bind(days, with_gaps).alias("means")).select(_here().alias("place"), "year", "means")
+
+
+def _same_day_neighbours(readings: DataFrame, km: float, wanted: Column) -> DataFrame:
+    """The rows (a, b, year, index, dry_a, dry_b) of the ``wanted`` pairs within ``km`` and the days that both have.
+
+    The pairs are found once. They are joined to whole years, and the days are unpacked after the last shuffle.
+    """
+    years = materialize(_location_years(readings))
+    places = materialize(placed(years.select("place.*").distinct()))
+    pairs = materialize(join_within(places, places, km).where(wanted).select(_here().alias("a"), _there().alias("b")))
+    of_a, of_b = (years.selectExpr(f"place AS {end}", "year", f"means AS dry_{end}") for end in "ab")
+    both = pairs.join(of_b, "b").join(of_a, ["a", "year"])
+    days = both.select("a", "b", "year", F.posexplode(F.arrays_zip("dry_a", "dry_b")).alias("index", "means"))
+    shared = F.col("dry_a").isNotNull() & F.col("dry_b").isNotNull()
+    return days.select("a", "b", "year", "index", "means.*").where(shared)
 
 
 def neighbour_check(readings: DataFrame, km: float = 100.0, min_neighbours: int = 2) -> DataFrame:
     """Each location's daily mean temperature beside the median of the other locations within ``km`` on that day.
 
-    The median is taken in the stage that finds the neighbours, so only the daily means are shuffled.
+    The median is taken in the stage that brings a location's year together with its neighbours'.
     """
+    day = F.date_add(F.make_date("year", F.lit(1), F.lit(1)), "index").alias("day")
     return (
-        _same_day_neighbours(readings, km)
-        .where(_here() != _there())
-        .groupBy("cube", "shard", *LOCATION, "day", "dry")
-        .agg(F.count("*").cast("int").alias("neighbours"), F.median("near.dry").alias("neighbour_median"))
+        _same_day_neighbours(readings, km, _here() != _there())
+        .groupBy("a", "year", "index", "dry_a")
+        .agg(F.count("*").cast("int").alias("neighbours"), F.median("dry_b").alias("neighbour_median"))
+        .select("a.*", day, F.col("dry_a").alias("dry"), "neighbours", "neighbour_median")
         .where(F.col("neighbours") >= min_neighbours)
         .withColumn("difference", F.col("dry") - F.col("neighbour_median"))
-        .drop("cube", "shard")
     )
 
 
 def neighbour_correlation(readings: DataFrame, km: float = 100.0, min_days: int = 5) -> DataFrame:
     """How closely the daily mean temperatures of locations within ``km`` of each other move together."""
-    a, b = F.col("dry"), F.col("near.dry")
+    a, b = F.col("dry_a"), F.col("dry_b")
     both_vary = F.least(F.max(a) - F.min(a), F.max(b) - F.min(b)) >= _CONSTANT
     return (
-        _same_day_neighbours(readings, km)
-        .where(_here() < _there())
-        .groupBy(
-            F.col("lat").alias("lat_a"),
-            F.col("lon").alias("lon_a"),
-            F.col("near.lat").alias("lat_b"),
-            F.col("near.lon").alias("lon_b"),
-        )
+        _same_day_neighbours(readings, km, _here() < _there())
+        .groupBy(*(F.col(f"{end}.{name}").alias(f"{name}_{end}") for end in "ab" for name in LOCATION))
         .agg(
             F.count("*").cast("int").alias("days"),
             F.when(both_vary, F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))).alias("correlation"),

@@ -13,15 +13,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.expressions import evaluated_once
-from skyledger.functions.sphere import AXES, EARTH_RADIUS_KM, chord_of, distance_km, is_within, position
+from skyledger.functions.sphere import AXES, EARTH_RADIUS_KM, chord_of, distance_km, is_within, position, squared_chord
 from skyledger.operators.layers import on_globe
-from skyledger.operators.skew import split_crowded_keys
+from skyledger.operators.skew import first_rows, split_crowded_keys
+from skyledger.schema import LOCATION
+from skyledger.workspace import materialize
 
 PLACES_PER_SHARD = 512
 
 # A cube's three indexes are packed into one number with this base, which allows cubes down to ten metres wide.
 _BASE = 2**21
 
+# The nested cubes of the nearest search are 4**level metres wide. One cube of the top level holds the whole globe.
+_TOP_LEVEL = 12
+
 
 def placed(rows: DataFrame) -> DataFrame:
     """Keep the rows whose lat and lon lie on the globe, and add their ``position``."""
@@ -58,6 +63,41 @@ def join_within(
     return homes.join(visitors.hint("merge"), [*on, "cube", "shard"]).where(is_within("position", "near.position", km))
 
 
+def _nested_index(axis: str, offset: Column | float = 0.0) -> Column:
+    return F.floor((F.col("position")[axis] + offset + EARTH_RADIUS_KM + 1) * 1000 / F.pow(F.lit(4), "level"))
+
+
+def _in_nested_cubes(places: DataFrame) -> DataFrame:
+    levels = places.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_TOP_LEVEL))))
+    return levels.withColumns({axis: _nested_index(axis) for axis in AXES})
+
+
+def join_nearest(places: DataFrame, count: int, slack_km: float = 0.0) -> DataFrame:
+    """Join each of the distinct places, as ``near``, to a few others that are sure to include its ``count`` nearest.
+
+    Every place within ``slack_km`` beyond the last of those is included too, except that of places at one and the same
+    position only the first few by their text are.
+
+    A place takes the smallest of its nested cubes that holds enough others, and searches only as far as their bounding
+    box reaches. Few places need a large cube, so the work stays in proportion to the places however they are clustered.
+    """
+    places, cube, at = materialize(places), ["level", *AXES], F.col("position")
+    partners = _in_nested_cubes(materialize(first_rows(places, ["position"], LOCATION, count + 1).drop("rank")))
+    corners = (end(at[axis]).alias(f"{end.__name__}_{axis}") for axis in AXES for end in (F.min, F.max))
+    boxes = partners.groupBy(*cube).agg(F.count("*").alias("places"), *corners)
+    filled = materialize(boxes.where((F.col("places") > count) | (F.col("level") == _TOP_LEVEL)))
+
+    x, y, z = (F.greatest(at[axis] - F.col(f"min_{axis}"), F.col(f"max_{axis}") - at[axis]) for axis in AXES)
+    radius = F.min(F.sqrt(x * x + y * y + z * z)) * (1 + 1e-9) + slack_km
+    searches = _in_nested_cubes(places).join(filled, cube).groupBy(*places.columns)
+    visits = searches.agg(F.min("level").alias("level"), radius.alias("radius"))
+    for axis in AXES:
+        ends = (_nested_index(axis, side * F.col("radius")) for side in (-1, 1))
+        visits = visits.withColumn(axis, F.explode(F.sequence(*ends)))
+    met = visits.join(partners.select(*cube, F.struct(*places.columns).alias("near")).hint("merge"), cube)
+    return met.where(squared_chord(at, "near.position") <= F.col("radius") ** 2).select(*places.columns, "near")
+
+
 def with_clump(places: DataFrame, km: float, on: Sequence[str] = ()) -> DataFrame:
     """Add ``clump``, which names a cube so small that all the places in it are within ``km`` of each other."""
     side = chord_of(km) / math.sqrt(3) * (1 - 1e-6)

@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from skyledger.workspace import materialize
 
-# At most this many crowded keys are split, which bounds the table that is broadcast. Any others are joined unsplit.
-MAX_SPLIT_KEYS = 10_000
-
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "position") -> DataFrame:
     """Add each row's exact number, from 1, within its key in ascending ``order``. Ties take consecutive numbers.
@@ -53,13 +50,8 @@ def split_crowded_keys(
     output is not. A key with more than ``rows_per_shard`` rows in ``left`` is dealt out over shards, and its rows in
     ``right`` are repeated for each. ``left`` is read twice, so it should be a stored table.
     """
-    crowded = F.broadcast(
-        left.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_shard).alias("_shards"))
-        .where(F.col("_shards") > 1)
-        .orderBy(F.desc("_shards"), *keys)
-        .limit(MAX_SPLIT_KEYS)
-    )
+    counts = left.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_shard).alias("_shards"))
+    crowded = materialize(counts.where(F.col("_shards") > 1))
     shards = F.coalesce("_shards", F.lit(1))
     dealt = left.join(crowded, list(keys), "left").withColumn("shard", F.pmod(F.xxhash64(*left.columns), shards))
     repeated = right.join(crowded, list(keys), "left").withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))

@@ -11,14 +11,14 @@ from skyledger.functions.sphere import AXES, chord_of
 from skyledger.operators.proximity import join_within, placed
 from skyledger.operators.skew import first_rows
 from skyledger.schema import LOCATION
-from skyledger.workspace import materialize
+from skyledger.workspace import materialize, materialize_outcome
 
 # The locations that one tile decides at a time. The others wait for a later sweep.
 TILE_CAPACITY = 1000
 
 # The width of a tile and of the margin that it shares with its neighbours, in multiples of the spacing.
-_TILE_WIDTH = 60
-_TILE_MARGIN = 8
+_TILE_WIDTH = 20
+_TILE_MARGIN = 4
 
 
 def _surely_shown(tile: pa.Table, chord: float) -> pa.Table:
@@ -59,27 +59,29 @@ def _sweep(undecided: DataFrame, km: float, capacity: int) -> DataFrame:
     return shown.select(undecided.columns).distinct()
 
 
+def _shown(locations: DataFrame, km: float, capacity: int) -> DataFrame:
+    shown, undecided = locations.limit(0), locations
+    while not undecided.isEmpty():
+        newly_shown = materialize(_sweep(undecided, km, capacity))
+        shown = shown.unionByName(newly_shown)
+        undecided = materialize(undecided.join(join_within(undecided, newly_shown, km), list(LOCATION), "left_anti"))
+    return shown
+
+
 def thin_map_points(readings: DataFrame, km: float = 50.0, capacity: int = TILE_CAPACITY) -> DataFrame:
     """Show each location unless a shown one with more readings lies within ``km``, and name the one that stands for it.
 
     The result is that of going through all locations in order of priority. Overlapping tiles do so side by side and
-    leave open what their edges could change; whatever is then neither shown nor covered goes into the next sweep.
+    leave open what their edges could change; only what is then neither shown nor covered goes into the next sweep.
     """
     locations = materialize(placed(readings.groupBy(*LOCATION).agg(F.count("*").alias("readings"))))
-    shown, undecided = locations.limit(0), locations
-    while True:
-        shown = shown.unionByName(materialize(_sweep(undecided, km, capacity)))
-        covered = materialize(
-            join_within(locations, shown, km)
-            .groupBy(*LOCATION, "readings")
-            .agg(F.min(F.struct((-F.col("near.readings")).alias("priority"), "near.lat", "near.lon")).alias("marker"))
-        )
-        undecided = locations.join(covered, list(LOCATION), "left_anti")
-        if undecided.isEmpty():
-            return covered.select(
-                *LOCATION,
-                "readings",
-                ((F.col("marker.lat") == F.col("lat")) & (F.col("marker.lon") == F.col("lon"))).alias("shown"),
-                F.col("marker.lat").alias("shown_lat"),
-                F.col("marker.lon").alias("shown_lon"),
-            )
+    shown = materialize_outcome(readings.sparkSession, lambda: _shown(locations, km, capacity))
+    marker = F.min(F.struct((-F.col("near.readings")).alias("priority"), "near.lat", "near.lon"))
+    covered = join_within(locations, shown, km).groupBy(*LOCATION, "readings").agg(marker.alias("marker"))
+    return covered.select(
+        *LOCATION,
+        "readings",
+        ((F.col("marker.lat") == F.col("lat")) & (F.col("marker.lon") == F.col("lon"))).alias("shown"),
+        F.col("marker.lat").alias("shown_lat"),
+        F.col("marker.lon").alias("shown_lon"),
+    )

@@ -5,13 +5,16 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators import distributions, skew, timeline
 from skyledger.operators.components import with_component
 from skyledger.operators.nearest import nearest_candidates
-from skyledger.operators.proximity import clump_links, join_within, placed, with_clump
+from skyledger.operators.neighbours import nearest_locations
+from skyledger.operators.proximity import clump_links, join_nearest, join_within, placed, with_clump
 from skyledger.operators.thinning import thin_map_points
 from skyledger.schema import DRY
 from tests.brute_force import grouped, kilometres, thin
@@ -65,6 +68,12 @@ def test_a_split_join_has_the_rows_of_a_plain_one(spark):
     assert dealt.groupBy("key", "shard").count().agg(F.max("count")).first()[0] <= 25
 
 
+def test_every_crowded_key_is_split(spark):
+    left = spark.range(60_000).selectExpr("id % 15000 AS key", "id")
+    _, repeated = skew.split_crowded_keys(left, left.select("key").distinct(), ["key"], rows_per_shard=2)
+    assert repeated.count() == 30_000
+
+
 @pytest.mark.parametrize(("max_gap", "min_length"), [(math.inf, 0), (200_000, 300_000)])
 def test_runs_are_joined_across_blocks(spark, max_gap, min_length):
     draw, points, runs, second, value = random.Random(2), [], [], -5_000_000, 0
@@ -106,19 +115,35 @@ def test_clumps_connect_what_pairs_would_with_far_fewer_links(spark):
     assert links.count() < len(places) < len(pairs) / 50
 
 
-def test_nearest_neighbours_are_exact_across_cells_and_among_coinciding_points(spark):
-    draw = random.Random(7)
-    vectors = [[draw.gauss(0, 10 ** (n % 4)) for _ in range(4)] for n in range(400)] + [[1.0, 2.0, 3.0, 4.0]] * 200
-    points = [(n, "busy" if n % 3 == 0 or 400 <= n < 590 else f"owner {n % 50}", v) for n, v in enumerate(vectors)]
-    frame = spark.createDataFrame(points, "item int, owner string, vector array<double>")
-    candidates = nearest_candidates(frame, 3, per_cell=8)
+@pytest.mark.parametrize("size", [2_000, 30_000])
+def test_nearest_vectors_are_mostly_found_among_very_many_cells(spark, size):
+    draw = np.random.default_rng(7)
+    vectors = np.vstack([draw.normal(size=(size, 8)) * [20, 8, 4, 3, 3, 2, 2, 1], np.ones((200, 8))])
+    owners = np.where(draw.random(len(vectors)) < 1 / 3, 0, draw.integers(500, size=len(vectors)))
+    points = pa.table({"item": np.arange(len(vectors)), "owner": owners, "vector": vectors.tolist()})
+    candidates = nearest_candidates(spark.createDataFrame(points), 5, per_cell=32)
+    found = grouped(rows_of(skew.first_rows(candidates, ["item"], ["distance", "near"], 5).select("item", "distance")))
+    assert len(found) == len(vectors) and {len(distances) for distances in found.values()} == {5}
+    hits = []
+    for item in range(0, len(vectors), 50):
+        fifth = np.sort(np.linalg.norm(vectors[owners != owners[item]] - vectors[item], axis=1))[4]
+        hits += [distance <= fifth + 1e-9 for distance in found[item]]
+    assert np.mean(hits) >= 0.9
+
+
+def test_nearest_locations_are_exact_beside_dense_clusters_and_among_spellings(spark):
+    spellings = [("-45." + "0" * zeros, "30") for zeros in range(40)]
+    places = sorted({*scattered(9, 20, 5), *scattered(10, 150, 0.01), *spellings, ("-80", "-100"), ("20", "0")})
+    frame = spark.createDataFrame(places, "lat string, lon string")
     expected = [
-        (item, near, distance)
-        for item, owner, vector in points
-        for distance, near in sorted((math.dist(vector, v), n) for n, other, v in points if other != owner)[:3]
+        (*place, rank, *near, metres)
+        for place in places
+        for rank, (metres, near) in enumerate(
+            sorted((round(kilometres(place, other) * 1000), other) for other in places if other != place)[:3], 1
+        )
     ]
-    assert_rows(skew.first_rows(candidates, ["item"], ["distance", "near"], 3).drop("rank"), expected)
-    assert candidates.count() < 20 * len(points)
+    assert_rows(nearest_locations(frame), expected)
+    assert join_nearest(placed(frame), 3).count() < 60 * len(places)
 
 
 def test_thinning_takes_more_sweeps_when_tiles_are_full(spark):
