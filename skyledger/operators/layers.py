@@ -14,7 +14,7 @@ from skyledger.operators.averages import field_values, location_means
 from skyledger.operators.skew import first_rows, numbered
 from skyledger.schema import LOCATION, Field
 
-POINTS_PER_RECORD = 250_000
+POINTS_PER_PART = 50_000
 
 # A scale narrower than this share of its values is rounding noise from summing equal numbers in different orders.
 _FLAT_SCALE = 1e-13
@@ -93,13 +93,22 @@ def layer_positions(means: DataFrame) -> DataFrame:
     return numbered(means, [], LOCATION)
 
 
-def nest_layers(points: DataFrame, points_per_record: int = POINTS_PER_RECORD) -> DataFrame:
-    """One record per field with its points in order. A layer too large for one record goes on in further parts."""
-    part = F.floor((F.col("position") - 1) / points_per_record).cast("int") + 1
+def layer_parts(points: DataFrame, points_per_part: int = POINTS_PER_PART) -> DataFrame:
+    """Each field's numbered points in order, in records (field, part, points) of bounded size."""
+    part = F.floor((F.col("position") - 1) / points_per_part).cast("int") + 1
     listed = F.collect_list(F.struct("position", *LOCATION, "value"))
     return points.groupBy("field", part.alias("part")).agg(F.sort_array(listed).alias("points"))
 
 
+def nest_layers(points: DataFrame, points_per_part: int = POINTS_PER_PART) -> DataFrame:
+    """One record per field with all its points in order. The parts are sorted side by side and then joined up.
+
+    Spark limits a record to 2 GB, which is some twenty million locations. Beyond that, store the :func:`layer_parts`.
+    """
+    parts = F.sort_array(F.collect_list(F.struct("part", "points")))
+    return layer_parts(points, points_per_part).groupBy("field").agg(F.flatten(parts["points"]).alias("points"))
+
+
 def grid_pyramid(values: DataFrame, deepest: int = 8) -> DataFrame:
     """Summarise the values on nested grids, whose cells at ``level`` are 90 / 2^level degrees wide.
 

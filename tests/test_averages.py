@@ -58,11 +58,12 @@ def test_values_that_differ_only_by_summation_share_a_colour(spark):
     assert_rows(layers.heatmap_points(values).select("intensity"), [(0.0,), (0.0,)])
 
 
-def test_a_large_layer_goes_on_in_further_records(monthly):
+def test_a_layer_is_one_record_however_many_parts(monthly):
     means = layers.layer_positions(averages.location_means(monthly, [WET]))
     points = averages.unpivot_fields(means, [WET], ["position", *LOCATION])
-    assert_rows(layers.nest_layers(points).select("part", "points.value"), [(1, [None, 8.0, 10.0])])
-    assert_rows(layers.nest_layers(points, 2).select("part", "points.lat"), [(1, ["-5.25", "10.5"]), (2, ["10.50"])])
+    for per_part in (1, 2, 1000):
+        assert_rows(layers.nest_layers(points, per_part).select("points.value"), [([None, 8.0, 10.0],)])
+    assert_rows(layers.layer_parts(points, 2).select("part", "points.lat"), [(1, ["-5.25", "10.5"]), (2, ["10.50"])])
 
 
 @pytest.mark.parametrize("date", ["2004-02-30T00:00:00", None])
