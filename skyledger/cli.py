@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import argparse
 import inspect
-import time
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -15,11 +14,10 @@ from skyledger.plans.yearly_maps import listing_to_heatmap
 from skyledger.queries.catalog import QUERIES
 from skyledger.schema import DEFAULT_KEYWORDS, select_fields
 from skyledger.session import build_session
-from skyledger.sources.archives import watch_archives
-from skyledger.sources.downloads import network_fetcher
+from skyledger.sources.downloads import DEFAULT_CONNECTIONS, network_fetcher
 from skyledger.sources.station_csv import read_station_folder, sound_rows
-from skyledger.streaming.archives import ArchiveHeatmaps, ArchiveIngest
-from skyledger.streaming.landings import LandingLog
+from skyledger.streaming.archives import ArchiveIngest, WatchedRuns
+from skyledger.streaming.landings import follow_archives
 
 # The public site whose year folders list the Local Climatological Data station files.
 DEFAULT_URL = "https://www.ncei.noaa.gov/data/local-climatological-data/access/"
@@ -30,6 +28,7 @@ OPTIONS = {
     "years": {"type": int, "nargs": "+", "required": True, "help": "the years to fetch"},
     "num_files": {"type": int, "default": DEFAULT_NUM_FILES, "help": "how many station files to draw"},
     "seed": {"type": int, "default": 0, "help": "the same seed draws the same files"},
+    "connections": {"type": int, "default": DEFAULT_CONNECTIONS, "help": "how many downloads run at a time"},
     "archive_dir": {"required": True, "help": "the folder of ZIP archives"},
     "archive_path": {"default": DEFAULT_ARCHIVE_PATH, "help": "a ZIP archive, or a folder or glob of them"},
     "csv_dir": {"required": True, "help": "a folder or glob of station CSV files"},
@@ -47,9 +46,11 @@ OPTIONS = {
 }
 
 
-def acquire(spark: SparkSession, url: str, year: int, num_files: int, archive_dir: str, seed: int) -> None:
+def acquire(
+    spark: SparkSession, url: str, year: int, num_files: int, archive_dir: str, seed: int, connections: int
+) -> None:
     """Draw some of a year's station files, download them and publish them as a ZIP archive."""
-    files = acquisition.acquire(spark, url, archive_dir, year, num_files, seed)
+    files = acquisition.acquire(spark, url, archive_dir, year, num_files, seed, network_fetcher(connections))
     files.select("archive", "url", "stored").show(truncate=False)
 
 
@@ -62,17 +63,18 @@ def analyze(
 
 
 def yearly_maps(
-    spark: SparkSession, url: str, years: list[int], req_fields: str, output_dir: str, refetch: bool
+    spark: SparkSession, url: str, years: list[int], req_fields: str, output_dir: str, refetch: bool, connections: int
 ) -> None:
     """Download and archive all station files of some years, and map each year. Resumes after a stop."""
-    pages = acquisition.fetch_listings(spark, url, years, network_fetcher())
-    listing_to_heatmap(pages, network_fetcher(), output_dir, req_fields, refetch)
+    pages = acquisition.fetch_listings(spark, url, years, network_fetcher(connections))
+    listing_to_heatmap(pages, network_fetcher(connections), output_dir, req_fields, refetch)
 
 
-def backfill(spark: SparkSession, url: str, years: list[int], output_dir: str) -> None:
+def backfill(spark: SparkSession, url: str, years: list[int], output_dir: str, connections: int) -> None:
     """Download the station files of some years that are not stored yet, and keep a ledger of the outcomes."""
-    pages = acquisition.fetch_listings(spark, url, years, network_fetcher())
-    acquisition.backfill_downloads(pages, network_fetcher(), output_dir).groupBy("outcome").count().show()
+    pages = acquisition.fetch_listings(spark, url, years, network_fetcher(connections))
+    ledger = acquisition.backfill_downloads(pages, network_fetcher(connections), output_dir)
+    ledger.groupBy("outcome").count().show()
 
 
 def export_readings(spark: SparkSession, csv_dir: str, req_fields: str, output_dir: str) -> None:
@@ -103,25 +105,14 @@ def bundle(spark: SparkSession, csv_dir: str, output_dir: str) -> None:
 
 def watch(spark: SparkSession, archive_dir: str, output_dir: str, seconds: int, once: bool) -> None:
     """Append the readings of every archive that arrives in a folder to a table, exactly once."""
-    job, arrivals = ArchiveIngest(spark, output_dir), watch_archives(spark, archive_dir)
-    if once:
-        job.catch_up(arrivals)
-    else:
-        job.start(arrivals, f"{seconds} seconds").awaitTermination()
+    follow_archives(ArchiveIngest(spark, output_dir), archive_dir, None if once else seconds)
 
 
 def watch_maps(
-    spark: SparkSession, archive_dir: str, req_fields: str, output_dir: str, seconds: int, once: bool
+    spark: SparkSession, archive_path: str, req_fields: str, output_dir: str, seconds: int, once: bool
 ) -> None:
-    """Keep the monthly averages and map layers of every archive in a folder current, also when it is overwritten."""
-    log = LandingLog(spark, f"{output_dir}/landings")
-    job = ArchiveHeatmaps(spark, output_dir, select_fields(req_fields))
-    while True:
-        log.record(archive_dir)
-        job.catch_up(log.stream())
-        if once:
-            return
-        time.sleep(seconds)
+    """Wait for archives, and rewrite each one's readings text, averages text and layers whenever it is overwritten."""
+    follow_archives(WatchedRuns(spark, output_dir, select_fields(req_fields)), archive_path, None if once else seconds)
 
 
 def query(spark: SparkSession, name: str, data_dir: str, save_as: str | None) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.clock import to_seconds
 from skyledger.functions.labels import field_label, layer_title, plot_name, selected_columns
 from skyledger.functions.links import without_final_slashes
 from skyledger.operators.listings import current_pages, with_listed_urls
@@ -72,23 +73,24 @@ def match_archives(requests: DataFrame, landings: DataFrame) -> DataFrame:
     """Give each request the latest archive that its path had at the time, or else the first to land afterwards.
 
     Takes (request_id, path, requested_at) and (archive_id, path, landed_at), and adds status, archive_id and
-    waited_seconds to the former. This as-of join sorts one day of one path at a time, and carries the earlier days in
-    from a summary with a row per day.
+    waited_seconds to the former. This as-of join sorts one minute of one path at a time, and carries the earlier ones
+    in from a summary with a row per minute.
     """
     versions = landings.groupBy("path", F.col("landed_at").alias("at")).agg(F.max("archive_id").alias("archive_id"))
     landing = F.struct("at", "archive_id").alias("landing")
     events = (
         requests.select("request_id", "path", F.col("requested_at").alias("at"))
         .unionByName(versions.select("path", "at", landing), allowMissingColumns=True)
-        .withColumn("day", F.col("at").cast("date"))
+        .withColumn("minute", F.floor(to_seconds("at") / 60))
     )
     path = Window.partitionBy("path")
-    days = events.groupBy("path", "day").agg(
-        F.max(F.max("landing")).over(path.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)).alias("carried"),
+    earlier = path.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = events.groupBy("path", "minute").agg(
+        F.max(F.max("landing")).over(earlier).alias("carried"),
         F.min(F.min("landing")).over(path).alias("earliest"),
     )
-    same_day = F.max("landing").over(Window.partitionBy("path", "day").orderBy("at"))
-    matched = events.join(days, ["path", "day"]).withColumn("present", F.coalesce(same_day, "carried"))
+    same_minute = F.max("landing").over(Window.partitionBy("path", "minute").orderBy("at"))
+    matched = events.join(minutes, ["path", "minute"]).withColumn("present", F.coalesce(same_minute, "carried"))
     ready = F.col("present").isNotNull()
     return matched.where(F.col("request_id").isNotNull()).select(
         "request_id",

@@ -14,23 +14,23 @@ from skyledger.operators.skew import shuffle_tasks
 from skyledger.schema import DEFAULT_KEYWORDS, LOCATION, Field, select_fields
 from skyledger.sources import archives, result_text, station_csv
 from skyledger.sources.files import export_files
-from skyledger.sources.result_text import AVERAGES_TEXT, READINGS_TEXT
+from skyledger.sources.result_text import ALL_ESCAPES, AVERAGES_TEXT, QUOTE_ESCAPES, READINGS_TEXT
 from skyledger.workspace import materialize, run_together, write_table
 
 
 def _write_readings_text(rows: DataFrame, fields: Sequence[Field], output_dir: str) -> None:
-    result_text.write_lines(result_text.readings_lines(raw_readings(rows, fields), fields), output_dir, READINGS_TEXT)
+    result_text.write_text(result_text.readings_pieces(raw_readings(rows, fields), fields), output_dir, READINGS_TEXT)
 
 
 def write_averages_text(monthly: DataFrame, fields: Sequence[Field], output_dir: str) -> None:
     """Write monthly averages as averages text, one line per location."""
-    lines = result_text.averages_lines(averages.monthly_series(monthly, fields), fields)
-    result_text.write_lines(lines, output_dir, AVERAGES_TEXT)
+    pieces = result_text.averages_pieces(averages.monthly_series(monthly, fields), fields)
+    result_text.write_text(pieces, output_dir, AVERAGES_TEXT)
 
 
 def read_result_text(spark: SparkSession, output_dir: str, name: str, fields: Sequence[Field]) -> DataFrame:
     """The checked lines of the readings or averages text that a job wrote."""
-    return result_text.check_lines(result_text.read_lines(spark, output_dir, name), len(fields), escapes=True)
+    return result_text.check_lines(result_text.read_lines(spark, output_dir, name), len(fields), ALL_ESCAPES)
 
 
 def write_pictures(points: DataFrame, fields: Sequence[Field], lands: DataFrame | None, output_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def analyze_archives(
     The archives are unpacked and parsed once for all four. With ``strict``, an invalid DATE fails the job.
     """
     fields = select_fields(req_fields)
-    members = archives.unpack_files(archives.find_archives(spark, archive_path))
+    members = archives.unpack(archives.find_archives(spark, archive_path))
     files = archives.station_texts(members, "archive", "member")
     lines = materialize(station_csv.parse_files(files, columns_for(fields)))
     rows = station_csv.sound_rows(lines)
@@ -73,7 +73,11 @@ def analyze_archives(
 def export_location_readings(
     spark: SparkSession, csv_dir: str, output_dir: str, req_fields: str = DEFAULT_KEYWORDS
 ) -> DataFrame:
-    """Write the raw readings in a folder of station files as ``result.txt``, and return the lines as written."""
+    """Write the raw readings in a folder of station files as ``result.txt``, and return the lines as written.
+
+    A line of any length is written. Spark cannot hold one of over 2 GB, so the returned table then fails when it is
+    read.
+    """
     fields = select_fields(req_fields)
     rows = station_csv.sound_rows(station_csv.read_station_folder(spark, csv_dir, columns_for(fields)))
     _write_readings_text(materialize(rows.drop("file")), fields, output_dir)
@@ -108,7 +112,7 @@ def collect_saved_averages(spark: SparkSession, run_dirs: Sequence[str]) -> Data
 def read_saved_text(saved: DataFrame, output_dir: str, req_fields: str = DEFAULT_KEYWORDS) -> DataFrame:
     """The vectors of saved lines (saved_id, file_name, line) as typed rows. Invalid lines go to ``quarantine``."""
     fields = select_fields(req_fields)
-    checked = result_text.check_lines(saved, len(fields))
+    checked = result_text.check_lines(saved, len(fields), QUOTE_ESCAPES)
     write_table(result_text.invalid_lines(checked), f"{output_dir}/quarantine")
     vectors = result_text.read_vectors(checked, fields, "saved_id", "kind", *LOCATION)
     return vectors.select("saved_id", "position", "kind", *LOCATION, *(field.name for field in fields))

@@ -69,13 +69,14 @@ def account_for_archives(spark: SparkSession, archive_path: str) -> DataFrame:
     The status is 'read', 'bad_header' or, for anything but a station file, 'ignored'. An unreadable archive has one row
     with that status and the member ''.
     """
-    members = archives.unpack_files(archives.find_archives(spark, archive_path))
+    members = archives.unpack(archives.find_archives(spark, archive_path))
     fault = F.col("fault")
     files = members.where(F.col("member").isNotNull() | fault.isNotNull()).select(
         "archive",
         text("member").alias("member"),
         "size_bytes",
         F.coalesce(fault, F.when(F.col("text").isNull(), "ignored")).alias("fault"),
+        "skipped_lines",
         "text",
     )
     status = (

@@ -35,12 +35,12 @@ def serve_analysis_requests(run_requests: DataFrame, landed: DataFrame, output_d
     fields = [field for field in HOURLY_FIELDS if field.label in labels] or DEFAULT_FIELDS
 
     relevant = landed.join(wanted.select("path").distinct(), "path", "left_semi")
-    members = archives.unpack(archives.current_archives(relevant).select("path", "content"))
-    rows = station_csv.sound_rows(station_csv.parse_files(archives.station_texts(members, "path"), columns_for(fields)))
+    current = archives.current_lines(relevant, columns_for(fields))
+    rows = station_csv.sound_rows(current.rows)
     keys = ["path", *LOCATION]
     monthly = averages.monthly_averages(dated_readings(rows, fields, keep=["path"]), fields, keys)
 
-    present = archives.readable(relevant).select("path", F.lit(True).alias("present")).distinct()
+    present = current.versions.select("path", F.lit(True).alias("present"))
     reason = F.when(F.col("present").isNull(), "no_readable_archive").when(F.col("field").isNull(), "no_matching_field")
     unanswered = wanted.join(present, "path", "left").select("request_id", "path", reason.alias("reason")).dropna()
 

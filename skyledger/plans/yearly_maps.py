@@ -12,6 +12,7 @@ from skyledger.operators.readings import columns_for, dated_readings
 from skyledger.schema import DEFAULT_KEYWORDS, LOCATION, Field, select_fields
 from skyledger.sources import archives, station_csv
 from skyledger.sources.archive_writer import write_archives
+from skyledger.sources.bundles import filter_years
 from skyledger.sources.downloads import DownloadStore, Fetcher
 from skyledger.sources.files import read_marker, write_marker
 from skyledger.workspace import materialize, run_together, write_table
@@ -26,23 +27,30 @@ def listing_to_heatmap(
     """Archive every listed file by year, map each year from its archives, and return the points of the layers.
 
     Writes ``downloads`` (with a ledger that also names dead links), ``archives`` and ``layers`` under ``output_dir``.
-    If an earlier run finished the archives, nothing is fetched again unless ``refetch`` is set, and even then only what
-    is not stored yet.
+    If an earlier run finished the archives of the same listed files, nothing is fetched again unless ``refetch`` is
+    set. In any case only what is not stored yet is fetched, and only the years that are listed now are mapped.
     """
     spark, fields = pages.sparkSession, select_fields(req_fields)
-    state = f"{output_dir}/archives/_STATE"
-    if refetch or read_marker(spark, state) != "published":
+    pages, state = materialize(listings.current_pages(pages)), f"{output_dir}/archives/_STATE"
+    by_year = _listed(pages).groupBy("year").agg(F.count("*"), F.bit_xor(F.xxhash64("url")))
+    digests = sorted(map(tuple, by_year.collect()))
+    if refetch or read_marker(spark, state) != f"published {digests}":
         write_marker(spark, state, "publishing")
         publish_year_archives(pages, fetcher, output_dir)
-        write_marker(spark, state, "published")
-    points = layers.with_layer_names(map_year_archives(spark, f"{output_dir}/archives", fields))
+        write_marker(spark, state, f"published {digests}")
+    years = [year for year, _, _ in digests]
+    points = layers.with_layer_names(map_year_archives(spark, f"{output_dir}/archives", fields, years))
     return write_table(points, f"{output_dir}/layers", "year")
 
 
+def _listed(pages: DataFrame) -> DataFrame:
+    return listings.listed_files(listings.current_pages(pages)).select("year", "url").distinct()
+
+
 def publish_year_archives(pages: DataFrame, fetcher: Fetcher, output_dir: str, shard_bytes: int = SHARD_BYTES) -> None:
     """Download what the current pages list, and publish it as ``archives/year=<year>/part-<n>.zip``."""
     spark, folder = pages.sparkSession, f"{output_dir}/archives"
-    listed = materialize(listings.listed_files(listings.current_pages(pages)).select("year", "url").distinct())
+    listed = materialize(_listed(pages))
     store = DownloadStore(spark, f"{output_dir}/downloads")
     store.download(listed, fetcher)
 
@@ -57,10 +65,12 @@ def publish_year_archives(pages: DataFrame, fetcher: Fetcher, output_dir: str, s
     write_archives(contents.join(store.bodies(), "url"), folder)
 
 
-def map_year_archives(spark: SparkSession, folder: str, fields: Sequence[Field]) -> DataFrame:
-    """The heatmap points of each year's published archives, every year on its own scale."""
-    members = archives.unpack_files(archives.find_archives(spark, folder))
-    dated = members.withColumn("year", F.regexp_extract("archive", r"/year=(-?[0-9]+)/[^/]+\z", 1).cast("int"))
+def map_year_archives(
+    spark: SparkSession, folder: str, fields: Sequence[Field], years: Sequence[int] | None = None
+) -> DataFrame:
+    """The heatmap points of the published archives of some years, or of all, every year on its own scale."""
+    year = F.regexp_extract("archive", r"/year=(-?[0-9]+)/[^/]+\z", 1).cast("int")
+    dated = archives.unpack(filter_years(archives.find_archives(spark, folder).withColumn("year", year), years))
     rows = station_csv.sound_rows(station_csv.parse_files(archives.station_texts(dated, "year"), columns_for(fields)))
     monthly = averages.monthly_averages(dated_readings(rows, fields, keep=["year"]), fields, ["year", *LOCATION])
     return layers.heatmap_of_months(materialize(monthly), fields, ["year"])

@@ -3,57 +3,73 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from skyledger.operators import members
 from skyledger.operators.averages import monthly_averages_by_source
-from skyledger.operators.members import duplicate_members
 from skyledger.operators.readings import columns_for, dated_readings
-from skyledger.plans import analysis, ingestion
+from skyledger.plans import analysis, ingestion, recovery
 from skyledger.queries.inputs import archive_folder, archive_id_of
-from skyledger.schema import DEFAULT_FIELDS
+from skyledger.schema import DEFAULT_FIELDS, LOCATION
 from skyledger.sources import archives, station_csv
 from skyledger.sources.downloads import served_texts
 from skyledger.sources.tables import load_table
 from skyledger.workspace import scratch_folder
 
 
-def _current_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    return archives.current_archives(load_table(spark, data_dir, "year_archives"))
+def _current_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    current = archives.read_current(load_table(spark, data_dir, "year_archives"), archives.list_members)
+    return current.rows.where(archives.is_station_member())
 
 
 def read_zip_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack a folder of all the archives, and account for every member and line in them."""
-    landed = load_table(spark, data_dir, "year_archives")
-    accounts = ingestion.account_for_archives(spark, archive_folder(landed))
-    # A scan does not see files of no bytes.
-    blank = landed.where(F.coalesce(F.octet_length("content"), F.lit(0)) == 0).select(
-        "archive_id", F.lit("").alias("member"), F.lit(archives.UNREADABLE).alias("status")
-    )
-    return accounts.select(archive_id_of("archive"), "*").drop("archive").unionByName(blank, allowMissingColumns=True)
+    accounts = ingestion.account_for_archives(spark, archive_folder(load_table(spark, data_dir, "year_archives")))
+    return accounts.select(archive_id_of("archive"), "*").drop("archive")
 
 
 def analyze_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole analysis on a folder of the archives that nothing has replaced, and return its map points."""
     landed = load_table(spark, data_dir, "year_archives")
-    folder = archive_folder(archives.current_archives(landed, keep_unreadable=True))
+    folder = archive_folder(landed.join(archives.replaced_archives(landed), "archive_id", "anti"))
     return analysis.analyze_archives(spark, folder, scratch_folder(spark, "analysis")).drop("title", "layer")
 
 
 def union_station_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly averages of the loose station files and the archived ones together, with what each source adds."""
-
-    def readings_in(files: DataFrame) -> DataFrame:
-        lines = station_csv.parse_files(files, columns_for(DEFAULT_FIELDS))
-        return dated_readings(station_csv.sound_rows(lines), DEFAULT_FIELDS)
-
-    sources = {
-        "from_files": readings_in(served_texts(load_table(spark, data_dir, "station_files"))),
-        "from_archives": readings_in(archives.station_texts(archives.unpack(_current_archives(spark, data_dir)))),
+    columns = columns_for(DEFAULT_FIELDS)
+    lines = {
+        "from_files": station_csv.parse_files(served_texts(load_table(spark, data_dir, "station_files")), columns),
+        "from_archives": archives.current_lines(load_table(spark, data_dir, "year_archives"), columns).rows,
     }
+    sources = {name: dated_readings(station_csv.sound_rows(each), DEFAULT_FIELDS) for name, each in lines.items()}
     return monthly_averages_by_source(sources, DEFAULT_FIELDS)
 
 
 def duplicate_archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station files that the current archives hold more than once, which the averages would count twice."""
-    members = archives.list_members(_current_archives(spark, data_dir))
-    return duplicate_members(members.where(archives.is_station_member()))
+    return members.duplicate_members(_current_members(spark, data_dir))
+
+
+def archive_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the sites still serve each archived station file as it is, or have changed it since."""
+    return members.member_freshness(_current_members(spark, data_dir), load_table(spark, data_dir, "station_files"))
+
+
+def recover_rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the readings of the served and archived files that have other columns or no header."""
+    served = served_texts(load_table(spark, data_dir, "station_files"))
+    loose = served.selectExpr("'file'", "url", "''", "bigint(NULL)", "text")
+
+    def rejected_members(chosen: DataFrame) -> DataFrame:
+        return recovery.rejected(archives.station_texts(archives.unpack(chosen), "archive_id", "path", "member"))
+
+    archived = archives.read_current(load_table(spark, data_dir, "year_archives"), rejected_members).rows
+    files = loose.union(archived.selectExpr("'archive'", "path", "member", "skipped_lines", "text"))
+    files = files.toDF("origin", "file", "member", "skipped_lines", "text")
+    recovered = recovery.recover_files(files, scratch_folder(spark, "recovered"))
+    described = ["origin", "file", "member", "position", "repair"]
+    return (
+        dated_readings(recovered, DEFAULT_FIELDS, described)
+        .select(*described, "station", "ts", *LOCATION, *(field.name for field in DEFAULT_FIELDS))
+        .withColumnRenamed("file", "source")
+    )

@@ -13,27 +13,34 @@ from skyledger.sources import result_text
 from skyledger.sources.tables import load_table
 from skyledger.workspace import scratch_folder
 
-_TEXT = r"''[^''\\]*''"
+_PLAIN_TEXT = r"""''[^''\\]*''"""
+_ESCAPED_TEXT = r"""''(?:[^''\\]|\\[''\\])*''"""
 _BARE = f"(?:{DECIMAL_PATTERN}|nan)"
 
 
-def _is_line_of(name: str, item: str) -> str:
-    vector = rf"\[{item}, {item}, {item}\]"
-    line = rf"\({_TEXT}, {_TEXT}, \[({vector}(, {vector})*)?\]\)"
-    return f"starts_with(file_name, '{name}') AND regexp_full_match(line, '{line}')"
+def _vectors_with(text: str) -> str:
+    """``vectors``, of the lines that are valid if quoted text has the given pattern."""
 
+    def is_line_of(name: str, item: str) -> str:
+        vector = rf"\[{item}, {item}, {item}\]"
+        line = rf"\({text}, {text}, \[({vector}(, {vector})*)?\]\)"
+        return f"starts_with(file_name, '{name}') AND regexp_full_match(line, '{line}')"
 
-_VECTORS = rf"""
+    return rf"""
 checked AS (
-    SELECT *, split_part(line, '''', 2) AS lat, split_part(line, '''', 4) AS lon,
-           CASE WHEN {_is_line_of("averages.txt", _BARE)} THEN 'averages'
-                WHEN {_is_line_of("result.txt", _TEXT)} THEN 'readings' END AS kind,
-           [trim(item, '''') FOR item IN regexp_extract_all(line, '{_TEXT}|{_BARE}')[3:]] AS items
+    SELECT *, [if(item LIKE '''%', regexp_replace(item[2:-2], '\\(.)', '\1', 'g'), item)
+               FOR item IN regexp_extract_all(line, '{text}|{_BARE}')] AS texts,
+           texts[1] AS lat, texts[2] AS lon, texts[3:] AS items,
+           CASE WHEN {is_line_of("averages.txt", _BARE)} THEN 'averages'
+                WHEN {is_line_of("result.txt", text)} THEN 'readings' END AS kind
     FROM saved_lines),
 vectors AS (
     SELECT run_id, saved_id, (place // 3 + 1)::INT AS position, kind, lat, lon, {number_of("items[place + 1]")} AS dry,
            {number_of("items[place + 2]")} AS wet, {number_of("items[place + 3]")} AS wind
-    FROM (SELECT *, unnest(range(0, len(items), 3)) AS place FROM checked WHERE kind IS NOT NULL))"""
+    FROM (SELECT * EXCLUDE (texts), unnest(range(0, len(items), 3)) AS place FROM checked WHERE kind IS NOT NULL))"""
+
+
+_VECTORS = _vectors_with(_PLAIN_TEXT)
 
 
 def read_location_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +48,7 @@ def read_location_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.read_saved_text(load_table(spark, data_dir, "saved_lines"), scratch_folder(spark, "saved-text"))
 
 
-READ_LOCATION_TEXT_SQL = f"WITH {_VECTORS} SELECT * EXCLUDE (run_id) FROM vectors"
+READ_LOCATION_TEXT_SQL = f"WITH {_vectors_with(_ESCAPED_TEXT)} SELECT * EXCLUDE (run_id) FROM vectors"
 
 
 def normalize_missing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,8 +18,8 @@ from skyledger.sources.files import qualified
 
 ROWS_PER_FILE = 500_000
 
-# Unless it is given another character for the purpose, the parser takes NUL for an escape and drops it.
-_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": "\ufffe", "lineSep": "\n"}
+# Unless the quote is named as the escape of itself too, the parser takes NUL for that and drops it.
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 _SCHEMA = f"{cell_schema()}, year int"
 
 

@@ -25,6 +25,7 @@ from skyledger.workspace import materialize, write_table
 Fetcher = Callable[[DataFrame], DataFrame]
 
 OK = "ok"
+DEFAULT_CONNECTIONS = 8
 
 # Downloads are committed in waves of about this many, which is the most that a stop can lose.
 URLS_PER_WAVE = 1_000_000
@@ -77,7 +78,9 @@ def request_url(url: str, timeout: float, schemes: Sequence[str]) -> tuple[str,
         return "not_found" if missing else "no_answer", None, None
 
 
-def network_fetcher(connections: int = 8, timeout: float = 60.0, schemes: Sequence[str] = ("http", "https")) -> Fetcher:
+def network_fetcher(
+    connections: int = DEFAULT_CONNECTIONS, timeout: float = 60.0, schemes: Sequence[str] = ("http", "https")
+) -> Fetcher:
     """A fetcher that makes real requests, ``connections`` at a time. Allow the scheme 'file' to read a mounted copy."""
 
     def request_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,6 @@
 """Plain file access, for what Spark's readers and writers don't cover: markers, folder names and binary files.
 
-Functions that take a session go through Hadoop's file systems. The others run inside Python tasks and use Arrow's.
+Markers and folders go through Hadoop's file systems. Listings, and all that runs inside Python tasks, use Arrow's.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ import urllib.parse
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,6 +101,57 @@ def _arrow(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
 
 
+class FileVersion(NamedTuple):
+    """A file at a qualified path, as it was when it was listed."""
+
+    path: str
+    length: int
+    modified_ns: int
+
+    def is_current(self) -> bool:
+        """Whether the file is still there and has not been written since."""
+        system, location = _arrow(self.path)
+        info = system.get_file_info(location)
+        return (info.size, info.mtime_ns) == (self.length, self.modified_ns)
+
+
+def _files_at(path: str, recursive: bool) -> Iterator[FileVersion]:
+    system, location = _arrow(path)
+    if (info := system.get_file_info(location)).is_file:
+        yield FileVersion(path, info.size, info.mtime_ns)
+        return
+    for info in system.get_file_info(FileSelector(location, allow_not_found=True)):
+        if info.is_file:
+            yield FileVersion(f"{path}/{info.base_name}", info.size, info.mtime_ns)
+        elif recursive or "=" in info.base_name:
+            yield from _files_at(f"{path}/{info.base_name}", recursive)
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The qualified paths that a glob matches, or the path itself if it exists as it is written."""
+    system, location = _hadoop(spark, pattern)
+    if system.exists(location):
+        return [system.makeQualified(location).toString()]
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.globStatus(location))
+    # One call fetches all the names.
+    return getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0") if paths else []
+
+
+def list_files(spark: SparkSession, path: str, suffix: str, recursive: bool = False) -> list[FileVersion]:
+    """The files whose names end in ``suffix`` at a path, folder or glob, and in its ``name=value`` or all subfolders.
+
+    Unlike a Spark scan, this includes files of no bytes and those whose names begin with '_' or '.'.
+    """
+    found = (file for match in matching_paths(spark, path) for file in _files_at(match, recursive))
+    return sorted(file for file in found if file.path.endswith(suffix))
+
+
+def file_table(spark: SparkSession, files: Iterable[FileVersion]) -> DataFrame:
+    """The files as a table with the one column ``file``."""
+    version = pa.struct({"path": pa.string(), "length": pa.int64(), "modified_ns": pa.int64()})
+    return spark.createDataFrame(pa.table({"file": pa.array(files, version)}))
+
+
 def open_file(path: str) -> pa.NativeFile:
     """Open the file at a qualified path for reading at any offset."""
     system, location = _arrow(path)

@@ -6,18 +6,26 @@ for its header. So headers and lines are checked with a pattern first, and ``fro
 *Files* are rows with a ``text``, an optional ``fault`` that is already known, and any identifying columns. *Lines* have
 the identifying columns, ``line_number``, ``fault`` and the cells; a faulty one has its text in ``line`` instead of
 cells. A file that is turned away gives a single faulty line.
+
+A long file may come as several rows of :func:`text_pieces`, which then have the column ``skipped_lines`` too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+import urllib.parse
+from collections.abc import Iterator, Sequence
+from io import BufferedReader
+from typing import BinaryIO
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.expressions import evaluated_once
 from skyledger.operators.readings import drop_header_rows
 from skyledger.schema import FILE_COLUMNS, cell_schema
+from skyledger.sources.files import FileVersion, file_table, list_files, open_file
 from skyledger.workspace import materialize
 
 STATION_SUFFIX = ".csv"
@@ -30,6 +38,10 @@ LINE_FAULTS = (UNCLOSED_QUOTE, WRONG_CELL_COUNT)
 
 # A larger file is read in splits, by many tasks.
 WHOLE_FILE_BYTES = 32 * 2**20
+PIECE_BYTES = 8 * 2**20
+
+# The paths that Spark takes for its own bookkeeping and does not scan.
+_HIDDEN = re.compile(r"/(\.[^/]*|_[^/=]*)$")
 
 # Left to itself, from_csv drops NUL as an escape and ends the record at the non-character U+FFFF.
 _DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": "\n"}
@@ -39,6 +51,7 @@ _BYTE_ORDER_MARK = "\ufeff"
 _CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!"))[^,]*+'
 # Most cells are empty, and trying that first halves the time that a line takes.
 _CELL_AND_COMMA = rf'(?:"",|{_CELL},)'
+_CLOSED_QUOTES = rf"\A{_CELL_AND_COMMA}*+{_CELL}\z"
 _HEADER = r"\A" + ",".join(f'(?:"{name}"|{name})' for name in FILE_COLUMNS) + r"\r?\z"
 
 
@@ -62,18 +75,54 @@ def _header_fault(first_line: Column) -> Column:
     return F.when(first_line.isin("", "\r"), EMPTY).when(~first_line.rlike(_HEADER), BAD_HEADER)
 
 
-def _split_files(files: DataFrame) -> DataFrame:
-    keys = [column for column in files.columns if column not in ("text", "fault")]
+def text_pieces(stream: BinaryIO, piece_bytes: int = PIECE_BYTES) -> Iterator[tuple[int | None, str]]:
+    """A file as (skipped_lines, text) in pieces of bounded size, each of which is a station file in itself.
+
+    A later piece repeats the file's first line and says how many lines it skips after that. The first has None.
+    """
+    piece = stream.read(piece_bytes) + stream.readline()
+    while not piece.strip(b"\xef\xbb\xbf\r\n") and (more := stream.read(piece_bytes)):
+        piece += more + stream.readline()
+    first_line = re.match(rb"(?:\xef\xbb\xbf)?(?:\r?\n)*[^\n]*\n?", piece).group()
+    yield None, piece.decode(errors="replace")
+    skipped = piece.count(b"\n") - first_line.count(b"\n")
+    while piece := stream.read(piece_bytes) + stream.readline():
+        yield skipped, (first_line + piece).decode(errors="replace")
+        skipped += piece.count(b"\n")
+
+
+def split_cells(line: Column) -> Column:
+    """The cells of a line, however many, with null for an empty one. The array is null if a quote is not closed."""
+
+    def unquoted(cell: Column) -> Column:
+        inside = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(~cell.isin("", '""'), F.when(cell.startswith('"') & cell.endswith('"'), inside).otherwise(cell))
+
+    cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_CELL}),"), 1)
+    return F.when(line.rlike(_CLOSED_QUOTES), F.transform(cells, unquoted))
+
+
+def check_headers(files: DataFrame) -> DataFrame:
+    """Drop any byte-order mark from ``text``, add its ``first_line``, and set ``fault`` if that is not the header."""
     known = F.col("fault") if "fault" in files.columns else F.lit(None)
     text = F.when(F.startswith("text", F.lit(_BYTE_ORDER_MARK)), F.substr("text", F.lit(2))).otherwise(F.col("text"))
-    checked = (
+    return (
         files.withColumn("text", text)
         .withColumn("first_line", F.regexp_extract("text", r"\A(?:\r?\n)*+([^\n]*+)", 1))
         .withColumn("fault", F.coalesce(known, _header_fault(F.col("first_line"))))
     )
+
+
+def _split_files(files: DataFrame) -> DataFrame:
+    keys = [column for column in files.columns if column not in ("text", "fault", "skipped_lines")]
+    skipped = F.col("skipped_lines") if "skipped_lines" in files.columns else F.lit(None).cast("bigint")
     lines = F.when(F.col("fault").isNull(), F.split("text", "\n")).otherwise(F.array("first_line"))
-    numbered = checked.select(*keys, "fault", F.posexplode(lines).alias("line_number", "line"))
-    return numbered.withColumn("line_number", F.col("line_number") + 1)
+    return (
+        check_headers(files)
+        .where(F.when(skipped.isNull(), True).otherwise(F.col("fault").isNull()))
+        .select(*keys, "fault", F.coalesce(skipped, F.lit(0)).alias("skipped"), F.posexplode(lines).alias("at", "line"))
+        .select(*keys, "fault", (F.col("skipped") + F.col("at") + 1).alias("line_number"), "line")
+    )
 
 
 def _parse_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -87,8 +136,12 @@ def _parse_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
         .withColumn("line", F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line))
         .select("*", evaluated_once(sound=F.when(fault.isNull(), captured)))
     )
-    cells = F.from_csv(F.replace(sound, F.lit(_END_OF_RECORD), F.lit("\ufffd")), cell_schema(leading), _DIALECT)
-    reason = F.when(line.rlike(rf"\A{_CELL_AND_COMMA}*+{_CELL}\z"), WRONG_CELL_COUNT).otherwise(UNCLOSED_QUOTE)
+    # The rare line that from_csv would cut short is split by the pattern, and becomes a struct by way of JSON.
+    as_json = F.to_json(F.map_from_arrays(F.split(F.lit(",".join(leading)), ","), split_cells(sound)))
+    cells = F.when(sound.contains(_END_OF_RECORD), F.from_json(as_json, cell_schema(leading))).otherwise(
+        F.from_csv(sound, cell_schema(leading), _DIALECT)
+    )
+    reason = F.when(line.rlike(_CLOSED_QUOTES), WRONG_CELL_COUNT).otherwise(UNCLOSED_QUOTE)
     parsed = checked.select(
         *keys,
         evaluated_once(
@@ -106,33 +159,63 @@ def parse_files(files: DataFrame, columns: Sequence[str] = FILE_COLUMNS) -> Data
 
 
 def _split_large_files(spark: SparkSession, folder: str, min_bytes: int) -> DataFrame:
-    """The lines of the files above ``min_bytes``, without line numbers, which a split cannot know."""
+    """The lines of the files above ``min_bytes``. A first pass finds each file's header and counts each split's lines.
+
+    Both passes scan the same splits in the same tasks, so a line has the same serial number in both.
+    """
     scan = (
         spark.read.text(folder, lineSep="\n", pathGlobFilter=f"*{STATION_SUFFIX}")
-        .where((F.col("_metadata.file_size") > min_bytes) & ~F.col("value").isin("", "\r"))
+        .where(F.col("_metadata.file_size") > min_bytes)
         .selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS start", "value AS line")
+        .withColumn("serial", F.monotonically_increasing_id())
     )
-    headers = materialize(
-        scan.where(F.col("start") == 0)
-        .withColumn("order", F.monotonically_increasing_id())
-        .groupBy("file")
-        .agg(F.min_by("line", "order").alias("line"))
-        .withColumn("fault", _header_fault(F.col("line")))
+    written = F.when(~F.col("line").isin("", "\r"), F.struct("start", "serial", "line"))
+    in_file = Window.partitionBy("file")
+    splits = materialize(
+        scan.groupBy("file", "start")
+        .agg(F.count("*").alias("lines"), F.max("serial").alias("last"), F.min(written).alias("first"))
+        .select(
+            "file",
+            "start",
+            (F.sum("lines").over(in_file.orderBy("start")) - F.col("last")).alias("shift"),
+            F.coalesce(F.min("first").over(in_file)["line"], F.lit("")).alias("header"),
+        )
+        .withColumn("fault", _header_fault(F.col("header")))
     )
-    accepted = scan.join(headers.where(F.col("fault").isNull()), "file", "left_semi").drop("start")
-    lines = accepted.unionByName(headers.where(F.col("fault").isNotNull()), allowMissingColumns=True)
-    return lines.withColumn("line", F.make_valid_utf8("line"))
+    accepted = scan.join(splits.where(F.col("fault").isNull()).drop("header"), ["file", "start"])
+    rejected = splits.where(F.col("fault").isNotNull() & (F.col("start") == 0))
+    return (
+        accepted.selectExpr("file", "fault", "serial + shift AS line_number", "line")
+        .union(rejected.selectExpr("file", "fault", "1", "header"))
+        .withColumn("line", F.make_valid_utf8("line"))
+    )
+
+
+def _read_unscanned(spark: SparkSession, files: Sequence[FileVersion]) -> DataFrame:
+    """The :func:`text_pieces` of files that Spark's readers pass over."""
+    schema = pa.schema({"file": pa.string(), "skipped_lines": pa.int64(), "text": pa.string()})
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            with BufferedReader(open_file(path)) as stream:
+                for skipped, text in text_pieces(stream):
+                    yield pa.record_batch([[urllib.parse.quote(path, "/:=")], [skipped], [text]], schema=schema)
+
+    return file_table(spark, files).select("file.path").mapInArrow(read, "file string, skipped_lines long, text string")
 
 
 def read_station_folder(
     spark: SparkSession, folder: str, columns: Sequence[str] = FILE_COLUMNS, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """The lines of all ``*.csv`` files in a folder or glob, each identified by its ``file``."""
+    """The lines of all ``*.csv`` files in a folder or glob, whatever their size and name, identified by ``file``."""
+    listed = list_files(spark, folder, STATION_SUFFIX)
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter=f"*{STATION_SUFFIX}")
-    is_small = F.col("length") <= whole_file_bytes
-    lines = _split_files(files.where(is_small).selectExpr("_metadata.file_path AS file", "string(content) AS text"))
-    if not files.where(~is_small).isEmpty():
-        lines = lines.unionByName(_split_large_files(spark, folder, whole_file_bytes), allowMissingColumns=True)
+    small = files.where(F.col("length") <= whole_file_bytes)
+    lines = _split_files(small.selectExpr("_metadata.file_path AS file", "string(content) AS text"))
+    if any(file.length > whole_file_bytes for file in listed):
+        lines = lines.unionByName(_split_large_files(spark, folder, whole_file_bytes))
+    if unscanned := [file for file in listed if not file.length or _HIDDEN.search(file.path)]:
+        lines = lines.unionByName(_split_files(_read_unscanned(spark, unscanned)))
     return _parse_lines(lines, columns)
 
 

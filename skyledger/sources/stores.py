@@ -1,22 +1,28 @@
 """Parquet tables that numbered batches change exactly once, even if a batch is interrupted or comes again.
 
-All are ordinary partitioned Parquet folders that any reader can open. Each takes one writer at a time.
+All are partitioned Parquet folders, and each takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.sources.files import existing, exists, make_folder, read_marker, write_marker
-from skyledger.workspace import cached
+from skyledger.sources.files import existing, exists, list_files, make_folder, matching_paths, read_marker, write_marker
+from skyledger.workspace import cached, write_table
 
 Partitions = Sequence[int | str]
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+Resolve = Callable[[DataFrame], DataFrame]
+
+# A partition is compacted once it has this many batches, and the later ones weigh a quarter of the first.
+COMPACT_AFTER = 16
+# However small a batch is, opening its files costs a reader about as much as this many bytes.
+_OPENING_BYTES = 4 * 2**20
 
 
 def hash_bucket(key: Column | str, buckets: int) -> Column:
@@ -51,52 +57,14 @@ class PartitionedTable:
         for folder in {file.split("/")[-2] for file in left_over}:
             self.read([]).drop(self.partition).write.parquet(f"{self.path}/{folder}", "overwrite")
 
-    def _partitions_of(self, rows: DataFrame) -> Partitions:
-        """Partitions are years, months or a fixed number of buckets, so the list is short."""
+    def partitions_of(self, rows: DataFrame) -> Partitions:
+        """The partitions that rows belong to. They are periods or a fixed number of buckets, so the list is short."""
         return rows.agg(F.collect_set(self.partition)).first()[0]
 
     def _write(self, rows: DataFrame, *partition_by: str) -> None:
         rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", list(partition_by))
 
 
-class MergedTable(PartitionedTable):
-    """A table in which each batch rewrites only the partitions that it touches.
-
-    Replacing a partition is not atomic, so the new rows are first written to a journal beside the table. A batch that
-    was stopped before its journal was complete has changed nothing, and one stopped later is finished from the journal.
-    """
-
-    def merge(self, batch_id: int, changes: DataFrame, combine: Combine) -> Partitions:
-        """Replace the partitions that ``changes`` has rows for by ``combine(their rows, changes)``, and list them."""
-        with cached(changes):
-            touched = self._partitions_of(changes)
-            self.replace(batch_id, touched, lambda stored: combine(stored, changes))
-        return touched
-
-    def replace(self, batch_id: int, partitions: Partitions, rebuild: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace ``partitions`` by ``rebuild(their rows)``, unless this batch has been applied before."""
-        self._publish_journal()
-        if partitions and not exists(self.spark, self._receipt(batch_id)):
-            rows = rebuild(self.read(partitions)).to(self.schema)
-            rows.hint("rebalance", self.partition).write.parquet(self._journal, "overwrite")
-            write_marker(self.spark, f"{self._journal}/_batch", json.dumps([batch_id, partitions]))
-            self._publish_journal()
-
-    @property
-    def _journal(self) -> str:
-        return f"{self.path}.log/journal"
-
-    def _receipt(self, batch_id: int) -> str:
-        return f"{self.path}.log/applied/{batch_id}"
-
-    def _publish_journal(self) -> None:
-        if complete := read_marker(self.spark, f"{self._journal}/_batch"):
-            batch_id, partitions = json.loads(complete)
-            if not exists(self.spark, self._receipt(batch_id)):
-                self.overwrite(partitions, self.spark.read.schema(self.schema).parquet(self._journal))
-                write_marker(self.spark, self._receipt(batch_id))
-
-
 class AppendedTable(PartitionedTable):
     """A table that only grows. Every batch has folders of its own, so a second attempt replaces the first."""
 
@@ -113,8 +81,69 @@ class AppendedTable(PartitionedTable):
         Rows with the same key must belong to the same partition; only the keys in the batch's partitions are read.
         """
         with cached(rows.dropDuplicates([key])) as distinct:
-            partitions = None if self.partition == "batch" else self._partitions_of(distinct)
+            partitions = None if self.partition == "batch" else self.partitions_of(distinct)
             known = self.read(partitions).where(F.col("batch") != batch_id).select(key)
-            fresh = distinct.join(known, key, "left_anti")
+            # Narrowing the stored keys first spares them a shuffle whenever the batch is small enough to broadcast.
+            fresh = distinct.join(known.join(distinct.select(key), key, "left_semi"), key, "left_anti")
             self.append(batch_id, fresh if partitions is None else fresh.hint("rebalance", self.partition))
         return self.read(partitions).where(F.col("batch") == batch_id).drop("batch")
+
+
+class MergedTable:
+    """A table to which each batch appends only its changes. Reading applies ``resolve`` to all of them.
+
+    ``resolve`` gets the stored rows with their ``batch``. It must give the same result if some of them are replaced by
+    what it made of those, for that is how a partition is compacted now and then. The cost of compacting is in
+    proportion to what has been appended since the last time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition: str, resolve: Resolve):
+        self.spark, self.path, self.resolve = spark, path, resolve
+        self.schema, self.partition = StructType.fromDDL(schema), partition
+        self.changes = AppendedTable(spark, path, schema, partition)
+        self._journal = f"{path}.log/journal"
+
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
+        """The current rows of the whole table, or of the given partitions."""
+        return self.resolve(self.changes.read(partitions)).to(self.schema)
+
+    def merge(self, batch_id: int, changes: DataFrame) -> Partitions:
+        """Add a batch unless it has been added before, and list the partitions that it has rows in."""
+        self._publish_compaction()
+        if not self._is_applied(batch_id):
+            last = read_marker(self.spark, f"{self.path}.log/started")
+            if last not in ("", str(batch_id)) and not self._is_applied(last) and self._touched_by(last):
+                raise RuntimeError(f"batch {last} of {self.path} was interrupted, and must be merged again first")
+            write_marker(self.spark, f"{self.path}.log/started", str(batch_id))
+            self.changes.append(batch_id, changes.to(self.schema).hint("rebalance", self.partition))
+            write_marker(self.spark, f"{self.path}.log/applied/{batch_id}")
+        touched = self._touched_by(batch_id)
+        for partition in touched:
+            self._compact_if_due(partition)
+        return touched
+
+    def _is_applied(self, batch_id: int | str) -> bool:
+        return exists(self.spark, f"{self.path}.log/applied/{batch_id}")
+
+    def _touched_by(self, batch_id: int | str) -> list[str]:
+        folders = matching_paths(self.spark, f"{self.path}/{self.partition}=*/batch={batch_id}")
+        return [folder.split("/")[-2].partition("=")[2] for folder in folders]
+
+    def _compact_if_due(self, partition: str) -> None:
+        sizes: Counter[int] = Counter()
+        for file in list_files(self.spark, f"{self.path}/{self.partition}={partition}", ".parquet"):
+            sizes[int(file.path.split("/")[-2].partition("=")[2])] += file.length
+        first, *later = (max(size, _OPENING_BYTES) for _, size in sorted(sizes.items()))
+        if len(sizes) >= COMPACT_AFTER and 4 * sum(later) >= first:
+            self.read([partition]).drop(self.partition).hint("rebalance").write.parquet(self._journal, "overwrite")
+            write_marker(self.spark, f"{self._journal}/_replaces", json.dumps([partition, max(sizes)]))
+            self._publish_compaction()
+
+    def _publish_compaction(self) -> None:
+        """Replacing a partition is not atomic, so it is copied from a journal, from which a restart can finish it."""
+        pending = read_marker(self.spark, f"{self._journal}/_replaces")
+        if pending:
+            partition, batch_id = json.loads(pending)
+            rows = self.spark.read.parquet(self._journal).withColumn("batch", F.lit(batch_id))
+            write_table(rows, f"{self.path}/{self.partition}={partition}", "batch")
+            write_marker(self.spark, f"{self._journal}/_replaces")

@@ -14,7 +14,7 @@ from skyledger.operators.readings import VERSION, dated_readings
 from skyledger.operators.timeline import merge_spans
 from skyledger.schema import DEFAULT_FIELDS, DRY, LOCATION, STATION, WIND, Field
 from skyledger.sources.stores import MergedTable
-from skyledger.streaming.job import IncrementalJob, replace_by_key
+from skyledger.streaming.job import IncrementalJob, latest_batch_wins
 
 FREEZING_POINT = 32.0
 
@@ -28,7 +28,7 @@ class LatestConditions(IncrementalJob):
         super().__init__(spark, folder)
         self.fields = fields
         schema = "station string, field string, ts timestamp_ntz, value double, lat string, lon string"
-        self.latest = MergedTable(spark, f"{folder}/latest", schema, "field")
+        self.latest = MergedTable(spark, f"{folder}/latest", schema, "field", latest_batch_wins("station", "field"))
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         newest = []
@@ -41,7 +41,7 @@ class LatestConditions(IncrementalJob):
         return known.select("station", "field", "value.*").drop(*VERSION)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.latest.merge(batch_id, batch, replace_by_key(["station", "field"]))
+        self.latest.merge(batch_id, batch)
 
     def result(self) -> DataFrame:
         return self.latest.read().select(self.latest.schema.names)
@@ -69,7 +69,8 @@ class WindAlerts(IncrementalJob):
         self.min_speed, self.length, self.slide, self.max_delay = min_speed, length, slide, max_delay
         figures = "numbers bigint, mean_wind double, peak_wind double"
         schema = f"station string, window_start timestamp_ntz, {figures}, year int"
-        self.alerts = MergedTable(spark, f"{folder}/alerts", schema, "year")
+        newest = latest_batch_wins("station", "window_start", "year")
+        self.alerts = MergedTable(spark, f"{folder}/alerts", schema, "year", newest)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         # A watermark needs an instant, so the station's clock is read as UTC here and converted back below.
@@ -88,7 +89,7 @@ class WindAlerts(IncrementalJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.alerts.merge(batch_id, batch, replace_by_key(["station", "window_start"]))
+        self.alerts.merge(batch_id, batch)
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("year")
@@ -105,7 +106,7 @@ class FrostSpells(IncrementalJob):
         super().__init__(spark, folder)
         self.max_pause = max_pause_hours * HOUR
         schema = "station string, first bigint, last bigint, readings bigint, low double, year int"
-        self.spans = MergedTable(spark, f"{folder}/spans", schema, "year")
+        self.spans = MergedTable(spark, f"{folder}/spans", schema, "year", lambda spans: self._join(spans, "year"))
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         frosty = dated_readings(arrivals, [DRY]).where(F.col("dry") <= FREEZING_POINT)
@@ -119,13 +120,13 @@ class FrostSpells(IncrementalJob):
             F.count("*").alias("readings"),
             F.min("dry").alias("low"),
         )
-        self.spans.merge(batch_id, slots.drop("slot"), lambda stored, new: self._join(stored.unionByName(new), "year"))
+        self.spans.merge(batch_id, slots.drop("slot"))
 
     def _join(self, spans: DataFrame, *within: str) -> DataFrame:
         totals = F.sum("readings").alias("readings"), F.min("low").alias("low")
         return merge_spans(spans, ["station", *within], self.max_pause, *totals)
 
     def result(self) -> DataFrame:
-        return self._join(self.spans.read()).select(
+        return self._join(self.spans.changes.read()).select(
             "station", from_seconds("first").alias("first_ts"), from_seconds("last").alias("last_ts"), "readings", "low"
         )

@@ -1,53 +1,64 @@
-"""Turn a folder in which archives are overwritten into a stream of their versions.
+"""Turn a path at which archives land and are overwritten into a stream of their versions.
 
-Spark's file stream knows a file by its path and never reads it again. This log gains a row whenever a file is new or
-its timestamp or size has changed, and the jobs that follow archives read the log instead of the folder.
+Spark's file stream knows a file by its path, never reads it again, and passes over one of no bytes. This log gains a
+row whenever a file is new or its timestamp or size has changed, and the jobs that follow archives read the log instead.
 """
 
 from __future__ import annotations
 
-import itertools
-import re
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import from_seconds
-from skyledger.sources.files import make_folder
-from skyledger.sources.tables import table_schema
-from skyledger.workspace import materialize
+from skyledger.sources.archives import ARCHIVE_SUFFIX
+from skyledger.sources.files import file_table, list_files, make_folder
+from skyledger.streaming.job import IncrementalJob
 
-FILES_PER_COMMIT = 10_000
+FILES_PER_BATCH = 100_000
 
 
 class LandingLog:
-    """A growing table of (archive_id, path, landed_at, content), where landed_at is the file's timestamp in UTC."""
+    """A growing table of archives (archive_id, path, landed_at, file). It names their bytes and does not copy them.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        self.schema = table_schema("year_archives")
+    ``landed_at`` is when a version was first seen, so a file that is put back with an old timestamp still is the
+    newest.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH):
+        self.spark, self.path, self.files_per_batch = spark, path, files_per_batch
+        self.schema = self._stamped(file_table(spark, [])).schema
         make_folder(spark, path)
 
-    def record(self, folder: str) -> None:
-        """Add the versions of the ``*.zip`` files below ``folder`` that are not in the log. No other file is opened."""
-        known = self.spark.read.schema(self.schema).parquet(self.path)
-        fresh = self._versions([folder]).join(known, "archive_id", "left_anti").select("path")
-        if fresh.isEmpty():
-            return
-        for rows in itertools.batched(materialize(fresh).toLocalIterator(), FILES_PER_COMMIT):
-            without_globs = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in rows]
-            self._versions(without_globs).write.parquet(self.path, mode="append")
+    @staticmethod
+    def _stamped(files: DataFrame) -> DataFrame:
+        now = from_seconds(F.lit(time.time())).alias("landed_at")
+        return files.select(F.xxhash64("file", now).alias("archive_id"), "file.path", now, "file")
+
+    def record(self, watched: str) -> None:
+        """Add the ``*.zip`` files at a path, folder or glob, if it exists yet, that differ from their last version."""
+        logged = self.spark.read.schema(self.schema).parquet(self.path)
+        known = logged.groupBy("path").agg(F.max_by("file", "landed_at").alias("file"))
+        present = file_table(self.spark, list_files(self.spark, watched, ARCHIVE_SUFFIX, recursive=True))
+        fresh = self._stamped(present.join(known, "file", "left_anti"))
+        if not fresh.isEmpty():
+            fresh.hint("rebalance").write.option("maxRecordsPerFile", self.files_per_batch).parquet(self.path, "append")
 
     def stream(self) -> DataFrame:
         """The log as a stream."""
-        return self.spark.readStream.schema(self.schema).parquet(self.path)
-
-    def _versions(self, paths: list[str]) -> DataFrame:
-        files = self.spark.read.format("binaryFile").load(paths, pathGlobFilter="*.zip", recursiveFileLookup=True)
-        return files.select(
-            F.xxhash64("path", "modificationTime", "length").alias("archive_id"),
-            "path",
-            from_seconds(F.unix_millis("modificationTime") / 1000).alias("landed_at"),
-            "content",
-        )
+        reader = self.spark.readStream.schema(self.schema)
+        return reader.options(maxFilesPerTrigger=1, maxFileAge="36500d").parquet(self.path)
+
+
+def follow_archives[Job: IncrementalJob](
+    job: Job, watched: str, seconds: float | None = 60, files_per_batch: int = FILES_PER_BATCH
+) -> Job:
+    """Feed a job the archives at a path, folder or glob, looking every so many ``seconds``, or only once if None."""
+    log = LandingLog(job.spark, f"{job.folder}/landings", files_per_batch)
+    while True:
+        log.record(watched)
+        job.catch_up(log.stream())
+        if seconds is None:
+            return job
+        time.sleep(seconds)

@@ -18,7 +18,7 @@ class DailyOrderTotals(IncrementalJob):
         documents = "doc_id bigint, day date, total double, year int"
         self.documents = AppendedTable(spark, f"{folder}/documents", documents, "year")
         daily = "day date, documents bigint, invalid bigint, total double, year int"
-        self.daily = MergedTable(spark, f"{folder}/daily", daily, "year")
+        self.daily = MergedTable(spark, f"{folder}/daily", daily, "year", self._add_up)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return arrivals.where(F.col("issued_at").isNotNull()).select(
@@ -38,8 +38,11 @@ class DailyOrderTotals(IncrementalJob):
                 F.coalesce(F.sum("total"), F.lit(0.0)).alias("total"),
             )
         )
-        sums = [F.sum(name).alias(name) for name in ("documents", "invalid", "total")]
-        self.daily.merge(batch_id, days, lambda stored, new: stored.unionByName(new).groupBy("day", "year").agg(*sums))
+        self.daily.merge(batch_id, days)
+
+    @staticmethod
+    def _add_up(days: DataFrame) -> DataFrame:
+        return days.groupBy("day", "year").agg(*(F.sum(name).alias(name) for name in ("documents", "invalid", "total")))
 
     def result(self) -> DataFrame:
         return self.daily.read().drop("year")
@@ -54,7 +57,7 @@ class OrderAmounts(BucketedJob):
         documents = f"{source}, amounts array<struct<order_id: string, amount: double>>, year int"
         self.documents = AppendedTable(spark, f"{folder}/documents", documents, "year")
         orders = f"order_id string, amount double, {source}, documents bigint, bucket int"
-        self.orders = MergedTable(spark, f"{folder}/orders", orders, "bucket")
+        self.orders = MergedTable(spark, f"{folder}/orders", orders, "bucket", self._keep_latest)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         year = F.coalesce(F.year("issued_at"), F.lit(0))
@@ -63,14 +66,13 @@ class OrderAmounts(BucketedJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         fresh = self.documents.append_new(batch_id, batch.where(F.col("amounts").isNotNull()), "doc_id")
         orders = fresh.select("doc_id", "issued_at", F.lit(1).alias("documents"), F.inline("amounts"))
-        self.orders.merge(batch_id, self.with_bucket(orders, "order_id"), self._keep_latest)
+        self.orders.merge(batch_id, self.with_bucket(orders, "order_id"))
 
     @staticmethod
-    def _keep_latest(stored: DataFrame, new: DataFrame) -> DataFrame:
+    def _keep_latest(orders: DataFrame) -> DataFrame:
         latest = F.max(F.struct("issued_at", "doc_id", "amount"))
         return (
-            stored.unionByName(new)
-            .groupBy("order_id", "bucket")
+            orders.groupBy("order_id", "bucket")
             .agg(latest.alias("latest"), F.sum("documents").alias("documents"))
             .select("order_id", "bucket", "latest.*", "documents")
         )

@@ -6,6 +6,7 @@ where a month of readings is too much to go through in one batch.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 from typing import Literal
 
@@ -31,14 +32,15 @@ class CorrectedReadings(IncrementalJob):
         self.fields = fields
         report = "station string, ts timestamp_ntz, report_type string, line_id bigint, received_at timestamp_ntz"
         schema = f"{report}, {value_schema(fields)}, {period} string"
-        self.readings = MergedTable(spark, f"{folder}/readings", schema, period)
+        newest = functools.partial(newest_per_key, keys=(*REPORT_KEY, period))
+        self.readings = MergedTable(spark, f"{folder}/readings", schema, period, newest)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         readings = dated_readings(arrivals, self.fields, keep=[text("REPORT_TYPE").alias("report_type"), *VERSION])
         return readings.to(self.readings.schema)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.readings.merge(batch_id, batch, lambda stored, new: newest_per_key(stored.unionByName(new), REPORT_KEY))
+        self.readings.merge(batch_id, batch)
 
     def result(self) -> DataFrame:
         return self.readings.read().drop(self.readings.partition)

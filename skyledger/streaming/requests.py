@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from skyledger.operators.listings import listed_files
 from skyledger.operators.requests import match_archives, with_defaults
 from skyledger.sources.stores import AppendedTable, MergedTable
-from skyledger.streaming.job import BucketedJob, IncrementalJob, replace_by_key
-from skyledger.workspace import cached
+from skyledger.streaming.job import BucketedJob, latest_batch_wins
+from skyledger.workspace import cached, materialize
 
 
 def requests_and_landings(run_requests: DataFrame, landed: DataFrame) -> DataFrame:
@@ -20,37 +20,44 @@ def requests_and_landings(run_requests: DataFrame, landed: DataFrame) -> DataFra
     )
 
 
-class WaitingRequests(IncrementalJob):
+class WaitingRequests(BucketedJob):
     """Keeps every request in ``requests`` with the archive that it gets, or as pending while there is none.
 
     A stream-to-stream join could neither pick one archive nor take it back when a better one is reported late. So each
-    batch matches its own requests, and the stored ones that its archives could concern, against all ``landings``.
+    batch matches its own requests, and the stored ones that its archives could concern, against the ``landings`` at
+    their paths. Both tables are divided by path, and only the rows of the batch's paths are shuffled.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        landing = "archive_id bigint, path string, landed_at timestamp_ntz"
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
+        super().__init__(spark, folder, buckets)
+        landing = "archive_id bigint, path string, landed_at timestamp_ntz, bucket int"
         request = "request_id bigint, path string, requested_at timestamp_ntz"
-        outcome = "status string, archive_id bigint, waited_seconds bigint"
-        self.landings = AppendedTable(spark, f"{folder}/landings", landing)
-        self.requests = MergedTable(spark, f"{folder}/requests", f"{request}, {outcome}, year int", "year")
+        outcome = "status string, archive_id bigint, waited_seconds bigint, bucket int"
+        newest = latest_batch_wins("request_id", "path")
+        self.landings = AppendedTable(spark, f"{folder}/landings", landing, "bucket")
+        self.requests = MergedTable(spark, f"{folder}/requests", f"{request}, {outcome}", "bucket", newest)
+
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        return self.with_bucket(arrivals, "path")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        landed = batch.where(F.col("request_id").isNull()).select("archive_id", "path", "landed_at")
-        self.landings.append(batch_id, landed)
+        batch = materialize(batch)
+        landed = batch.where(F.col("request_id").isNull()).select("archive_id", "path", "landed_at", "bucket")
+        self.landings.append(batch_id, landed.hint("rebalance", "bucket"))
 
         asked = ["request_id", "path", "requested_at"]
         concerned = (
-            self.requests.read()
+            self.requests.read(self.landings.partitions_of(landed))
+            .join(landed, "path", "left_semi")
             .join(landed.groupBy("path").agg(F.min("landed_at").alias("since")), "path")
             .where((F.col("status") != "ready") | (F.col("requested_at") >= F.col("since")))
         )
         unsettled = concerned.select(asked).union(batch.where(F.col("request_id").isNotNull()).select(asked))
-        matched = match_archives(unsettled, self.landings.read()).withColumn("year", F.year("requested_at"))
-        self.requests.merge(batch_id, matched, replace_by_key(["request_id"]))
+        landings = self.landings.read(self.landings.partitions_of(batch)).join(batch, "path", "left_semi")
+        self.requests.merge(batch_id, self.with_bucket(match_archives(unsettled, landings), "path"))
 
     def result(self) -> DataFrame:
-        return self.requests.read().drop("year")
+        return self.requests.read().drop("bucket")
 
 
 class NewFiles(BucketedJob):
@@ -61,8 +68,8 @@ class NewFiles(BucketedJob):
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
         super().__init__(spark, folder, buckets)
         schema = "url string, first_seen timestamp_ntz, last_seen timestamp_ntz, pages bigint, bucket int"
-        self.sightings = MergedTable(spark, f"{folder}/sightings", schema, "bucket")
-        self.queue = AppendedTable(spark, f"{folder}/queue", "url string")
+        self.sightings = MergedTable(spark, f"{folder}/sightings", schema, "bucket", latest_batch_wins("url", "bucket"))
+        self.queue = AppendedTable(spark, f"{folder}/queue", "url string, bucket int", "bucket")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         seen = F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen")
@@ -72,8 +79,8 @@ class NewFiles(BucketedJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            self.queue.append_new(batch_id, batch.select("url"), "url")
-            self.sightings.merge(batch_id, batch, replace_by_key(["url"]))
+            self.queue.append_new(batch_id, batch.select("url", "bucket"), "url")
+            self.sightings.merge(batch_id, batch)
 
     def result(self) -> DataFrame:
         return self.sightings.read().drop("bucket")

@@ -212,6 +212,58 @@ def replace_republished_archives(data_dir):
             yield path, name, versions[-1]["archive_id"], change, len(readings_in([now.get(name, "")]))
 
 
+def watch_archive_runs(data_dir):
+    columns = [field.column for field in DEFAULT_FIELDS]
+    for path, rows in current_readings(data_dir).items():
+        for place, own in grouped(((row["LATITUDE"], row["LONGITUDE"]), row) for row in rows).items():
+            in_order = sorted([row[name] for name in ["DATE", *columns]] for row in own)
+            for position, (_, *cells) in enumerate(in_order, 1):
+                yield path, "readings", *place, position, *map(number, cells)
+            for position, (_, month) in enumerate(sorted(by_month(own).items()), 1):
+                means = (mean(number(row[name]) for row in month) for name in columns)
+                yield path, "averages", *place, position, *means
+
+
+def archive_freshness(data_dir):
+    urls = served(data_dir)
+    files = [file for file in load(data_dir, "station_files") if file["url"] in urls]
+    files.sort(key=lambda file: (datetime.datetime.max - (file["modified_at"] or datetime.datetime.min), file["url"]))
+    ends = (["", *file["url"].split("/")][-2:] for file in files)
+    named = grouped(((folder, urllib.parse.unquote(name)), file) for (folder, name), file in zip(ends, files))
+    for path, (*_, current) in versions_by_path(data_dir).items():
+        year = re.match("[0-9]{4}", path.split("/")[-1])
+        for name, content in current["members"].items():
+            sources = named[year and year[0], name]
+            identical = [file for file in sources if file["content"].encode() == content]
+            newer = [file for file in sources if (file["modified_at"] or datetime.datetime.min) > current["landed_at"]]
+            status = "no_source" if not sources else "current" if identical else "stale" if newer else "differs"
+            best = (identical or sources or [{}])[0]
+            yield path, name, current["archive_id"], len(sources), status, best.get("url"), best.get("modified_at")
+
+
+def recover(text):
+    """Rows of position, repair, station, ts, lat, lon and the default fields, if the file needs and allows mending."""
+    first, *others = [cells_of(line) for line in re.split(r"\r?\n", text.removeprefix("\ufeff")) if line] or [[]]
+    if {"STATION", "DATE", "LATITUDE", "LONGITUDE"} <= set(first) and len(set(first)) == len(first):
+        repair, names, lines = "by_name", first, [] if parse(text) else others
+    elif len(first) == len(FILE_COLUMNS) and time_of(first[1]):
+        repair, names, lines = "headerless", FILE_COLUMNS, [first, *others]
+    else:
+        return
+    rows = (dict(zip(names, cells)) for cells in lines if len(cells) == len(names))
+    for position, row in enumerate((row for row in rows if row["LATITUDE"] != "LATITUDE" and time_of(row["DATE"])), 1):
+        values = (number(row.get(field.column)) for field in DEFAULT_FIELDS)
+        yield position, repair, row["STATION"], time_of(row["DATE"]), row["LATITUDE"], row["LONGITUDE"], *values
+
+
+def recover_rejected_files(data_dir):
+    for url, text in served(data_dir).items():
+        yield from (("file", url, "", *row) for row in recover(text))
+    for path, (*_, current) in versions_by_path(data_dir).items():
+        for name, content in current["members"].items():
+            yield from (("archive", path, name, *row) for row in recover(content.decode(errors="replace")))
+
+
 def thin(counts: Counter):
     shown = []
     for place in sorted(counts, key=lambda place: (-counts[place], place)):

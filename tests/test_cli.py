@@ -1,11 +1,11 @@
 """The command line, from files on disk to files on disk."""
 
 import os
+from pathlib import Path
 
 import pytest
 
 from skyledger import cli
-from skyledger.plans import acquisition
 from skyledger.sources.downloads import table_fetcher
 from tests.building import at, csv_text, row, table, zip_bytes
 from tests.comparing import assert_rows
@@ -33,9 +33,10 @@ def test_queries_are_listed_and_run(run, read, sample_dir, capsys):
 
 def test_from_a_site_to_pictures(spark, run, read, tmp_path, monkeypatch):
     site = [("site/2004/", 200, None, "<a href=a.csv>"), ("site/2004/a.csv", 200, None, TEXT)]
-    for module in (cli, acquisition):
-        monkeypatch.setattr(module, "network_fetcher", lambda: table_fetcher(table(spark, "station_files", site)))
-    run("acquire --url site --year 2004 --num-files 1 --archive-dir @/archives")
+    fetcher, connections = table_fetcher(table(spark, "station_files", site)), []
+    monkeypatch.setattr(cli, "network_fetcher", lambda count: connections.append(count) or fetcher)
+    run("acquire --url site --year 2004 --num-files 1 --archive-dir @/archives --connections 64")
+    assert connections == [64]
     run("analyze --archive-path @/archives/2004.zip --req-fields DryBulb --output-dir @/run")
     assert "DryBulbTemperature Heatmap" in (tmp_path / "run/plots/DryBulbTemperature_heatmap_plot.svg").read_text()
     run("map-averages --run-dirs @/run --req-fields DryBulb --output-dir @/again")
@@ -58,9 +59,16 @@ def test_commands_on_station_files(run, read, tmp_path):
 def test_maps_follow_an_archive_that_is_overwritten_in_place(run, read, tmp_path):
     archive = tmp_path / "in" / "2004 [a].zip"
     archive.parent.mkdir()
-    for stamp, dry in [(1000, 10), (1000, 10), (1000.5, 30)]:
+    watch = ["watch-maps", "--archive-path", str(archive), "--output-dir", str(tmp_path / "out"), "--once"]
+    cli.main(watch)
+    for stamp, dry in [(1000, 10), (1000, 10), (999.5, 30)]:
         archive.write_bytes(zip_bytes({"a.csv": csv_text([row(dry=dry)])}))
         os.utime(archive, (stamp, stamp))
-        run("watch-maps --archive-dir @/in --output-dir @/out --once")
+        cli.main(watch)
         assert_rows(read("out/layers").select("value"), [(float(dry),)])
+        (folder,) = tmp_path.glob("out/runs/run=*")
+        for name, vector in [("result.txt", f"['{dry}', '', '']"), ("averages.txt", f"[{dry}.0, nan, nan]")]:
+            assert "".join(map(Path.read_text, folder.glob(f"{name}/*.txt"))) == f"('10.5', '20.5', [{vector}])\n"
     assert read("out/landings").count() == 2
+    run(f"map-averages --run-dirs {folder} --output-dir @/again")
+    assert_rows(read("again/layers").select("value"), [(30.0,)])

@@ -99,6 +99,9 @@ def test_yearly_maps_go_on_from_the_archives_without_fetching(spark, tmp_path):
     assert not site.asked
     assert_rows(stored(spark, tmp_path, "layers/year=2002").select("title", "value"), [("WindSpeed Heatmap", 5.0)])
 
+    other_year = yearly_maps.listing_to_heatmap(pages.replace(2002, 2003, ["year"]), site, str(tmp_path), "WindSpeed")
+    assert_rows(other_year.select("year", "value"), [(2003, 5.0)])
+
 
 def test_requests_draw_uniformly_and_independently(spark, tmp_path):
     pages = table(spark, "listing_pages", [(1, f"{SITE}/2002", 2002, at(), listing(*(f"{n}.csv" for n in range(5))))])

@@ -2,8 +2,10 @@
 
 import csv
 import gzip
+import hashlib
 import io
 import random
+import re
 import urllib.error
 import urllib.request
 import zipfile
@@ -22,7 +24,7 @@ from skyledger.sources.files import export_files
 from tests.building import at, csv_line, csv_text, damaged_zip, row, table, zip_bytes
 from tests.comparing import assert_rows, rows_of
 
-TRICKY = '",\\\' \t\r\0#aé\U0001f600\ufeff\x85\u2028'
+TRICKY = '",\\\' \t\r\0#aé\U0001f600\ufeff\x85\u2028\ufffe\uffff'
 
 
 def tricky_rows(count, characters):
@@ -63,13 +65,14 @@ def test_large_files_are_read_in_splits_with_the_same_result(spark, tmp_path):
     (tmp_path / "good one.csv").write_text("\ufeff\r\n" + csv_text([*rows, "bad"], newline="\r\n"))
     (tmp_path / "latin.csv").write_text(csv_text(rows), encoding="latin-1")
     (tmp_path / "late-header.csv").write_text(csv_text(rows, header="notes") + csv_text(rows))
+    (tmp_path / "blank.csv").write_text("\r\n" * 20_000)
     (tmp_path / "small.csv").write_text(csv_text(rows[:1]))
     (tmp_path / "other.txt").write_text(csv_text(rows))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "30000")
 
     def read(**limit):
-        return station_csv.read_station_folder(session, str(tmp_path), columns_for([DRY]), **limit).drop("line_number")
+        return station_csv.read_station_folder(session, str(tmp_path), columns_for([DRY]), **limit)
 
     assert station_csv.sound_rows(read()).count() == 601
     assert_rows(read(whole_file_bytes=10_000), rows_of(read()))
@@ -80,8 +83,8 @@ def test_large_archives_are_read_in_slices_with_the_same_result(spark, tmp_path)
     (tmp_path / "large one.zip").write_bytes(zip_bytes(members, zipfile.ZIP_STORED))
     (tmp_path / "damaged-at-the-end.zip").write_bytes(damaged_zip(dict(members)))
     (tmp_path / "small.zip").write_bytes(zip_bytes(members[:1], zipfile.ZIP_BZIP2))
-    whole = archives.unpack_files(archives.find_archives(spark, str(tmp_path)))
-    sliced = archives.unpack_files(archives.find_archives(spark, str(tmp_path), 40_000), 40_000)
+    whole = archives.unpack(archives.find_archives(spark, str(tmp_path)), digests=True)
+    sliced = archives.unpack(archives.find_archives(spark, str(tmp_path)), digests=True, slice_bytes=40_000)
     assert_rows(whole.groupBy("fault").agg(F.count("member")), [(None, 12), ("unreadable", 0)])
     assert_rows(sliced, rows_of(whole))
 
@@ -89,10 +92,60 @@ def test_large_archives_are_read_in_slices_with_the_same_result(spark, tmp_path)
 def test_long_members_come_in_pieces_that_lose_no_line(spark):
     rows = tricky_rows(200, TRICKY)
     rejected = csv_text([FILE_COLUMNS] * 9 + rows, header="x")
-    content = zip_bytes({"a.csv": "\ufeff\n" + csv_text(rows), "b.csv": rejected})
+    content = zip_bytes({"a.csv": "\ufeff\n" + csv_text([*rows, "bad"]), "b.csv": rejected})
     members = archives.unpack(spark.createDataFrame([(1, content)], "id int, content binary"), piece_bytes=5000)
     assert members.where(F.col("member") == "a.csv").count() > 10
-    assert_rows(station_csv.sound_rows(station_csv.parse_files(archives.station_texts(members))), cells(rows))
+    lines = station_csv.parse_files(archives.station_texts(members))
+    assert_rows(station_csv.sound_rows(lines), cells(rows))
+    assert_rows(station_csv.faults(lines, "line_number"), [(203, "wrong_cell_count", "bad"), (1, "bad_header", "x")])
+
+
+def test_empty_and_hidden_files_are_accounted_for(spark, tmp_path):
+    for name in ("plain", "_x", ".y"):
+        (tmp_path / f"{name}.csv").write_text(csv_text([row(station=name)]))
+        (tmp_path / f"{name}.zip").write_bytes(zip_bytes({f"{name}.csv": ""}))
+    for name in ("empty.csv", "empty.zip"):
+        (tmp_path / name).touch()
+    lines = station_csv.read_station_folder(spark, str(tmp_path), columns_for([]))
+    assert_rows(station_csv.sound_rows(lines).select("STATION"), [("plain",), ("_x",), (".y",)])
+    assert_rows(station_csv.faults(lines, "file"), [(f"file:{tmp_path}/empty.csv", "empty", "")])
+    members = archives.station_texts(archives.unpack(archives.find_archives(spark, f"{tmp_path}/*.zip")), "member")
+    expected = [("plain.csv", None), ("_x.csv", None), (".y.csv", None), (None, "unreadable")]
+    assert_rows(members.select("member", "fault"), expected)
+
+
+def test_a_file_that_is_overwritten_after_it_was_listed_is_not_read(spark, tmp_path):
+    (tmp_path / "a.zip").write_bytes(zip_bytes({"a.csv": "old"}))
+    listed = archives.find_archives(spark, str(tmp_path))
+    (tmp_path / "a.zip").write_bytes(zip_bytes({"a.csv": "newer"}))
+    assert_rows(archives.unpack(listed).select("fault"), [("unreadable",)])
+
+
+@pytest.mark.parametrize(("held_bytes", "inflations"), [(1000, 1), (0, 2)])
+def test_one_inflation_gives_checksum_digest_and_text(monkeypatch, held_bytes, inflations):
+    content, opened, real_open = zip_bytes({"a.csv": "text", "notes.txt": "more"}), [], zipfile.ZipFile.open
+    monkeypatch.setattr(zipfile.ZipFile, "open", lambda self, entry: opened.append(entry) or real_open(self, entry))
+    monkeypatch.setattr(archives, "_HELD_BYTES", held_bytes)
+    _, member, _ = archives._members(io.BytesIO(content), archives._Wanted(100, digests=True))
+    assert (member.text, member.sha256) == ("text", hashlib.sha256(b"text").hexdigest())
+    assert sorted(entry.filename for entry in opened) == ["a.csv"] * inflations + ["notes.txt"]
+
+
+def test_replaced_archives_are_neither_inflated_nor_shuffled(spark, capsys):
+    sound, tried = zip_bytes({"a.csv": "text"}), []
+    contents = {"p": [sound] * 3, "q": [sound, sound, b""], "r": [sound, sound, None, b"", b"x"], "s": [None]}
+    versions = [(path, at(days=day), content) for path, each in contents.items() for day, content in enumerate(each)]
+
+    def read(chosen):
+        tried.extend(archive.archive_id for archive in chosen.collect())
+        chosen.explain("formatted")
+        return archives.list_members(chosen)
+
+    current = archives.read_current(table(spark, "year_archives", [(n, *v) for n, v in enumerate(versions)]), read)
+    assert_rows(current.rows.where("member = 'a.csv'").select("path", "archive_id"), [("p", 2), ("q", 4), ("r", 7)])
+    assert_rows(current.unreadable.select("archive_id"), [(5,), (8,), (9,), (10,), (11,)])
+    assert len(tried) == len(set(tried)) and not {0, 1, 3} & set(tried)
+    assert not re.search(r"Exchange\nInput .*content", capsys.readouterr().out)
 
 
 def test_no_damage_to_an_archive_fails_the_job(spark):
@@ -107,16 +160,21 @@ def test_no_damage_to_an_archive_fails_the_job(spark):
 
 
 def test_archives_hold_their_files_under_harmless_unique_names(spark, tmp_path):
-    urls = ["s/a.csv", "t/a.csv", "s/..%2F..%2Fup.csv", "s/b%5Cc%00.csv", "s/.csv/.."]
+    urls = ["s/a.csv", "t/a.csv", "s/..%2F..%2Fup.csv", "s/b%5Cc%00.csv", "s/.csv/..", f"s/{'n' * 300}.csv"]
     files = [("x/1.zip", url, url.encode()) for url in urls] + [("2.zip", None, None)]
     written = write_archives(spark.createDataFrame(files, "archive string, url string, content binary"), str(tmp_path))
     archive = zipfile.ZipFile(tmp_path / "x/1.zip")
     assert {each.url: archive.read(each.member).decode() for each in written.collect()} == {url: url for url in urls}
-    assert {"a.csv", ".._.._up.csv.nested", "b_c_.csv", "_"} < set(archive.namelist())
+    assert {f"{'n' * 300}.csv", "a.csv", ".._.._up.csv.nested", "b_c_.csv", "_"} < set(archive.namelist())
     assert zipfile.ZipFile(tmp_path / "2.zip").namelist() == []
     assert sorted(path.name for path in tmp_path.rglob("*")) == ["1.zip", "2.zip", "x"]
 
 
+def test_a_name_that_is_too_long_for_an_archive_is_reported(spark, tmp_path):
+    files = spark.createDataFrame([("1.zip", "é" * 40_000, b"text")], "archive string, url string, content binary")
+    assert_rows(write_archives(files, str(tmp_path)), [("1.zip", "é" * 40_000, None, None)])
+
+
 def test_exported_files_cannot_leave_their_folder(spark, tmp_path):
     with pytest.raises(PySparkException, match="not a plain file name"):
         export_files(spark.createDataFrame([("../a.csv", "text")], ["name", "content"]), str(tmp_path / "out"))
@@ -138,23 +196,24 @@ def test_bundles_keep_every_cell_and_replace_only_their_own_years(spark, tmp_pat
     assert sorted(zipped) == sorted([each.get(name, "") for name in FILE_COLUMNS] for each in [old, *rows])
 
 
-def test_readings_text_is_ordered_escaped_and_continued(spark):
-    rows = [row(at(hours=2), dry="91s"), row(at(hours=1), dry="it's", wind="a\\"), row(None, wind=" 3")]
+@pytest.mark.parametrize("per_piece", [1, 2, 1000])
+def test_a_location_has_one_ordered_and_escaped_line_however_many_pieces(spark, tmp_path, per_piece):
+    rows = [row(at(hours=2), dry="91s"), row(at(hours=1), dry="it's", wind="a\\"), row(None, wind=" 3"), row(lat=1)]
     raw = raw_readings(table(spark, "observations", rows), [DRY, WIND])
-    first, second, third = "['', ' 3']", r"['it\'s', 'a\\']", "['91s', '']"
-    whole = [(f"('10.5', '20.5', [{first}, {second}, {third}])",)]
-    continued = [(f"('10.5', '20.5', [{first}, {second}])",), (f"('10.5', '20.5', [{third}])",)]
-    assert_rows(result_text.readings_lines(raw, [DRY, WIND]).select("line"), whole)
-    assert_rows(result_text.readings_lines(raw, [DRY, WIND], per_line=2).select("line"), continued)
+    (tmp_path / "text").mkdir()
+    (tmp_path / "text/part-00099.txt").write_text("of an earlier run")
+    result_text.write_text(result_text.readings_pieces(raw, [DRY, WIND], per_piece=per_piece), str(tmp_path), "text")
+    lines = sorted(line for shard in tmp_path.glob("text/*.txt") for line in shard.read_text().splitlines())
+    assert lines == ["('1', '20.5', [['', '']])", r"('10.5', '20.5', [['', ' 3'], ['it\'s', 'a\\'], ['91s', '']])"]
 
 
 def test_averages_text_keeps_every_digit(spark, tmp_path):
     values = [1 / 3, -1e-300, 1e22, None, 123456789.125]
-    rows = [("it's\r", "\\", f"2004-0{n}", value) for n, value in enumerate(values, 1)]
+    rows = [("it's\r\n", "\\n", f"2004-0{n}", value) for n, value in enumerate(values, 1)]
     write_averages_text(spark.createDataFrame(rows, ["lat", "lon", "month", "dry"]), [DRY], str(tmp_path))
     lines = read_result_text(spark, str(tmp_path), result_text.AVERAGES_TEXT, [DRY])
     vectors = sorted(rows_of(result_text.read_vectors(lines, [DRY], "lat", "lon")))
-    assert vectors == [("it's\r", "\\", n, value) for n, value in enumerate(values, 1)]
+    assert vectors == [("it's\r\n", "\\n", n, value) for n, value in enumerate(values, 1)]
 
 
 def test_executors_fetch_only_from_allowed_schemes(spark, tmp_path):

@@ -7,6 +7,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from skyledger import workspace
+from skyledger.sources import stores
+from skyledger.sources.files import exists
 from skyledger.sources.stores import AppendedTable, MergedTable
 from tests.comparing import assert_rows
 
@@ -17,49 +19,68 @@ class Stopped(Exception):
     """Stands for the application being killed."""
 
 
-def add_up(stored, changes):
-    return stored.unionByName(changes).groupBy("key", "year").agg(F.sum("amount").alias("amount"))
+def add_up(changes):
+    return changes.groupBy("key", "year").agg(F.sum("amount").alias("amount"))
 
 
 @pytest.fixture
 def totals(spark, tmp_path):
-    stored = MergedTable(spark, str(tmp_path / "totals"), SCHEMA, "year")
-    stored.merge(0, spark.createDataFrame([("a", 1, 2003), ("b", 1, 2004)], SCHEMA), add_up)
+    stored = MergedTable(spark, str(tmp_path / "totals"), SCHEMA, "year", add_up)
+    stored.merge(0, spark.createDataFrame([("a", 1, 2003), ("b", 1, 2004)], SCHEMA))
     return stored
 
 
-def test_a_batch_counts_once_and_touches_only_its_partitions(spark, totals):
-    untouched, changes = totals.read([2003]).inputFiles(), spark.createDataFrame([("b", 5, 2004)], SCHEMA)
+def test_a_batch_counts_once_and_writes_only_its_own_rows(spark, totals):
+    untouched, changes = set(totals.read().inputFiles()), spark.createDataFrame([("b", 5, 2004)], SCHEMA)
     for batch_id in (1, 1, 2, 1, 0):
-        totals.merge(batch_id, changes, add_up)
-    assert_rows(spark.read.parquet(totals.path), [("a", 1, 2003), ("b", 11, 2004)])
-    assert totals.read([2003]).inputFiles() == untouched
+        totals.merge(batch_id, changes)
+    assert_rows(totals.read(), [("a", 1, 2003), ("b", 11, 2004)])
+    assert untouched < set(totals.read().inputFiles()) and totals.changes.read().count() == 4
 
 
 def test_a_batch_that_fails_while_merging_changes_nothing(spark, totals):
     changes = spark.createDataFrame([("b", 5, 2004)], SCHEMA)
     with pytest.raises(PySparkException, match="lost"):
-        totals.merge(1, changes, lambda stored, new: new.withColumn("key", F.raise_error("lost").cast("string")))
+        totals.merge(1, changes.withColumn("key", F.raise_error("lost").cast("string")))
     assert_rows(totals.read(), [("a", 1, 2003), ("b", 1, 2004)])
-    totals.merge(1, changes, add_up)
+    totals.merge(1, changes)
     assert_rows(totals.read(), [("a", 1, 2003), ("b", 6, 2004)])
 
 
-@pytest.mark.parametrize(("next_batch", "expected"), [(1, 6), (2, 11)])
-def test_a_batch_that_is_stopped_while_publishing_is_finished(spark, totals, monkeypatch, next_batch, expected):
-    def stop_half_way(partitions, rows):
-        MergedTable.overwrite(totals, partitions, rows.where(F.col("year") == 2003))
+def test_a_batch_that_is_stopped_while_publishing_must_be_finished_first(spark, totals, monkeypatch):
+    def stop_half_way(batch_id, rows):
+        AppendedTable.append(totals.changes, batch_id, rows.where(F.col("year") == 2003))
         raise Stopped
 
     changes = spark.createDataFrame([("a", 5, 2003), ("b", 5, 2004)], SCHEMA)
-    monkeypatch.setattr(totals, "overwrite", stop_half_way)
+    monkeypatch.setattr(totals.changes, "append", stop_half_way)
     with pytest.raises(Stopped):
-        totals.merge(1, changes, add_up)
-    assert_rows(totals.read(), [("a", 6, 2003)])
+        totals.merge(1, changes)
+
+    restarted = MergedTable(spark, totals.path, SCHEMA, "year", add_up)
+    with pytest.raises(RuntimeError, match="batch 1 .* was interrupted"):
+        restarted.merge(2, changes)
+    for batch_id in (1, 2):
+        restarted.merge(batch_id, changes)
+    assert_rows(restarted.read(), [("a", 11, 2003), ("b", 11, 2004)])
+
+
+@pytest.mark.parametrize(("next_batch", "expected"), [(2, 11), (3, 16)])
+def test_a_compaction_that_is_stopped_is_finished(spark, totals, monkeypatch, next_batch, expected):
+    def stop_half_way(rows, path, *partition_by):
+        workspace.write_table(rows.limit(0), path, *partition_by)
+        raise Stopped
 
-    restarted = MergedTable(spark, totals.path, SCHEMA, "year")
-    restarted.merge(next_batch, changes, add_up)
-    assert_rows(restarted.read(), [("a", expected, 2003), ("b", expected, 2004)])
+    untouched, changes = totals.read([2003]).inputFiles(), spark.createDataFrame([("b", 5, 2004)], SCHEMA)
+    monkeypatch.setattr(stores, "COMPACT_AFTER", 3)
+    totals.merge(1, changes)
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(stores, "write_table", stop_half_way)
+        totals.merge(2, changes)
+    for batch_id in (next_batch, 1):
+        totals.merge(batch_id, changes)
+    assert_rows(totals.read(), [("a", 1, 2003), ("b", expected, 2004)])
+    assert totals.changes.read([2004]).count() == next_batch - 1 and totals.read([2003]).inputFiles() == untouched
 
 
 def test_appending_again_gives_the_same_new_rows(spark, tmp_path):
@@ -76,7 +97,19 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_the_scratch_tables_of_finished_steps_are_removed(spark):
+    earlier, made = workspace.materialize(spark.range(3)), []
+
+    def steps():
+        made.extend(workspace.run_together(spark, lambda: workspace.materialize(earlier)))
+        return made[0]
+
+    assert workspace.materialize_outcome(spark, steps).count() == earlier.count() == 3
+    assert not exists(spark, made[0].inputFiles()[0])
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))

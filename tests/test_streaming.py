@@ -6,11 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from skyledger.sources.archives import watch_archives
+from skyledger.sources import stores
 from skyledger.sources.tables import table_schema
-from skyledger.streaming.archives import ArchiveHeatmaps, ArchiveIngest, RepublishedArchives
+from skyledger.streaming.archives import ArchiveHeatmaps, ArchiveIngest, RepublishedArchives, WatchedRuns
 from skyledger.streaming.averages import LiveAverages, MonthlyTotals
 from skyledger.streaming.conditions import FrostSpells, LatestConditions, WindAlerts
+from skyledger.streaming.landings import LandingLog
 from skyledger.streaming.orders import DailyOrderTotals, OrderAmounts
 from skyledger.streaming.readings import CorrectedReadings, DistinctReadings
 from skyledger.streaming.replay import replay_table
@@ -151,7 +152,7 @@ def test_the_first_run_fixes_the_number_of_buckets(spark, tmp_path):
 def test_each_url_is_queued_once(feed):
     first = [(1, "s", 2002, at(days=1), "<a href=1.csv><a href=1.csv>")]
     job = feed.both(NewFiles, "listing_pages", first, [(2, "s/", 2002, at(), "<a href=1.csv><a href=2.csv>")])
-    assert_rows(job.queue.read(), [("s/1.csv", 0), ("s/2.csv", 1)])
+    assert_rows(job.queue.read().drop("bucket"), [("s/1.csv", 0), ("s/2.csv", 1)])
     assert_rows(job.result(), [("s/1.csv", at(), at(days=1), 2), ("s/2.csv", at(), at(), 1)])
 
 
@@ -168,15 +169,35 @@ def test_requests_keep_waiting_across_a_restart(feed):
 
 
 def test_arriving_archives_are_appended_once_and_faults_set_aside(spark, feed, tmp_path):
-    inbox = tmp_path / "inbox"
-    inbox.mkdir()
-    (inbox / "1.zip").write_bytes(archive_of(a=1))
-    feed.run(ArchiveIngest, watch_archives(spark, str(inbox)))
-    (inbox / "2.zip").write_bytes(zip_bytes({"b.csv": csv_text([row(lat=2), "short"])}))
-    (inbox / "3.zip").write_bytes(damaged_zip({"c.csv": csv_text([row()])}))
-    job = feed.run_with_a_stop(ArchiveIngest, watch_archives(spark, str(inbox)))
+    inbox, log = tmp_path / "inbox", LandingLog(spark, str(tmp_path / "log"))
+
+    def landed(**contents):
+        inbox.mkdir(exist_ok=True)
+        for name, content in contents.items():
+            (inbox / f"{name}.zip").write_bytes(content)
+        log.record(str(inbox))
+        return log.stream()
+
+    feed.run(ArchiveIngest, landed(one=archive_of(a=1), slow=b"", empty=b""))
+    partly_bad = zip_bytes({"b.csv": csv_text([row(lat=2), "short"])})
+    damaged = damaged_zip({"c.csv": csv_text([row()])})
+    job = feed.run_with_a_stop(ArchiveIngest, landed(one=archive_of(a=1), slow=partly_bad, _damaged=damaged))
     assert_rows(job.result().select("member", "LATITUDE"), [("a.csv", "1"), ("b.csv", "2")])
-    assert_rows(job.quarantine.read().select("member", "reason"), [("b.csv", "wrong_cell_count"), (None, "unreadable")])
+    faults = [("b.csv", "wrong_cell_count"), *[(None, "unreadable")] * 3]
+    assert_rows(job.quarantine.read().select("member", "reason"), faults)
+
+
+def test_a_watched_run_has_only_the_texts_of_its_newest_readable_archive(feed):
+    paths = ["newer", "older", "unreadable", "emptied"]
+    first = [(n, path, at(days=1), archive_of(a=1)) for n, path in enumerate(paths)]
+    newer, older = (10, "newer", at(days=2), archive_of(a=2)), (11, "older", at(), archive_of(a=2))
+    second = [newer, newer, older, (12, "unreadable", at(days=2), b""), (13, "emptied", at(days=2), archive_of())]
+    job = feed.both(WatchedRuns, "year_archives", first, second)
+    current = [("newer", 2.0), ("older", 1.0), ("unreadable", 1.0)]
+    expected = [(path, kind, 1, dry) for path, dry in current for kind in ("readings", "averages")]
+    assert_rows(job.vectors().select("path", "kind", "position", "dry"), expected)
+    assert_rows(job.result().select("path", "value"), current)
+    assert_rows(job.quarantine.read().select("archive_id", "reason"), [(12, "unreadable")])
 
 
 def test_maps_follow_the_newest_readable_archive(feed):
@@ -204,6 +225,33 @@ def test_republished_members_are_inserted_replaced_and_deleted(feed):
     assert_rows(job.changes(), [*changes, ("q", "only.csv", 4, "removed", 0)])
 
 
+def test_an_unchanged_member_is_not_written_again_and_a_replaced_one_is_compacted_away(feed, monkeypatch):
+    monkeypatch.setattr(stores, "COMPACT_AFTER", 3)
+    for day, (dry, stored_rows) in enumerate([(2, 2), (2, 2), (3, 3), (2, 2)]):
+        landed = feed.deliver("year_archives", [(day, "p", at(days=day), archive_of(same=1, other=dry))])
+        job = feed.run(RepublishedArchives, landed)
+        assert job.readings.changes.read().count() == stored_rows
+    assert_rows(job.result().select("member", "LATITUDE"), [("same.csv", "1"), ("other.csv", "2")])
+
+
+@pytest.mark.parametrize(
+    ("kind", "name", "delivery", "table_of"),
+    [
+        (OrderAmounts, "order_documents", lambda n: (n, at(), f'{{"{n % 50}": 1}}'), lambda job: job.orders),
+        (CorrectedReadings, "observations", lambda n: row(at(hours=n % 50)), lambda job: job.readings),
+        (LiveAverages, "observations", lambda n: row(lat=n % 50, dry=n), lambda job: job.monthly.totals),
+        (LatestConditions, "observations", lambda n: row(at(hours=n), n % 50, dry=n), lambda job: job.latest),
+        (NewFiles, "listing_pages", lambda n: (n, "s", 0, at(), f"<a href={n % 50}.csv>"), lambda job: job.sightings),
+    ],
+)
+def test_a_small_batch_writes_only_its_own_rows(feed, kind, name, delivery, table_of):
+    job = feed.run(kind, feed.deliver(name, [delivery(n) for n in range(50)]))
+    before = set(table_of(job).read().inputFiles())
+    stored = table_of(feed.run(kind, feed.deliver(name, [delivery(50)])))
+    assert before < set(stored.read().inputFiles())
+    assert (stored.changes.read().count(), stored.read().count()) == (51, 50)
+
+
 REDELIVERED = (1, at(hours=5), '{"a": 1, "b": 2}')
 DOCUMENTS = [REDELIVERED], [REDELIVERED, (2, at(), '{"a": 7}'), (3, at(), "")]
 
