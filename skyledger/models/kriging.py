@@ -32,11 +32,13 @@ _LAPSE_PRIOR = 1e6
 _DISTANCE_BINS = 12
 _ENTRIES_AT_ONCE = 2_000_000
 
+# The grid of ground heights has this many cells around the globe, counted from the south-west corner.
+_GROUND_COLUMNS = 720
 
-class SpatialModel(NamedTuple):
-    """How temperature varies: by ``lapse`` °F per metre of height, and along an exponential variogram in °F²."""
 
-    lapse: float = STANDARD_LAPSE
+class Variogram(NamedTuple):
+    """How a temperature varies with distance, along an exponential curve in °F²."""
+
     nugget: float = 1.0
     sill: float = 25.0
     range_km: float = 500.0
@@ -46,10 +48,22 @@ class SpatialModel(NamedTuple):
         return self.sill * np.exp(-km / self.range_km)
 
 
+class SpatialModel(NamedTuple):
+    """Temperature changes by ``lapse`` °F per metre of height, and ``at_sea_level`` is what varies besides.
+
+    ``at_stations`` is how the temperatures vary as they are measured, so it also holds lapse² times the variation of
+    the stations' heights.
+    """
+
+    lapse: float
+    at_stations: Variogram
+    at_sea_level: Variogram
+
+
 def monthly_sites(readings: DataFrame, site_km: float = 60.0) -> DataFrame:
     """Each month's sites: clump, x, y, position, locations, elevation and dry. Needs dry and the raw ELEVATION.
 
-    A site whose stations give no usable elevation is taken to lie at sea level.
+    A site whose stations give no usable elevation has none.
     """
     height = number("ELEVATION")
     sound = possible_temperature("dry")
@@ -71,88 +85,126 @@ def monthly_sites(readings: DataFrame, site_km: float = 60.0) -> DataFrame:
             F.degrees(F.atan2(y, x)).alias("x"),
             F.degrees(F.atan2(z, F.hypot(x, y))).alias("y"),
             F.count("*").alias("locations"),
-            F.coalesce(F.avg("elevation"), F.lit(0.0)).alias("elevation"),
+            F.avg("elevation").alias("elevation"),
             F.avg("dry").alias("dry"),
         )
     )
     return sites.withColumn("position", position("y", "x"))
 
 
+def _fit_variogram(pairs: np.ndarray, distance: np.ndarray, squares: np.ndarray, km: float) -> Variogram:
+    """The curve that best fits each distance bin's sum of squared differences over its number of pairs."""
+    if not pairs.any():
+        return Variogram()
+    semivariance = squares / (2 * np.maximum(pairs, 1))
+    weight, least = np.sqrt(pairs), max(0.01, 0.01 * semivariance.mean())
+
+    def fit(range_km: float) -> tuple[float, Variogram]:
+        design = np.column_stack([np.ones_like(distance), 1 - np.exp(-distance / range_km)])
+        parts = np.maximum(np.linalg.lstsq(design * weight[:, None], semivariance * weight)[0], least)
+        return pairs @ (design @ parts - semivariance) ** 2, Variogram(*map(float, (*parts, range_km)))
+
+    return min(map(fit, np.geomspace(km / 20, km * 4, 16)))[1]
+
+
 def learn_model(sites: DataFrame, km: float) -> SpatialModel:
-    """Fit the lapse rate and the variogram to the differences between same-month sites at most ``km`` apart.
+    """Fit the lapse rate and the variograms to the differences between same-month sites at most ``km`` apart.
 
-    Spark reduces the differences to a few sums per distance bin, and the curve is fitted to those dozen rows.
+    Spark reduces the differences to a few sums per distance bin, and the curves are fitted to those dozen rows. Sites
+    of unknown height count only towards the variogram of the measured temperatures.
     """
     apart = distance_km("position", "near.position")
     warmer, higher = F.col("dry") - F.col("near.dry"), F.col("elevation") - F.col("near.elevation")
+    of_all = F.count("*"), F.avg(apart), F.sum(warmer * warmer)
+    products = F.when(higher.isNotNull(), warmer * warmer), warmer * higher, higher * higher
     bins = (
         join_within(sites, sites, km, on=["month"])
         .where(F.col("clump") < F.col("near.clump"))
         .groupBy(F.floor(apart * _DISTANCE_BINS / km).alias("bin"))
-        .agg(F.count("*"), F.avg(apart), F.sum(warmer * warmer), F.sum(warmer * higher), F.sum(higher * higher))
+        .agg(*of_all, F.count(higher), *map(F.sum, products))
         .collect()
     )
-    if not bins:
-        return SpatialModel()
-    _, pairs, distance, warm_warm, warm_high, high_high = np.array(sorted(bins), dtype=float).T
-    lapse = (warm_high.sum() + STANDARD_LAPSE * _LAPSE_PRIOR) / (high_high.sum() + _LAPSE_PRIOR)
-    semivariance = (warm_warm - 2 * lapse * warm_high + lapse**2 * high_high) / (2 * pairs)
-    weight, least = np.sqrt(pairs), max(0.01, 0.01 * semivariance.mean())
-
-    def fit(range_km: float) -> tuple[float, SpatialModel]:
-        design = np.column_stack([np.ones_like(distance), 1 - np.exp(-distance / range_km)])
-        parts = np.maximum(np.linalg.lstsq(design * weight[:, None], semivariance * weight)[0], least)
-        return pairs @ (design @ parts - semivariance) ** 2, SpatialModel(*map(float, (lapse, *parts, range_km)))
-
-    return min(map(fit, np.geomspace(km / 20, km * 4, 16)))[1]
+    sums = np.nan_to_num(np.array(sorted(bins), dtype=float).reshape(-1, 8))
+    _, pairs, distance, squares, known_pairs, warm_warm, warm_high, high_high = sums.T
+    lapse = float((warm_high.sum() + STANDARD_LAPSE * _LAPSE_PRIOR) / (high_high.sum() + _LAPSE_PRIOR))
+    reduced_squares = warm_warm - 2 * lapse * warm_high + lapse**2 * high_high
+    at_stations = _fit_variogram(pairs, distance, squares, km)
+    return SpatialModel(lapse, at_stations, _fit_variogram(known_pairs, distance, reduced_squares, km))
+
+
+def _solve(variogram: Variogram, offsets: np.ndarray, locations: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The estimate and standard error at targets with equally many sites. Sites whose value is NaN get no weight."""
+    (targets, size), known = values.shape, ~np.isnan(values)
+    diagonal, apart = np.arange(size), np.linalg.norm(offsets[:, :, None] - offsets[:, None], axis=-1)
+    system = np.zeros((targets, size + 1, size + 1))
+    system[:, :size, :size] = variogram.covariance(apart) * known[:, :, None] * known[:, None]
+    system[:, diagonal, diagonal] += variogram.nugget / locations
+    system[:, :size, size] = system[:, size, :size] = known
+    system[:, size, size] = ~known.any(axis=1)
+    wanted = np.column_stack([variogram.covariance(np.linalg.norm(offsets, axis=-1)) * known, known.any(axis=1)])
+    weights = np.linalg.solve(system, wanted[..., None])[..., 0]
+    variance = variogram.nugget + variogram.sill - (weights * wanted).sum(axis=1)
+    results = np.column_stack([(weights[:, :size] * np.nan_to_num(values)).sum(axis=1), np.sqrt(variance)])
+    return np.where(known.any(axis=1)[:, None], results, np.nan)
 
 
-def _solve(model: SpatialModel, sites: np.ndarray) -> np.ndarray:
-    """Krige targets that have equally many sites. Each site is (offset x, y, z, locations, elevation, dry)."""
-    targets, size = sites.shape[:2]
-    offsets, diagonal = sites[..., :3], np.arange(size)
-    system = np.ones((targets, size + 1, size + 1))
-    system[:, :size, :size] = model.covariance(np.linalg.norm(offsets[:, :, None] - offsets[:, None], axis=-1))
-    system[:, diagonal, diagonal] += model.nugget / sites[..., 3]
-    system[:, size, size] = 0
-    wanted = np.column_stack([model.covariance(np.linalg.norm(offsets, axis=-1)), np.ones(targets)])
-    weights = np.linalg.solve(system, wanted[..., None])[..., 0]
-    variance = model.nugget + model.sill - (weights * wanted).sum(axis=1)
-    return np.column_stack([np.einsum("ts,tsv->tv", weights[:, :size], sites[..., 4:]), np.sqrt(variance)])
+def _estimate(model: SpatialModel, sites: np.ndarray) -> np.ndarray:
+    """Krige both temperatures. Each site is (offset x, y, z, locations, elevation, dry)."""
+    offsets, locations, elevation, dry = sites[..., :3], sites[..., 3], sites[..., 4], sites[..., 5]
+    measured = _solve(model.at_stations, offsets, locations, dry)
+    return np.hstack([measured, _solve(model.at_sea_level, offsets, locations, dry - model.lapse * elevation)])
 
 
 def krige(surroundings: DataFrame, keys: Sequence[str], model: SpatialModel) -> DataFrame:
     """Estimate the temperature at targets, given one row per target and site around it.
 
     The rows have the target's ``keys`` and its position as ``target``, and the site's columns. The result has, per
-    target, the locations used, the elevation that they suggest, dry at that elevation, sea_level_dry, and the std_error
-    with which a station there would be predicted.
+    target, the ``locations`` used and two estimates. ``dry`` is what a station there would measure, and its
+    ``std_error`` allows for not knowing how high that station stands. ``sea_level_dry`` and ``sea_level_std_error`` are
+    for a station at sea level, and are null if no site around has a known height.
     """
+    names = ["dry", "std_error", "sea_level_dry", "sea_level_std_error"]
 
     def estimate(neighbourhoods: pd.Series) -> pd.DataFrame:
-        sizes, results = neighbourhoods.map(len).to_numpy() // 6, np.empty((len(neighbourhoods), 3))
+        sizes, results = neighbourhoods.map(len).to_numpy() // 6, np.empty((len(neighbourhoods), len(names)))
         for size in np.unique(sizes):
             alike = np.flatnonzero(sizes == size)
             for rows in np.array_split(alike, min(len(alike), len(alike) * size**2 // _ENTRIES_AT_ONCE + 1)):
-                results[rows] = _solve(model, np.stack(neighbourhoods.iloc[rows].tolist()).reshape(-1, size, 6))
-        return pd.DataFrame(results, columns=["elevation", "dry", "std_error"])
+                results[rows] = _estimate(model, np.stack(neighbourhoods.iloc[rows].tolist()).reshape(-1, size, 6))
+        return pd.DataFrame(results, columns=names)
 
     offset = (F.col("position")[axis] - F.col("target")[axis] for axis in AXES)
-    site = F.array(*offset, F.col("locations").cast("double"), "elevation", "dry")
+    site = F.array(*offset, F.col("locations").cast("double"), F.coalesce("elevation", F.lit(np.nan)), "dry")
     return (
         surroundings.groupBy(*keys)
         .agg(F.sum("locations").alias("locations"), F.flatten(F.collect_list(site)).alias("sites"))
-        .withColumn("estimate", F.pandas_udf(estimate, "elevation double, dry double, std_error double")("sites"))
+        .withColumn("estimate", F.pandas_udf(estimate, ", ".join(f"{name} double" for name in names))("sites"))
         .select(*keys, "locations", "estimate.*")
-        .withColumn("sea_level_dry", F.col("dry") - F.col("elevation") * model.lapse)
     )
 
 
-def kriged_surface(readings: DataFrame, km: float = 250.0, degrees: float = 1.0) -> DataFrame:
-    """The estimates of :func:`krige` for every month and map cell (cell_x, cell_y, x, y) within ``km`` of a site."""
+def _ground_heights(ground: DataFrame, degrees: float) -> DataFrame:
+    """The mean ``ground_elevation`` of each map cell, over those cells of the finer grid whose height is known."""
+    column, row = F.col("cell_id") % _GROUND_COLUMNS, F.floor(F.col("cell_id") / _GROUND_COLUMNS)
+    cell_x, cell_y = (F.floor((index + 0.5) * 360 / _GROUND_COLUMNS / degrees).cast("int") for index in (column, row))
+    cells = ground.where(F.abs("elevation") < float("inf")).groupBy(cell_x.alias("cell_x"), cell_y.alias("cell_y"))
+    return cells.agg(F.avg("elevation").alias("ground_elevation"))
+
+
+def kriged_surface(readings: DataFrame, ground: DataFrame, km: float = 250.0, degrees: float = 1.0) -> DataFrame:
+    """The estimates of :func:`krige` for every month and map cell (cell_x, cell_y, x, y) within ``km`` of a site.
+
+    Where ``ground`` (cell_id, elevation) knows a cell's height, ``ground_dry`` is the sea-level value raised to it.
+    """
     sites = materialize(monthly_sites(readings))
-    latitude, longitude = cell_centre(degrees)
+    model, (latitude, longitude) = learn_model(sites, 2 * km), cell_centre(degrees)
     surroundings = map_cells_within(spread(sites, "clump"), km, degrees)
     surroundings = surroundings.withColumn("target", position(latitude, longitude))
-    cells = krige(surroundings, ["month", "cell_x", "cell_y"], learn_model(sites, 2 * km))
-    return cells.withColumns({"x": longitude, "y": latitude})
+    cells = krige(surroundings, ["month", "cell_x", "cell_y"], model)
+    return cells.join(_ground_heights(ground, degrees), ["cell_x", "cell_y"], "left").select(
+        *cells.columns,
+        "ground_elevation",
+        (F.col("sea_level_dry") + F.col("ground_elevation") * model.lapse).alias("ground_dry"),
+        longitude.alias("x"),
+        latitude.alias("y"),
+    )

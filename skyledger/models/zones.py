@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import functools
-import itertools
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.schema import LOCATION
@@ -33,13 +32,23 @@ def _standardized(monthly: DataFrame) -> DataFrame:
 
 
 def _best_clustering(points: DataFrame, zones: int, starts: int, seed: int) -> KMeansModel:
-    """k-means finds only a local optimum, and may leave a zone empty, so several starts run side by side."""
-    for attempt in itertools.count():
-        seeds = (hash((seed, attempt, start)) for start in range(starts))
-        fits = (functools.partial(KMeans(k=zones, seed=each, weightCol="count").fit, points) for each in seeds)
-        complete = [model for model in run_together(points.sparkSession, *fits) if all(model.summary.clusterSizes)]
-        if complete:
-            return min(complete, key=lambda model: model.summary.trainingCost)
+    """k-means finds only a local optimum, so several starts run side by side."""
+    seeds = (hash((seed, start)) for start in range(starts))
+    fits = (functools.partial(KMeans(k=zones, seed=each, weightCol="count").fit, points) for each in seeds)
+    return min(run_together(points.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
+
+
+def _zone_of(model: KMeansModel, points: DataFrame, zones: int) -> Column:
+    """A point's predicted zone, except that each empty zone takes the point that is farthest from its centre."""
+    zone, sizes = F.col("prediction"), dict.fromkeys(range(zones), 0) | dict(enumerate(model.summary.clusterSizes))
+    centre = F.lit([centre.tolist() for centre in model.clusterCenters()])[zone]
+    misfit = sum((F.col("point")[axis] - centre[axis]) ** 2 for axis in range(len(TRAITS)))
+    for empty in [number for number, size in sizes.items() if not size]:
+        spare = model.transform(points).where(zone.isin([number for number, size in sizes.items() if size > 1]))
+        farthest = spare.orderBy(misfit.desc(), "point").first()
+        sizes[farthest.prediction] -= 1
+        zone = F.when(F.col("point") == F.lit(farthest.point), empty).otherwise(zone)
+    return zone
 
 
 def climate_zones(monthly: DataFrame, zones: int = 5, starts: int = 6, seed: int = 0) -> DataFrame:
@@ -56,5 +65,6 @@ def climate_zones(monthly: DataFrame, zones: int = 5, starts: int = 6, seed: int
     laid_out = points.repartition(distinct // _POINTS_PER_TASK + 2, "point").sortWithinPartitions("point")
     with cached(laid_out.withColumn("features", array_to_vector("point"))) as training:
         model = _best_clustering(training, zones, starts, seed)
+        zone = _zone_of(model, training, zones)
     zoned = model.transform(locations.withColumn("features", array_to_vector("point")))
-    return zoned.select(*LOCATION, *TRAITS, F.col("prediction").alias("zone"))
+    return zoned.select(*LOCATION, *TRAITS, zone.alias("zone"))

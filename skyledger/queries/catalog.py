@@ -12,6 +12,7 @@ from skyledger.queries import (
     archives,
     averages,
     climate,
+    design,
     files,
     incremental,
     listings,
@@ -36,6 +37,7 @@ _MODULES = (
     maps,
     saved_text,
     climate,
+    design,
     series,
     quality,
     neighbours,

@@ -6,9 +6,10 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.models import forecast, homogenization, kriging, suspects, trends, wet_bulb, zones
+from skyledger.models import forecast, homogenization, kriging, patterns, suspects, trends, wet_bulb, zones
 from skyledger.queries.inputs import load_monthly, load_readings
 from skyledger.schema import DRY, WIND
+from skyledger.sources.tables import load_table
 from skyledger.workspace import scratch_folder, write_table
 
 # The predictive models learn from the readings before this day, and are applied to the others.
@@ -57,4 +58,10 @@ def homogenize_station_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kriged_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's temperature on a one-degree grid, with a standard error for every cell."""
-    return kriging.kriged_surface(load_readings(spark, data_dir, [DRY], ["ELEVATION"]))
+    readings = load_readings(spark, data_dir, [DRY], ["ELEVATION"])
+    return kriging.kriged_surface(readings, load_table(spark, data_dir, "cell_elevations"))
+
+
+def temperature_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three leading patterns in which daily temperature anomalies vary together, with their shares of variance."""
+    return patterns.temperature_patterns(load_readings(spark, data_dir, [DRY]))

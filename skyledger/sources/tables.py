@@ -34,6 +34,7 @@ TABLES = {
     "order_documents": {"doc_id": "bigint", "issued_at": "timestamp_ntz", "payload": "string"},
     "day_activities": {"day_name": "string", "is_weekday": "boolean", "activity": "string"},
     "land_outlines": {"land_id": "bigint", "land_name": "string", "ring": "array<struct<lon: double, lat: double>>"},
+    "cell_elevations": {"cell_id": "bigint", "elevation": "double"},
 }
 
 # The columns that hold whole documents. They compress twentyfold and are costly to parse, so a task is worth starting

@@ -18,6 +18,7 @@ ARROW_TYPES = {
     "binary": pa.binary(),
     "int": pa.int32(),
     "bigint": pa.int64(),
+    "double": pa.float64(),
     "boolean": pa.bool_(),
     "timestamp_ntz": pa.timestamp("us"),
     TABLES["land_outlines"]["ring"]: pa.list_(pa.struct({"lon": pa.float64(), "lat": pa.float64()})),

@@ -156,8 +156,28 @@ def homogenize_station_series(rows, data_dir):
 def kriged_surface(rows, data_dir):
     months = dated(data_dir, "SELECT DISTINCT month FROM globe WHERE dry BETWEEN -130 AND 135")
     assert {row[:1] for row in rows} == set(months) and len({row[:3] for row in rows}) == len(rows)
-    for _, cell_x, cell_y, locations, *figures in rows:
-        assert 0 <= cell_x < 360 and 0 <= cell_y < 180 and locations > 0 and all(map(math.isfinite, figures))
+    for _, cell_x, cell_y, locations, dry, std_error, *by_height, x, y in rows:
+        assert 0 <= cell_x < 360 and 0 <= cell_y < 180 and locations > 0
+        assert all(map(math.isfinite, [dry, std_error, x, y, *(value for value in by_height if value is not None)]))
+
+
+def temperature_patterns(rows, data_dir):
+    daily = "SELECT lat, lon, day, avg(dry) AS dry FROM globe WHERE dry IS NOT NULL GROUP BY ALL"
+    normal = "avg(dry) OVER (PARTITION BY lat, lon, month(day))"
+    anomalies = dated(data_dir, f"SELECT lat, lon, day, dry - {normal} FROM ({daily})")
+    places = {place: index for index, place in enumerate({entry[:2] for entry in anomalies})}
+    days = {day: index for index, day in enumerate({entry[2] for entry in anomalies})}
+    matrix = np.zeros((len(places), len(days)))
+    for lat, lon, day, anomaly in anomalies:
+        matrix[places[lat, lon], days[day]] = anomaly
+    values = [value for value in np.linalg.eigvalsh(matrix @ matrix.T)[::-1][:3] if value >= 1e-6]
+    assert sorted(row[:3] for row in rows) == sorted((n + 1, *place) for n in range(len(values)) for place in places)
+    patterns = np.zeros((len(places), len(values)))
+    for pattern, lat, lon, loading, share in rows:
+        patterns[places[lat, lon], pattern - 1] = loading
+        assert math.isclose(share, values[pattern - 1] / np.square(matrix).sum(), rel_tol=1e-6)
+    assert np.allclose(patterns.T @ patterns, np.eye(len(values)), rtol=0, atol=1e-6)
+    assert (np.linalg.norm(matrix @ (matrix.T @ patterns) - patterns * values, axis=0) <= 1e-3 * np.array(values)).all()
 
 
 def heatmap_pictures(rows, data_dir):

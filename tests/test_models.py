@@ -3,7 +3,9 @@
 import math
 import random
 from statistics import fmean
+from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from skyledger.schema import DRY, WET, WIND
 from skyledger.sources.tables import load_table
 from skyledger.workspace import materialize
 from tests import properties
-from tests.building import at, readings, row
+from tests.building import at, readings, row, table
 from tests.comparing import assert_rows, assert_same, rows_of
 
 
@@ -108,30 +110,61 @@ def test_a_small_shift_is_believed_only_where_the_station_moved(spark):
 
 
 def held_out_errors(sites):
-    """Learn from three quarters of the sites, and give the model and its (error, std_error) at each of the others."""
+    """Learn from three quarters of the sites. Give the model, and the others' (error, std_error) of both estimates."""
     held = F.pmod(F.xxhash64("clump"), 4) == 0
     known, targets = sites.where(~held), sites.where(held)
     model = kriging.learn_model(known, 500)
-    truth = (F.col("dry") - F.col("elevation") * model.lapse).alias("truth")
+    truth = F.struct("dry", (F.col("dry") - F.col("elevation") * model.lapse).alias("sea_level_dry")).alias("truth")
     around = join_within(targets, known, 250, ["month"]).select(
         "month", F.col("clump").alias("site"), truth, F.col("position").alias("target"), "near.*"
     )
-    estimates = kriging.krige(around, ["month", "site", "truth"], model)
-    return model, rows_of(estimates.select(F.col("sea_level_dry") - F.col("truth"), "std_error"))
+    estimates = materialize(kriging.krige(around, ["month", "site", "truth"], model))
+    errors = (estimates.selectExpr(f"{of}dry - truth.{of}dry AS error", f"{of}std_error") for of in ("", "sea_level_"))
+    return model, *(rows_of(each.dropna()) for each in errors)
 
 
-def test_kriging_learns_the_lapse_rate_and_predicts_held_out_sites(spark):
+def covered(errors):
+    """The share of the errors that lie within their stated 95% interval."""
+    return fmean(abs(error) <= 1.96 * stated for error, stated in errors)
+
+
+def test_kriging_learns_the_lapse_rate_and_predicts_held_out_sites_among_hills(spark):
     draw, rows = random.Random(2), []
     for _ in range(500):
         lat, east, height = draw.uniform(40, 48), draw.uniform(-6, 6), draw.uniform(0, 1500)
         dry = 60 + 6 * math.sin(lat / 1.5) + 4 * math.cos(east / 2) - 0.02 * height + draw.gauss(0, 0.5)
         rows.append(row(at(), lat=lat, lon=east % 360 - 180, dry=dry, ELEVATION=height))
-    model, errors = held_out_errors(materialize(kriging.monthly_sites(readings(spark, rows, [DRY], ["ELEVATION"]))))
+    # A plateau on which every other station gives no height. Taking those for sea level would flatten the lapse rate.
+    rows += [row(at(), lat=n // 10, lon=n % 10, dry=20, ELEVATION=2000 if n % 2 else "") for n in range(20)]
+    sites = materialize(kriging.monthly_sites(readings(spark, rows, [DRY], ["ELEVATION"])))
+    model, measured, reduced = held_out_errors(sites)
     assert model.lapse == pytest.approx(-0.02, abs=0.001)
-    assert len(errors) > 50 and math.sqrt(fmean(error**2 for error, _ in errors)) < 1
+    assert len(reduced) > 50 and math.sqrt(fmean(error**2 for error, _ in reduced)) < 1
+    assert covered(measured) >= 0.9 and covered(reduced) >= 0.9
 
 
 def test_kriging_states_an_honest_uncertainty(spark, sample_dir):
     sites = kriging.monthly_sites(load_readings(spark, sample_dir, [DRY], ["ELEVATION"]))
-    _, errors = held_out_errors(materialize(sites))
-    assert len(errors) > 30 and 0.5 < math.sqrt(fmean((error / stated) ** 2 for error, stated in errors)) < 1.5
+    _, measured, reduced = held_out_errors(materialize(sites))
+    for errors in (measured, reduced):
+        assert len(errors) > 30 and 0.5 < math.sqrt(fmean((error / stated) ** 2 for error, stated in errors)) < 1.5
+    assert covered(measured) >= 0.9
+
+
+def test_a_cell_of_known_height_gets_the_temperature_of_its_ground(spark):
+    station = readings(spark, [row(lat=0.5, lon=0.5, dry=50, ELEVATION=1000)], [DRY], ["ELEVATION"])
+    heights = [(180 * 720 + 360 + step, height) for step, height in [(0, 2e3), (1, 4e3), (720, math.nan), (721, None)]]
+    cells = kriging.kriged_surface(station, table(spark, "cell_elevations", heights))
+    expected = [(0.5, 0.5, 50.0, 3000.0, 50 + 2000 * kriging.STANDARD_LAPSE)]
+    assert_rows(cells.dropna().select("x", "y", "dry", "ground_elevation", "ground_dry"), expected)
+
+
+def test_an_empty_zone_takes_the_farthest_point(spark):
+    points = spark.createDataFrame([([x, 0.0, 0.0], int(x > 50)) for x in (0.0, 1.0, 9.0, 99.0)])
+    points = points.toDF("point", "prediction")
+    model = SimpleNamespace(
+        summary=SimpleNamespace(clusterSizes=[3, 1, 0]),
+        clusterCenters=lambda: np.zeros((3, 3)),
+        transform=lambda rows: rows,
+    )
+    assert rows_of(points.select(zones._zone_of(model, points, 4))) == [(0,), (3,), (2,), (1,)]
