@@ -179,7 +179,10 @@ def _components(docs: DataFrame, shingle_words: int, threshold: Fraction, freque
     texts = materialize(docs.withColumnRenamed("doc_id", "node").join(candidates, "node", "semi"))
     verify = functools.partial(_verify, shingle_words=shingle_words, threshold=threshold)
     forest = link_buckets(
-        shared, lambda pairs: map_batches(with_texts(pairs, texts), verify, "a long, b long"), _may_link(threshold)
+        shared,
+        rank=F.col("misses"),
+        may_link=_may_link(threshold),
+        confirm=lambda pairs: map_batches(with_texts(pairs, texts), verify, "a long, b long"),
     )
 
     copies = indexed.select("doc_id", "n_shingles", "content").join(firsts, "content", "left")

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from skyledger.workspace import materialize, materialize_outcome
 
-_EDGES_PER_TASK = 250_000
+# Later rounds have few rows left, and are given no more tasks than these call for.
+_EDGES_PER_TASK, _MEMBERS_PER_TASK, _PAIRS_PER_TASK = 250_000, 50_000, 1_000
 # Each round of comparisons may use this many times the pivots per bucket of the round before.
-_PIVOT_GROWTH = 64
+_PIVOT_GROWTH = 16
 
 
 def with_root(rows: DataFrame, forest: DataFrame, node: str = "node", root: str = "root") -> DataFrame:
@@ -56,13 +57,18 @@ def union(forest: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def shared_buckets(members: DataFrame) -> DataFrame:
-    """Store the rows (bucket, node, ...) of buckets with several nodes, with the least node marked as the ``pivot``."""
-    spans = members.groupBy("bucket").agg(F.min("node").alias("least"), F.count("*").alias("size"))
-    shared = materialize(spans.where(F.col("size") > 1).drop("size"))
-    return materialize(members.join(shared, "bucket").withColumn("pivot", F.col("node") == F.col("least")).drop("least"))
+    """Store those of the rows (bucket, node, ...) whose bucket has other rows too. ``members`` is read twice."""
+    shared = materialize(members.groupBy("bucket").count().where(F.col("count") > 1).drop("count"))
+    return materialize(members.join(shared.hint("shuffle_hash"), "bucket"))
 
 
-def _contested(members: DataFrame, pivots: int) -> DataFrame:
+def _with_first_pivots(members: DataFrame, rank: Column, tasks: int) -> DataFrame:
+    best = members.groupBy("bucket").agg(F.min(F.struct(rank, "node"))["node"].alias("best"))
+    joined = members.join(materialize(best.coalesce(tasks)), "bucket")
+    return joined.withColumns({"root": F.col("node"), "pivot": F.col("node") == F.col("best")}).drop("best")
+
+
+def _contested(members: DataFrame, pivots: int, tasks: int) -> DataFrame:
     """The members of buckets that still span several groups, with about ``pivots`` new pivots in each.
 
     Any two members of different groups include one outside the bucket's largest group, so the pivots come from those.
@@ -75,39 +81,49 @@ def _contested(members: DataFrame, pivots: int) -> DataFrame:
     )
     lot = F.pmod(F.xxhash64("node", F.lit(pivots)), F.col("outsiders"))
     pivot = (F.col("node") == F.col("sure_pivot")) | ((F.col("root") != F.col("largest")) & (lot < pivots))
-    contested = materialize(buckets.where(F.col("outsiders") > 0))
-    if contested.isEmpty():
-        return members.limit(0)
-    return materialize(members.join(contested, "bucket").select(*members.columns, pivot.alias("pivot")))
+    contested = materialize(buckets.where(F.col("outsiders") > 0).coalesce(tasks))
+    marked = members.join(contested, "bucket").select(*members.columns, pivot.alias("pivot"))
+    return marked.limit(0) if contested.isEmpty() else marked
 
 
 def link_buckets(
-    shared: DataFrame, confirm: Callable[[DataFrame], DataFrame], may_link: Column | None = None
+    shared: DataFrame,
+    rank: Column,
+    may_link: Column,
+    confirm: Callable[[DataFrame], DataFrame],
+    traits: DataFrame | None = None,
 ) -> DataFrame:
     """The forest of the confirmed links between nodes that meet in one of the :func:`shared_buckets`.
 
     ``confirm`` returns those of the pairs (a, b) that are links. ``may_link`` is a cheap test that no link fails in all
-    of its buckets; it refers to the two members' columns as ``x.<name>`` and ``y.<name>``.
+    of its buckets. It refers to the columns of the two members, and to those that ``traits`` has for their nodes, as
+    ``x.<name>`` and ``y.<name>``.
 
     The groups are exactly those that confirming all pairs of every bucket would give, but the pairs are not listed. A
     pivot is compared with the members that are not yet in its group and then leaves the bucket, and a bucket is done
-    once its members are in one group. A bucket of n near copies thus costs about n comparisons.
+    once its members are in one group. A bucket of n near copies thus costs about n comparisons. Its first pivot is the
+    member of least ``rank``, which should be the likeliest to link with the others.
     """
-    spark = shared.sparkSession
     forest = shared.select("node", F.col("node").alias("root")).limit(0)
-    tested = forest.toDF("a", "b")
-    members = shared.withColumn("root", F.col("node"))
-    worth_testing = (F.col("x.root") != F.col("y.root")) & (F.lit(True) if may_link is None else may_link)
+    tested, tasks = forest.toDF("a", "b"), 1 + shared.count() // _MEMBERS_PER_TASK
+    members = _with_first_pivots(shared, rank, tasks)
     for rounds in itertools.count(1):
-        if members.isEmpty():
+        members = materialize(members.coalesce(tasks))
+        remaining = members.count()
+        if not remaining:
             return forest
-        meetings = members.where("pivot").alias("x").join(members.alias("y"), "bucket").where(worth_testing)
-        pairs = meetings.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
-        untested = materialize(pairs.distinct().join(tested, ["a", "b"], "anti"))
-        if not untested.isEmpty():
-            links = materialize(confirm(untested).select("a", "b"))
-            forest, tested = materialize_outcome(spark, functools.partial(union, forest, links)), tested.union(untested)
-        members = _contested(with_root(members.where("NOT pivot").drop("root", "pivot"), forest), _PIVOT_GROWTH**rounds)
+        tasks, described = 1 + remaining // _MEMBERS_PER_TASK, members.join(traits, "node") if traits else members
+        meetings = described.where("pivot").alias("x").join(described.alias("y"), "bucket")
+        pairs = meetings.where((F.col("x.root") != F.col("y.root")) & may_link).select(
+            F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")
+        )
+        untested = materialize(pairs.distinct().join(tested, ["a", "b"], "anti").coalesce(tasks))
+        if count := untested.count():
+            links = materialize(confirm(untested).select("a", "b").coalesce(1 + count // _PAIRS_PER_TASK))
+            forest = materialize_outcome(shared.sparkSession, functools.partial(union, forest, links))
+            tested = tested.union(untested)
+        others = with_root(members.where("NOT pivot").drop("root", "pivot"), forest)
+        members = _contested(others, _PIVOT_GROWTH**rounds, tasks)
 
 
 def with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
