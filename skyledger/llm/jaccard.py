@@ -20,14 +20,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import Broadcast
+from pyspark import Broadcast, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.corpus import Batches, map_batches, share
 from skyledger.llm.linking import link_buckets, shared_buckets, with_root, with_texts
 from skyledger.llm.words import LOWER_CASE, Words, bounds_of, chained
-from skyledger.workspace import materialize, materialize_outcome
+from skyledger.operators.skew import spread
+from skyledger.workspace import cached, materialize, materialize_outcome
 
 # A token in at least this many documents is indexed in pairs, and in at least that many in triples.
 CLASS_LIMITS = (8, 256)
@@ -115,8 +116,8 @@ def prefix_entries(tokens: np.ndarray, sizes: np.ndarray, threshold: Fraction) -
     needed, rare = _misses_needed(len(tokens), threshold), int(np.searchsorted(sizes, 2))
     if rare >= min(needed, len(tokens)):
         return tokens[:needed], np.arange(min(needed, len(tokens)))
-    # There are more parts for larger sets, which keeps the combinations in proportion to the prefix. Two sets meet under
-    # the smaller one's number of parts, so a set also uses those of the smallest set that it can be similar to.
+    # There are more parts for larger sets, which keeps the combinations in proportion to the prefix. Two sets meet
+    # under the smaller one's number of parts, so a set also uses those of the smallest set that it can be similar to.
     least = _misses_needed(math.ceil(threshold * len(tokens)), threshold)
     found, singles = {}, rare
     for level in range(least.bit_length(), needed.bit_length() + 1):
@@ -124,7 +125,8 @@ def prefix_entries(tokens: np.ndarray, sizes: np.ndarray, threshold: Fraction) -
         for misses, combination in _combinations(tokens[rare:], sizes[rare:], max(1, 2**level // 4), needed - rare):
             padded = (*combination, *[0] * (len(CLASS_LIMITS) + 1 - len(combination)))
             found[padded], reached = min(found.get(padded, needed), rare + misses), rare + misses + 1
-        # A set too small for a full extended prefix can be missed only by another such set. Both index the plain prefix.
+        # A set too small for a full extended prefix can be missed only by another such set. Both index the plain
+        # prefix.
         singles = needed if reached < needed else singles
     combined = functools.reduce(chained, np.array(list(found), np.uint64).reshape(-1, len(CLASS_LIMITS) + 1).T)
     return np.append(tokens[:singles], combined), np.array([*range(singles), *found.values()])
@@ -175,15 +177,17 @@ def _components(docs: DataFrame, shingle_words: int, threshold: Fraction, freque
     entries = F.inline(F.arrays_zip("buckets", "misses")).alias("bucket", "misses")
     shared = shared_buckets(materialize(distinct.drop("content", "doc_id")).select("node", "n_shingles", entries))
 
+    # The texts are shuffled once and kept in their partitions, so each round of comparisons moves only those it needs.
     candidates = materialize(shared.select("node").distinct())
-    texts = materialize(docs.withColumnRenamed("doc_id", "node").join(candidates, "node", "semi"))
+    texts = spread(docs.withColumnRenamed("doc_id", "node"), "node").join(candidates.hint("shuffle_hash"), "node")
     verify = functools.partial(_verify, shingle_words=shingle_words, threshold=threshold)
-    forest = link_buckets(
-        shared,
-        rank=F.col("misses"),
-        may_link=_may_link(threshold),
-        confirm=lambda pairs: map_batches(with_texts(pairs, texts), verify, "a long, b long"),
-    )
+    with cached(texts, StorageLevel.DISK_ONLY):
+        forest = link_buckets(
+            shared,
+            rank=F.col("misses"),
+            may_link=_may_link(threshold),
+            confirm=lambda pairs: map_batches(with_texts(pairs, texts), verify, "a long, b long"),
+        )
 
     copies = indexed.select("doc_id", "n_shingles", "content").join(firsts, "content", "left")
     node = F.when(F.col("doc_id").isNotNull(), F.coalesce("node", "doc_id"))
@@ -197,9 +201,10 @@ def jaccard_components(
     """One row (doc_id, n_shingles, component_id) per document; the last is the least id that links lead to.
 
     Words are split at ASCII white space, with A-Z lower-cased. A document's set is its distinct runs of
-    ``shingle_words`` words, or all its words as one shingle if it has fewer. Two documents link if the Jaccard similarity
-    of their sets is at least ``threshold``, a tie included. No link is lost, yet a large group is not compared pair by
-    pair. The broadcast token order holds at most ``frequent_tokens`` tokens, which affects only the speed.
+    ``shingle_words`` words, or all its words as one shingle if it has fewer. Two documents link if the Jaccard
+    similarity of their sets is at least ``threshold``, a tie included. No link is lost, yet a large group is not
+    compared pair by pair. The broadcast token order holds at most ``frequent_tokens`` tokens, which affects only the
+    speed.
 
     A null or empty text has an empty set and no links. Texts of any length are compared whole. A row with a null id has
     no links and a null component. Each repeated row gets its result, and texts with words that share an id are in one
