@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 from array import array
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
 from pathlib import Path
@@ -16,9 +18,10 @@ from skyledger.llm.words import Words, bounds_of, ranges
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# A Python worker remembers the ids of this many words, in about 100 MB. Frequent words come first and stay.
-_REMEMBERED_WORDS = 690_000
-_TEXTS_AT_ONCE = 2_000
+# A Python worker remembers the ids of this many words, in about 200 MB. Frequent words come first and stay.
+_REMEMBERED_WORDS = 1_390_000
+# New words are tokenized this many to a text, with a word of one token between them that shows where each ends.
+_WORDS_AT_ONCE, _SEPARATOR = 64, "~"
 
 
 @dataclass
@@ -45,19 +48,29 @@ class TokenEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return Tokenizer.from_str(self.definition)
 
-    def _tokenize(self, texts: list[str]) -> list[bytes]:
-        return [
-            array("I", encoding.ids).tobytes()
-            for at in range(0, len(texts), _TEXTS_AT_ONCE)
-            for encoding in self._tokenizer.encode_batch_fast(texts[at : at + _TEXTS_AT_ONCE], add_special_tokens=False)
-        ]
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _tokenize(self, texts: Iterable[str]) -> list[bytes]:
+        return [array("I", self._ids(text)).tobytes() for text in texts]
+
+    def _tokenize_new(self, words: Iterable[str]) -> Iterator[bytes]:
+        separator = self._ids(_SEPARATOR)
+        for chunk in itertools.batched(words, _WORDS_AT_ONCE):
+            ids = np.array(self._ids(f" {_SEPARATOR} ".join([*chunk, ""])), np.uint32)
+            ends = (4 * np.flatnonzero(ids == separator[0])).tolist() if len(separator) == 1 else []
+            if len(ends) == len(chunk):
+                packed = ids.tobytes()
+                yield from (packed[before + 4 : end] for before, end in zip([-4, *ends], ends))
+            else:
+                yield from self._tokenize(chunk)
 
     def _tokenize_words(self, words: list[str]) -> list[bytes]:
         found = list(map(self._known_words.get, words))
         missing = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(missing, self._tokenize([words[place] for place in missing])):
+        for place, ids in zip(missing, self._tokenize_new(words[place] for place in missing)):
             found[place] = ids
-            if len(self._known_words) < _REMEMBERED_WORDS and len(ids) <= 32:
+            if len(self._known_words) < _REMEMBERED_WORDS and len(ids) <= 64:
                 self._known_words[words[place]] = ids
         return found
 
