@@ -102,7 +102,8 @@ def training_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     sequences = pack_sequences(read_documents(spark, data_dir), word_encoder(), SEQUENCE_TOKENS, id_bytes=2)
     order = write_training_order(sequences, scratch_folder(spark, "shards"), "epoch-0", layout)
     stored = order.scan(spark).select("slot", F.crc32("ids").alias("slot_crc32"))
-    return stored.join(order.index(spark), "slot").select(
+    # Spark takes the scan to be as small as the list of shards, and must not choose to broadcast it.
+    return stored.hint("merge").join(order.index(spark), "slot").select(
         "slot",
         F.expr(f"slot div {layout.shard_slots}").alias("shard"),
         (F.col("slot") % layout.shard_slots * layout.stride).alias("byte_offset"),
