@@ -156,8 +156,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     ``block_bytes``, and the corpus is read once for each block.
 
     A null or empty text, of a document or an item, has no words. Texts of any length are searched whole. Each repeated
-    document gets its result, and a repeated item counts once. An item with a null id hits words but is not listed. Other
-    columns pass through, unless an added one replaces them. No documents give no rows, and no items give no hits.
+    document gets its result, and a repeated item counts once. An item with a null id hits words but is not listed.
+    Other columns pass through, unless an added one replaces them. No documents give no rows, and no items give no hits.
     """
     found = {"hits": "array<struct<start: long, end: long>>", "item_ids": f"array<{dict(benchmark.dtypes)['item_id']}>"}
     schema = ", ".join(["n_words long", *(f"{name} {kind}" for name, kind in found.items())])

@@ -1,7 +1,12 @@
-"""Ready-made corpus queries. Each applies one operator, with production settings, to a whole table of a data folder."""
+"""Ready-made corpus queries. Each applies one operator, with production settings, to a whole table of a data folder.
+
+Where DuckDB SQL can state a result, it follows the query.
+"""
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +25,8 @@ from skyledger.workspace import scratch_folder
 
 SEQUENCE_TOKENS = 4096
 
+_LOWER_TEXT = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
 
 def word_encoder() -> TokenEncoder:
     """The tokenizer that the queries use: 49,408 word pieces, with id 2 after every document."""
@@ -40,7 +47,7 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Toxic
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into cost-balanced sequences of 4096 tokens, and list the pieces."""
-    return piece_report(read_documents(spark, data_dir))
+    return piece_report(read_table(spark, data_dir, "documents"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +69,23 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
 
+REPEATED_PASSAGES_SQL = r"""
+WITH split AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^ \t-\r]+') AS words FROM documents),
+placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS total FROM split),
+ahead AS (
+    SELECT *, sha256(string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)) AS run
+    FROM placed),
+opened AS (SELECT *, place + 49 <= total AND doc_id > min(doc_id) OVER (PARTITION BY run) AS repeats FROM ahead),
+judged AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS removed FROM opened)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
+"""
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's main language with a model of two thirds of them, and say which were held out."""
     docs = read_documents(spark, data_dir, "lang")
@@ -84,6 +108,28 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_OVERLAP_SQL = rf"""
+WITH split AS (
+    SELECT * EXCLUDE (text), regexp_extract_all({_LOWER_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id::VARCHAR AS item, text FROM benchmark)),
+windows AS (
+    SELECT item, least(10, len(words)) AS width,
+           unnest([array_to_string(words[n:n + 9], ' ') FOR n IN range(1, greatest(2, len(words) - 8))]) AS run
+    FROM split WHERE item IS NOT NULL AND len(words) > 0),
+runs AS (
+    SELECT doc_id, unnest(range(1, len(words) - width + 2)) AS start,
+           unnest([array_to_string(words[n:n + width - 1], ' ') FOR n IN range(1, len(words) - width + 2)]) AS run
+    FROM (SELECT *, unnest((SELECT list(DISTINCT width) FROM windows)) AS width FROM split WHERE doc_id IS NOT NULL)),
+hits AS (
+    SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list(DISTINCT item)) AS items
+    FROM (SELECT doc_id, item, unnest(range(start, start + width)) AS place FROM runs JOIN windows USING (run))
+    GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
+       sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, items IS NOT NULL AS contaminated
+FROM split LEFT JOIN hits USING (doc_id) WHERE doc_id IS NOT NULL
+"""
+
+
 def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first of each group of equal or similar lines, and give each document's text without the others."""
     return drop_similar_lines(read_documents(spark, data_dir)).select(
@@ -96,10 +142,27 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_components(read_documents(spark, data_dir), shingle_words=4, threshold=0.85)
 
 
+SIMILAR_DOCUMENTS_SQL = rf"""
+WITH RECURSIVE split AS (SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, '[^ \t-\r]+') AS words FROM documents),
+sets AS (
+    SELECT doc_id, list_distinct([
+        array_to_string(words[n:n + 3], ' ') FOR n IN range(1, greatest(2, len(words) - 2)) IF len(words) > 0
+    ]) AS shingles
+    FROM split),
+members AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+links AS (
+    SELECT a.doc_id AS a, b.doc_id AS b FROM members AS a JOIN members AS b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))),
+reached AS (SELECT doc_id, doc_id AS other FROM sets UNION SELECT doc_id, b FROM reached JOIN links ON a = other)
+SELECT doc_id, len(any_value(shingles)) AS n_shingles, min(other) AS component_id
+FROM sets JOIN reached USING (doc_id) GROUP BY doc_id
+"""
+
+
 def training_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents, write the sequences to shards in shuffled order, and read every slot back."""
-    layout = Layout(SEQUENCE_TOKENS, id_bytes=2)
-    sequences = pack_sequences(read_documents(spark, data_dir), word_encoder(), SEQUENCE_TOKENS, id_bytes=2)
+    docs, layout = read_table(spark, data_dir, "documents"), Layout(SEQUENCE_TOKENS, id_bytes=2)
+    sequences = pack_sequences(docs, word_encoder(), SEQUENCE_TOKENS, id_bytes=layout.id_bytes)
     order = write_training_order(sequences, scratch_folder(spark, "shards"), "epoch-0", layout)
     stored = order.scan(spark).select("slot", F.crc32("ids").alias("slot_crc32"))
     # Spark takes the scan to be as small as the list of shards, and must not choose to broadcast it.
@@ -117,3 +180,18 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to dictionary-compressed WARC files, with revisits for equal payloads, and read them back."""
     records = read_warc(write_warc(read_table(spark, data_dir, "pages"), scratch_folder(spark, "warc")))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+ARCHIVED_PAGES_SQL = f"""
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload, sha1(payload) AS digits,
+           max(page_id) OVER (PARTITION BY coalesce(html, '')) AS original
+    FROM pages)
+SELECT page_id, strlen(payload) AS payload_bytes,
+       array_to_string([
+           '{string.ascii_uppercase}234567'[
+               1 + (('0x' || substr(digits, n // 4 * 5 + 1, 5))::BIGINT >> (15 - n % 4 * 5)) % 32]
+           FOR n IN range(32)], '') AS payload_digest,
+       if(page_id = original, 'response', 'revisit') AS record_type, nullif(original, page_id) AS refers_to
+FROM payloads
+"""

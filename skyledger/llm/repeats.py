@@ -246,8 +246,8 @@ def _remove_spans(batch: pa.RecordBatch) -> dict:
 def remove_repeats(docs: DataFrame, window: int = 50, shard_bytes: int = 2**20) -> DataFrame:
     """Remove from ``text`` every word in a window of ``window`` words that a document with a smaller id also has.
 
-    Windows are judged on the input, not on what is left. Adds ``n_words`` and ``n_removed``, and ``removed``, the merged
-    spans (start, end) of the removed words. Repeats within one document stay.
+    Windows are judged on the input, not on what is left. Adds ``n_words`` and ``n_removed``, and ``removed``, the
+    merged spans (start, end) of the removed words. Repeats within one document stay.
 
     A null text stays null and has no words, and so does an empty one. Texts of any length are searched whole. Rows with
     the same id remove nothing from each other, and each gets its result. A row with a null id neither loses words nor

@@ -167,7 +167,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
     marks = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean").cast("int")).alias("toxic"))
-    labelled = docs.select("doc_id", "text").join(F.broadcast(bounded_sample(marks, ["doc_id"], max_examples)), "doc_id")
+    drawn = F.broadcast(bounded_sample(marks, ["doc_id"], max_examples))
+    labelled = docs.select("doc_id", "text").join(drawn, "doc_id")
 
     def families(batch: pa.RecordBatch) -> dict:
         shingles = Words.of(batch["text"], ALPHANUMERIC).shingles(5)
@@ -253,8 +254,8 @@ def fit_toxicity(
     At most ``max_examples`` labels are used, drawn by a hash of their ids, and at most ``max_terms`` terms. The extreme
     values and the logistic curve are fitted to scores from lexicons that did not see the scored text.
 
-    Labels with a null id or value are ignored, and a document with several is toxic if any says so. Repeated texts count
-    once. Without examples, the model finds nothing toxic.
+    Labels with a null id or value are ignored, and a document with several is toxic if any says so. Repeated texts
+    count once. Without examples, the model finds nothing toxic.
     """
     with temporary_tables(docs.sparkSession):
         examples = materialize(_examples(docs, labels, max_examples))
@@ -277,9 +278,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Passages are spans of words, from 0 and with the end exclusive. The score depends on the text alone, and nothing is
     shuffled.
 
-    A null or empty text has no passages and the lowest score. Texts of any length are scanned whole, and of two segments
-    that tie, the shorter is taken. Each repeated row gets its result. Other columns pass through, unless an added one
-    replaces them. No documents give no rows.
+    A null or empty text has no passages and the lowest score. Texts of any length are scanned whole, and of two
+    segments that tie, the shorter is taken. Each repeated row gets its result. Other columns pass through, unless an
+    added one replaces them. No documents give no rows.
     """
     lexicon = model.lexicon
     searched = annotate(docs, lambda batch: lexicon.find_segments(batch["text"]), _SEGMENTS_SCHEMA)

@@ -167,10 +167,11 @@ def write_training_order(sequences: DataFrame, folder: str, key: str, layout: La
     """Shuffle the rows (sequence_id, ids) by ``key`` into fixed-stride shards in a new ``folder``.
 
     The same key and the same partitions of input give the same order. Slots are dense, so ranges of whole shards go to
-    tasks without sampling and without skew. A shard appears only when it is complete, and a retry writes the same bytes.
+    tasks without sampling and without skew. A shard appears only when it is complete, and a retry writes the same
+    bytes.
 
-    Every row gets a slot of its own, repeated rows and null ids too. Null or empty ``ids`` give a slot of padding, other
-    columns are ignored, and no rows give no shards. Pack long texts first: ids that exceed a slot fail the job.
+    Every row gets a slot of its own, repeated rows and null ids too. Null or empty ``ids`` give a slot of padding,
+    other columns are ignored, and no rows give no shards. Pack long texts first: ids that exceed a slot fail the job.
     """
     spark = sequences.sparkSession
     with temporary_tables(spark):

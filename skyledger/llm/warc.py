@@ -1,7 +1,7 @@
 """Archive web pages as WARC 1.1 files with Zstandard dictionary compression, and read such files.
 
-A ``.warc.zst`` file begins with a skippable frame that holds the dictionary. Every record follows as a frame of its own,
-so that it can be read by its offset alone, and the dictionary wins back most of what such small frames would lose.
+A ``.warc.zst`` file begins with a skippable frame that holds the dictionary. Every record follows as a frame of its
+own, so that it can be read by its offset alone, and the dictionary wins back most of what such small frames would lose.
 """
 
 from __future__ import annotations
@@ -45,7 +45,8 @@ _READ_BYTES = 2**13
 
 
 def _record(fields: Mapping[str, object], block: bytes) -> bytes:
-    lines = [f"{name}: {value}" for name, value in {**fields, "Content-Length": len(block)}.items() if value is not None]
+    fields = {**fields, "Content-Length": len(block)}
+    lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
     return b"".join(["\r\n".join(["WARC/1.1", *lines]).encode(), _END_OF_HEADER, block, _END_OF_HEADER])
 
 
@@ -139,7 +140,8 @@ def _write_archives(batches: Batches, folder: str, dictionary: bytes, date: str,
                 file.write(struct.pack("<II", _DICTIONARY_FRAME_MAGIC, len(dictionary)) + dictionary)
             file.write(compressor.compress(_record(description, b"software: skyledger\r\nformat: WARC 1.1\r\n")))
             for page in itertools.chain([first], pages):
-                frame, kind = compressor.compress(_page_record(page, date)), "revisit" if page["original"] else "response"
+                frame = compressor.compress(_page_record(page, date))
+                kind = "revisit" if page["original"] else "response"
                 entries.append((page["page_id"], kind, path, file.tell(), len(frame)))
                 file.write(frame)
                 if file.tell() >= file_bytes:
@@ -161,10 +163,10 @@ def write_warc(
     Returns the index (page_id, record_type, path, offset, length), which is also stored as the table ``index`` there.
     It is the list of the folder's archives: a task that is lost may leave a file that it does not name.
 
-    Of the pages with one payload of at least ``min_revisit_bytes``, that with the largest id is a response and the others
-    revisit it. Those are found by a combining aggregate over digests, and Spark splits the join back to a payload that
-    very many pages share. The dictionary is learned from at most ``sample_records`` records. All records are dated
-    ``captured_at``, by default now.
+    Of the pages with one payload of at least ``min_revisit_bytes``, that with the largest id is a response and the
+    others revisit it. Those are found by a combining aggregate over digests, and Spark splits the join back to a
+    payload that very many pages share. The dictionary is learned from at most ``sample_records`` records. All records
+    are dated ``captured_at``, by default now.
 
     Null html is an empty payload, a null URL is ``about:blank``, and a null id counts as the smallest. Pages of any
     length are stored whole. Each repeated row gets a record, and rows that tie for the largest id are all responses.
@@ -194,7 +196,7 @@ def _decompressor_for(file: BinaryIO) -> zstandard.ZstdDecompressor:
 
 
 def archived_records(path: str, offset: int | None = None) -> Iterator[bytes]:
-    """The records of an archive in order, from the one at ``offset`` if given. A damaged or cut-off file is an error."""
+    """An archive's records in order, from the one at ``offset`` if given. A damaged or cut-off file is an error."""
     with io.BufferedReader(open_file(path), 2**20) as file:
         decompressor, unread = _decompressor_for(file), b""
         if offset is not None:

@@ -13,14 +13,14 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r ",
     "one",
     "  Leading and trailing  \r\n",
-    "no break em space \x1c separator \x00 null \x85 next",
-    "Ünïcödé ΣΊΣΥΦΟΣ é ́mark 漢字 かな 😀😀 İstanbul",
+    "no\u00a0break\u2003em space \x1c separator \x00 null \x85 next",
+    "Ünïcödé ΣΊΣΥΦΟΣ e\u0301 \u0301mark 漢字 かな 😀😀 İstanbul",
     "it's ~ a~b <|endoftext|> <|ENDOFTEXT|> 12345 ... !!!",
     "1234 5678 --- $$$",
 ]
 
 
-def invented_words(generator: random.Random, count: int, syllables: str = "ba de fi go hu ka le mi no pu ra se") -> list:
+def invented_words(generator: random.Random, count: int, syllables="ba de fi go hu ka le mi no pu ra se") -> list:
     parts = syllables.split()
     return ["".join(generator.choices(parts, k=generator.randint(1, 4))) for _ in range(count)]
 

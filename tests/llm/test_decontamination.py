@@ -35,7 +35,8 @@ def test_hits_and_items_are_those_of_a_plain_search(spark, block_bytes):
     generator = random.Random(1)
     passages = [invented_words(generator, count) for count in (3, 9, 10, 11, 25, 25, 40, 60, 500)]
     passages += [passages[4][:15] + ["other"], ["la"] * 12]
-    items = [*enumerate(map(" ".join, passages)), (3, " ".join(passages[3])), (None, "nameless item"), *with_ids(ODD_TEXTS)]
+    items = [*enumerate(map(" ".join, passages)), (None, "nameless item"), *with_ids(ODD_TEXTS)]
+    items.append(items[3])
     texts = [" ".join(passages[5][:5]), " ".join(passages[5][5:10]), "la " * 30, "a NAMELESS, item!", *ODD_TEXTS]
     for _ in range(80):
         words = generator.choice(passages)

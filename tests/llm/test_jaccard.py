@@ -33,7 +33,8 @@ def test_similar_sets_share_an_entry_that_passes_the_overlap_bound(threshold):
         in_first = generator.random(len(own)) < generator.choice([0, 0.5])
         one, other = np.append(own[in_first], shared), np.append(own[~in_first], shared)
         entries, other_entries = entries_of(order, one, threshold), dict(entries_of(order, other, threshold))
-        bounds = [min(len(one) - lost, len(other) - other_entries[key]) for key, lost in entries if key in other_entries]
+        both = [(lost, other_entries[key]) for key, lost in entries if key in other_entries]
+        bounds = [min(len(one) - lost, len(other) - other_lost) for lost, other_lost in both]
         assert bounds and max(bounds) >= len(shared)
 
 
@@ -55,7 +56,8 @@ def test_components_are_those_of_all_pairs(spark, width, threshold):
     texts += [edited(generator, crowd, generator.randint(0, 4)) for _ in range(330)]
     texts += [passage + invented_words(generator, generator.randint(5, 25)) for _ in range(60)]
     docs = with_ids([generator.choice([str.upper, str])(" ".join(words)) for words in texts] + ODD_TEXTS * 2)
-    assert_rows(jaccard_components(frame(spark, docs), width, threshold), plain.jaccard_components(docs, width, threshold))
+    expected = plain.jaccard_components(docs, width, threshold)
+    assert_rows(jaccard_components(frame(spark, docs), width, threshold), expected)
 
 
 def test_a_similarity_of_exactly_the_threshold_links(spark):

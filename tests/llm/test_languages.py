@@ -15,7 +15,7 @@ SYLLABLES = {"aa": "ba de fi go la", "bb": "ßu tö kri mö la", "cc": "жи в
 
 
 def mixture(generator, **counts):
-    return " ".join(word for name, count in counts.items() for word in invented_words(generator, count, SYLLABLES[name]))
+    return " ".join(" ".join(invented_words(generator, count, SYLLABLES[name])) for name, count in counts.items())
 
 
 @pytest.fixture(scope="module")
@@ -34,13 +34,15 @@ def test_expectation_maximisation_reaches_the_best_proportions():
 
 def test_the_languages_and_their_proportions_are_found(spark, model):
     generator = random.Random(2)
-    mixtures = [{"aa": 200}, {"cc": 2}, {"bb": 140, "aa": 60}, {"cc": 100, "aa": 60, "bb": 40}, {"aa": 9000, "bb": 41_000}]
+    mixtures = [{"aa": 200}, {"cc": 2}, {"bb": 140, "aa": 60}, {"cc": 100, "aa": 60, "bb": 40}]
+    mixtures.append({"aa": 9000, "bb": 41_000})
     texts = [mixture(generator, **counts).upper() for counts in mixtures] + [mixture(generator, aa=300, cc=1)]
     found = identify_languages(frame(spark, list(enumerate(texts))), model).collect()
     for row, counts in zip(found, [*mixtures, {"aa": 1}], strict=True):
         shares = {name: count / sum(counts.values()) for name, count in counts.items()}
         assert dict(row.languages) == pytest.approx(shares, abs=0.03)
-        assert (row.lang_pred, row.score) == (max(shares, key=shares.get), pytest.approx(max(shares.values()), abs=0.03))
+        assert row.lang_pred == max(shares, key=shares.get)
+        assert row.score == pytest.approx(max(shares.values()), abs=0.03)
 
 
 def test_texts_without_a_letter_are_undetermined(spark, model):
@@ -49,7 +51,7 @@ def test_texts_without_a_letter_are_undetermined(spark, model):
     found = rows_of(identify_languages(docs, model).select("text", "lang_pred", "score"))
     assert model.languages == ["aa", "bb", "cc"] and len(found) == len(texts)
     for text, language, score in found:
-        assert 0 < score <= 1 and language != "und" if any(map(str.isalpha, text or "")) else (language, score) == ("und", 0)
+        assert (language != "und") == (0 < score <= 1) == any(map(str.isalpha, text or ""))
 
 
 def test_a_tie_goes_to_the_first_name(spark):

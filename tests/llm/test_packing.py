@@ -37,7 +37,7 @@ def encoder():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from(ODD_TEXTS) | st.text() | st.text("aB's ~\t\x0b\x1f\x85\xa0́Σ.1"), max_size=6))
+@given(st.lists(st.sampled_from(ODD_TEXTS) | st.text() | st.text("aB's ~\t\x0b\x1f\x85\xa0\u0301Σ.1"), max_size=6))
 def test_tokenizing_word_by_word_gives_the_ids_of_the_whole_text(encoder, ids_of, texts):
     assert [ids.tolist() for ids in encoder.encode(pa.array(texts, pa.string()))] == list(map(ids_of, texts))
 
@@ -99,7 +99,8 @@ def test_repeated_rows_and_null_ids_are_each_packed(spark):
 
 def test_the_order_of_a_tasks_rows_does_not_matter(spark):
     docs = with_ids(["a b c"] * 9 + ["d e"] * 9)
-    forwards, backwards = (pack_sequences(frame(spark, rows, partitions=1), word_encoder(), 8) for rows in (docs, docs[::-1]))
+    tables = (frame(spark, rows, partitions=1) for rows in (docs, docs[::-1]))
+    forwards, backwards = (pack_sequences(table, word_encoder(), 8) for table in tables)
     assert rows_of(forwards) == rows_of(backwards)
 
 

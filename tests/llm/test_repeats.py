@@ -20,7 +20,8 @@ def tangled_corpus(window: int) -> list[tuple]:
     for length in [window - 1, window, window + 1, 3 * window] * 6:
         start = generator.randrange(len(source) - length)
         texts.append(invented_words(generator, 9) + source[start : start + length] + invented_words(generator, 9))
-    texts += [invented_words(generator, generator.randint(0, 2)) + common + invented_words(generator, 1) for _ in range(400)]
+    for _ in range(400):
+        texts.append(invented_words(generator, generator.randint(0, 2)) + common + invented_words(generator, 1))
     texts += [["la"] * count for count in (window - 1, window, 9 * window)] + [["la", "di"] * 2 * window] * 2
     texts += [generator.choices(["a", "b"], [9, 1], k=3 * window) for _ in range(20)]
     texts.append(invented_words(generator, window) * 2)
@@ -53,7 +54,8 @@ def test_what_is_left_keeps_its_white_space_and_other_columns(spark):
 
 def test_every_occurrence_is_located_with_its_first_document(spark):
     docs = [(7, "p a b c q a b c"), (5, "r s a b c"), (9, "a b d")]
-    assert_rows(find_repeats(frame(spark, docs), window=3).drop("text_hash"), [(5, 2, 5, 5), (7, 1, 4, 5), (7, 5, 8, 5)])
+    found = find_repeats(frame(spark, docs), window=3).drop("text_hash")
+    assert_rows(found, [(5, 2, 5, 5), (7, 1, 4, 5), (7, 5, 8, 5)])
 
 
 def test_no_documents_give_no_rows(spark):

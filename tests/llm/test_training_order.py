@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from skyledger.llm.training_order import Layout, TrainingOrder, permute, write_training_order
-from tests.comparing import assert_rows, assert_same, rows_of
+from tests.comparing import assert_rows
 from tests.llm.corpora import frame
 
 SEQUENCES = "sequence_id long, ids binary"
@@ -43,7 +43,7 @@ def test_shards_hold_every_sequence_at_its_slot_and_resume_anywhere(spark, tmp_p
     assert b"".join(file.read_bytes() for file in files) == b"".join(expected)
     assert all(list(order.stream(start)) == expected[start:] for start in (0, 6, 7, 8, 52, 53, 99))
     assert_rows(order.scan(spark, start=17), list(enumerate(expected))[17:])
-    assert_same(rows_of(order.index(spark)), [(slot, key, len(ids or b"") // 2) for slot, (key, ids) in zip(slots, rows)])
+    assert_rows(order.index(spark), [(slot, key, len(ids or b"") // 2) for slot, (key, ids) in zip(slots, rows)])
 
 
 def test_a_sequence_that_exceeds_a_slot_leaves_no_finished_order(spark, tmp_path):

@@ -29,7 +29,8 @@ def pages():
     generator = random.Random(1)
     menu = invented_text(generator, 150)
     texts = [f"<html><nav>{menu}</nav><p>{invented_text(generator, 30)}</p></html>" for _ in range(300)]
-    texts += [*ODD_TEXTS, invented_text(generator, 200_000), "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n", *texts[:5] * 2]
+    texts += [*ODD_TEXTS, invented_text(generator, 200_000), "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"]
+    texts += texts[:5] * 2
     return [(number, f"http://pages.example/{number}", text) for number, text in enumerate(texts)]
 
 
@@ -56,7 +57,8 @@ def test_files_are_a_dictionary_and_then_one_frame_per_well_formed_record(index)
         magic, size = struct.unpack_from("<II", content)
         assert magic == 0x184D2A5D and content[8:12] == b"\x37\xa4\x30\xec"
         decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content[8 : 8 + size]))
-        assert decompressor.stream_reader(io.BytesIO(content[8 + size :])).read(29) == b"WARC/1.1\r\nWARC-Type: warcinfo"
+        stream = decompressor.stream_reader(io.BytesIO(content[8 + size :]))
+        assert stream.read(29) == b"WARC/1.1\r\nWARC-Type: warcinfo"
         record = decompressor.decompress(content[offset : offset + length], allow_extra_data=False)
         assert record == next(archived_records(path, offset))
         head, _, block = record.partition(b"\r\n\r\n")
