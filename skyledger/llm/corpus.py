@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pickle
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any
 
@@ -80,10 +81,12 @@ def text_hash() -> Column:
 def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Add the other columns of ``findings`` (doc_id, text_hash, ...), in place of any of the same names."""
     added = findings.drop("doc_id", "text_hash").columns
-    same_id = F.col("docs.doc_id").eqNullSafe(F.col("findings.doc_id"))
-    same_text = F.xxhash64("docs.text") == F.col("findings.text_hash")
-    joined = docs.drop(*added).alias("docs").join(findings.alias("findings"), same_id & same_text, how)
-    return joined.select("docs.*", *(f"findings.{name}" for name in added))
+    same_id, kept = F.col("docs.doc_id").eqNullSafe(F.col("findings.doc_id")), docs.drop(*added)
+    # Hashing before the join spares the texts a shuffle if the caller has no further use for them.
+    key = f"hash_{uuid.uuid4().hex}"
+    keyed = kept.withColumn(key, text_hash()).alias("docs")
+    joined = keyed.join(findings.alias("findings"), same_id & (F.col(key) == F.col("findings.text_hash")), how)
+    return joined.select("docs.*", *(f"findings.{name}" for name in added)).drop(key)
 
 
 class _ByValue:
