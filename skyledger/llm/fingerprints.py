@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.expressions import as_column, bind, evaluated_once
+from skyledger.functions.expressions import as_column, evaluated_once
 from skyledger.llm.corpus import text_hash, with_findings
 
 # A sample is the term with the least key, and that key is exponential with the text's total weight as its rate. It
@@ -20,27 +20,23 @@ from skyledger.llm.corpus import text_hash, with_findings
 _KEY_HORIZON = 16.0
 
 
-def weighted_terms(text: Column) -> Column:
-    """A text's distinct words as (term, weight): a hash of the word, and how many characters its occurrences cover.
+def weighted_terms(docs: DataFrame) -> DataFrame:
+    """The rows (doc_id, text_hash, term, weight, total): a hash of each distinct word, and the characters it covers.
 
     That gives the short words that all texts share little weight, without any statistics of the corpus. Words are split
-    at ASCII white space and counted by sorting them, within the row.
+    at ASCII white space. They are counted within the row: once sorted, the occurrences of each are one run of text.
     """
-
-    def count(words: Column) -> Column:
-        def weigh(ends: Column) -> Column:
-            def term(end: Column, place: Column) -> Column:
-                word, occurrences = words[end - 1], end - F.coalesce(F.get(ends, place - 1), F.lit(0))
-                weight = occurrences.cast("double") * F.length(word)
-                return F.struct(F.xxhash64(word).alias("term"), weight.alias("weight"))
-
-            return F.transform(ends, term)
-
-        places = F.sequence(F.lit(1), F.size(words), F.lit(1))
-        return bind(F.filter(places, lambda end: ~F.get(words, end).eqNullSafe(words[end - 1])), weigh)
-
-    counted = bind(F.sort_array(F.split(F.coalesce(text, F.lit("")), r"\s+")), count)
-    return F.filter(counted, lambda term: term["weight"] > 0)
+    in_order = F.concat(F.array_join(F.sort_array(F.split("text", r"\s+")), " "), F.lit(" "))
+    total = F.length(F.replace("in_order", F.lit(" "))).cast("double")
+    runs = F.regexp_extract_all("in_order", F.lit(r"([^ ]++ )\1*+"), 0)
+    word = F.substring_index("run", " ", 1)
+    weight = F.octet_length("run") / (F.octet_length(word) + 1) * F.length(word)
+    return (
+        docs.select("doc_id", evaluated_once(text_hash=text_hash(), in_order=in_order))
+        .select("doc_id", "text_hash", evaluated_once(total=total, runs=runs))
+        .select("doc_id", "text_hash", "total", F.explode("runs").alias("run"))
+        .select("doc_id", "text_hash", evaluated_once(term=F.xxhash64(word), weight=weight), "total")
+    )
 
 
 def _uniform(bits: Column, part: int) -> Column:
@@ -76,7 +72,7 @@ def sample_signatures(terms: DataFrame, keys: Sequence[str], samples: int = 64,
     keyed = hopeful.withColumn("log_key", F.ln(scale) - step * (level - shift + 1))
 
     # A key is determined by its term and level and by nothing else, so it can stand for that pair.
-    least = [F.min(F.when(F.col("sample") == sample, F.col("log_key"))) for sample in range(samples)]
+    least = [F.expr(f"min(log_key) FILTER (WHERE sample = {sample})") for sample in range(samples)]
     contenders = keyed.where(F.col("log_key") < F.col("log_horizon"))
     return contenders.groupBy(*keys).agg(F.array(*map(F.hash, least)).alias("fingerprint"))
 
@@ -86,14 +82,11 @@ def add_fingerprints(docs: DataFrame, samples: int = 64, seed: int = 0) -> DataF
 
     Terms are reduced to fingerprints in the task that reads their text, so they are never shuffled.
 
-    A text that is null or without words has a fingerprint of zeros. Texts of any length are sampled whole. Each repeated
-    row and each row with a null id gets its result. Other columns pass through, unless ``fingerprint`` replaces one. No
-    documents give no rows.
+    A text that is null or without words has a fingerprint of zeros. Texts of any length are sampled whole. Each
+    repeated row and each row with a null id gets its result. Other columns pass through, unless ``fingerprint``
+    replaces one. No documents give no rows.
     """
-    total = F.aggregate("terms", F.lit(0.0), lambda weight, term: weight + term["weight"])
-    counted = docs.select("doc_id", evaluated_once(text_hash=text_hash(), terms=weighted_terms(F.col("text"))))
-    terms = counted.withColumn("total", total).select("doc_id", "text_hash", "total", F.inline_outer("terms"))
-    signatures = sample_signatures(terms, ["doc_id", "text_hash"], samples, seed)
+    signatures = sample_signatures(weighted_terms(docs), ["doc_id", "text_hash"], samples, seed)
     zeros = F.array_repeat(F.lit(0), samples)
     return with_findings(docs, signatures).withColumn("fingerprint", F.coalesce("fingerprint", zeros))
 

@@ -28,14 +28,19 @@ def agreement(pairs):
 
 
 def test_a_term_weighs_the_characters_that_it_covers(spark):
-    texts = [*ODD_TEXTS, "a bb a\tbb ccc A a"]
-    found = frame(spark, list(enumerate(texts))).select("doc_id", F.sort_array(weighted_terms(F.col("text"))["weight"]))
-    assert_rows(found, [(place, sorted(map(float, weights_of(text).values()))) for place, text in enumerate(texts)])
+    texts = [*ODD_TEXTS, "a bb a\tbb ab aa A a", "😀 " * 50_000]
+    expected = [
+        (doc_id, float(weight), float(weights.total()))
+        for doc_id, weights in enumerate(map(weights_of, texts))
+        for weight in weights.values()
+    ]
+    assert_rows(weighted_terms(frame(spark, list(enumerate(texts)))).select("doc_id", "weight", "total"), expected)
 
 
 def test_samples_collide_at_the_rate_of_the_weighted_similarity(spark):
     """Pairs with the same terms throughout, so that only the weights can tell them apart."""
-    cases = [([1.0], [4.0]), ([0.01, 0.03], [0.03, 0.01]), ([1.0, 50.0, 2.5], [3.0, 40.0, 2.5]), ([1e6, 1.0], [1.0, 1e6])]
+    cases = [([1.0], [4.0]), ([0.01, 0.03], [0.03, 0.01]), ([1.0, 50.0, 2.5], [3.0, 40.0, 2.5])]
+    cases.append(([1e6, 1.0], [1.0, 1e6]))
     rows = [
         (case, trial, side, 10 * trial + term, weight, sum(weights))
         for case, pair in enumerate(cases)
@@ -73,7 +78,7 @@ def test_ruling_terms_out_early_changes_no_sample(spark, monkeypatch):
 
 def test_odd_rows_and_other_columns(spark, capsys):
     docs = frame(spark, [(doc_id, text) for text in ODD_TEXTS for doc_id in (1, 1, 2, None)])
-    result = add_fingerprints(docs.withColumns({"fingerprint": F.lit("replaced"), "text_hash": F.lit("kept")}), samples=8)
+    result = add_fingerprints(docs.withColumns({"fingerprint": F.lit("x"), "text_hash": F.lit("kept")}), samples=8)
     rows = rows_of(result.select("text", as_hex("fingerprint"), "text_hash", likeness("fingerprint", "fingerprint")))
     assert set(Counter(rows).values()) == {4} and {row[2:] for row in rows} == {("kept", 1.0)}
     assert all((digits == "0" * 64) == (not plain.words_of(text)) and len(digits) == 64 for text, digits, _, _ in rows)
