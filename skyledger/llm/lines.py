@@ -1,44 +1,22 @@
-"""Remove equal and nearly equal lines across a corpus, with built-in Spark functions only.
+"""Remove equal and nearly equal lines across a corpus, by default with built-in Spark functions only.
 
 Lines get MinHash signatures of their character shingles. Those that agree in a band are compared by exact Jaccard
 similarity, union-find joins the confirmed links into groups, and each group keeps its first line.
 
-A line is known by a 64-bit hash, and so is a shingle when two lines are compared.
+A line is known by its 64-bit hash, here called its node.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from fractions import Fraction
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.expressions import bind, evaluated_once
+from skyledger.functions.expressions import bind
 from skyledger.llm.corpus import text_hash, with_findings
+from skyledger.llm.line_similarity import LineSimilarity
 from skyledger.llm.linking import link_buckets, shared_buckets, with_root, with_texts
 from skyledger.workspace import materialize, materialize_outcome
 
-# One generated row hashes this many shingles, which divides the cost of updating the signature among them.
-_SHINGLES_PER_ROW = 8
-_HASHES = [f"hash{step}" for step in range(_SHINGLES_PER_ROW)]
-# A line that may have a similar one gets a bitmap of its shingles, of this many 64-bit words.
-_BITMAP_WORDS = 32
-
-
-@dataclass(frozen=True)
-class LineSimilarity:
-    """Lines are similar if their sets of ``shingle_chars`` characters have a Jaccard similarity of ``threshold``.
-
-    A pair of similarity s is compared with probability 1 - (1 - s**band_size)**bands. By default that is 98.5% at 0.8,
-    99.7% at 0.85 and 99.98% at 0.9. Beyond 10**11 lines, take more and larger bands to keep chance meetings rare.
-    """
-
-    shingle_chars: int = 8
-    threshold: float = 0.8
-    bands: int = 8
-    band_size: int = 4
-
 
 def _lines(docs: DataFrame) -> DataFrame:
     """The rows (doc_id, text_hash, position, line, node) of all lines that are not blank."""
@@ -50,90 +28,10 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(written).withColumn("node", F.xxhash64("line"))
 
 
-def _shingle_rows(lines: DataFrame, shingle_chars: int, encoding: str, width: int) -> DataFrame:
-    """Rows (node, start, last, _HASHES) that together have all shingles of the rows (node, line), some twice.
-
-    Lines are put in an ``encoding`` of ``width`` bytes per character, where finding a shingle takes constant time.
-    """
-    size, stride = width * shingle_chars, width * _SHINGLES_PER_ROW
-    hashes = (
-        f"hash(substr(wide, least(start + {step * width}, last), {size})) AS {name}"
-        for step, name in enumerate(_HASHES)
-    )
-    return (
-        lines.select("node", F.encode("line", encoding).alias("wide"))
-        .selectExpr("*", f"greatest(length(wide) - {size - 1}, 1) AS last")
-        .selectExpr("*", f"explode(sequence(1, last, {stride})) AS start")
-        .selectExpr("node", "start", "last", *hashes)
-    )
-
-
-def line_signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """One row (node, copies, signature) for each distinct line of the rows (node, line).
-
-    Each shingle is hashed once. The k-th order of the shingles is that of their hashes XOR the k-th of some evenly
-    spaced masks, so each order starts in its own part of the hash range. That is one-permutation hashing (Li, Owen and
-    Zhang, NIPS 2012), in which an empty part borrows from its neighbour.
-
-    Here, though not when lines are compared, a character beyond the Basic Multilingual Plane counts as two.
-    """
-    size = similarity.bands * similarity.band_size
-    masks = [order * 2**32 // size - 2**31 for order in range(size)]
-    minima = (f"min(least({', '.join(f'{name} ^ int({mask})' for name in _HASHES)}))" for mask in masks)
-    by_line = _shingle_rows(lines, similarity.shingle_chars, "UTF-16BE", 2).groupBy("node")
-    signature = F.array(*map(F.expr, minima)).alias("signature")
-    return by_line.agg(F.count_if(F.col("start") == 1).alias("copies"), signature)
-
-
-def _band_hashes(similarity: LineSimilarity) -> dict[str, Column]:
-    """A band takes minima that are far apart, since neighbours may be the same shingle of a short line."""
-    bands, rows = similarity.bands, range(similarity.band_size)
-    return {
-        f"band{band}": F.xxhash64(F.lit(band), *(F.col("signature")[band + row * bands] for row in rows))
-        for band in range(bands)
-    }
-
-
-def _bitmaps(lines: DataFrame, shingle_chars: int) -> DataFrame:
-    """For each row (node, line), the ``bitmap`` of its shingles and their number with repeats, ``shingles``."""
-
-    def word(number: int) -> Column:
-        bits = (f"shiftleft(bigint(({name} >> 6 & {_BITMAP_WORDS - 1}) = {number}), {name} & 63)" for name in _HASHES)
-        return F.expr(f"bit_or({' | '.join(bits)})")
-
-    bitmap = F.array(*map(word, range(_BITMAP_WORDS))).alias("bitmap")
-    shingles = F.expr("max(last) div 4 + 1").alias("shingles")
-    return _shingle_rows(lines, shingle_chars, "UTF-32", 4).groupBy("node").agg(bitmap, shingles)
-
-
-def _may_link(threshold: Fraction) -> Column:
-    """Whether two lines can be similar. Every bit that only one bitmap has is a shingle that only one line has."""
-    unshared = F.expr(" + ".join(f"bit_count(x.bitmap[{word}] ^ y.bitmap[{word}])" for word in range(_BITMAP_WORDS)))
-    needed, whole = threshold.as_integer_ratio()
-    return unshared.cast("long") * (whole + needed) <= (F.col("x.shingles") + F.col("y.shingles")) * (whole - needed)
-
-
-def _shingle_hashes(line: str, shingle_chars: int) -> Column:
-    """The hashes of a line's shingles in order. A line shorter than a shingle is one shingle."""
-
-    def hashes(wide: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.length(wide) - 4 * shingle_chars + 1, F.lit(1)), F.lit(4))
-        return F.transform(starts, lambda start: F.xxhash64(wide.substr(start, F.lit(4 * shingle_chars))))
-
-    return bind(F.encode(line, "UTF-32"), hashes)
-
-
-def _similar_pairs(pairs: DataFrame, shingle_chars: int, threshold: Fraction) -> DataFrame:
-    hashes = {f"of_{end}": _shingle_hashes(f"text_{end}", shingle_chars) for end in "ab"}
-    common, either = (F.size(combine("of_a", "of_b")).cast("long") for combine in (F.array_intersect, F.array_union))
-    needed, whole = threshold.as_integer_ratio()
-    return pairs.select("a", "b", evaluated_once(**hashes)).where(common * whole >= either * needed)
-
-
 def _dropped_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    lines, bands = _lines(docs), _band_hashes(similarity)
-    banded = materialize(line_signatures(lines, similarity).withColumns(bands).drop("signature"))
-    shared = shared_buckets(banded.unpivot(["node", "copies"], list(bands), "band", "bucket").drop("band"))
+    lines = _lines(docs)
+    banded = materialize(similarity.banded(lines))
+    shared = shared_buckets(banded.unpivot(["node", "copies"], similarity.band_columns, "band", "bucket").drop("band"))
 
     # Only the lines that are repeated or may be similar are followed further, and only the latter with their text.
     repeated = banded.where(F.col("copies") > 1).select("node", F.lit(False).alias("compared"))
@@ -144,13 +42,13 @@ def _dropped_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     occurrences = materialize(lines.join(materialize(followed), "node").select("node", place, line))
     compared = materialize(occurrences.select("node", "line").dropna().distinct())
 
-    texts, threshold = compared.withColumnRenamed("line", "text"), Fraction(str(similarity.threshold))
+    texts = compared.withColumnRenamed("line", "text")
     forest = link_buckets(
         shared,
         rank=-F.col("copies"),
-        may_link=_may_link(threshold),
-        confirm=lambda pairs: _similar_pairs(with_texts(pairs, texts), similarity.shingle_chars, threshold),
-        traits=materialize(_bitmaps(compared, similarity.shingle_chars)),
+        may_link=similarity.may_link(),
+        confirm=lambda pairs: similarity.confirmed(with_texts(pairs, texts)),
+        traits=materialize(similarity.bitmaps(compared)),
     )
     grouped = materialize(with_root(occurrences.select("node", "place"), forest))
     firsts = materialize(grouped.groupBy("root").agg(F.min("place").alias("first")))

@@ -16,7 +16,7 @@ ALPHANUMERIC = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else ord(" ") f
 LETTERS = bytes(ord(" ") if chr(byte) in string.digits else byte for byte in ALPHANUMERIC)
 
 # The odd multipliers of the SplitMix64 generator.
-_GOLDEN, _FIRST_MIX, _SECOND_MIX = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
+GOLDEN, _FIRST_MIX, _SECOND_MIX = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -28,7 +28,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 def chained(before: np.ndarray, after: np.ndarray) -> np.ndarray:
     """The hashes of pairs, given the hashes of their first and second parts."""
-    return mixed(before * _GOLDEN + after)
+    return mixed(before * GOLDEN + after)
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:

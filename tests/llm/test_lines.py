@@ -2,16 +2,21 @@
 
 import itertools
 import random
+import re
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.llm.lines import LineSimilarity, drop_similar_lines, line_signatures
+from skyledger.llm.line_similarity import LineSimilarity, VectorizedLineSimilarity
+from skyledger.llm.lines import drop_similar_lines
 from skyledger.llm.linking import link_buckets, shared_buckets, union
 from tests.comparing import assert_rows, rows_of
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, edited, frame, invented_text, invented_words, with_ids
 
+BOTH_KINDS = pytest.mark.parametrize("kind", [LineSimilarity, VectorizedLineSimilarity])
+
 
 def test_union_find_follows_long_chains_in_any_order(spark):
     shuffled = random.Random(1).sample(range(1000, 1040), 40)
@@ -27,7 +32,7 @@ def test_a_crowded_bucket_is_linked_exactly_without_its_pairs(spark):
 
     def confirm(pairs):
         compared.append(pairs.count())
-        return pairs.where("a >= 3 OR (a = 1 AND b = 2)")
+        return pairs.where("least(a, b) >= 3 OR (least(a, b) = 1 AND greatest(a, b) = 2)")
 
     members = spark.range(3000).select(F.lit(0).alias("bucket"), F.col("id").alias("node"))
     forest = link_buckets(shared_buckets(members), F.lit(0), F.lit(True), confirm)
@@ -35,23 +40,47 @@ def test_a_crowded_bucket_is_linked_exactly_without_its_pairs(spark):
     assert sum(compared) < 40 * 3000
 
 
-def test_signatures_agree_as_often_as_the_shingles_and_bands_catch_similar_lines(spark):
-    generator, similarity = random.Random(2), LineSimilarity()
-    originals = [invented_words(generator, generator.choice([12, 25, 60])) for _ in range(900)]
+@pytest.fixture(scope="module")
+def edited_lines(spark):
+    """Lines (node, line), of which each odd one is an edit of the one before, and the similarity of each such pair."""
+    generator = random.Random(2)
+    originals = [invented_words(generator, generator.choice([12, 25, 60, 200])) for _ in range(1200)]
     lines = [" ".join(words) for one in originals for words in (one, edited(generator, one, 1 + len(one) // 30))]
-    signed = line_signatures(frame(spark, list(enumerate(lines)), "node long, line string"), similarity)
-    signatures, errors, caught = {node: signature for node, _, signature in rows_of(signed)}, [], []
-    for first in range(0, len(lines), 2):
-        one, other = (plain.shingle_set(line, 8) for line in lines[first : first + 2])
-        agreements = [a == b for a, b in zip(signatures[first], signatures[first + 1])]
-        errors.append(sum(agreements) / 32 - len(one & other) / len(one | other))
-        if len(one & other) >= 0.8 * len(one | other):
-            caught.append(any(all(agreements[band::8]) for band in range(8)))
-    assert sum(errors) / len(errors) == pytest.approx(0, abs=0.01)
-    assert len(caught) > 400 and sum(caught) >= 0.985 * len(caught)
-
-
-def test_the_first_line_of_each_group_stays(spark):
+    sets = [plain.shingle_set(line, 8) for line in lines]
+    similarities = [len(one & other) / len(one | other) for one, other in itertools.batched(sets, 2)]
+    return frame(spark, list(enumerate(lines)), "node long, line string"), similarities
+
+
+@BOTH_KINDS
+def test_bands_agree_as_often_as_stated_and_catch_similar_lines(edited_lines, kind):
+    lines, similarities = edited_lines
+    bands = [row[1:] for row in sorted(rows_of(kind().banded(lines).select("node", *kind().band_columns)))]
+    agreements = [sum(a == b for a, b in zip(one, other)) / 8 for one, other in itertools.batched(bands, 2)]
+    assert fmean(agreements) == pytest.approx(fmean(similarity**4 for similarity in similarities), abs=0.02)
+    caught = [share > 0 for share, similarity in zip(agreements, similarities) if similarity >= 0.8]
+    assert len(caught) > 400 and fmean(caught) >= 0.985
+
+
+@BOTH_KINDS
+def test_bitmaps_pass_every_similar_pair_and_few_others(edited_lines, kind):
+    (lines, similarities), similarity = edited_lines, kind(threshold=0.85)
+    bitmaps = similarity.bitmaps(lines).withColumn("pair", F.expr("node div 2"))
+    pairs = bitmaps.alias("x").join(bitmaps.alias("y"), "pair").where("x.node < y.node").where(similarity.may_link())
+    passed = sorted(similarities[row.pair] for row in pairs.select("pair").collect())
+    assert [value for value in passed if value >= 0.85] == sorted(value for value in similarities if value >= 0.85)
+    assert passed[0] > 0.82
+
+
+def test_by_default_no_step_runs_python(edited_lines, capsys):
+    lines, similarity = edited_lines[0], LineSimilarity()
+    pairs = lines.selectExpr("node AS a", "node AS b", "line AS text_a", "line AS text_b")
+    for step in (similarity.banded(lines), similarity.bitmaps(lines), similarity.confirmed(pairs)):
+        step.explain()
+    assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
+
+
+@BOTH_KINDS
+def test_the_first_line_of_each_group_stays(spark, kind):
     generator, lines = random.Random(3), ["", " ", "\r", "ok", "ok", "OK", "😀" * 9, "😀" * 12]
     for length in (3, 20, 20, 45, 45, 8000):
         chain = [invented_words(generator, length)]
@@ -63,7 +92,7 @@ def test_the_first_line_of_each_group_stays(spark):
         for _ in range(120)
     ]
     docs = with_ids(texts + lines[-3:] + ODD_TEXTS * 2)
-    result = drop_similar_lines(frame(spark, docs), LineSimilarity(bands=16, band_size=2))
+    result = drop_similar_lines(frame(spark, docs), kind(bands=16, band_size=2))
     assert_rows(result.select("doc_id", "text"), plain.without_similar_lines(docs, 8, 0.8))
 
 
