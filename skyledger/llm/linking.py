@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from skyledger.workspace import materialize, materialize_outcome
 
-# Later rounds have few rows left, and are given no more tasks than these call for.
-_EDGES_PER_TASK, _MEMBERS_PER_TASK, _PAIRS_PER_TASK = 250_000, 50_000, 1_000
+# These tables are far smaller than the corpus, and their many steps get no more tasks than they call for.
+_EDGES_PER_TASK, _MEMBERS_PER_TASK = 250_000, 100_000
 # Each round of comparisons may use this many times the pivots per bucket of the round before.
 _PIVOT_GROWTH = 16
 
@@ -31,11 +31,12 @@ def with_root(rows: DataFrame, forest: DataFrame, node: str = "node", root: str
 
 
 def _compress_paths(forest: DataFrame, tasks: int) -> DataFrame:
-    """Point every node at its root. Each pass halves the paths."""
+    """Point every node at its root. Each pass cuts the paths to a third."""
     while True:
-        jumped = materialize(with_root(forest, forest, "root", "above").coalesce(tasks))
-        forest = jumped.select("node", F.col("above").alias("root"))
-        if jumped.where(F.col("above") != F.col("root")).isEmpty():
+        climbed = with_root(with_root(forest, forest, "root", "second"), forest, "second", "third")
+        climbed = materialize(climbed.coalesce(tasks))
+        forest = climbed.select("node", F.col("third").alias("root"))
+        if climbed.where(F.col("third") != F.col("second")).isEmpty():
             return forest
 
 
@@ -53,7 +54,7 @@ def union(forest: DataFrame, edges: DataFrame) -> DataFrame:
         if edges.isEmpty():
             return forest
         hooks = edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("root"))
-        forest = _compress_paths(materialize(forest.union(hooks).coalesce(tasks)), tasks)
+        forest = _compress_paths(forest.union(hooks), tasks)
 
 
 def shared_buckets(members: DataFrame) -> DataFrame:
@@ -109,17 +110,16 @@ def link_buckets(
     members = _with_first_pivots(shared, rank, tasks)
     for rounds in itertools.count(1):
         members = materialize(members.coalesce(tasks))
-        remaining = members.count()
-        if not remaining:
+        if members.isEmpty():
             return forest
-        tasks, described = 1 + remaining // _MEMBERS_PER_TASK, members.join(traits, "node") if traits else members
+        described = members if traits is None else members.join(traits, "node")
         meetings = described.where("pivot").alias("x").join(described.alias("y"), "bucket")
         pairs = meetings.where((F.col("x.root") != F.col("y.root")) & may_link).select(
             F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")
         )
         untested = materialize(pairs.distinct().join(tested, ["a", "b"], "anti").coalesce(tasks))
-        if count := untested.count():
-            links = materialize(confirm(untested).select("a", "b").coalesce(1 + count // _PAIRS_PER_TASK))
+        if not untested.isEmpty():
+            links = materialize(confirm(untested).select("a", "b").repartition(tasks))
             forest = materialize_outcome(shared.sparkSession, functools.partial(union, forest, links))
             tested = tested.union(untested)
         others = with_root(members.where("NOT pivot").drop("root", "pivot"), forest)
