@@ -12,24 +12,58 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from skyledger.llm.words import Words, bounds_of, ranges
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# A Python worker remembers the ids of this many words, in about 200 MB. Frequent words come first and stay.
-_REMEMBERED_WORDS = 1_390_000
+# A Python worker remembers the ids of about this many words, in about 200 MB. Frequent words come first and stay.
+_REMEMBERED_WORDS = 1_200_000
 # New words are tokenized this many to a text, with a word of one token between them that shows where each ends.
 _WORDS_AT_ONCE, _SEPARATOR = 64, "~"
+_NORMAL_FORM = "^[a-zß-öø-ÿ.,]+$"
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _tokenize(tokenizer: Tokenizer, texts: Iterable[str]) -> list[bytes]:
+    return [array("I", _ids(tokenizer, text)).tobytes() for text in texts]
+
+
+def _tokenize_joined(tokenizer: Tokenizer, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
+    separator = _ids(tokenizer, _SEPARATOR)
+    for chunk in itertools.batched(words, _WORDS_AT_ONCE):
+        ids = np.array(_ids(tokenizer, f" {_SEPARATOR} ".join([*chunk, ""])), np.uint32)
+        ends = (4 * np.flatnonzero(ids == separator[0])).tolist() if len(separator) == 1 else []
+        packed = ids.tobytes()
+        parts = [packed[before + 4 : end] for before, end in zip([-4, *ends], ends)]
+        yield from zip(chunk, parts if len(parts) == len(chunk) else _tokenize(tokenizer, chunk))
+
+
+def _with_fewer_spellings(texts: pa.Array) -> pa.Array:
+    """Lower-case the initials of words and set full stops and commas off from them, where only ASCII is involved."""
+    texts = pa.concat_arrays([texts.fill_null("").cast(pa.large_string())])
+    offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1)
+    data = np.frombuffer(texts.buffers()[2], np.uint8, offsets[-1]).copy()
+    capitals = 1 + np.flatnonzero(data[1:-1] - ord("A") < 26)
+    data[capitals[(data[capitals - 1] <= ord(" ")) & (data[capitals + 1] < 0x80)]] += ord("a") - ord("A")
+    marks = 1 + np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    marks = marks[data[marks - 1] - ord("a") < 26]
+    buffers = offsets + np.searchsorted(marks, offsets), np.insert(data, marks, ord(" "))
+    return pa.LargeStringArray.from_buffers(len(texts), *map(pa.py_buffer, buffers))
 
 
 @dataclass
 class TokenEncoder:
     """Turns texts into ids, without the tokenizer's own special tokens and with ``end_id`` after each text.
 
-    Set ``by_word`` only for a tokenizer that drops white space, so that a text's ids are those of its words in order.
-    Each distinct word is then tokenized once, which is several times faster and gives the same ids.
+    Set ``by_word`` only for a tokenizer that drops white space, splits punctuation from letters, and does nothing to
+    Latin-1 letters but lower-case them. Each distinct word is then tokenized once, which is several times faster and
+    gives the same ids.
     """
 
     definition: str
@@ -48,40 +82,33 @@ class TokenEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return Tokenizer.from_str(self.definition)
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    def _tokenize(self, texts: Iterable[str]) -> list[bytes]:
-        return [array("I", self._ids(text)).tobytes() for text in texts]
-
-    def _tokenize_new(self, words: Iterable[str]) -> Iterator[bytes]:
-        separator = self._ids(_SEPARATOR)
-        for chunk in itertools.batched(words, _WORDS_AT_ONCE):
-            ids = np.array(self._ids(f" {_SEPARATOR} ".join([*chunk, ""])), np.uint32)
-            ends = (4 * np.flatnonzero(ids == separator[0])).tolist() if len(separator) == 1 else []
-            if len(ends) == len(chunk):
-                packed = ids.tobytes()
-                yield from (packed[before + 4 : end] for before, end in zip([-4, *ends], ends))
-            else:
-                yield from self._tokenize(chunk)
-
-    def _tokenize_words(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._known_words.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(missing, self._tokenize_new(words[place] for place in missing)):
-            found[place] = ids
-            if len(self._known_words) < _REMEMBERED_WORDS and len(ids) <= 64:
-                self._known_words[words[place]] = ids
+    @cached_property
+    def _plain_tokenizer(self) -> Tokenizer:
+        """The tokenizer for text that is already in normal form."""
+        tokenizer = Tokenizer.from_str(self._tokenizer.to_str())
+        tokenizer.normalizer = None
+        return tokenizer
+
+    def _tokenize_words(self, vocabulary: pa.Array) -> list[bytes]:
+        words, known = vocabulary.to_numpy(zero_copy_only=False), self._known_words
+        found = list(map(known.get, words))
+        missing = np.array([place for place, ids in enumerate(found) if ids is None], np.int64)
+        plain = pc.match_substring_regex(vocabulary.take(missing), _NORMAL_FORM).to_numpy(zero_copy_only=False)
+        for tokenizer, places in ((self._plain_tokenizer, missing[plain]), (self._tokenizer, missing[~plain])):
+            for place, (word, ids) in zip(places.tolist(), _tokenize_joined(tokenizer, words[places])):
+                found[place] = ids
+                if len(known) < _REMEMBERED_WORDS and len(ids) <= 64:
+                    known[word] = ids
         return found
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text. A null or empty text has only ``end_id``."""
         if self.by_word:
-            words = Words.of(texts)
-            parts = self._tokenize_words(words.vocabulary.to_numpy(zero_copy_only=False).tolist())
+            words = Words.of(_with_fewer_spellings(texts))
+            parts = self._tokenize_words(words.vocabulary)
             order, bounds = words.codes, words.bounds
         else:
-            parts = self._tokenize(texts.fill_null("").to_pylist())
+            parts = _tokenize(self._tokenizer, texts.fill_null("").to_pylist())
             order, bounds = np.arange(len(texts)), np.arange(len(texts) + 1)
         sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
         ids = np.frombuffer(b"".join(parts), np.uint32)[ranges(bounds_of(sizes)[order], sizes[order])]

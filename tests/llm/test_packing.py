@@ -36,8 +36,12 @@ def encoder():
     return word_encoder()
 
 
-@settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from(ODD_TEXTS) | st.text() | st.text("aB's ~\t\x0b\x1f\x85\xa0\u0301Σ.1"), max_size=6))
+# Characters around which splitting a text into words could change its tokens.
+TRICKY = st.text("aB's ~\t\x0b\x1f\x85\xa0\u0301Σ.,1Jÿß\u030c")
+
+
+@settings(deadline=None, database=None, max_examples=1000)
+@given(st.lists(st.sampled_from(ODD_TEXTS) | st.text() | TRICKY, max_size=6))
 def test_tokenizing_word_by_word_gives_the_ids_of_the_whole_text(encoder, ids_of, texts):
     assert [ids.tolist() for ids in encoder.encode(pa.array(texts, pa.string()))] == list(map(ids_of, texts))
 
