@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.skew import shuffle_tasks, spread
 from skyledger.workspace import materialize, materialize_outcome
 
 # These tables are far smaller than the corpus, and their many steps get no more tasks than they call for.
@@ -96,9 +97,9 @@ def link_buckets(
 ) -> DataFrame:
     """The forest of the confirmed links between nodes that meet in one of the :func:`shared_buckets`.
 
-    ``confirm`` returns those of the pairs (a, b) that are links. ``may_link`` is a cheap test that no link fails in all
-    of its buckets. It refers to the columns of the two members, and to those that ``traits`` has for their nodes, as
-    ``x.<name>`` and ``y.<name>``.
+    ``confirm`` returns those of the pairs (a, b) that are links, where a is the pivot. ``may_link`` is a cheap test
+    that no link fails in all of its buckets. It refers to the columns of the two members, and to those that ``traits``
+    has for their nodes, as ``x.<name>`` and ``y.<name>``.
 
     The groups are exactly those that confirming all pairs of every bucket would give, but the pairs are not listed. A
     pivot is compared with the members that are not yet in its group and then leaves the bucket, and a bucket is done
@@ -114,20 +115,27 @@ def link_buckets(
             return forest
         described = members if traits is None else members.join(traits, "node")
         meetings = described.where("pivot").alias("x").join(described.alias("y"), "bucket")
-        pairs = meetings.where((F.col("x.root") != F.col("y.root")) & may_link).select(
-            F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")
+        pairs = (
+            meetings.where((F.col("x.root") != F.col("y.root")) & may_link)
+            .groupBy(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+            .agg(F.min("x.node").alias("pivot"))
         )
-        untested = materialize(pairs.distinct().join(tested, ["a", "b"], "anti").coalesce(tasks))
+        untested = materialize(pairs.join(tested, ["a", "b"], "anti").coalesce(tasks))
         if not untested.isEmpty():
-            links = materialize(confirm(untested).select("a", "b").repartition(tasks))
+            pivots_first = untested.selectExpr("`pivot` AS a", "if(`pivot` = a, b, a) AS b")
+            links = materialize(confirm(pivots_first).select("a", "b").repartition(tasks))
             forest = materialize_outcome(shared.sparkSession, functools.partial(union, forest, links))
-            tested = tested.union(untested)
+            tested = tested.union(untested.drop("pivot"))
         others = with_root(members.where("NOT pivot").drop("root", "pivot"), forest)
         members = _contested(others, _PIVOT_GROWTH**rounds, tasks)
 
 
 def with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add ``text_a`` and ``text_b`` to the pairs (a, b), from a table (node, text)."""
-    for end in ("a", "b"):
-        pairs = pairs.join(texts.select(F.col("node").alias(end), F.col("text").alias(f"text_{end}")), end)
-    return pairs
+    """Add ``text_a`` and ``text_b`` to the pairs (a, b), from a table (node, text).
+
+    A pivot a may be in very many pairs, so its text is copied to lanes among which they are dealt out.
+    """
+    of_a, of_b = (texts.selectExpr(f"node AS {end}", f"text AS text_{end}") for end in "ab")
+    dealt = pairs.withColumn("lane", F.pmod(F.xxhash64("b"), F.lit(shuffle_tasks(pairs))))
+    copies = spread(dealt.select("a", "lane").distinct().join(of_a, "a"), "a", "lane")
+    return dealt.join(copies, ["a", "lane"]).drop("lane").join(of_b, "b")
