@@ -1,7 +1,7 @@
 """When lines count as similar, and the three steps of finding them that work on single characters.
 
 :class:`LineSimilarity` takes these steps with built-in Spark functions only. :class:`VectorizedLineSimilarity` takes
-them in NumPy, which needs Python on the executors and about a third of the CPU time.
+them in NumPy, which needs Python on the executors and less than half the CPU time.
 """
 
 from __future__ import annotations

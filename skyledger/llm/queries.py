@@ -14,6 +14,7 @@ from skyledger.llm.corpus import id_fold, read_documents, read_table
 from skyledger.llm.decontamination import find_contamination
 from skyledger.llm.jaccard import jaccard_components
 from skyledger.llm.languages import fit_languages, identify_languages
+from skyledger.llm.line_similarity import VectorizedLineSimilarity
 from skyledger.llm.lines import drop_similar_lines
 from skyledger.llm.packing import pack_sequences, sequence_pieces
 from skyledger.llm.repeats import remove_repeats
@@ -132,7 +133,7 @@ FROM split LEFT JOIN hits USING (doc_id) WHERE doc_id IS NOT NULL
 
 def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first of each group of equal or similar lines, and give each document's text without the others."""
-    return drop_similar_lines(read_documents(spark, data_dir)).select(
+    return drop_similar_lines(read_documents(spark, data_dir), VectorizedLineSimilarity()).select(
         "doc_id", "text", "n_lines", F.size("dropped_lines").alias("n_dropped")
     )
 
