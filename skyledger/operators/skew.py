@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.workspace import materialize
 
+# Fewer rows than this are not worth a task of their own.
+_FEWEST_ROWS_PER_TASK = 10_000
+
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "position") -> DataFrame:
     """Add each row's exact number, from 1, within its key in ascending ``order``. Ties take consecutive numbers.
@@ -63,6 +67,12 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """Enough tasks to have at most ``rows_per_task`` of so many ``rows`` each, and more if cores would be idle."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, rows // _FEWEST_ROWS_PER_TASK)
+    return max(1, busy_cores, math.ceil(rows / rows_per_task))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` before a step whose work far exceeds its input, which Spark would give too few tasks."""
     return rows.repartition(shuffle_tasks(rows), *keys)

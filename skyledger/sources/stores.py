@@ -5,16 +5,18 @@ All are partitioned Parquet folders, and each takes one writer at a time.
 
 from __future__ import annotations
 
+import itertools
 import json
 from collections import Counter
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.operators.skew import tasks_for
 from skyledger.sources.files import existing, exists, list_files, make_folder, matching_paths, read_marker, write_marker
-from skyledger.workspace import cached, write_table
+from skyledger.workspace import unsorted_writes, write_table
 
 Partitions = Sequence[int | str]
 Resolve = Callable[[DataFrame], DataFrame]
@@ -23,6 +25,10 @@ Resolve = Callable[[DataFrame], DataFrame]
 COMPACT_AFTER = 16
 # However small a batch is, opening its files costs a reader about as much as this many bytes.
 _OPENING_BYTES = 4 * 2**20
+# A task looks for repeats among about this many rows and stored keys, which it can sort in memory.
+_ROWS_PER_TASK = 200_000
+# An open Parquet file holds buffers for all its columns, so a task keeps only a few.
+_OPEN_FILES = 8
 
 
 def hash_bucket(key: Column | str, buckets: int) -> Column:
@@ -30,6 +36,23 @@ def hash_bucket(key: Column | str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), buckets).cast("int").alias("bucket")
 
 
+def _row_counts(rows: DataFrame, partition: Column) -> Counter[str]:
+    return Counter(dict(rows.groupBy(partition).count().collect()))
+
+
+def _deal_out(rows: DataFrame, partition: Column, key: str, sizes: Counter[str]) -> DataFrame:
+    """Shuffle rows to even tasks, named in ``_task``, such that each partition lies in as few as its size allows.
+
+    The partitions are lined up, a key's hash gives it a place within its partition, and the line is cut into tasks.
+    """
+    total = max(1, sizes.total())
+    tasks = tasks_for(rows.sparkSession, total, _ROWS_PER_TASK)
+    spans = dict(zip(sizes, itertools.pairwise(itertools.accumulate(sizes.values(), initial=0))))
+    span = F.try_element_at(F.from_json(F.lit(json.dumps(spans)), "map<string, array<bigint>>"), partition)
+    place = F.coalesce(span[0] + F.pmod(F.xxhash64(key), span[1] - span[0]), F.lit(0))
+    return rows.withColumn("_task", F.floor(place * tasks / total).cast("int")).repartitionById(tasks, "_task")
+
+
 class PartitionedTable:
     """A table with a declared schema, divided by one column whose values are numbers or plain labels."""
 
@@ -75,17 +98,30 @@ class AppendedTable(PartitionedTable):
         """Add the rows of a batch."""
         self._write(rows.withColumn("batch", F.lit(batch_id)), *dict.fromkeys([self.partition, "batch"]))
 
-    def append_new(self, batch_id: int, rows: DataFrame, key: str) -> DataFrame:
+    def append_new(
+        self, batch_id: int, rows: DataFrame, key: str, unpack: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
         """Add one row for each ``key`` that no other batch has added, and return these rows.
 
         Rows with the same key must belong to the same partition; only the keys in the batch's partitions are read.
+        ``rows`` are counted before their one shuffle, so store them if they are costly. Wide rows can go through it in
+        a compact form, from which ``unpack`` makes the table's columns.
         """
-        with cached(rows.dropDuplicates([key])) as distinct:
-            partitions = None if self.partition == "batch" else self.partitions_of(distinct)
-            known = self.read(partitions).where(F.col("batch") != batch_id).select(key)
-            # Narrowing the stored keys first spares them a shuffle whenever the batch is small enough to broadcast.
-            fresh = distinct.join(known.join(distinct.select(key), key, "left_semi"), key, "left_anti")
-            self.append(batch_id, fresh if partitions is None else fresh.hint("rebalance", self.partition))
+        by_batch = self.partition == "batch"
+        partition = F.lit("") if by_batch else F.col(self.partition).cast("string")
+        arriving = _row_counts(rows, partition)
+        partitions = None if by_batch else [name for name in arriving if name is not None]
+        known = self.read(partitions).where((F.col("batch") != batch_id) & F.col(key).isNotNull())
+        stored = _row_counts(known, partition)
+        if arriving.total() <= _ROWS_PER_TASK < stored.total():
+            # Narrowing the stored keys to those of a small batch spares the others a shuffle.
+            known, stored = known.join(F.broadcast(rows.select(key)), key, "left_semi"), Counter()
+        marks = known.select(key, self.partition, F.lit(True).alias("_stored"))
+        dealt = _deal_out(rows.unionByName(marks, allowMissingColumns=True), partition, key, arriving + stored)
+        rank = F.row_number().over(Window.partitionBy(key, "_task").orderBy(F.desc_nulls_last("_stored")))
+        fresh = dealt.withColumn("_rank", rank).where("_rank = 1 AND _stored IS NULL").select(rows.columns)
+        with unsorted_writes(rows.sparkSession, _OPEN_FILES):
+            self.append(batch_id, unpack(fresh) if unpack else fresh)
         return self.read(partitions).where(F.col("batch") == batch_id).drop("batch")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.amounts import parse_amounts, total_amount
 from skyledger.sources.stores import AppendedTable, MergedTable
 from skyledger.streaming.job import BucketedJob, IncrementalJob
+from skyledger.workspace import materialize
 
 
 class DailyOrderTotals(IncrementalJob):
@@ -30,7 +31,7 @@ class DailyOrderTotals(IncrementalJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         days = (
-            self.documents.append_new(batch_id, batch, "doc_id")
+            self.documents.append_new(batch_id, materialize(batch), "doc_id")
             .groupBy("day", "year")
             .agg(
                 F.count("*").alias("documents"),
@@ -64,7 +65,7 @@ class OrderAmounts(BucketedJob):
         return arrivals.select("doc_id", "issued_at", parse_amounts("payload").alias("amounts"), year.alias("year"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = self.documents.append_new(batch_id, batch.where(F.col("amounts").isNotNull()), "doc_id")
+        fresh = self.documents.append_new(batch_id, materialize(batch.where(F.col("amounts").isNotNull())), "doc_id")
         orders = fresh.select("doc_id", "issued_at", F.lit(1).alias("documents"), F.inline("amounts"))
         self.orders.merge(batch_id, self.with_bucket(orders, "order_id"))
 

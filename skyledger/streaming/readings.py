@@ -60,12 +60,20 @@ class DistinctReadings(IncrementalJob):
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         cells = F.expr("struct({})".format(", ".join(f"coalesce(`{name}`, '') AS `{name}`" for name in FILE_COLUMNS)))
-        digest = F.expr("unhex(sha2(to_json(array(cells.*)), 256))")
         readings = dated_readings(arrivals, keep=[cells.alias("cells")])
-        return readings.select(digest.alias("digest"), "cells", F.col(self.readings.partition).cast("string"))
+        return readings.select("cells", F.col(self.readings.partition).cast("string"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.readings.append_new(batch_id, batch, "digest")
+        # Most cells are empty, and as one text a reading takes less than half the room in a shuffle or a sort.
+        packed = batch.withColumn("cells", F.expr("to_json(array(cells.*))"))
+        digested = packed.select(F.unhex(F.sha2("cells", 256)).alias("digest"), "*")
+        self.readings.append_new(batch_id, digested, "digest", self._unpack)
+
+    def _unpack(self, packed: DataFrame) -> DataFrame:
+        """The texts as cells again. Their order is that of station and DATE, in which readings compress best."""
+        in_order = packed.sortWithinPartitions(self.readings.partition, "cells")
+        cells = F.expr("struct({})".format(", ".join(f"cells[{n}] AS `{name}`" for n, name in enumerate(FILE_COLUMNS))))
+        return in_order.withColumn("cells", F.from_json("cells", "array<string>")).withColumn("cells", cells)
 
     def result(self) -> DataFrame:
         return self.readings.read().select("cells.*")

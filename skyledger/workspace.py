@@ -8,7 +8,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
 
@@ -19,10 +19,11 @@ from skyledger.sources.files import make_temporary_folder, temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
-_cleanup_users: list[SparkSession] = []
-_cleanup_lock = threading.Lock()
+_setting_users: list[tuple[SparkSession, str]] = []
+_setting_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,21 +62,35 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def _shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of the block's queries as each ends, unless the session says otherwise."""
-    with _cleanup_lock:
-        ours = spark in _cleanup_users or spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is None
+def _default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting a value during a block, unless the session has its own. Threads may overlap in such blocks."""
+    user = (spark, name)
+    with _setting_lock:
+        ours = user in _setting_users or spark.conf.get(name, None) is None
         if ours:
-            _cleanup_users.append(spark)
-            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+            _setting_users.append(user)
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        with _cleanup_lock:
+        with _setting_lock:
             if ours:
-                _cleanup_users.remove(spark)
-                if spark not in _cleanup_users:
-                    spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+                _setting_users.remove(user)
+                if user not in _setting_users:
+                    spark.conf.unset(name)
+
+
+def _shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark free the shuffle files of the block's queries as each ends, unless the session says otherwise."""
+    return _default_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true")
+
+
+def unsorted_writes(spark: SparkSession, open_files: int) -> AbstractContextManager[None]:
+    """Have the block's partitioned writes keep a file open for each partition, unless the session says otherwise.
+
+    Spark would first sort each task's rows by partition. A task that reaches ``open_files`` still sorts the rest.
+    """
+    return _default_setting(spark, _OPEN_FILES_SETTING, str(open_files))
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:

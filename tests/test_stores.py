@@ -92,6 +92,20 @@ def test_appending_again_gives_the_same_new_rows(spark, tmp_path):
     assert_rows(log.read(), [("a", 1, 2003, 0), ("b", 2, 2003, 1)])
 
 
+@pytest.mark.parametrize("arriving", [20, 1000])
+def test_new_rows_are_found_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch, arriving):
+    def numbered(start, end):
+        return spark.range(start, end).selectExpr("string(id) AS key", "id AS amount", "if(id < 990, 2003, 2004) year")
+
+    monkeypatch.setattr(stores, "_ROWS_PER_TASK", 200, raising=False)
+    log, end = AppendedTable(spark, str(tmp_path / "log"), SCHEMA, "year"), 985 + arriving
+    log.append_new(0, numbered(0, 1000), "key")
+    fresh = log.append_new(1, numbered(985, end).union(numbered(985, end)), "key")
+    assert_rows(fresh, [(str(n), n, 2004) for n in range(1000, end)])
+    sizes = [size for _, size in log.read().groupBy("_metadata.file_path").count().collect()]
+    assert sum(sizes) == end and max(sizes) < 260 and len(sizes) < 25
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     files = workspace.materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)

@@ -116,6 +116,12 @@ def test_repeats_are_recognised_after_a_restart(feed):
     assert_rows(job.result().select("HourlyDryBulbTemperature"), [("1",), ("1 ",), ("",)])
 
 
+def test_distinct_readings_keep_every_character_of_their_cells(feed):
+    remarks = ['","', "\\", "\\u0041", "a\r\nb\0\x1f", " é\U0001f600\ufeff\u2028\uffff ", "null", '["1"]', "1.0", ""]
+    job = feed.run(DistinctReadings, feed.deliver("observations", [row(dry=1, REM=remark) for remark in remarks * 2]))
+    assert_rows(job.result().select("HourlyDryBulbTemperature", "REM"), [("1", remark) for remark in remarks])
+
+
 def test_neither_a_missing_nor_a_late_value_replaces_the_latest(feed):
     second = [row(at(hours=1), dry=9), row(at(hours=3), dry="91s", wind=4)]
     job = feed.both(LatestConditions, "observations", [row(at(hours=2), dry=1, wind=2)], second)
