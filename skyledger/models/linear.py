@@ -10,8 +10,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.skew import tasks_for
 from skyledger.workspace import cached
 
+# Cached examples take about twenty times their stored bytes, so the splits of a scan are too large for a task.
+_EXAMPLES_PER_TASK = 250_000
+
 
 def bounded(value: Column, limit: float) -> Column:
     """A feature or label held within ±``limit``, so that one wild reading has no leverage. Missing is 0."""
@@ -25,7 +29,10 @@ def _expression(intercept: float, coefficients: Sequence[float], features: Seque
 
 def _assemble(examples: DataFrame, features: Sequence[str], label: Column) -> DataFrame:
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return assembler.transform(examples.select(*features, label.cast("double").alias("label")))
+    labelled, count = examples.select(*features, label.cast("double").alias("label")), examples.count()
+    if count > _EXAMPLES_PER_TASK:
+        labelled = labelled.repartition(tasks_for(examples.sparkSession, count, _EXAMPLES_PER_TASK))
+    return assembler.transform(labelled)
 
 
 def fit_robust(examples: DataFrame, features: Sequence[str], label: Column, usual_error: float, ridge: float) -> Column:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.models import forecast, homogenization, kriging, suspects, wet_bulb, zones
+from skyledger.models import forecast, homogenization, kriging, linear, suspects, wet_bulb, zones
 from skyledger.operators.proximity import join_within
 from skyledger.operators.readings import dated_readings
 from skyledger.queries.inputs import load_monthly, load_readings
@@ -67,6 +67,21 @@ def test_suspect_scores_find_the_flags_without_seeing_them(spark, sample_dir):
     assert_same([each[::3] for each in scores(F.regexp_replace(DRY.column, "s$", ""))], [each[::3] for each in result])
 
 
+def test_many_examples_are_learned_from_in_tasks_of_bounded_size(spark, monkeypatch):
+    examples = spark.range(1000, numPartitions=1).selectExpr("double(id % 10) AS gap", "id % 10 + id % 7 > 9 AS flag")
+    expected = rows_of(examples.select(linear.fit_probability(examples, ["gap"], F.col("flag"), ridge=1e-3)))
+    fit, sizes = linear.LogisticRegression.fit, []
+
+    def measure_and_fit(regression, data):
+        sizes.extend(size for _, size in data.groupBy(F.spark_partition_id()).count().collect())
+        return fit(regression, data)
+
+    monkeypatch.setattr(linear, "_EXAMPLES_PER_TASK", 250, raising=False)
+    monkeypatch.setattr(linear.LogisticRegression, "fit", measure_and_fit)
+    assert_rows(examples.select(linear.fit_probability(examples, ["gap"], F.col("flag"), ridge=1e-3)), expected)
+    assert sizes == [250] * 4
+
+
 def test_zones_do_not_depend_on_the_layout_of_the_input(spark, sample_dir):
     monthly = materialize(load_monthly(spark, sample_dir, [DRY, WIND]))
     assert_rows(zones.climate_zones(monthly.repartition(5)), rows_of(zones.climate_zones(monthly)))
