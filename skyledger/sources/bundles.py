@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from skyledger.schema import FILE_COLUMNS, cell_schema
 from skyledger.sources.archive_writer import new_archive
 from skyledger.sources.files import qualified
+from skyledger.workspace import unsorted_writes
 
 ROWS_PER_FILE = 500_000
+# An open CSV file takes little memory, so a task can have one for every year of weather records.
+_OPEN_FILES = 400
 
 # Unless the quote is named as the escape of itself too, the parser takes NUL for that and drops it.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
@@ -24,18 +27,22 @@ _SCHEMA = f"{cell_schema()}, year int"
 
 
 def write_bundles(rows: DataFrame, folder: str) -> None:
-    """Write rows that have a ``year``. The years among them are replaced, and all others stay as they are."""
-    rows.selectExpr(*(f"`{name}`" for name in FILE_COLUMNS), "year").write.partitionBy("year").options(
-        partitionOverwriteMode="dynamic", maxRecordsPerFile=ROWS_PER_FILE
-    ).csv(
-        folder,
-        mode="overwrite",
-        compression="gzip",
-        quoteAll=True,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        **_DIALECT,
-    )
+    """Write rows that have a ``year``. The years among them are replaced, and all others stay as they are.
+
+    Rows go straight into the files of their years. Sorting them first would spill several times the bundles' size.
+    """
+    with unsorted_writes(rows.sparkSession, _OPEN_FILES):
+        rows.selectExpr(*(f"`{name}`" for name in FILE_COLUMNS), "year").write.partitionBy("year").options(
+            partitionOverwriteMode="dynamic", maxRecordsPerFile=ROWS_PER_FILE
+        ).csv(
+            folder,
+            mode="overwrite",
+            compression="gzip",
+            quoteAll=True,
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+            **_DIALECT,
+        )
 
 
 def filter_years(rows: DataFrame, years: Sequence[int] | None) -> DataFrame:

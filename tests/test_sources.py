@@ -6,6 +6,7 @@ import hashlib
 import io
 import random
 import re
+import time
 import urllib.error
 import urllib.request
 import zipfile
@@ -18,7 +19,7 @@ from skyledger.operators.readings import columns_for, raw_readings
 from skyledger.plans.analysis import read_result_text, write_averages_text
 from skyledger.plans.ingestion import write_year_bundles
 from skyledger.schema import DRY, FILE_COLUMNS, WIND
-from skyledger.sources import archives, downloads, result_text, station_csv
+from skyledger.sources import archives, bundles, downloads, result_text, station_csv
 from skyledger.sources.archive_writer import write_archives
 from skyledger.sources.files import export_files
 from tests.building import at, csv_line, csv_text, damaged_zip, row, table, zip_bytes
@@ -196,6 +197,22 @@ def test_bundles_keep_every_cell_and_replace_only_their_own_years(spark, tmp_pat
     assert sorted(zipped) == sorted([each.get(name, "") for name in FILE_COLUMNS] for each in [old, *rows])
 
 
+def test_bundles_are_written_while_their_rows_still_come_in(spark, tmp_path):
+    def end_once_both_years_have_a_file(batches):
+        yield from batches
+        deadline = time.monotonic() + 30
+        while len(list(tmp_path.rglob("*.csv.gz"))) < 2:
+            if time.monotonic() > deadline:
+                raise TimeoutError("the rows are held back")
+            time.sleep(0.1)
+
+    ids = spark.range(200_000, numPartitions=1).mapInArrow(end_once_both_years_have_a_file, "id long")
+    columns = (f"string(id) AS `{name}`" for name in FILE_COLUMNS)
+    bundles.write_bundles(ids.where("id < 10").selectExpr(*columns, "int(2003 + id % 2) AS year"), str(tmp_path))
+    published = bundles.read_bundles(spark, str(tmp_path)).collect()
+    assert sorted((each.STATION, each.year) for each in published) == [(str(n), 2003 + n % 2) for n in range(10)]
+
+
 @pytest.mark.parametrize("per_piece", [1, 2, 1000])
 def test_a_location_has_one_ordered_and_escaped_line_however_many_pieces(spark, tmp_path, per_piece):
     rows = [row(at(hours=2), dry="91s"), row(at(hours=1), dry="it's", wind="a\\"), row(None, wind=" 3"), row(lat=1)]
