@@ -12,7 +12,7 @@ from skyledger.functions.clock import DAY, HOUR, from_seconds, hour_bit, month_l
 from skyledger.functions.expressions import evaluated_once
 from skyledger.operators.averages import mean_temperatures, unpivot_fields
 from skyledger.operators.readings import REPORT_KEY, VERSION, newest_per_key
-from skyledger.operators.timeline import BLOCK_SECONDS, constant_runs, overlapping_blocks
+from skyledger.operators.timeline import BLOCK_SECONDS, constant_runs, latest_points, overlapping_blocks
 from skyledger.schema import DEW, DIRECTION, DRY, GUST, HUMIDITY, LOCATION, STATION, WET, WIND, Field
 
 # The air temperatures in °F that can occur on Earth.
@@ -108,12 +108,8 @@ def physical_consistency_checks(readings: DataFrame) -> DataFrame:
 
 def temperature_points(readings: DataFrame) -> DataFrame:
     """One temperature per station and ``second``: that of the greatest line_id among the readings that have one."""
-    return (
-        readings.select("station", "line_id", evaluated_once(second=to_seconds("ts"), dry=F.col("dry")))
-        .where(F.col("dry").isNotNull())
-        .groupBy("station", "second")
-        .agg(F.max_by("dry", "line_id").alias("dry"))
-    )
+    timed = readings.select("station", "line_id", evaluated_once(second=to_seconds("ts"), dry=F.col("dry")))
+    return latest_points(timed.where(F.col("dry").isNotNull()), STATION, "dry")
 
 
 def temperature_spikes(points: DataFrame, min_jump: float = 20.0, max_gap_hours: int = 6) -> DataFrame:

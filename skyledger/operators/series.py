@@ -9,7 +9,7 @@ from skyledger.functions.cells import text
 from skyledger.functions.clock import HOUR, from_hours, from_seconds, to_hours, to_seconds
 from skyledger.operators.averages import mean_temperatures
 from skyledger.operators.skew import numbered
-from skyledger.operators.timeline import constant_runs, overlapping_blocks
+from skyledger.operators.timeline import constant_runs, latest_points, overlapping_blocks
 from skyledger.schema import LOCATION, STATION
 
 _BLOCK_HOURS = 24 * 365
@@ -83,11 +83,8 @@ def reporting_gaps(readings: DataFrame, min_hours: int = 12) -> DataFrame:
 def station_history(readings: DataFrame) -> DataFrame:
     """A new version whenever a station's name, place or elevation changes. Needs line_id, NAME and ELEVATION."""
     described = F.struct(text("NAME").alias("name"), *LOCATION, text("ELEVATION").alias("elevation"))
-    points = (
-        readings.where(F.col("station") != "")
-        .groupBy(to_seconds("ts").alias("second"), "station")
-        .agg(F.max_by(described, "line_id").alias("description"))
-    )
+    timed = readings.select("station", "line_id", to_seconds("ts").alias("second"), described.alias("description"))
+    points = latest_points(timed.where(F.col("station") != ""), STATION, "description")
     versions = numbered(constant_runs(points, STATION, "description"), STATION, ["first"], "version")
     successors = versions.select("station", (F.col("version") - 1).alias("version"), F.col("first").alias("next"))
     return versions.join(successors, ["station", "version"], "left").select(

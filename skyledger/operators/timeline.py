@@ -11,9 +11,28 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import DAY
+from skyledger.operators.skew import tasks_for
 
 # A series with one point per second has about 600,000 points in a block.
 BLOCK_SECONDS = 7 * DAY
+_READINGS_PER_TASK = 500_000
+
+
+def _block() -> Column:
+    return F.floor(F.col("second") / BLOCK_SECONDS)
+
+
+def latest_points(readings: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """One ``value`` per key and ``second``: that of the greatest line_id.
+
+    Few readings share a second, so combining them before the shuffle would only fill a task's memory with its whole
+    split. They are counted instead, and dealt out by block to as many tasks as their number calls for. That is also
+    how :func:`constant_runs` needs them, so it does not shuffle them again.
+    """
+    tasks = tasks_for(readings.sparkSession, readings.count(), _READINGS_PER_TASK)
+    blocks = readings.repartition(tasks, *keys, _block()).withColumn("_block", _block())
+    points = blocks.groupBy("second", *keys, "_block").agg(F.max_by(value, "line_id").alias(value))
+    return points.select(*keys, "second", value)
 
 
 def overlapping_blocks(
@@ -64,7 +83,7 @@ def constant_runs(
     current, second = F.col(value), F.col("second")
     in_block = Window.partitionBy(*keys, "_block").orderBy("second")
     goes_on = (F.lag(value).over(in_block) == current) & (second - F.lag(second).over(in_block) <= max_gap)
-    blocked = points.withColumn("_block", F.floor(second / BLOCK_SECONDS))
+    blocked = points.withColumn("_block", _block())
     blocked = blocked.withColumn("_closes", F.lead(second).over(in_block).isNull())
     pieces = (
         _count_breaks(blocked, goes_on, in_block, "_piece")

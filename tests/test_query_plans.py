@@ -3,7 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from skyledger.functions.clock import from_hours
+from skyledger.operators import quality, timeline
 from skyledger.queries import averages, listings, maps, neighbours
 
 
@@ -32,6 +35,18 @@ def test_rankings_are_cut_before_the_shuffle(spark, sample_dir, capsys):
     assert re.search("WindowGroupLimit.*Partial", plan)
 
 
+def test_stuck_runs_shuffle_their_readings_once_to_tasks_of_bounded_size(spark, monkeypatch, capsys):
+    monkeypatch.setattr(timeline, "_READINGS_PER_TASK", 2000, raising=False)
+    columns = "string(id div 15000) AS station", "id AS line_id", "double(id div 100) AS dry"
+    lines = spark.range(20_000).selectExpr(*columns)
+    points = quality.temperature_points(lines.withColumn("ts", from_hours("line_id")))
+    assert max(size for _, size in points.groupBy(F.spark_partition_id()).count().collect()) < 4000
+    runs = quality.stuck_sensor_runs(points)
+    _, _, before_any_shuffle = executed_plan(runs, capsys).split("Exchange")
+    assert "Aggregate" not in before_any_shuffle
+    assert [run.points for run in runs.collect()] == [100] * 200
+
+
 def test_one_year_is_read_by_pruning_partitions(spark, sample_dir, capsys):
     assert re.search(r"PartitionFilters: \[[^]]*2002", executed_plan(listings.filter_year(spark, sample_dir), capsys))
 
