@@ -21,6 +21,7 @@ from skyledger.llm.words import GOLDEN, bounds_of, chained
 
 # One generated row holds this many shingles, which divides the cost of updating an aggregate among them.
 _STEPS = range(8)
+_SIGNATURE_STEPS = range(16)
 _BITMAP_WORDS = 32
 # NumPy works on this many lines at a time, so that their hashes stay in the processor's cache.
 _LINES_AT_ONCE = 128
@@ -57,16 +58,16 @@ class LineSimilarity:
         and Zhang, NIPS 2012), in which an empty part borrows from its neighbour, so a band takes parts far apart.
         """
         # In UTF-16 a shingle is found in constant time. For this estimate only, a rare character counts as two.
-        size, parts = 2 * self.shingle_chars, self.bands * self.band_size
-        hashes = (f"hash(substr(wide, least(start + {2 * step}, last), {size})) AS hash{step}" for step in _STEPS)
+        size, parts, steps = 2 * self.shingle_chars, self.bands * self.band_size, _SIGNATURE_STEPS
+        hashes = (f"hash(substr(wide, least(start + {2 * step}, last), {size})) AS hash{step}" for step in steps)
         shingles = (
             lines.select("node", F.encode("line", "UTF-16BE").alias("wide"))
             .selectExpr("*", f"greatest(length(wide) - {size - 1}, 1) AS last")
-            .selectExpr("*", f"explode(sequence(1, last, {2 * len(_STEPS)})) AS start")
+            .selectExpr("*", f"explode(sequence(1, last, {2 * len(steps)})) AS start")
             .selectExpr("node", "start", *hashes)
         )
         masks = (part * 2**32 // parts - 2**31 for part in range(parts))
-        minima = [F.expr(f"min(least({', '.join(f'hash{step} ^ int({mask})' for step in _STEPS)}))") for mask in masks]
+        minima = [F.expr(f"min(least({', '.join(f'hash{step} ^ int({mask})' for step in steps)}))") for mask in masks]
         bands = (F.xxhash64(*minima[at :: self.bands]).alias(name) for at, name in enumerate(self.band_columns))
         return shingles.groupBy("node").agg(F.count_if(F.col("start") == 1).alias("copies"), *bands)
 

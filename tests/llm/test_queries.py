@@ -1,13 +1,15 @@
 """The ready-made corpus queries on the sample tables, against their SQL, their totals or held-out labels."""
 
+import re
 import zlib
 
 import duckdb
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from skyledger.llm import queries
 from tests.comparing import DUCKDB_TYPES, assert_rows, rows_of
-from tests.llm.corpora import stored_rows
+from tests.llm.corpora import frame, stored_rows
 
 
 @pytest.mark.parametrize(
@@ -54,6 +56,22 @@ def test_no_line_is_left_twice(spark, sample_dir):
     assert len(after) == len(set(after)) > 0.85 * len(before) and set(after) < before
 
 
+def test_lines_are_dropped_without_python_on_the_executors(spark, tmp_path, monkeypatch, capsys):
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *args, **options):
+        writer._df.explain()
+        write(writer, *args, **options)
+
+    frame(spark, [(1, "one line"), (2, "one line\nanother")]).write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    result = queries.distinct_lines(spark, str(tmp_path))
+    result.explain()
+    plans = capsys.readouterr().out
+    assert "band0" in plans and not re.search("Python|Arrow|Pandas", plans)
+    assert_rows(result, [(1, "one line", 1, 0), (2, "another", 2, 1)])
+
+
 def test_the_shards_hold_the_packed_tokens_in_dense_slots(spark, sample_dir):
     slots, pieces = (query(spark, sample_dir).collect() for query in (queries.training_slots, queries.packed_pieces))
     assert sorted(row.slot for row in slots) == list(range(len({piece.sequence_id for piece in pieces})))
