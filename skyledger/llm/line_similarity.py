@@ -1,11 +1,12 @@
 """When lines count as similar, and the three steps of finding them that work on single characters.
 
 :class:`LineSimilarity` takes these steps with built-in Spark functions only. :class:`VectorizedLineSimilarity` takes
-them in NumPy, which needs Python on the executors and less than half the CPU time.
+them in NumPy, which needs Python on the executors and less CPU time.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -27,6 +28,33 @@ _BITMAP_WORDS = 32
 _LINES_AT_ONCE = 128
 
 
+def _first_hashes(shingles: DataFrame, masks: list[int]) -> DataFrame:
+    """For each node, its ``copies`` and a column ``first<k>`` per mask: the hash whose XOR with that mask is least.
+
+    The leading bits divide the hashes into zones that hold equally many masks, and a mask looks only at its own zone. A
+    shingle then rarely changes a minimum, which the processor predicts well. An empty zone takes the hashes of the
+    nearest one by XOR, so the result is that of looking at all shingles.
+    """
+    parts = range(len(masks))
+    zones = math.gcd(len(masks), 2**32)
+    per_zone, outside = len(masks) // zones, min(2**32 // zones, 2**32 - 1) - 2**31
+
+    def first_in_zone(mask: int) -> Column:
+        ranks = ", ".join(f"hash{step} ^ int({mask})" for step in _SIGNATURE_STEPS)
+        least = F.expr(f"min(least({outside}, {ranks}))")
+        return F.when(least < outside, least.bitwiseXOR(mask))
+
+    firsts = shingles.groupBy("node").agg(
+        F.count_if(F.col("start") == 1).alias("copies"),
+        *(first_in_zone(masks[part]).alias(f"first{part}") for part in parts),
+    )
+    for bit in range(zones.bit_length() - 1):
+        lenders = (((part // per_zone) ^ 2**bit) * per_zone + part % per_zone for part in parts)
+        filled = (f"coalesce(first{part}, first{lender}) AS first{part}" for part, lender in enumerate(lenders))
+        firsts = firsts.selectExpr("node", "copies", *filled)
+    return firsts
+
+
 @dataclass(frozen=True)
 class LineSimilarity:
     """Lines are similar if their sets of ``shingle_chars`` characters have a Jaccard similarity of ``threshold``.
@@ -66,10 +94,10 @@ class LineSimilarity:
             .selectExpr("*", f"explode(sequence(1, last, {2 * len(steps)})) AS start")
             .selectExpr("node", "start", *hashes)
         )
-        masks = (part * 2**32 // parts - 2**31 for part in range(parts))
-        minima = [F.expr(f"min(least({', '.join(f'hash{step} ^ int({mask})' for step in steps)}))") for mask in masks]
+        masks = [part * 2**32 // parts - 2**31 for part in range(parts)]
+        minima = [F.expr(f"first{part} ^ int({mask})") for part, mask in enumerate(masks)]
         bands = (F.xxhash64(*minima[at :: self.bands]).alias(name) for at, name in enumerate(self.band_columns))
-        return shingles.groupBy("node").agg(F.count_if(F.col("start") == 1).alias("copies"), *bands)
+        return _first_hashes(shingles, masks).select("node", "copies", *bands)
 
     def _shingle_hashes(self, line: str) -> Column:
         def hashes(wide: Column) -> Column:
@@ -102,14 +130,18 @@ class LineSimilarity:
         words, (needed, whole) = range(_BITMAP_WORDS), self._ratio
         unshared = F.expr(" + ".join(f"bit_count(x.bitmap[{word}] ^ y.bitmap[{word}])" for word in words))
         allowed = (F.col("x.shingles") + F.col("y.shingles")) * (whole - needed)
-        return F.greatest(F.abs(F.col("x.shingles") - F.col("y.shingles")), unshared) * (whole + needed) <= allowed
+        surplus = F.abs(F.col("x.shingles") - F.col("y.shingles"))
+        return (surplus * (whole + needed) <= allowed) & (unshared.cast("long") * (whole + needed) <= allowed)
 
     def confirmed(self, pairs: DataFrame) -> DataFrame:
         """Those of the pairs (a, b, text_a, text_b) that are similar. Shingles are compared by their 64-bit hashes."""
         hashes = {f"of_{end}": self._shingle_hashes(f"text_{end}") for end in "ab"}
         common, either = (F.size(join("of_a", "of_b")).cast("long") for join in (F.array_intersect, F.array_union))
         needed, whole = self._ratio
-        return pairs.select("a", "b", evaluated_once(**hashes)).where(common * whole >= either * needed)
+        counted = pairs.select("a", "b", evaluated_once(**hashes)).select("*", evaluated_once(common=common))
+        # Repeated shingles only overstate the union, so most links are certain before it is built.
+        at_most, reached = F.size("of_a") - F.col("common") + F.size("of_b"), F.col("common") * whole
+        return counted.where((reached >= at_most * needed) | (reached >= either * needed)).drop("common")
 
 
 def _rolling_hashes(characters: np.ndarray, width: int) -> np.ndarray:

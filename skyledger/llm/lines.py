@@ -15,7 +15,10 @@ from skyledger.functions.expressions import bind
 from skyledger.llm.corpus import text_hash, with_findings
 from skyledger.llm.line_similarity import LineSimilarity
 from skyledger.llm.linking import link_buckets, shared_buckets, with_root, with_texts
-from skyledger.workspace import materialize, materialize_outcome
+from skyledger.workspace import compilable_code, materialize, materialize_outcome, unsorted_joins
+
+# Two bitmaps cost about as much as one exact comparison, so they pay only in buckets of more lines than this.
+_FEW_LINES = 4
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -28,6 +31,12 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(written).withColumn("node", F.xxhash64("line"))
 
 
+def _crowded_nodes(shared: DataFrame) -> DataFrame:
+    """The nodes of the rows (bucket, node) that are in some bucket with many others."""
+    crowds = materialize(shared.groupBy("bucket").count().where(F.col("count") > _FEW_LINES).drop("count"))
+    return shared.join(crowds, "bucket").select("node").distinct()
+
+
 def _dropped_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     lines = _lines(docs)
     banded = materialize(similarity.banded(lines))
@@ -46,9 +55,9 @@ def _dropped_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     forest = link_buckets(
         shared,
         rank=-F.col("copies"),
-        may_link=similarity.may_link(),
+        may_link=F.isnull("x.bitmap") | F.isnull("y.bitmap") | similarity.may_link(),
         confirm=lambda pairs: similarity.confirmed(with_texts(pairs, texts)),
-        traits=materialize(similarity.bitmaps(compared)),
+        traits=materialize(similarity.bitmaps(compared.join(_crowded_nodes(shared), "node"))),
     )
     grouped = materialize(with_root(occurrences.select("node", "place"), forest))
     firsts = materialize(grouped.groupBy("root").agg(F.min("place").alias("first")))
@@ -70,7 +79,9 @@ def drop_similar_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilar
     document and each gets its result. Other columns pass through, unless an added one replaces them. No documents give
     no rows.
     """
-    dropped = materialize_outcome(docs.sparkSession, lambda: _dropped_lines(docs, similarity))
+    spark = docs.sparkSession
+    with compilable_code(spark), unsorted_joins(spark):
+        dropped = materialize_outcome(spark, lambda: _dropped_lines(docs, similarity))
     positions, lines = F.col("dropped_lines"), F.split("text", "\n")
 
     def without_dropped(all_lines: Column) -> Column:

@@ -99,7 +99,7 @@ def link_buckets(
 
     ``confirm`` returns those of the pairs (a, b) that are links, where a is the pivot. ``may_link`` is a cheap test
     that no link fails in all of its buckets. It refers to the columns of the two members, and to those that ``traits``
-    has for their nodes, as ``x.<name>`` and ``y.<name>``.
+    has for their nodes, as ``x.<name>`` and ``y.<name>``. The traits are null for a node that has none.
 
     The groups are exactly those that confirming all pairs of every bucket would give, but the pairs are not listed. A
     pivot is compared with the members that are not yet in its group and then leaves the bucket, and a bucket is done
@@ -113,7 +113,7 @@ def link_buckets(
         members = materialize(members.coalesce(tasks))
         if members.isEmpty():
             return forest
-        described = members if traits is None else members.join(traits, "node")
+        described = members if traits is None else members.join(traits, "node", "left")
         meetings = described.where("pivot").alias("x").join(described.alias("y"), "bucket")
         pairs = (
             meetings.where((F.col("x.root") != F.col("y.root")) & may_link)

@@ -61,6 +61,48 @@ def test_bands_agree_as_often_as_stated_and_catch_similar_lines(edited_lines, ki
     assert len(caught) > 400 and fmean(caught) >= 0.985
 
 
+@pytest.mark.parametrize("bands, band_size", [(8, 4), (4, 3), (3, 1)])
+def test_zones_give_the_minima_of_all_shingles(spark, bands, band_size):
+    generator, parts = random.Random(4), bands * band_size
+    texts = ["a", "ab" * 300, "😀" * 9, *(invented_text(generator, words) for words in range(1, 90))]
+    lines = frame(spark, list(enumerate(texts)), "node long, line string")
+    hashes = "transform(sequence(1, greatest(length(wide) - 15, 1), 2), at -> hash(substr(wide, at, 16))) AS hashes"
+    hashed = lines.selectExpr("node", "encode(line, 'UTF-16BE') AS wide").selectExpr("node", hashes)
+    minima = [f"array_min(transform(hashes, h -> h ^ int({part * 2**32 // parts - 2**31})))" for part in range(parts)]
+    expected = hashed.selectExpr("node", "1", *(f"xxhash64({', '.join(minima[at::bands])})" for at in range(bands)))
+    assert_rows(LineSimilarity(bands=bands, band_size=band_size).banded(lines), rows_of(expected))
+
+
+def test_only_lines_in_crowded_buckets_get_bitmaps(spark):
+    mapped = []
+
+    class Recording(LineSimilarity):
+        def bitmaps(self, lines):
+            mapped.extend(row.line for row in lines.collect())
+            return super().bitmaps(lines)
+
+    generator = random.Random(5)
+    common, rare = (" ".join(invented_words(generator, 80)) for _ in range(2))
+    crowd, pair = [f"{common} {number}" for number in range(9)], [f"{rare} {rare}", f"{rare} {rare} {rare}"]
+    result = drop_similar_lines(frame(spark, list(enumerate(crowd + pair))), Recording())
+    assert_rows(result.where("text != ''").select("doc_id", "text"), [(0, crowd[0]), (9, pair[0])])
+    assert sorted(mapped) == crowd
+
+
+def test_steps_run_with_compilable_code_and_leave_the_session_as_it_was(spark):
+    names = ["spark.sql.codegen.hugeMethodLimit", "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"]
+    during = []
+
+    class Recording(LineSimilarity):
+        def may_link(self):
+            during.extend(map(spark.conf.get, names))
+            return super().may_link()
+
+    drop_similar_lines(frame(spark, [(1, "one line")]), Recording())
+    assert during == ["8000", spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")]
+    assert [spark.conf.get(name, None) for name in names] == [None, None]
+
+
 @BOTH_KINDS
 def test_bitmaps_pass_every_similar_pair_and_few_others(edited_lines, kind):
     (lines, similarities), similarity = edited_lines, kind(threshold=0.85)
