@@ -20,9 +20,8 @@ from skyledger.functions.expressions import bind, evaluated_once
 from skyledger.llm.corpus import Batches, map_batches
 from skyledger.llm.words import GOLDEN, bounds_of, chained
 
-# One generated row holds this many shingles, which divides the cost of updating an aggregate among them.
-_STEPS = range(8)
-_SIGNATURE_STEPS = range(16)
+# One generated row holds this many shingles, a power of two. They share the cost of finding their line's minima.
+_SIGNATURE_STEPS = range(8)
 _BITMAP_WORDS = 32
 # NumPy works on this many lines at a time, so that their hashes stay in the processor's cache.
 _LINES_AT_ONCE = 128
@@ -31,27 +30,30 @@ _LINES_AT_ONCE = 128
 def _first_hashes(shingles: DataFrame, masks: list[int]) -> DataFrame:
     """For each node, its ``copies`` and a column ``first<k>`` per mask: the hash whose XOR with that mask is least.
 
-    The leading bits divide the hashes into zones that hold equally many masks, and a mask looks only at its own zone. A
-    shingle then rarely changes a minimum, which the processor predicts well. An empty zone takes the hashes of the
-    nearest one by XOR, so the result is that of looking at all shingles.
+    The leading bits divide the hashes into zones that hold equally many masks, and a row of shingles updates only the
+    masks of the few zones that it has hashes in. An empty zone takes the hashes of the nearest one by XOR, so the
+    result is that of every mask looking at all shingles.
     """
     parts = range(len(masks))
-    zones = math.gcd(len(masks), 2**32)
-    per_zone, outside = len(masks) // zones, min(2**32 // zones, 2**32 - 1) - 2**31
-
-    def first_in_zone(mask: int) -> Column:
-        ranks = ", ".join(f"hash{step} ^ int({mask})" for step in _SIGNATURE_STEPS)
-        least = F.expr(f"min(least({outside}, {ranks}))")
-        return F.when(least < outside, least.bitwiseXOR(mask))
-
-    firsts = shingles.groupBy("node").agg(
-        F.count_if(F.col("start") == 1).alias("copies"),
-        *(first_in_zone(masks[part]).alias(f"first{part}") for part in parts),
-    )
-    for bit in range(zones.bit_length() - 1):
+    zones = math.gcd(len(masks), 32)
+    per_zone, zone_bits = len(masks) // zones, zones.bit_length() - 1
+    touched = " | ".join(f"shiftleft(1L, hash{step} >>> 27 >> {5 - zone_bits})" for step in _SIGNATURE_STEPS)
+    # No hash of another zone ranks below this, so the processor predicts well that it changes nothing.
+    last_rank = 2**32 // zones - 1 - 2**31
+
+    def first_in_zone(part: int) -> Column:
+        ranks = ", ".join(f"hash{step} ^ int({masks[part]})" for step in _SIGNATURE_STEPS)
+        least = F.expr(f"min(least({last_rank}, {ranks})) FILTER (WHERE (touched & {2 ** (part // per_zone)}L) != 0)")
+        return least.bitwiseXOR(masks[part]).alias(f"first{part}")
+
+    copies = F.count_if(F.col("start") == 1).alias("copies")
+    firsts = shingles.withColumn("touched", F.expr(touched)).groupBy("node").agg(copies, *map(first_in_zone, parts))
+    # A projection that uses every column twice gets its own generated method. One for all would be too long to compile.
+    kept = [f"least({name}, {name}) AS {name}" for name in ("node", "copies")]
+    for bit in range(zone_bits):
         lenders = (((part // per_zone) ^ 2**bit) * per_zone + part % per_zone for part in parts)
         filled = (f"coalesce(first{part}, first{lender}) AS first{part}" for part, lender in enumerate(lenders))
-        firsts = firsts.selectExpr("node", "copies", *filled)
+        firsts = firsts.selectExpr(*kept, *filled)
     return firsts
 
 
@@ -87,7 +89,8 @@ class LineSimilarity:
         """
         # In UTF-16 a shingle is found in constant time. For this estimate only, a rare character counts as two.
         size, parts, steps = 2 * self.shingle_chars, self.bands * self.band_size, _SIGNATURE_STEPS
-        hashes = (f"hash(substr(wide, least(start + {2 * step}, last), {size})) AS hash{step}" for step in steps)
+        # A start has none of its steps' bits, so OR adds them without a check for overflow.
+        hashes = (f"hash(substr(wide, least(start | {2 * step}, last), {size})) AS hash{step}" for step in steps)
         shingles = (
             lines.select("node", F.encode("line", "UTF-16BE").alias("wide"))
             .selectExpr("*", f"greatest(length(wide) - {size - 1}, 1) AS last")
@@ -111,18 +114,11 @@ class LineSimilarity:
         listed = lines.select("node", evaluated_once(listed=self._shingle_hashes("line")))
         rows = (
             listed.select("node", evaluated_once(hashes=F.array_distinct("listed")))
-            .selectExpr("*", f"explode(sequence(0, size(hashes) - 1, {len(_STEPS)})) AS start")
-            .selectExpr(
-                "node",
-                "bigint(size(hashes)) AS shingles",
-                *(f"nvl(get(hashes, start + {step}) >> 6 & {_BITMAP_WORDS - 1}, -1) AS word{step}" for step in _STEPS),
-                *(f"int(nvl(get(hashes, start + {step}) & 63, 0)) AS bit{step}" for step in _STEPS),
-            )
-        )
-        words = (
-            F.expr(f"bit_xor({' ^ '.join(f'shiftleft(bigint(word{step} = {word}), bit{step})' for step in _STEPS)})")
-            for word in range(_BITMAP_WORDS)
+            .selectExpr("node", "bigint(size(hashes)) AS shingles", "hashes")
+            .selectExpr("node", "shingles", "explode(hashes) AS hash")
+            .selectExpr("*", f"hash >> 6 & {_BITMAP_WORDS - 1} AS word", "shiftleft(1L, int(hash & 63)) AS bit")
         )
+        words = (F.expr(f"coalesce(bit_xor(bit) FILTER (WHERE word = {word}), 0)") for word in range(_BITMAP_WORDS))
         return rows.groupBy("node", "shingles").agg(F.array(*words).alias("bitmap"))
 
     def may_link(self) -> Column:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from skyledger.functions.expressions import bind
 from skyledger.llm.corpus import text_hash, with_findings
 from skyledger.llm.line_similarity import LineSimilarity
-from skyledger.llm.linking import link_buckets, shared_buckets, with_root, with_texts
-from skyledger.workspace import compilable_code, materialize, materialize_outcome, unsorted_joins
+from skyledger.llm.linking import link_buckets, shared_buckets, sifted, with_root, with_texts
+from skyledger.workspace import compilable_code, materialize, materialize_outcome, plain_columns, unsorted_joins
 
 # Two bitmaps cost about as much as one exact comparison, so they pay only in buckets of more lines than this.
 _FEW_LINES = 4
@@ -45,10 +45,10 @@ def _dropped_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     # Only the lines that are repeated or may be similar are followed further, and only the latter with their text.
     repeated = banded.where(F.col("copies") > 1).select("node", F.lit(False).alias("compared"))
     flagged = repeated.union(shared.select("node", F.lit(True)))
-    followed = flagged.groupBy("node").agg(F.max("compared").alias("compared"))
+    followed = materialize(flagged.groupBy("node").agg(F.max("compared").alias("compared")))
     place = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_hash", "position").alias("place")
     line = F.when(F.col("compared"), F.col("line")).alias("line")
-    occurrences = materialize(lines.join(materialize(followed), "node").select("node", place, line))
+    occurrences = materialize(sifted(lines, followed, "node").join(followed, "node").select("node", place, line))
     compared = materialize(occurrences.select("node", "line").dropna().distinct())
 
     texts = compared.withColumnRenamed("line", "text")
@@ -80,9 +80,10 @@ def drop_similar_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilar
     no rows.
     """
     spark = docs.sparkSession
-    with compilable_code(spark), unsorted_joins(spark):
+    with compilable_code(spark), unsorted_joins(spark), plain_columns(spark):
         dropped = materialize_outcome(spark, lambda: _dropped_lines(docs, similarity))
     positions, lines = F.col("dropped_lines"), F.split("text", "\n")
+    line_feeds = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
 
     def without_dropped(all_lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), positions)
@@ -91,7 +92,7 @@ def drop_similar_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilar
     return with_findings(docs, dropped).withColumns(
         {
             "text": F.when(positions.isNull(), F.col("text")).otherwise(bind(lines, without_dropped)),
-            "n_lines": F.coalesce(F.array_size(lines), F.lit(0)),
+            "n_lines": F.coalesce(line_feeds + 1, F.lit(0)),
             "dropped_lines": F.coalesce(positions, F.array()),
         }
     )

@@ -17,12 +17,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.skew import shuffle_tasks, spread
-from skyledger.workspace import materialize, materialize_outcome
+from skyledger.workspace import materialize, materialize_coalesced, materialize_outcome
 
 # These tables are far smaller than the corpus, and their many steps get no more tasks than they call for.
 _EDGES_PER_TASK, _MEMBERS_PER_TASK = 250_000, 100_000
 # Each round of comparisons may use this many times the pivots per bucket of the round before.
 _PIVOT_GROWTH = 16
+# A sieve is made of blocks of 1024 bits. It has 16 bits per key, and 16 MB of them at most.
+_KEYS_PER_BLOCK, _MOST_BLOCKS = 64, 2**17
+
+
+def sifted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose ``key`` is in the stored table ``wanted``, and a few others, without shuffling them.
+
+    A join with ``wanted`` then has little left to shuffle. Each wanted key sets one bit of a broadcast sieve of bounded
+    size. About 6% of the other rows pass too, and gradually more beyond eight million keys.
+    """
+    blocks, spot = min(1 + wanted.count() // _KEYS_PER_BLOCK, _MOST_BLOCKS), f"xxhash64({key})"
+    block, word, bit = f"pmod({spot} >> 10, {blocks})", f"int({spot} >> 6 & 15)", f"shiftleft(1L, int({spot} & 63))"
+    words = ", ".join(f"bit_or(if(word = {at}, bit, 0))" for at in range(16))
+    spots = wanted.selectExpr(f"{block} AS _block", f"{word} AS word", f"{bit} AS bit")
+    sieve = spots.groupBy("_block").agg(F.expr(f"array({words}) AS _words"))
+    passes = F.expr(f"_block = {block} AND (_words[{word}] & {bit}) != 0")
+    return rows.join(F.broadcast(sieve), passes).drop("_block", "_words")
 
 
 def with_root(rows: DataFrame, forest: DataFrame, node: str = "node", root: str = "root") -> DataFrame:
@@ -35,7 +52,7 @@ def _compress_paths(forest: DataFrame, tasks: int) -> DataFrame:
     """Point every node at its root. Each pass cuts the paths to a third."""
     while True:
         climbed = with_root(with_root(forest, forest, "root", "second"), forest, "second", "third")
-        climbed = materialize(climbed.coalesce(tasks))
+        climbed = materialize_coalesced(climbed, tasks)
         forest = climbed.select("node", F.col("third").alias("root"))
         if climbed.where(F.col("third") != F.col("second")).isEmpty():
             return forest
@@ -51,7 +68,7 @@ def union(forest: DataFrame, edges: DataFrame) -> DataFrame:
     while True:
         ends = with_root(with_root(edges.coalesce(tasks), forest, "a", "root_a"), forest, "b", "root_b")
         between = ends.select(F.least("root_a", "root_b").alias("a"), F.greatest("root_a", "root_b").alias("b"))
-        edges = materialize(between.where(F.col("a") != F.col("b")).coalesce(tasks))
+        edges = materialize_coalesced(between.where(F.col("a") != F.col("b")), tasks)
         if edges.isEmpty():
             return forest
         hooks = edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("root"))
@@ -61,12 +78,12 @@ def union(forest: DataFrame, edges: DataFrame) -> DataFrame:
 def shared_buckets(members: DataFrame) -> DataFrame:
     """Store those of the rows (bucket, node, ...) whose bucket has other rows too. ``members`` is read twice."""
     shared = materialize(members.groupBy("bucket").count().where(F.col("count") > 1).drop("count"))
-    return materialize(members.join(shared.hint("shuffle_hash"), "bucket"))
+    return materialize(sifted(members, shared, "bucket").join(shared.hint("shuffle_hash"), "bucket"))
 
 
 def _with_first_pivots(members: DataFrame, rank: Column, tasks: int) -> DataFrame:
     best = members.groupBy("bucket").agg(F.min(F.struct(rank, "node"))["node"].alias("best"))
-    joined = members.join(materialize(best.coalesce(tasks)), "bucket")
+    joined = members.join(materialize_coalesced(best, tasks), "bucket")
     return joined.withColumns({"root": F.col("node"), "pivot": F.col("node") == F.col("best")}).drop("best")
 
 
@@ -83,7 +100,7 @@ def _contested(members: DataFrame, pivots: int, tasks: int) -> DataFrame:
     )
     lot = F.pmod(F.xxhash64("node", F.lit(pivots)), F.col("outsiders"))
     pivot = (F.col("node") == F.col("sure_pivot")) | ((F.col("root") != F.col("largest")) & (lot < pivots))
-    contested = materialize(buckets.where(F.col("outsiders") > 0).coalesce(tasks))
+    contested = materialize_coalesced(buckets.where(F.col("outsiders") > 0), tasks)
     marked = members.join(contested, "bucket").select(*members.columns, pivot.alias("pivot"))
     return marked.limit(0) if contested.isEmpty() else marked
 
@@ -110,7 +127,7 @@ def link_buckets(
     tested, tasks = forest.toDF("a", "b"), 1 + shared.count() // _MEMBERS_PER_TASK
     members = _with_first_pivots(shared, rank, tasks)
     for rounds in itertools.count(1):
-        members = materialize(members.coalesce(tasks))
+        members = materialize_coalesced(members, tasks)
         if members.isEmpty():
             return forest
         described = members if traits is None else members.join(traits, "node", "left")
@@ -120,7 +137,7 @@ def link_buckets(
             .groupBy(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
             .agg(F.min("x.node").alias("pivot"))
         )
-        untested = materialize(pairs.join(tested, ["a", "b"], "anti").coalesce(tasks))
+        untested = materialize_coalesced(pairs.join(tested, ["a", "b"], "anti"), tasks)
         if not untested.isEmpty():
             pivots_first = untested.selectExpr("`pivot` AS a", "if(`pivot` = a, b, a) AS b")
             links = materialize(confirm(pivots_first).select("a", "b").repartition(tasks))

@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+from contextlib import contextmanager
 from statistics import fmean
 
 import pytest
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.line_similarity import LineSimilarity, VectorizedLineSimilarity
 from skyledger.llm.lines import drop_similar_lines
-from skyledger.llm.linking import link_buckets, shared_buckets, union
+from skyledger.llm.linking import link_buckets, shared_buckets, sifted, union
+from skyledger.workspace import unsorted_joins
 from tests.comparing import assert_rows, rows_of
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, edited, frame, invented_text, invented_words, with_ids
@@ -18,6 +20,21 @@ from tests.llm.corpora import ODD_TEXTS, edited, frame, invented_text, invented_
 BOTH_KINDS = pytest.mark.parametrize("kind", [LineSimilarity, VectorizedLineSimilarity])
 
 
+@contextmanager
+def sql_settings(spark, settings):
+    before = {f"spark.sql.{name}": spark.conf.get(f"spark.sql.{name}", None) for name in settings}
+    for name, value in zip(before, settings.values()):
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def test_union_find_follows_long_chains_in_any_order(spark):
     shuffled = random.Random(1).sample(range(1000, 1040), 40)
     edges = [*itertools.pairwise(range(200)), *itertools.pairwise(shuffled), (7, 7), (-5, 2**62)]
@@ -40,6 +57,33 @@ def test_a_crowded_bucket_is_linked_exactly_without_its_pairs(spark):
     assert sum(compared) < 40 * 3000
 
 
+def test_linking_over_many_partitions_does_not_run_out_of_memory(spark):
+    """A task that held a hash table for each of these partitions would need more than the session's memory."""
+    compared = []
+
+    def confirm(pairs):
+        compared.extend(tuple(sorted(pair)) for pair in pairs.collect())
+        return pairs.limit(0)
+
+    shared = shared_buckets(spark.range(3000).selectExpr("id div 3 AS bucket", "id AS node"))
+    many = {"shuffle.partitions": 400, "adaptive.coalescePartitions.enabled": False, "autoBroadcastJoinThreshold": -1}
+    with sql_settings(spark, many), unsorted_joins(spark):
+        assert link_buckets(shared, F.lit(0), F.lit(True), confirm).isEmpty()
+    buckets = itertools.batched(range(3000), 3)
+    assert sorted(compared) == [pair for nodes in buckets for pair in itertools.combinations(nodes, 2)]
+
+
+@pytest.mark.parametrize("most_blocks, others", [(2**17, 0.07), (2, 0.42)])
+def test_a_sieve_of_any_size_passes_every_wanted_row(spark, monkeypatch, most_blocks, others):
+    monkeypatch.setattr("skyledger.llm.linking._MOST_BLOCKS", most_blocks)
+    rows = spark.range(-20_000, 20_000).selectExpr("id >> 1 AS node", "id")
+    passed = rows_of(sifted(rows, rows.where("id % 40 = 0"), "node"))
+    wanted = [(number >> 1, number) for number in range(-20_000, 20_000) if number % 40 < 2]
+    assert sorted(row for row in passed if row[0] % 20 == 0) == wanted
+    assert len(passed) - len(wanted) < others * 38_000
+    assert sifted(rows, rows.limit(0), "node").isEmpty()
+
+
 @pytest.fixture(scope="module")
 def edited_lines(spark):
     """Lines (node, line), of which each odd one is an edit of the one before, and the similarity of each such pair."""
@@ -73,6 +117,13 @@ def test_zones_give_the_minima_of_all_shingles(spark, bands, band_size):
     assert_rows(LineSimilarity(bands=bands, band_size=band_size).banded(lines), rows_of(expected))
 
 
+def test_every_generated_method_of_the_signatures_is_short_enough_to_compile(spark, capsys):
+    with sql_settings(spark, {"adaptive.enabled": False}):
+        LineSimilarity().banded(frame(spark, [(1, "one line")], "node long, line string")).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out)]
+    assert sizes and all(0 < size <= 8000 for size in sizes)
+
+
 def test_only_lines_in_crowded_buckets_get_bitmaps(spark):
     mapped = []
 
